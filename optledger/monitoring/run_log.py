@@ -93,9 +93,10 @@ class RunLog:
         self.spark = spark
         self.path = path
 
-    def create_if_absent(self) -> None:
+    def create_if_absent(self, earlier: DataFrame | None = None) -> None:
+        """Start the log, empty or with the rows of an earlier installation."""
         if Folder(self.spark, self.path).last_name("*.parquet") is None:
-            self.add_entries(empty_frame(self.spark, LOG_ENTRY))
+            self._add(empty_frame(self.spark, LOG_ENTRY) if earlier is None else earlier)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(LOG_ENTRY).parquet(self.path)
@@ -106,16 +107,12 @@ class RunLog:
     def holds(self, invocation_id: str) -> bool:
         return not self.read().where(F.col("invocation_id") == invocation_id).isEmpty()
 
-    def add_entries(self, entries: DataFrame) -> None:
-        """Append log rows, such as those of an earlier installation."""
-        conform(entries, LOG_ENTRY).write.mode("append").parquet(self.path)
-
     def append(self, run: Run) -> None:
         """Append a run's steps as one file, so that they appear together."""
         entries = [
             (run.invocation_id, f"{step.resource_type}.{_PROJECT}.{step.name}", *step, run.time) for step in run.steps
         ]
-        self.add_entries(small_frame(self.spark, entries, LOG_ENTRY).coalesce(1))
+        self._add(small_frame(self.spark, entries, LOG_ENTRY).coalesce(1))
 
     @contextmanager
     def recording(self, run_time: datetime, invocation_id: str | None = None) -> Iterator[Run]:
@@ -132,3 +129,6 @@ class RunLog:
                 self.append(run)
         if run.error is not None:
             raise run.error
+
+    def _add(self, entries: DataFrame) -> None:
+        conform(entries, LOG_ENTRY).write.mode("append").parquet(self.path)

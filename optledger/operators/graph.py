@@ -1,0 +1,120 @@
+"""Connected components and nearest origins in an undirected graph.
+
+A graph is a frame of distinct links (`node`, `neighbour`) that holds each link in both directions.
+Every pass is written to scratch space, so plans stay short and a lost executor costs one pass at most.
+"""
+
+from collections import defaultdict
+from heapq import heapify, heappop, heappush
+from itertools import count
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from optledger.operators.frames import union_all
+from optledger.operators.keyed import having_keys, lacking_keys, look_up
+from optledger.storage.scratch import Scratch
+
+# A search takes one job per hop. After this many, it finishes all but the largest components at once.
+HOPS_ONE_BY_ONE = 10
+MAX_LINKS_PER_TASK = 1_000_000
+
+
+def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each linked `node` with its `component`, named after one of its nodes.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
+    itself and its neighbours has the lowest hash. With a new hash in each pass, even a chain
+    shrinks by a constant factor, so the passes grow with the logarithm of a component's size.
+    """
+    merges = []
+    for salt in count():
+        leaders = _leaders(links, salt)
+        merges.append(leaders)
+        links, remaining, _ = scratch.keep(_contract(links, leaders))
+        if remaining == 0:
+            break
+
+    components = merges.pop().withColumnRenamed("leader", "component")
+    for leaders in reversed(merges):
+        later = look_up(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
+        components = later.select("node", F.coalesce("component", "leader").alias("component"))
+    return components
+
+
+def nearest_origins(
+    links: DataFrame,
+    origins: DataFrame,
+    scratch: Scratch,
+    hops_one_by_one: int = HOPS_ONE_BY_ONE,
+    max_links_per_task: int = MAX_LINKS_PER_TASK,
+) -> DataFrame:
+    """Each `node` that one of the distinct `origins` reaches, its fewest `hops`, and the least `origin` that near."""
+    frontier, size, _ = scratch.keep(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+    found, behind = [frontier], frontier
+    for hops in count(1):
+        if size == 0:
+            return union_all(found)
+        if hops == hops_one_by_one + 1:
+            unexplored = lacking_keys(links, lacking_keys(union_all(found), frontier, ["node"]), ["node"])
+            finished, links = _finish_small_components(unexplored, frontier, scratch, max_links_per_task)
+            found.append(finished)
+        # A neighbour of the frontier that was seen before lies on the frontier or just behind it.
+        beyond = lacking_keys(_one_hop(frontier, links), frontier.union(behind), ["node"])
+        behind = frontier
+        frontier, size, _ = scratch.keep(beyond)
+        found.append(frontier)
+
+
+def _leaders(links: DataFrame, salt: int) -> DataFrame:
+    ranked = (F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("name")) for end in links.columns)
+    return links.groupBy("node").agg(F.min(F.least(*ranked))["name"].alias("leader"))
+
+
+def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links between the leaders of linked nodes. Each join renames one end and turns the link around."""
+    for _ in range(2):
+        links = look_up(links, leaders, ["node"]).selectExpr("neighbour AS node", "leader AS neighbour")
+    return links.where("node <> neighbour").distinct()
+
+
+def _one_hop(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    steps = frontier.join(links, "node").groupBy(F.col("neighbour").alias("node"))
+    return steps.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
+
+
+def _finish_small_components(
+    links: DataFrame, frontier: DataFrame, scratch: Scratch, max_links: int
+) -> tuple[DataFrame, DataFrame]:
+    """Search each component of at most `max_links` inside one task; returns the finds and the other links."""
+    links = scratch.keep(having_keys(links, links.selectExpr("node AS neighbour"), ["neighbour"])).rows
+    labelled = scratch.keep(look_up(links, connected_components(links, scratch), ["node"])).rows
+    seeded = look_up(labelled, frontier, ["node"])
+    reached = seeded.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("seeds")).where("seeds > 0")
+    small, large = reached.where(F.col("links") <= max_links), reached.where(F.col("links") > max_links)
+    finds = having_keys(seeded, small, ["component"]).groupBy("component").applyInPandas(_searcher(), frontier.schema)
+    return finds, scratch.keep(having_keys(labelled, large, ["component"]).drop("component")).rows
+
+
+def _searcher():
+    """The search of one component, as a closure so that executors need not have this package installed."""
+
+    def search(component: pd.DataFrame) -> pd.DataFrame:
+        neighbours = defaultdict(list)
+        for node, neighbour in zip(component["node"], component["neighbour"]):
+            neighbours[node].append(neighbour)
+        seeds = component.dropna(subset="hops").drop_duplicates("node")
+        queue = list(zip(seeds["hops"].astype(int), seeds["origin"], seeds["node"]))
+        heapify(queue)
+        seen, finds = set(seeds["node"]), []
+        while queue:
+            hops, origin, node = heappop(queue)
+            for neighbour in neighbours[node]:
+                if neighbour not in seen:
+                    seen.add(neighbour)
+                    finds.append((neighbour, hops + 1, origin))
+                    heappush(queue, (hops + 1, origin, neighbour))
+        return pd.DataFrame(finds, columns=["node", "hops", "origin"])
+
+    return search

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Five million 64-bit hashes make a broadcast table of under 250 MB.
 MAX_BROADCAST_HASHES = 5_000_000
+# Beyond this share of a table, setting the untouched rows aside saves less than it costs.
+SMALL_BATCH_SHARE = 0.05
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,9 +27,9 @@ def having_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFr
     return _join_unique(rows, other.select(*key).distinct(), key, "left_semi")
 
 
-def lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that `having_keys` leaves out."""
-    return _join_unique(rows, other.select(*key).distinct(), key, "left_anti")
+def lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], *, nulls_equal: bool = False) -> DataFrame:
+    """The rows whose key doesn't occur in `other`."""
+    return _join_unique(rows, other.select(*key).distinct(), key, "left_anti", nulls_equal)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: Sequence[str], *, nulls_equal: bool = False) -> DataFrame:
@@ -72,6 +74,13 @@ class KeyFilter:
         """A filter of `count` hashes, or None if they are too many to broadcast."""
         return cls(key, F.broadcast(hashes)) if count <= MAX_BROADCAST_HASHES else None
 
+    @classmethod
+    def of_batch(cls, key: Sequence[str], batch: DataFrame, batch_rows: int, stored_rows: int) -> "KeyFilter | None":
+        """A filter of the batch's keys, or None unless the batch is small, also beside the stored rows."""
+        if batch_rows >= stored_rows * SMALL_BATCH_SHARE:
+            return None
+        return cls.if_small(key, key_hashes(batch, key), batch_rows)
+
     def touched(self, rows: DataFrame) -> DataFrame:
         """All rows of the keys in the filter."""
         return self._join(rows, "left_semi")

@@ -1,11 +1,21 @@
-"""The two ways in which a batch changes a stored table. Both let the batch bring new columns."""
+"""The ways in which a batch changes a stored table. All let the batch bring new columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from optledger.operators.contract import extend
 from optledger.operators.keyed import first_per_key, lacking_keys
 
+# Takes stored rows and a batch, and returns the rows that replace those stored rows.
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def with_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """All rows of both. A retyped column is refused, where a plain union would quietly convert it."""
+    return stored.unionByName(extend(batch, stored.schema), allowMissingColumns=True)
+
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Update the keys that both sides have and insert the rest of the batch.
@@ -16,8 +26,17 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Seque
     """
     stored_keys = stored.select(*key).distinct()
     updates = first_per_key(batch, key, order).join(stored_keys, list(key))
-    everything = stored.unionByName(batch, allowMissingColumns=True)
-    return lacking_keys(everything, updates, key).unionByName(updates, allowMissingColumns=True)
+    return with_batch(lacking_keys(with_batch(stored, batch), updates, key), updates)
+
+
+def keep_first(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep each key's first row in `order`, whichever side it is on, so the order of batches doesn't matter.
+
+    A row whose key holds a null matches nothing and stays.
+    """
+    rows = with_batch(stored, batch)
+    keyed = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
+    return first_per_key(rows.where(keyed), key, order).unionByName(rows.where(~keyed))
 
 
 def replace_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
@@ -27,4 +46,4 @@ def replace_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], keys:
     get than the batch itself.
     """
     survivors = lacking_keys(stored, batch if keys is None else keys, key)
-    return survivors.unionByName(batch, allowMissingColumns=True)
+    return with_batch(survivors, batch)

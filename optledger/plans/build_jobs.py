@@ -24,9 +24,17 @@ from optledger.storage.scratch import Scratch, output_folder
 HOUR = timedelta(hours=1)
 
 
+def empty_warehouse(spark: SparkSession, output: str | None = None) -> Warehouse:
+    """Storage for a rehearsal. A real installation is refused, so that no rehearsal can change it."""
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    if warehouse.staging.exists():
+        raise ValueError(f"a rehearsal needs empty storage, but {warehouse.path} holds an installation")
+    return warehouse
+
+
 def first_quarter(landing: Landing, output: str | None = None, sources: SourceChoice = None) -> Warehouse:
     """A new installation after its first build, at the start of the quarter."""
-    warehouse = _empty_warehouse(landing.spark, output)
+    warehouse = empty_warehouse(landing.spark, output)
     build(landing.as_of(QUARTER_START), warehouse, BuildSettings(QUARTER_START, sources))
     return warehouse
 
@@ -50,7 +58,7 @@ def full_build(
     environment: str = DEFAULT_ENVIRONMENT,
 ) -> DataFrame:
     """The serving view after one build of everything; no rows if a check held it."""
-    warehouse = _empty_warehouse(spark, output)
+    warehouse = empty_warehouse(spark, output)
     build(Landing(spark, location, environment), warehouse, BuildSettings(run_time))
     return warehouse.serving.read()
 
@@ -115,7 +123,7 @@ def onboard_new_source(spark: SparkSession, location: str, output: str | None =
 
     The second run loads nothing of the new source, which has no watermark yet; the third reloads it.
     """
-    landing, warehouse = Landing(spark, location), _empty_warehouse(spark, output)
+    landing, warehouse = Landing(spark, location), empty_warehouse(spark, output)
     before, after = [DO_NOT_CALL], [DO_NOT_CALL, LEADS]
     runs = [(before, Reload()), (after, Reload()), (after, Reload(date(1970, 1, 1), LEADS.id))]
     listed = small_frame(spark, [(source.id,) for source in after], shape(source_system_id=WHOLE))
@@ -127,13 +135,6 @@ def onboard_new_source(spark: SparkSession, location: str, output: str | None =
     return union_all(reports).select("run_number", "source_system_id", "staged_rows", "watermark").fillna(0)
 
 
-def _empty_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
-    warehouse = Warehouse(spark, output_folder(spark, output))
-    if warehouse.staging.exists():
-        raise ValueError(f"a rehearsal needs empty storage, but {warehouse.path} holds an installation")
-    return warehouse
-
-
 def _after_second_build(spark: SparkSession, location: str, output: str | None, settings: BuildSettings) -> Warehouse:
     landing = Landing(spark, location)
     warehouse = first_quarter(landing, output)
@@ -142,7 +143,7 @@ def _after_second_build(spark: SparkSession, location: str, output: str | None,
 
 
 def _staging_after(output: str | None, *landings: Landing) -> DataFrame:
-    staging = _empty_warehouse(landings[0].spark, output).staging
+    staging = empty_warehouse(landings[0].spark, output).staging
     with Scratch(staging.spark) as scratch:
         for landing in landings:
             advance_staging(landing, staging, BuildSettings(PERIOD_END), scratch)

@@ -27,6 +27,12 @@ def current_rows(staging: DataFrame) -> DataFrame:
     return winners.withColumn("business_key", business_key_hash())
 
 
+def last_stamp(history: Table, number: int | None = None) -> datetime | None:
+    """The time of the latest run in the history, or in an earlier version of it."""
+    stamp = history.version(number).notes.get("stamp")
+    return stamp and datetime.fromisoformat(stamp)
+
+
 def take_snapshot(
     history: Table,
     staging: DataFrame,
@@ -39,11 +45,10 @@ def take_snapshot(
 
     With `touched`, only those keys are ranked and compared, and the rest is copied unshuffled.
     """
-    before = history.version()
-    if (last := before.notes.get("stamp")) and stamp < datetime.fromisoformat(last):
+    if (last := last_stamp(history)) and stamp < last:
         raise ValueError(f"the history has a run at {last}, which is later than {stamp}")
     stored = history.read(sources)
-    if not before.folders:
+    if not history.version().folders:
         versions = open_versions(current_rows(staging), stamp)
     elif touched is None:
         versions = _advance(stored, staging, stamp)

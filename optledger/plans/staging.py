@@ -15,7 +15,7 @@ from optledger.functions.times import moment
 from optledger.model import BUSINESS_KEY, UPSERT_KEY, latest_load_first
 from optledger.normalize.catalog import SOURCES, Source, staging_rows
 from optledger.operators.keyed import KeyFilter, key_hashes
-from optledger.operators.merge import upsert
+from optledger.operators.merge import Merge, keep_first, upsert, with_batch
 from optledger.plans.settings import BuildSettings, Reload
 from optledger.sources.landing import Landing
 from optledger.storage.scratch import Scratch
@@ -23,9 +23,6 @@ from optledger.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-# A batch up to this share of the stored rows is applied without shuffling them.
-SMALL_BATCH_SHARE = 0.05
-
 
 @dataclass(frozen=True)
 class Staged:
@@ -64,24 +61,36 @@ def advance_staging(
     return replace(staged, warnings=warnings)
 
 
-def merge_into(staging: Table, batch: DataFrame, scratch: Scratch, **notes: Any) -> Staged:
-    """Upsert a batch, rewriting only the sources that it has rows of."""
+def overwrite_records(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The merge for pulls: what a source says of a record now replaces what it said before."""
+    return upsert(stored, batch, UPSERT_KEY, latest_load_first())
+
+
+def keep_latest_loads(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The merge for streams, whose rows come out of order: an old row that arrives late never wins."""
+    return keep_first(stored, batch, UPSERT_KEY, latest_load_first())
+
+
+def merge_into(
+    staging: Table, batch: DataFrame, scratch: Scratch, merge: Merge = overwrite_records, **notes: Any
+) -> Staged:
+    """Merge a batch into the table, rewriting only the sources that it has rows of."""
     batch, size, measured = scratch.keep(batch, sources=F.collect_set(F.struct("source_system_id")))
     if size == 0:
         return Staged(0)
     sources = [source for (source,) in measured["sources"]]
     stored = staging.read(sources)
 
-    batch_keys = KeyFilter.if_small(UPSERT_KEY, key_hashes(batch, UPSERT_KEY), size)
-    if batch_keys is None or size > stored.count() * SMALL_BATCH_SHARE:
-        return Staged(staging.overwrite(upsert(stored, batch, UPSERT_KEY, latest_load_first()), sources, **notes))
+    batch_keys = KeyFilter.of_batch(UPSERT_KEY, batch, size, staging.count(sources))
+    if batch_keys is None:
+        return Staged(staging.overwrite(merge(stored, batch), sources, **notes))
 
     displaced = batch_keys.touched(stored)
-    merged = upsert(displaced, batch, UPSERT_KEY, latest_load_first())
-    rows = batch_keys.untouched(stored).unionByName(merged, allowMissingColumns=True)
+    rows = with_batch(batch_keys.untouched(stored), merge(displaced, batch))
     # A displaced row may have been the current one of another business key than its successor's.
     hashes = scratch.keep(key_hashes(batch, BUSINESS_KEY).union(key_hashes(displaced, BUSINESS_KEY)).distinct())
-    return Staged(staging.overwrite(rows, sources, **notes), KeyFilter.if_small(BUSINESS_KEY, hashes.rows, hashes.count))
+    touched = KeyFilter.if_small(BUSINESS_KEY, hashes.rows, hashes.count)
+    return Staged(staging.overwrite(rows, sources, **notes), touched)
 
 
 def preview_reloads(staging: DataFrame, registry: DataFrame, reloads: Mapping[str, Reload]) -> DataFrame:

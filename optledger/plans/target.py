@@ -8,6 +8,7 @@ from optledger.model import BUSINESS_KEY, STAGING
 from optledger.operators.keyed import KeyFilter, having_keys
 from optledger.operators.merge import replace_keys
 from optledger.operators.versions import keys_changed_since
+from optledger.plans.history import last_stamp
 from optledger.storage.table import Part, Table, Version
 
 
@@ -45,7 +46,7 @@ def mirror_history(target: Table, history: Table, touched: KeyFilter | None = No
     on_both_sides = lagging & recorded.sources & mirrored.sources
     rows = target_rows(history.read(lagging - on_both_sides))
     if on_both_sides:
-        since = datetime.fromisoformat(history.version(_last_mirrored(mirrored) + 1).notes["stamp"])
+        since = last_stamp(history, _last_mirrored(mirrored) + 1)
         stored, versions = target.read(on_both_sides), history.read(on_both_sides)
         if touched is not None:
             rows = rows.unionByName(touched.untouched(stored))

@@ -3,11 +3,13 @@
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from optledger.model import HISTORY, REGISTRY, STAGING, TARGET
+from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET
 from optledger.monitoring.health import health_view_sql
 from optledger.monitoring.run_log import RunLog
+from optledger.operators.frames import union_all
 from optledger.plans.serving import ServingView, create_view
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
 from optledger.storage.table import Table
@@ -57,6 +59,18 @@ class Warehouse:
         self.serving.register()
         self.publish_health(now)
 
+    def layer_sizes(self) -> DataFrame:
+        """Rows, business keys and the latest load per layer and source: how far each layer has got."""
+        layers = {"staging": self.staging, "history": self.history, "target": self.target}
+        rows = union_all(
+            table.read().selectExpr(f"'{name}' AS layer", *BUSINESS_KEY, "etl_timestamp") for name, table in layers.items()
+        )
+        return rows.groupBy("layer", "source_system_id").agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(*BUSINESS_KEY).alias("key_count"),
+            F.max("etl_timestamp").alias("max_etl_timestamp"),
+        )
+
     def purge_source(self, source: int) -> None:
         """Forget a source, so that loading it again takes over changes in unchecked columns too.
 

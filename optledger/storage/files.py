@@ -54,9 +54,14 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> bool:
-        """Give an entry a name that is still free; False if it is taken."""
-        return not self.exists(new_name) and self._files.rename(self._at(name), self._at(new_name))
+    def make(self, name: str) -> None:
+        """Create a subfolder, with its parents."""
+        self._files.mkdirs(self._at(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.exists(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"cannot rename {self / name} to {new_name}")
 
     def reserve(self, prefix: str) -> "OwnEntry":
         """A new, unique name in this folder."""
@@ -98,9 +103,11 @@ class Journal:
     def add(self, number: int, record: Mapping[str, Any]) -> None:
         draft = self._folder.reserve("_draft")
         self._folder.create(draft.name, json.dumps(record, indent=1))
-        if not self._folder.rename(draft.name, self._name(number)):
+        try:
+            self._folder.rename(draft.name, self._name(number))
+        except FileExistsError as error:
             draft.remove()
-            raise ConcurrentWriteError(f"another run has written record {number} in {self._folder.path}")
+            raise ConcurrentWriteError(f"another run has written record {number} in {self._folder.path}") from error
 
     @staticmethod
     def _name(number: int) -> str:

@@ -35,6 +35,7 @@ class Scratch:
     """A new folder in the shared one. Used in a `with` block, it is removed at the block's end."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._entry = Folder(spark, shared_folder(spark)).reserve("optledger")
         self._numbers = count()
         self.path = self._entry.path
@@ -55,7 +56,7 @@ class Scratch:
         named = (measure.alias(name) for name, measure in measures.items())
         rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(path)
         measured = observation.get
-        return Kept(rows.sparkSession.read.schema(rows.schema).parquet(path), measured.pop("_rows"), measured)
+        return Kept(self._spark.read.schema(rows.schema).parquet(path), measured.pop("_rows"), measured)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

@@ -75,6 +75,10 @@ class Table:
             return empty_frame(self.spark, version.schema)
         return self.spark.read.schema(version.schema).parquet(*paths)
 
+    def count(self, sources: Collection[Part] | None = None) -> int:
+        """The number of rows in `read(sources)`. Parquet answers this without reading any column."""
+        return self.read(sources).count() if self.version().folders else 0
+
     def as_sql(self, number: int | None = None) -> str:
         """A version as a relation for SQL text, such as that of a stored view."""
         version = self.version(number)

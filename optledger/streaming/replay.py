@@ -1,0 +1,56 @@
+"""Replaying stored tables through a streaming job, to fill its state or to rehearse it."""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from optledger.functions.times import moment
+from optledger.period import QUARTER_START, YEAR_START
+from optledger.sources.feeds import Feed
+from optledger.sources.landing import Landing
+from optledger.sources.tables import InputTable
+from optledger.storage.files import Folder
+from optledger.storage.scratch import Scratch
+
+
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that has landed since the checkpoint, then stop."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+class Replay:
+    """Lands all rows of some tables again, in instalments, in an inbox of its own.
+
+    Feeds are cut at the given landing times. Other tables don't say when their rows arrived, so
+    those are dealt out by hash, which puts them thoroughly out of order.
+    """
+
+    def __init__(self, landing: Landing, cuts: Sequence[datetime] = (YEAR_START, QUARTER_START)):
+        self._landing, self._cuts = landing, cuts
+        self._folder = Folder(landing.spark, Scratch(landing.spark).path)
+        self._inbox = Landing(landing.spark, self._folder / "inbox")
+        self._tables: list[InputTable] = []
+
+    def stream(self, table: InputTable) -> DataFrame:
+        """The stream in which the table's rows will arrive during `run`."""
+        if isinstance(table, Feed):
+            instalment = sum(((F.col("landed_at") >= moment(cut)).cast("int") for cut in self._cuts), F.lit(0))
+        else:
+            instalment = F.pmod(F.xxhash64(*table.schema.names), F.lit(len(self._cuts) + 1))
+        rows = self._landing.read(table).withColumn("instalment", instalment)
+        rows.write.partitionBy("instalment").parquet(self._folder / f"waiting/{table.name}")
+        self._folder.make(f"inbox/{table.name}.parquet")
+        self._tables.append(table)
+        return self._inbox.stream(table)
+
+    def run(self, writer: DataStreamWriter) -> None:
+        """Land the instalments one by one. The stream stops after each and resumes from its checkpoint."""
+        for number in range(len(self._cuts) + 1):
+            for table in self._tables:
+                waiting = f"waiting/{table.name}/instalment={number}"
+                if self._folder.exists(waiting):
+                    self._folder.rename(waiting, f"inbox/{table.name}.parquet/{number}")
+            run_available(writer, self._folder / "checkpoint")
