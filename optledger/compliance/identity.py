@@ -11,7 +11,7 @@ from optledger.operators.frames import union_all
 from optledger.operators.graph import connected_components, nearest_origins
 from optledger.operators.keyed import lacking_keys, look_up
 from optledger.sources.feeds import Feed
-from optledger.storage.scratch import Scratch
+from optledger.storage.scratch import keep
 
 # A contact linked to more others than this is a placeholder or a switchboard, not a person.
 MAX_NEIGHBOURS = 20
@@ -38,22 +38,19 @@ class ContactGraph:
 
     contacts: DataFrame
     links: DataFrame
-    scratch: Scratch
 
     @classmethod
-    def of(
-        cls, feeds: Mapping[Feed, DataFrame], scratch: Scratch, max_neighbours: int = MAX_NEIGHBOURS
-    ) -> "ContactGraph":
+    def of(cls, feeds: Mapping[Feed, DataFrame], max_neighbours: int = MAX_NEIGHBOURS) -> "ContactGraph":
         """Build the graph from raw rows. Hubs are found by counting, so their links never meet in one task."""
-        pairs = scratch.keep(union_all(mentions(rows, feed) for feed, rows in feeds.items()).distinct()).rows
+        pairs = keep(union_all(mentions(rows, feed) for feed, rows in feeds.items()).distinct()).rows
         contacts = pairs.groupBy("node").agg((F.count("neighbour") > max_neighbours).alias("is_hub"))
-        hubs = scratch.keep(contacts.where("is_hub").selectExpr("node", "node AS neighbour")).rows
+        hubs = keep(contacts.where("is_hub").selectExpr("node", "node AS neighbour")).rows
         links = lacking_keys(lacking_keys(pairs.dropna(), hubs, ["node"]), hubs, ["neighbour"])
-        return cls(contacts, scratch.keep(links).rows, scratch)
+        return cls(contacts, keep(links).rows)
 
     def clusters(self) -> DataFrame:
         """Each contact with its cluster, named after the cluster's least contact, and that cluster's size."""
-        members = self.scratch.keep(connected_components(self.links, self.scratch)).rows
+        members = keep(connected_components(self.links)).rows
         clusters = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
         return self.contacts.join(look_up(members, clusters, ["component"]), "node", "left").select(
             F.col("node").alias("contact"),
@@ -64,5 +61,5 @@ class ContactGraph:
 
     def reach(self, origins: DataFrame) -> DataFrame:
         """Each contact that is, or is linked to, a `node` of `origins`, with the distance to the nearest."""
-        reached = nearest_origins(self.links, origins.select("node").distinct(), self.scratch)
+        reached = nearest_origins(self.links, origins.select("node").distinct())
         return reached.selectExpr("node AS contact", "hops", "origin AS nearest_origin")

@@ -12,7 +12,7 @@ from optledger.plans.table_jobs import legacy_served
 from optledger.sources.feeds import BRAND_PROFILES, DNC_PHONES, EXTERNAL_LEADS, PRIVACY_REQUESTS, SMS_MESSAGES
 from optledger.sources.landing import read_table
 from optledger.sources.tables import LEGACY_CONSENTS
-from optledger.storage.scratch import Scratch, output_folder
+from optledger.storage.scratch import output_folder
 
 # The feeds whose rows name more than one contact.
 LINKING_FEEDS = (EXTERNAL_LEADS, BRAND_PROFILES, PRIVACY_REQUESTS)
@@ -89,4 +89,4 @@ def privacy_opt_out_reach(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _contact_graph(spark: SparkSession, location: str) -> ContactGraph:
-    return ContactGraph.of({feed: read_table(spark, location, feed) for feed in LINKING_FEEDS}, Scratch(spark))
+    return ContactGraph.of({feed: read_table(spark, location, feed) for feed in LINKING_FEEDS})

@@ -37,7 +37,8 @@ def consent_when_sent(messages: DataFrame, consents: DataFrame) -> DataFrame:
         .when(F.col("consent.refused"), OPT_OUT)
         .otherwise(OPT_IN)
     )
-    return as_of_join(texts, stated, ["phone"], "sent_at", "consent").select(
+    size = messages.select().union(consents.select()).count()
+    return as_of_join(texts, stated, ["phone"], "sent_at", "consent", size=size).select(
         *texts.columns, status.alias("consent_status"), F.col("consent.since").alias("consent_since")
     )
 
@@ -50,7 +51,7 @@ def unwanted_texts(messages: DataFrame) -> DataFrame:
     commands = sent.where(is_command).select(*line, "sent_at", (keyword == STOP).alias("stopped"))
     texts = sent.where(~is_command).select(*line, "sent_at")
     return (
-        as_of_join(texts, commands, line, "sent_at", "stopped", strictly_before=True)
+        as_of_join(texts, commands, line, "sent_at", "stopped", strictly_before=True, size=messages.count())
         .where("stopped")
         .groupBy(*line)
         .agg(
@@ -64,7 +65,7 @@ def unwanted_texts(messages: DataFrame) -> DataFrame:
 def stops_by_keyword(messages: DataFrame) -> DataFrame:
     """Per keyword, how often the phone's very next message was a STOP on the marketing short code."""
     usable = phone_messages(messages)
-    per_phone = SlicedWindow.fit(usable, ["phone"], [*MESSAGE_ORDER, "outbound"])
+    per_phone = SlicedWindow.fit(usable, ["phone"], [*MESSAGE_ORDER, "outbound"], messages.count())
     return (
         per_phone.following(usable, "stop_follows", is_stop() & (F.col("shortcode") == MARKETING_SHORTCODE))
         .groupBy("sharedkeyword")

@@ -108,7 +108,7 @@ def monthly_changes(target: DataFrame) -> DataFrame:
     A key has one event per load time, which is an opt-out if any of its rows at that time is.
     """
     rows = target.where(_is_decided()).dropna(subset=[*BUSINESS_KEY, "etl_timestamp"])
-    per_key = SlicedWindow.fit(rows, BUSINESS_KEY, ["etl_timestamp"])
+    per_key = SlicedWindow.fit(rows, BUSINESS_KEY, ["etl_timestamp"], target.count())
     events = rows.groupBy(*BUSINESS_KEY, "etl_timestamp").agg(F.bool_or(F.col("decision") == OPT_OUT).alias("is_out"))
     is_out, was_out = F.col("is_out"), F.col("was_out")
     month = F.trunc(F.col("etl_timestamp").cast("date"), "month")

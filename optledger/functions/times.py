@@ -11,9 +11,11 @@ from optledger.functions.text import ColumnOrName
 # so a pattern decides the form and the cast only decides whether the time exists.
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?\z"
 _US_DAY = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})\z"
-_LOAD_TAG = r"\A(?!0000)(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)\z"
 
-TAG_TIME_DIGITS = 14
+# A load tag is a time of 14 digits and a serial number. This is the factor that the serial number
+# adds to the time, for each length that fits into a bigint.
+TAG_SCALES = tuple(10**serial_digits for serial_digits in range(6))
+_FIRST_TAG_TIME = 10**13
 
 
 def moment(value: date) -> Column:
@@ -29,11 +31,15 @@ def time_text(text: ColumnOrName) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
-def load_tag(tag: Column) -> Column:
+def load_tag(tag: str) -> Column:
     """Read a load tag, whose first 14 digits are `yyyyMMddHHmmss`; anything else is null."""
-    head = F.substring(tag.cast("string"), 1, TAG_TIME_DIGITS)
-    iso = F.when(head.rlike(_LOAD_TAG), F.regexp_replace(head, _LOAD_TAG, "$1-$2-$3 $4:$5:$6"))
-    return iso.try_cast("timestamp_ntz")
+    heads = (f"WHEN `{tag}` >= {_FIRST_TAG_TIME * scale} THEN `{tag}` div {scale}" for scale in reversed(TAG_SCALES))
+    time = f"CASE {' '.join(heads)} END"
+    # Arithmetic is several times faster than parsing. Second 60 would pass as a leap second.
+    return F.expr(
+        f"""try_make_timestamp_ntz({time} div 10000000000, {time} div 100000000 % 100, {time} div 1000000 % 100,
+            {time} div 10000 % 100, {time} div 100 % 100, nullif({time} % 100, 60))"""
+    )
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -32,8 +32,9 @@ DECISIONS = (OPT_IN, OPT_OUT)
 
 # The business key names a consent. The upsert key names the source record that reported it and
 # leaves the contact out, so a record that changes its phone overwrites its own staging row.
+# Both start with their most selective column, which is the one that speeds up a sort.
 BUSINESS_KEY = ("object_key", "channel", "communication_type", "source_system_id")
-UPSERT_KEY = ("source_system_id", "source_identifier", "channel", "communication_type")
+UPSERT_KEY = ("source_identifier", "source_system_id", "channel", "communication_type")
 
 # Only a change in one of these columns opens a new version in the history.
 CHECKED_COLUMNS = ("decision", "consent_start_date", "consent_end_date", "consumer_group")

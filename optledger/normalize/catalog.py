@@ -20,6 +20,7 @@ from optledger.normalize import (
 )
 from optledger.operators.contract import conform
 from optledger.operators.frames import empty_frame, union_all
+from optledger.session import side_by_side
 from optledger.sources import feeds
 from optledger.sources.landing import Landing
 from optledger.sources.tables import OFFER_DATES, PROFILE_SEGMENTS, InputTable
@@ -84,5 +85,6 @@ def staging_rows(
     landing: Landing, sources: Iterable[Source] = SOURCES, bounds: Mapping[int, datetime | None] | None = None
 ) -> DataFrame:
     """The staging rows of several sources, each above its own bound if it has one."""
-    pulls = [as_staging(source.pull(landing, (bounds or {}).get(source.id))) for source in sources]
+    bounds = bounds or {}
+    pulls = side_by_side(landing.spark, lambda source: as_staging(source.pull(landing, bounds.get(source.id))), sources)
     return union_all(pulls) if pulls else empty_frame(landing.spark, STAGING)

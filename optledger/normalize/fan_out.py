@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optledger.model import MARKETING, STAGING
+from optledger.model import MARKETING
+from optledger.operators.frames import with_computed_once
 from optledger.sources.feeds import Feed
 
 
@@ -49,9 +50,10 @@ def fan_out(
         "source_system_id": F.lit(feed.source_id).cast("bigint"),
     }
     return (
-        rows.withColumn("etl_timestamp", feed.load_time())
+        with_computed_once(rows, "etl_timestamp", feed.load_time())
+        .where("etl_timestamp IS NOT NULL")
         .withColumns(shared)
         .withColumn("_consent", F.explode(F.array(*(consent.as_struct() for consent in consents))))
         .selectExpr("_consent.*", *shared, "etl_timestamp", "landed_at")
-        .where("etl_timestamp IS NOT NULL AND decision IS NOT NULL AND trim(object_key) <> ''")
+        .where("decision IS NOT NULL AND trim(object_key) <> ''")
     )

@@ -20,6 +20,7 @@ from optledger.sources.messages import (
     is_stop,
     phone_messages,
 )
+from optledger.storage.scratch import keep
 
 
 def normalize(messages: DataFrame, stopped_after: datetime | None = None) -> DataFrame:
@@ -35,10 +36,14 @@ def opt_outs_of(messages: DataFrame, phones: DataFrame) -> DataFrame:
 
     A marketing message is grouped under the keyword of the message before it, which for a stop
     is the campaign that prompted it.
+
+    The phones are written down first, so that the few of an increment are broadcast, and then
+    their messages, so that the large message table is read once.
     """
-    usable = phone_messages(messages)
-    per_phone = SlicedWindow.fit(usable, ["phone"], MESSAGE_ORDER)
-    stopped = per_phone.previous(having_keys(usable, phones, ["phone"]), "campaign", F.col("sharedkeyword"))
+    stopped = keep(phones.select("phone").distinct())
+    usable = phone_messages(messages).select("phone", *MESSAGE_ORDER, "landed_at")
+    histories = keep(having_keys(usable, stopped.rows, ["phone"]) if stopped.size else usable.where("false"))
+    per_phone = SlicedWindow.fit(histories.rows, ["phone"], MESSAGE_ORDER, size=histories.size)
     shortcode = F.col("shortcode")
     group = (
         F.when(shortcode == MARKETING_SHORTCODE, F.col("campaign"))
@@ -46,7 +51,7 @@ def opt_outs_of(messages: DataFrame, phones: DataFrame) -> DataFrame:
         .otherwise(groups.UNKNOWN_SHORTCODE)
     )
     return fan_out(
-        stopped,
+        per_phone.previous(histories.rows, "campaign", F.col("sharedkeyword")),
         SMS_MESSAGES,
         Consent(PHONE, F.col("phone"), OPT_OUT, communication_type()),
         identifier="subscriberid",

@@ -8,7 +8,7 @@ from optledger.functions.times import time_text
 from optledger.model import ALL, MARKETING, OPT_IN, OPT_OUT, PHONE, SMS, TRANSACTIONAL
 from optledger.normalize import groups
 from optledger.normalize.fan_out import Consent, fan_out
-from optledger.operators.frames import repeat_rows
+from optledger.operators.frames import repeat_rows, with_computed_once
 from optledger.operators.keyed import look_up
 from optledger.sources.feeds import TEXTING_PERMISSIONS
 
@@ -44,17 +44,18 @@ def normalize_standing(permissions: DataFrame) -> DataFrame:
 
     stated = F.when(withdrawn, OPT_OUT).when(_agreed(), OPT_IN)
     scope = F.when(promotional, MARKETING).when(full, ALL).otherwise(TRANSACTIONAL)
-    received = F.coalesce(time_text("tmreceived_date__c"), "etl_timestamp")
+    dated = time_text(F.when(withdrawn, F.col("tmopt_out_date__c")).otherwise(F.col("tmreceived_date__c")))
+    start = F.coalesce(dated, F.when(withdrawn, None).otherwise(TEXTING_PERMISSIONS.load_time()))
     phone = digits("tmphone_number__c")
     return fan_out(
-        permissions.where(~is_offer_bound()),
+        with_computed_once(permissions.where(~is_offer_bound()), "start", start).where("start IS NOT NULL"),
         TEXTING_PERMISSIONS,
         Consent(SMS, phone, stated, scope),
         Consent(PHONE, F.when(promotional, phone), stated.otherwise(OPT_OUT)),
         identifier="id",
         group=_group(),
-        start=F.when(withdrawn, time_text("tmopt_out_date__c")).otherwise(received),
-    ).where("consent_start_date IS NOT NULL")
+        start=F.col("start"),
+    )
 
 
 def normalize_offer_bound(permissions: DataFrame, offer_dates: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def offer_expiries(offer_dates: DataFrame) -> DataFrame:
     )
     per_quote = F.greatest("quotes", F.lit(1))
     per_endless_tour = F.when(F.col("tours") == 0, 1).otherwise(F.col("endless_tours"))
-    readable = dates.withColumn("expiry", time_text("end_time")).where("expiry IS NOT NULL")
+    readable = with_computed_once(dates, "expiry", time_text("end_time")).where("expiry IS NOT NULL")
     return look_up(readable, counts, ["offer_number"]).select(
         "offer_number", "expiry", F.when(is_tour, per_quote).otherwise(per_endless_tour).alias("copies")
     )

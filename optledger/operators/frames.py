@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is filtered on later.
+
+    The optimizer would copy its expression into every such filter. It can't do that for the
+    output of a generator, even of one that yields a single value.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Each row as often as its column `copies` says, in chunks so that no array grows large."""
     wanted, chunk = F.col(copies), F.lit(_COPIES_PER_ARRAY)

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from optledger.operators.frames import union_all
 from optledger.operators.keyed import having_keys, lacking_keys, look_up
-from optledger.storage.scratch import Scratch
+from optledger.storage.scratch import keep
 
 # A search takes one job per hop. After this many, it finishes all but the largest components at once.
 HOPS_ONE_BY_ONE = 10
 MAX_LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `component`, named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     for salt in count():
         leaders = _leaders(links, salt)
         merges.append(leaders)
-        links, remaining, _ = scratch.keep(_contract(links, leaders))
+        links, remaining, _ = keep(_contract(links, leaders))
         if remaining == 0:
             break
 
@@ -46,24 +46,23 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 def nearest_origins(
     links: DataFrame,
     origins: DataFrame,
-    scratch: Scratch,
     hops_one_by_one: int = HOPS_ONE_BY_ONE,
     max_links_per_task: int = MAX_LINKS_PER_TASK,
 ) -> DataFrame:
     """Each `node` that one of the distinct `origins` reaches, its fewest `hops`, and the least `origin` that near."""
-    frontier, size, _ = scratch.keep(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
+    frontier, size, _ = keep(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
     found, behind = [frontier], frontier
     for hops in count(1):
         if size == 0:
             return union_all(found)
         if hops == hops_one_by_one + 1:
             unexplored = lacking_keys(links, lacking_keys(union_all(found), frontier, ["node"]), ["node"])
-            finished, links = _finish_small_components(unexplored, frontier, scratch, max_links_per_task)
+            finished, links = _finish_small_components(unexplored, frontier, max_links_per_task)
             found.append(finished)
         # A neighbour of the frontier that was seen before lies on the frontier or just behind it.
         beyond = lacking_keys(_one_hop(frontier, links), frontier.union(behind), ["node"])
         behind = frontier
-        frontier, size, _ = scratch.keep(beyond)
+        frontier, size, _ = keep(beyond)
         found.append(frontier)
 
 
@@ -84,17 +83,15 @@ def _one_hop(frontier: DataFrame, links: DataFrame) -> DataFrame:
     return steps.agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
 
 
-def _finish_small_components(
-    links: DataFrame, frontier: DataFrame, scratch: Scratch, max_links: int
-) -> tuple[DataFrame, DataFrame]:
+def _finish_small_components(links: DataFrame, frontier: DataFrame, max_links: int) -> tuple[DataFrame, DataFrame]:
     """Search each component of at most `max_links` inside one task; returns the finds and the other links."""
-    links = scratch.keep(having_keys(links, links.selectExpr("node AS neighbour"), ["neighbour"])).rows
-    labelled = scratch.keep(look_up(links, connected_components(links, scratch), ["node"])).rows
+    links = keep(having_keys(links, links.selectExpr("node AS neighbour"), ["neighbour"])).rows
+    labelled = keep(look_up(links, connected_components(links), ["node"])).rows
     seeded = look_up(labelled, frontier, ["node"])
     reached = seeded.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("seeds")).where("seeds > 0")
     small, large = reached.where(F.col("links") <= max_links), reached.where(F.col("links") > max_links)
     finds = having_keys(seeded, small, ["component"]).groupBy("component").applyInPandas(_searcher(), frontier.schema)
-    return finds, scratch.keep(having_keys(labelled, large, ["component"]).drop("component")).rows
+    return finds, keep(having_keys(labelled, large, ["component"]).drop("component")).rows
 
 
 def _searcher():

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optledger.operators.contract import extend
-from optledger.operators.keyed import first_per_key, lacking_keys
+from optledger.operators.keyed import first_per_key, having_keys, lacking_keys
+from optledger.storage.scratch import keep
 
 # Takes stored rows and a batch, and returns the rows that replace those stored rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -23,10 +24,16 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Seque
     All stored rows of a shared key give way to the key's first batch row in `order`, even an
     older one. Other batch rows are inserted as they are, repeats included. A key that holds a
     null matches nothing.
+
+    The shared keys are found first, from the key columns alone, and written down. They are
+    usually far fewer than either side's rows, and if they can be broadcast no whole row is shuffled
+    except the updates.
     """
-    stored_keys = stored.select(*key).distinct()
-    updates = first_per_key(batch, key, order).join(stored_keys, list(key))
-    return with_batch(lacking_keys(with_batch(stored, batch), updates, key), updates)
+    everything = with_batch(stored, batch)
+    sides = stored.selectExpr(*key, "false AS _in_batch").union(batch.selectExpr(*key, "true"))
+    on_both = sides.groupBy(*key).agg((F.min("_in_batch") != F.max("_in_batch")).alias("_shared"))
+    shared = keep(on_both.where("_shared").select(*key).dropna()).rows
+    return with_batch(lacking_keys(everything, shared, key), first_per_key(having_keys(batch, shared, key), key, order))
 
 
 def keep_first(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:

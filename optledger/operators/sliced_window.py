@@ -10,32 +10,41 @@ cuts, and the plan is that of the plain window.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from optledger.storage.scratch import Scratch
+from optledger.operators.keyed import look_up
+from optledger.storage.scratch import keep
 
 SLICE_ROWS_SETTING = "spark.optledger.window.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-# Slices grow beyond the setting rather than exceed this number. It bounds the sample that one
-# task sorts, the list of cuts and the broadcast summary.
-MAX_SLICES = 16_384
+# Slices grow beyond the setting rather than take more cuts than this. It bounds the sample that
+# one task sorts and everything that is broadcast: the hot keys, the cuts and the summary.
+MAX_CUTS = 16_384
 _SAMPLES_PER_SLICE = 20
 _MIN_SLICES = 8
 
+_last_non_null = partial(F.last, ignorenulls=True)
+
 
 @dataclass(frozen=True)
 class _Cuts:
-    points: DataFrame
-    count: int
+    """One row: all cut `points` in order, and the `hot_keys` with the range of points that is theirs."""
+
+    lists: DataFrame
+    most_per_key: int
     has_ties: bool
 
+    def point(self, index: Column) -> Column:
+        return F.get(self.lists.select("points").scalar(), index)
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """The rows of each `key`, ascending by `order` with nulls last.
+    """The rows of each `key`, ascending by `order` with nulls last. Nulls in the key equal each other.
 
     Each method adds the column `name` to the rows that it is given. Rows that tie in the whole
     order follow each other in no fixed order, as in a plain window.
@@ -46,25 +55,21 @@ class SlicedWindow:
     cuts: _Cuts | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
-        """Choose cuts from a sample of `rows`, which are scanned once, now.
+    def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], size: int | None = None) -> "SlicedWindow":
+        """Choose cuts from a sample of `rows`, now. They are counted first unless their rough `size` is given.
 
         The window may then be used on any rows with these columns, so it is best fitted on a
         plain scan, before joins and aggregations.
         """
         plain = cls(key, order)
+        size = rows.count() if size is None else size
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        if size < slice_rows * _MIN_SLICES:
+            return plain
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(*key, *order).sample(per_slice / slice_rows, seed=0).persist()
-        try:
-            sampled = sample.count()
-            if sampled < per_slice * _MIN_SLICES:
-                return plain
-            wanted = per_slice * MAX_SLICES
-            thinned = sample.sample(min(1.0, wanted / sampled), seed=1).limit(wanted)
-            return cls(key, order, plain._cut(thinned, per_slice))
-        finally:
-            sample.unpersist()
+        wanted = per_slice * min(size // slice_rows, MAX_CUTS)
+        sample = rows.select(*key, *order).sample(wanted / size, seed=0).limit(per_slice * MAX_CUTS)
+        return cls(key, order, plain._cut(sample, per_slice))
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The value on the key's preceding row; null for its first."""
@@ -75,129 +80,106 @@ class SlicedWindow:
         return self._neighbour(rows, name, value, F.lead, F.min_by)
 
     def last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """The last non-null value up to and including this row: the core of an as-of join."""
-
-        def last(values: Column) -> Column:
-            return F.last(values, ignorenulls=True)
-
-        def of_slice(values: Column) -> Column:
-            return F.max_by(values, F.when(values.isNotNull(), self._place()))
-
-        return self._running(rows, name, value, last, of_slice, F.coalesce)
+        """The last non-null value up to and including this row."""
+        return self._running(rows, name, value, _last_non_null, self._known(F.max_by, value), F.coalesce)
 
     def next_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """The first non-null value after this row."""
-        if self.cuts is None:
-            return rows.withColumn(name, _next_non_null(value, self._ordered(descending=True)))
-        inside = _next_non_null(value, self._ordered("_slice", descending=True))
-        first = F.min_by(value, F.when(value.isNotNull(), self._place()))
-        later = _next_non_null(F.col("_summary"), Window.partitionBy("_group").orderBy(F.desc("_of_slice")))
-        carried = self._with_carry(rows, first, later)
-        return carried.withColumn(name, F.coalesce(inside, "_carried")).drop("_slice", "_carried")
+        """The first non-null value after this row.
+
+        It looks back in reverse order, because Spark rescans a frame that reaches forward for every row.
+        """
+        before = (Window.unboundedPreceding, -1)
+        inside = _last_non_null(value).over(self._within_slice(F.desc_nulls_first).rowsBetween(*before))
+        carry = _last_non_null("_summary").over(_across_slices(F.desc).rowsBetween(*before))
+        return self._stitch(rows, name, inside, self._known(F.min_by, value), carry, F.coalesce)
 
     def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The greatest non-null value up to and including this row."""
-        return self._running(rows, name, value, F.max, F.max, F.greatest)
+        return self._running(rows, name, value, F.max, F.max(value), F.greatest)
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The sum up to and including this row, with null counting as 0."""
-
-        def add(inside: Column, carried: Column) -> Column:
-            return inside + F.coalesce(carried, F.lit(0))
-
-        return self._running(rows, name, F.coalesce(value, F.lit(0)), F.sum, F.sum, add)
+        value = F.zeroifnull(value)
+        return self._running(rows, name, value, F.sum, F.sum(value), lambda own, carried: own + F.zeroifnull(carried))
 
     def _neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable, edge: Callable) -> DataFrame:
-        if self.cuts is None:
-            return rows.withColumn(name, shift(value).over(self._ordered()))
         # The struct tells a neighbour whose value is null from no neighbour in this slice.
         boxed = F.struct(value.alias("value"))
-        inside = shift(boxed).over(self._ordered("_slice"))
-        carried = self._with_carry(rows, edge(boxed, self._place()), shift("_summary").over(self._slices()))
-        return carried.withColumn(name, F.coalesce(inside, "_carried")["value"]).drop("_slice", "_carried")
+        inside, carry = shift(boxed).over(self._within_slice()), shift("_summary").over(_across_slices())
+        found = self._stitch(rows, name, inside, edge(boxed, self._place()), carry, F.coalesce)
+        return found.withColumn(name, F.col(name)["value"])
 
     def _running(
-        self, rows: DataFrame, name: str, value: Column, fold: Callable, of_slice: Callable, combine: Callable
+        self, rows: DataFrame, name: str, value: Column, fold: Callable, summary: Column, combine: Callable
     ) -> DataFrame:
-        start = Window.unboundedPreceding
-        if self.cuts is None:
-            return rows.withColumn(name, fold(value).over(self._ordered().rowsBetween(start, 0)))
-        inside = fold(value).over(self._ordered("_slice").rowsBetween(start, 0))
-        before = fold(F.col("_summary")).over(self._slices().rowsBetween(start, -1))
-        carried = self._with_carry(rows, of_slice(value), before)
-        return carried.withColumn(name, combine(inside, F.col("_carried"))).drop("_slice", "_carried")
-
-    def _with_carry(self, rows: DataFrame, summary: Column, carry: Column) -> DataFrame:
-        """Add `_slice` and `_carried`, which `carry` makes of the `summary` of the key's other slices.
+        inside = fold(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
+        carry = fold("_summary").over(_across_slices().rowsBetween(Window.unboundedPreceding, -1))
+        return self._stitch(rows, name, inside, summary, carry, combine)
 
-        Only the keys of the two cuts around a slice go on in another one, so there are at most
-        two summaries per cut.
-        """
-        sliced, group, at = self._with_slice(rows), self._group(), F.col("_slice")
-        goes_on = (self._cut_at(at)["position"]["group"] == group) | (self._cut_at(at - 1)["position"]["group"] == group)
-        carries = (
-            sliced.where(goes_on)
-            .groupBy(group.alias("_group"), at.alias("_of_slice"))
-            .agg(summary.alias("_summary"))
-            .select("_group", "_of_slice", carry.alias("_carried"))
-        )
-        same_slice = (group == F.col("_group")) & (at == F.col("_of_slice"))
-        return sliced.join(F.broadcast(carries), same_slice, "left").drop("_group", "_of_slice")
+    def _stitch(
+        self, rows: DataFrame, name: str, inside: Column, summary: Column, carry: Column, combine: Callable
+    ) -> DataFrame:
+        """Combine the result `inside` each slice with the `carry` over the `summary` of the key's other slices."""
+        if self.cuts is None:
+            return rows.withColumn(name, inside)
+        sliced, slice_id = self._with_slice(rows), ["_first_cut", "_slice"]
+        summaries = sliced.where("_first_cut IS NOT NULL").groupBy(*slice_id).agg(summary.alias("_summary"))
+        carries = summaries.select(*slice_id, carry.alias("_carried"))
+        stitched = sliced.join(F.broadcast(carries), slice_id, "left")
+        return stitched.select(*rows.columns, combine(inside, F.col("_carried")).alias(name))
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, the number of cuts before the row, by an unrolled binary search."""
-        position, at = F.col("_position"), F.col("_slice")
-        sliced = rows.withColumns({"_position": self._position(), "_slice": F.lit(0)})
-        for bit in reversed(range(self.cuts.count.bit_length())):
-            further = at + 2**bit
-            is_past = self._cut_at(further - 1)["position"] < position
-            sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(at))
+        """Give the rows of hot keys their key's `_first_cut` and their `_slice`, by an unrolled binary search."""
+        if self.key:
+            hot_keys = F.broadcast(self.cuts.lists.select(F.inline("hot_keys")))
+            sliced = look_up(rows, hot_keys, self.key, nulls_equal=True)
+        else:
+            sliced = rows.withColumns({"_first_cut": F.lit(0), "_end_cut": F.lit(self.cuts.most_per_key)})
+        place, at = F.col("_place"), F.col("_slice")
+        sliced = sliced.withColumns({"_place": self._place(), "_slice": F.col("_first_cut")})
+        for bit in reversed(range(self.cuts.most_per_key.bit_length())):
+            probe = at + (2**bit - 1)
+            is_past = (probe < F.col("_end_cut")) & (self.cuts.point(probe)["place"] < place)
+            sliced = sliced.withColumn("_slice", F.when(is_past, probe + 1).otherwise(at))
         if not self.cuts.has_ties:
-            return sliced.drop("_position")
+            return sliced.drop("_place", "_end_cut")
         # So many rows tie that they fill several slices. They are dealt out among those, and the
         # deal is written down so that the summary and every retried task see the same one.
-        cut = self._cut_at(at)
+        cut = self.cuts.point(at)
+        on_cut = (at < F.col("_end_cut")) & (cut["place"] == place)
         dealt = at + F.pmod(F.xxhash64(F.monotonically_increasing_id()), cut["ties"]).cast("int")
-        sliced = sliced.withColumn("_slice", F.when(cut["position"] == position, dealt).otherwise(at))
-        return Scratch(rows.sparkSession).keep(sliced.drop("_position")).rows
+        return keep(sliced.withColumn("_slice", F.when(on_cut, dealt).otherwise(at)).drop("_place", "_end_cut")).rows
 
     def _cut(self, sample: DataFrame, per_slice: int) -> _Cuts | None:
         """Every `per_slice`-th sampled row of a key is a cut, so small keys get none."""
+        of_key = Window.partitionBy(*self.key)
         cuts = (
-            sample.select(self._position().alias("position"), F.row_number().over(self._ordered()).alias("rank"))
-            .where(F.col("rank") % per_slice == 0)
-            .select("position", F.count("*").over(Window.partitionBy("position")).alias("ties"))
-            .agg(
-                F.sort_array(F.collect_list(F.struct("position", "ties"))).alias("points"),
-                F.max("ties").alias("most_ties"),
-            )
-            .checkpoint()
+            sample.select(*self.key, self._place().alias("place"), F.row_number().over(self._within_slice()).alias("_n"))
+            .where(F.col("_n") % per_slice == 0)
+            .withColumn("_n", F.row_number().over(Window.orderBy(*self.key, "place")) - 1)
+            .withColumn("ties", F.count("*").over(Window.partitionBy(*self.key, "place")))
+            .withColumns({"_first_cut": F.min("_n").over(of_key), "_end_cut": F.max("_n").over(of_key) + 1})
         )
-        count, most_ties = cuts.select(F.size("points"), "most_ties").first()
-        return _Cuts(cuts.select("points"), count, most_ties > 1) if count else None
-
-    def _cut_at(self, index: Column) -> Column:
-        return F.get(self.cuts.points.scalar(), index)
+        lists = cuts.agg(
+            F.sort_array(F.collect_list(F.struct("_n", "place", "ties"))).alias("points"),
+            F.collect_set(F.struct(*self.key, "_first_cut", "_end_cut")).alias("hot_keys"),
+            F.max(F.col("_end_cut") - F.col("_first_cut")).alias("per_key"),
+            F.max("ties").alias("ties"),
+        )
+        lists, _, most = keep(lists, per_key=F.max("per_key"), ties=F.max("ties"))
+        return _Cuts(lists, most["per_key"], most["ties"] > 1) if most["per_key"] else None
 
-    def _group(self) -> Column:
-        return F.struct(*self.key) if self.key else F.lit(0)
+    def _known(self, edge: Callable, value: Column) -> Column:
+        return edge(value, F.when(value.isNotNull(), self._place()))
 
     def _place(self) -> Column:
         """A struct that sorts as the order does; structs alone would put nulls first."""
         return F.struct(*(part for name in self.order for part in (F.isnull(name).alias(f"no_{name}"), name)))
 
-    def _position(self) -> Column:
-        return F.struct(self._group().alias("group"), self._place().alias("place"))
-
-    def _ordered(self, *within: str, descending: bool = False) -> WindowSpec:
-        direction = F.desc_nulls_first if descending else F.asc_nulls_last
-        return Window.partitionBy(*self.key, *within).orderBy(*map(direction, self.order))
-
-    @staticmethod
-    def _slices() -> WindowSpec:
-        return Window.partitionBy("_group").orderBy("_of_slice")
+    def _within_slice(self, direction: Callable = F.asc_nulls_last) -> WindowSpec:
+        partition = [*self.key, "_slice"] if self.cuts else self.key
+        return Window.partitionBy(*partition).orderBy(*map(direction, self.order))
 
 
-def _next_non_null(value: Column, backwards: WindowSpec) -> Column:
-    """Looks back in reverse order, because Spark rescans a frame that ends at the last row for every row."""
-    return F.last(value, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+def _across_slices(direction: Callable = F.asc) -> WindowSpec:
+    return Window.partitionBy("_first_cut").orderBy(direction("_slice"))

@@ -30,10 +30,9 @@ from optledger.quality.catalog import (
 from optledger.quality.suite import failures, run_checks
 from optledger.sources.landing import Landing
 from optledger.sources.tables import SOURCE_REGISTRY
-from optledger.storage.scratch import Scratch
 
 # Whatever brings the staging table up to date: a pull by watermark, or a batch from a stream.
-Stage = Callable[[Scratch], Staged]
+Stage = Callable[[], Staged]
 
 
 def build(
@@ -53,11 +52,11 @@ def build(
 
 def build_from(stage: Stage, warehouse: Warehouse, settings: BuildSettings, registry: DataFrame) -> Run:
     """Run the whole build around any way of staging rows."""
-    with warehouse.locked(), Scratch(warehouse.spark) as scratch, _recording(warehouse, settings) as run:
+    with warehouse.run(settings.run_time, settings.invocation_id) as run:
         steps = _Steps(warehouse, settings, run)
         run.step(SEED, "registry", lambda: warehouse.registry.overwrite(registry))
         run.step(MODEL, "health_view", lambda: warehouse.publish_health(settings.run_time))
-        steps.staging(stage, scratch)
+        steps.staging(stage)
         check_staging(warehouse, run)
         steps.history()
         steps.target()
@@ -71,9 +70,9 @@ def build_tables(
     landing: Landing, warehouse: Warehouse, settings: BuildSettings, sources: Sequence[Source] = SOURCES
 ) -> Run:
     """Advance and log only the three tables. Nothing is checked, so nothing is published."""
-    with warehouse.locked(), Scratch(warehouse.spark) as scratch, _recording(warehouse, settings) as run:
+    with warehouse.run(settings.run_time, settings.invocation_id) as run:
         steps = _Steps(warehouse, settings, run)
-        steps.staging(_pull(landing, warehouse, settings, sources), scratch)
+        steps.staging(_pull(landing, warehouse, settings, sources))
         steps.history()
         steps.target()
     return run
@@ -83,8 +82,8 @@ def build_staging(
     landing: Landing, warehouse: Warehouse, settings: BuildSettings, sources: Sequence[Source] = SOURCES
 ) -> Run:
     """Advance, check and log only the staging table, as when trying out a new source."""
-    with warehouse.locked(), Scratch(warehouse.spark) as scratch, _recording(warehouse, settings) as run:
-        _Steps(warehouse, settings, run).staging(_pull(landing, warehouse, settings, sources), scratch)
+    with warehouse.run(settings.run_time, settings.invocation_id) as run:
+        _Steps(warehouse, settings, run).staging(_pull(landing, warehouse, settings, sources))
         check_staging(warehouse, run)
     return run
 
@@ -119,11 +118,11 @@ class _Steps:
         self._settings, self._run = settings, run
         self._touched: KeyFilter | None = None
 
-    def staging(self, stage: Stage, scratch: Scratch) -> None:
+    def staging(self, stage: Stage) -> None:
         def action() -> int:
             # After a stopped run, later layers have more to catch up on than this run's keys.
             behind = pending_sources(self._history, self._staging) or unmirrored_sources(self._target, self._history)
-            staged = stage(scratch)
+            staged = stage()
             self._touched = None if behind else staged.touched
             self._run.note(*staged.warnings)
             return staged.rows
@@ -142,8 +141,4 @@ class _Steps:
 
 
 def _pull(landing: Landing, warehouse: Warehouse, settings: BuildSettings, sources: Sequence[Source]) -> Stage:
-    return lambda scratch: advance_staging(landing, warehouse.staging, settings, scratch, sources)
-
-
-def _recording(warehouse: Warehouse, settings: BuildSettings):
-    return warehouse.run_log.recording(settings.run_time, settings.invocation_id)
+    return lambda: advance_staging(landing, warehouse.staging, settings, sources)

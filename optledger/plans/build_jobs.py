@@ -19,7 +19,7 @@ from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSetting
 from optledger.plans.staging import advance_staging, watermarks
 from optledger.plans.warehouse import Warehouse
 from optledger.sources.landing import DEFAULT_ENVIRONMENT, Landing
-from optledger.storage.scratch import Scratch, output_folder
+from optledger.storage.scratch import output_folder, scratch_scope
 
 HOUR = timedelta(hours=1)
 
@@ -144,7 +144,7 @@ def _after_second_build(spark: SparkSession, location: str, output: str | None,
 
 def _staging_after(output: str | None, *landings: Landing) -> DataFrame:
     staging = empty_warehouse(landings[0].spark, output).staging
-    with Scratch(staging.spark) as scratch:
+    with scratch_scope():
         for landing in landings:
-            advance_staging(landing, staging, BuildSettings(PERIOD_END), scratch)
+            advance_staging(landing, staging, BuildSettings(PERIOD_END))
     return staging.read()

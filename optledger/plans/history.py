@@ -23,8 +23,7 @@ def keyed_rows(staging: DataFrame) -> DataFrame:
 
 def current_rows(staging: DataFrame) -> DataFrame:
     """The row that speaks for each business key, with the key's hash."""
-    winners = first_per_key(keyed_rows(staging), BUSINESS_KEY, latest_consent_first())
-    return winners.withColumn("business_key", business_key_hash())
+    return _with_key_hash(_winners(staging))
 
 
 def last_stamp(history: Table, number: int | None = None) -> datetime | None:
@@ -102,13 +101,18 @@ def succession(staging: DataFrame, seen_at: Column) -> DataFrame:
     criterion, so a run's best new row takes over exactly if no earlier row starts later.
     """
     rows = keyed_rows(staging).where("etl_timestamp IS NOT NULL").withColumn("seen_at", seen_at)
-    per_key = SlicedWindow.fit(rows, BUSINESS_KEY, ["seen_at"])
-    checked = F.struct(*CHECKED_COLUMNS)
-
-    challengers = first_per_key(rows, [*BUSINESS_KEY, "seen_at"], latest_consent_first())
+    challengers, size, _ = keep(first_per_key(rows, [*BUSINESS_KEY, "seen_at"], latest_consent_first()))
+    per_key = SlicedWindow.fit(challengers, BUSINESS_KEY, ["seen_at"], size)
     ranked = per_key.running_max(challengers, "latest_start", F.col("consent_start_date"))
-    holders = per_key.previous(ranked.where("consent_start_date <=> latest_start"), "before", checked)
-    opening = holders.withColumn("valid_from", F.when(~checked.eqNullSafe(F.col("before")), F.col("seen_at")))
+    holders = ranked.where("consent_start_date <=> latest_start")
+    if per_key.cuts:
+        # Few rows of a hot key ever hold it, so the rest mostly needs no slices.
+        holders, size, _ = keep(holders)
+        per_key = SlicedWindow.fit(holders, BUSINESS_KEY, ["seen_at"], size)
+
+    checked = F.struct(*CHECKED_COLUMNS)
+    compared = per_key.previous(holders, "before", checked)
+    opening = compared.withColumn("valid_from", F.when(~checked.eqNullSafe(F.col("before")), F.col("seen_at")))
     closing = per_key.next_known(opening, "next_opening", F.col("valid_from"))
     return closing.withColumns(
         {"business_key": business_key_hash(), "valid_to": F.when(F.isnotnull("valid_from"), F.col("next_opening"))}
@@ -129,5 +133,15 @@ def backfill_daily(history: Table, staging: DataFrame) -> int:
     return history.overwrite(versions_of(succession(staging, run_of_row)), stamp=last_run and last_run.isoformat())
 
 
+def _winners(staging: DataFrame) -> DataFrame:
+    return first_per_key(keyed_rows(staging), BUSINESS_KEY, latest_consent_first())
+
+
+def _with_key_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("business_key", business_key_hash())
+
+
 def _advance(history: DataFrame, staging: DataFrame, stamp: datetime) -> DataFrame:
-    return advance_versions(history, current_rows(staging), BUSINESS_KEY, CHECKED_COLUMNS, stamp)
+    """The hash doesn't compress, so it is left out of the shuffle and computed again after it."""
+    bare = history.drop("business_key")
+    return _with_key_hash(advance_versions(bare, _winners(staging), BUSINESS_KEY, CHECKED_COLUMNS, stamp))

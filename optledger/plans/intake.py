@@ -63,7 +63,7 @@ def offer_target(warehouse: Warehouse, candidate: DataFrame, now: datetime) -> D
     A held candidate stays readable in the target while the view keeps the last good one. Returns
     one row: the candidate's size and offending rows, the verdict, and the size of the view afterwards.
     """
-    with warehouse.locked(), warehouse.run_log.recording(now) as run:
+    with warehouse.run(now) as run:
         run.step(MODEL, "target", lambda: warehouse.target.overwrite(candidate))
         check_target(warehouse, run)
         publish(warehouse, run)

@@ -2,12 +2,10 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,9 @@ from optledger.normalize.catalog import SOURCES, Source, staging_rows
 from optledger.operators.keyed import KeyFilter, key_hashes
 from optledger.operators.merge import Merge, keep_first, upsert, with_batch
 from optledger.plans.settings import BuildSettings, Reload
+from optledger.session import side_by_side
 from optledger.sources.landing import Landing
-from optledger.storage.scratch import Scratch
+from optledger.storage.scratch import keep
 from optledger.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -39,7 +38,7 @@ def watermarks(staging: DataFrame, *more: Column) -> DataFrame:
 
 
 def advance_staging(
-    landing: Landing, staging: Table, settings: BuildSettings, scratch: Scratch, sources: Sequence[Source] = SOURCES
+    landing: Landing, staging: Table, settings: BuildSettings, sources: Sequence[Source] = SOURCES
 ) -> Staged:
     """Bring the selected sources up to date. An absent input is skipped with a warning."""
     selected = settings.selected([source.id for source in sources])
@@ -54,7 +53,7 @@ def advance_staging(
         bounds = _lower_bounds(staging, settings, [source.id for source in present])
         warnings += [f"source {source.id} has no watermark; reload it" for source in present if source.id not in bounds]
         pulled = staging_rows(landing, [source for source in present if source.id in bounds], bounds)
-        staged = merge_into(staging, pulled, scratch)
+        staged = merge_into(staging, pulled)
 
     for warning in warnings:
         log.warning(warning)
@@ -71,11 +70,9 @@ def keep_latest_loads(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return keep_first(stored, batch, UPSERT_KEY, latest_load_first())
 
 
-def merge_into(
-    staging: Table, batch: DataFrame, scratch: Scratch, merge: Merge = overwrite_records, **notes: Any
-) -> Staged:
+def merge_into(staging: Table, batch: DataFrame, merge: Merge = overwrite_records, **notes: Any) -> Staged:
     """Merge a batch into the table, rewriting only the sources that it has rows of."""
-    batch, size, measured = scratch.keep(batch, sources=F.collect_set(F.struct("source_system_id")))
+    batch, size, measured = keep(batch, sources=F.collect_set(F.struct("source_system_id")))
     if size == 0:
         return Staged(0)
     sources = [source for (source,) in measured["sources"]]
@@ -88,8 +85,8 @@ def merge_into(
     displaced = batch_keys.touched(stored)
     rows = with_batch(batch_keys.untouched(stored), merge(displaced, batch))
     # A displaced row may have been the current one of another business key than its successor's.
-    hashes = scratch.keep(key_hashes(batch, BUSINESS_KEY).union(key_hashes(displaced, BUSINESS_KEY)).distinct())
-    touched = KeyFilter.if_small(BUSINESS_KEY, hashes.rows, hashes.count)
+    hashes = keep(key_hashes(batch, BUSINESS_KEY).union(key_hashes(displaced, BUSINESS_KEY)).distinct())
+    touched = KeyFilter.if_small(BUSINESS_KEY, hashes.rows, hashes.size)
     return Staged(staging.overwrite(rows, sources, **notes), touched)
 
 
@@ -131,8 +128,5 @@ def _lower_bounds(staging: Table, settings: BuildSettings, ids: Sequence[int]) -
 
 
 def _absent_inputs(landing: Landing, sources: Sequence[Source]) -> list[str]:
-    """Inspect the inputs side by side: each look is mostly waiting for the file system."""
     tables = [table for source in sources for table in (source.feed, *source.lookups)]
-    inspect = inheritable_thread_target(landing.spark)(landing.inspect)
-    with ThreadPoolExecutor() as threads:
-        return [name for absent in threads.map(inspect, tables) for name in absent]
+    return [name for absent in side_by_side(landing.spark, landing.inspect, tables) for name in absent]

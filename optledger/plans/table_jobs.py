@@ -20,7 +20,7 @@ from optledger.plans.target import mirror_history
 from optledger.plans.warehouse import SERVING_VIEW_NAME, Warehouse
 from optledger.sources.landing import read_table
 from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
-from optledger.storage.scratch import Scratch, output_folder
+from optledger.storage.scratch import output_folder, scratch_scope
 from optledger.storage.table import Table
 
 # One example of each way to ask for a reload.
@@ -43,8 +43,8 @@ def staging_upsert(spark: SparkSession, location: str, output: str | None = None
     rows, loaded_at = _staged(spark, location), F.col("etl_timestamp")
     staging = Table(spark, f"{output_folder(spark, output)}/staging", STAGING)
     staging.overwrite(rows.where(loaded_at.isNull() | (loaded_at < moment(QUARTER_START))))
-    with Scratch(spark) as scratch:
-        merge_into(staging, rows.where(loaded_at > moment(YEAR_START)), scratch)
+    with scratch_scope():
+        merge_into(staging, rows.where(loaded_at > moment(YEAR_START)))
     return staging.read()
 
 

@@ -1,6 +1,7 @@
 """Everything that one installation stores, under one folder."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET
 from optledger.monitoring.health import health_view_sql
-from optledger.monitoring.run_log import RunLog
+from optledger.monitoring.run_log import Run, RunLog
 from optledger.operators.frames import union_all
 from optledger.plans.serving import ServingView, create_view
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
+from optledger.storage.scratch import scratch_scope
 from optledger.storage.table import Table
 
 SERVING_VIEW_NAME = "served_consents"
@@ -50,6 +52,12 @@ class Warehouse:
         """Held by whatever changes the tables."""
         return exclusive(self.spark, f"{self.path}/lock", self._lock_timeout)
 
+    @contextmanager
+    def run(self, time: datetime, invocation_id: str | None = None) -> Iterator[Run]:
+        """A run that has the tables to itself, is logged however it ends and leaves no scratch files."""
+        with self.locked(), scratch_scope(), self.run_log.recording(time, invocation_id) as run:
+            yield run
+
     def publish_health(self, now: datetime) -> None:
         """Define the health view. It reads the log when queried, so it also shows later runs."""
         create_view(self.spark, self.health_view_name, health_view_sql(self.run_log.as_sql(), now))

@@ -11,7 +11,6 @@ from optledger.profiling.stop_risk import stop_risks
 from optledger.sources.feeds import FEEDS, SMS_MESSAGES
 from optledger.sources.landing import Landing, read_table
 from optledger.sources.tables import LEGACY_CONSENTS
-from optledger.storage.scratch import Scratch
 
 
 def approx_distinct_contacts(spark: SparkSession, location: str) -> DataFrame:
@@ -38,4 +37,4 @@ def stop_risk_model(
     spark: SparkSession, location: str, active_since: datetime = YEAR_START, cutoff: datetime = QUARTER_START
 ) -> DataFrame:
     """Each recently texted phone's risk of sending STOP after the cutoff, beside whether it did."""
-    return stop_risks(read_table(spark, location, SMS_MESSAGES), active_since, cutoff, Scratch(spark))
+    return stop_risks(read_table(spark, location, SMS_MESSAGES), active_since, cutoff)

@@ -15,7 +15,7 @@ from optledger.functions.text import folded
 from optledger.functions.times import hours_between, moment
 from optledger.operators.keyed import look_up
 from optledger.sources.messages import MARKETING_SHORTCODE, is_stop, phone_messages
-from optledger.storage.scratch import Scratch
+from optledger.storage.scratch import keep
 
 # A quarter of the phones, chosen by the first digit of their MD5, is held out to judge the model.
 TEST_HASH_DIGITS = ("0", "1", "2", "3")
@@ -64,9 +64,9 @@ def phone_histories(messages: DataFrame, active_since: datetime, cutoff: datetim
     )
 
 
-def stop_risks(messages: DataFrame, active_since: datetime, cutoff: datetime, scratch: Scratch) -> DataFrame:
+def stop_risks(messages: DataFrame, active_since: datetime, cutoff: datetime) -> DataFrame:
     """Each such phone's `split`, `label` and `risk`, a probability learned from the train phones' labels only."""
-    histories, _, train = scratch.keep(
+    histories, _, train = keep(
         phone_histories(messages, active_since, cutoff), phones=F.count(_train_label()), stops=F.sum(_train_label())
     )
     base_rate = ((train["stops"] or 0) + 0.5) / (train["phones"] + 1)
@@ -74,7 +74,7 @@ def stop_risks(messages: DataFrame, active_since: datetime, cutoff: datetime, sc
         return histories.select("phone", "split", "label", F.lit(base_rate).alias("risk"))
 
     features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    examples = features.transform(scratch.keep(_with_keyword_odds(histories, base_rate)).rows)
+    examples = features.transform(keep(_with_keyword_odds(histories, base_rate)).rows)
     regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3, predictionCol="risk")
     model = regression.fit(examples.where("split = 'train'"))
     return model.transform(examples).select("phone", "split", "label", "risk")

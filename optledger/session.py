@@ -1,14 +1,16 @@
 """A Spark session tuned for the consent jobs. No result depends on these settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build compiles more than the default 100 classes, and the next build needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -36,3 +38,10 @@ def create_session(name: str = "optledger", settings: Mapping[str, str] | None =
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Do independent pieces of work in threads, so that their small Spark jobs don't wait for each other."""
+    with ThreadPoolExecutor() as threads:
+        futures = [threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

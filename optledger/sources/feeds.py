@@ -12,12 +12,10 @@ from pyspark.sql.types import DecimalType
 
 from optledger.functions.consent import YES_NO, YES_NO_TRUE_FALSE, flag_decision, is_dialable
 from optledger.functions.text import digits, number_text
-from optledger.functions.times import TAG_TIME_DIGITS, load_tag, moment, time_text
+from optledger.functions.times import TAG_SCALES, load_tag, moment, time_text
 from optledger.model import FLAG, TEXT, TIME, WHOLE, shape
 from optledger.sources.tables import InputTable
 
-_LONGEST_USUAL_TAG = 18
-
 
 @dataclass(frozen=True)
 class Feed(InputTable):
@@ -41,7 +39,7 @@ class Feed(InputTable):
         """The load time; null if it is missing or unreadable."""
         column, kind = F.col(self.load_column), self.schema[self.load_column].dataType
         if kind == WHOLE:
-            return load_tag(column)
+            return load_tag(self.load_column)
         return time_text(column) if kind == TEXT else column
 
     def may_be_loaded_after(self, bound: datetime) -> Column:
@@ -54,9 +52,9 @@ class Feed(InputTable):
         day = bound.date().isoformat()
         if kind == WHOLE:
             head = int(f"{day.replace('-', '')}{bound:%H%M%S}")
-            lengths = range(TAG_TIME_DIGITS, _LONGEST_USUAL_TAG + 1)
-            ranges = (column.between(head * 10 ** (n - TAG_TIME_DIGITS), 10**n) for n in lengths)
-            return reduce(operator.or_, ranges, column > 10**_LONGEST_USUAL_TAG)
+            *shorter, longest = TAG_SCALES
+            ranges = (column.between(head * scale, 10**14 * scale) for scale in shorter)
+            return reduce(operator.or_, ranges, column >= 10**13 * longest)
         if kind == TEXT:
             # Padded times and those that start with a month sort before "13".
             return (column >= day) | (column < "13")

@@ -1,64 +1,72 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from itertools import count
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from optledger.storage.files import Folder
+from optledger.storage.files import Folder, OwnEntry
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="optledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+_kept_in_scope: ContextVar[list[OwnEntry] | None] = ContextVar("kept_in_scope", default=None)
 
 
 class Kept(NamedTuple):
     """Rows that were written down, with what was measured on the way."""
 
     rows: DataFrame
-    count: int
+    size: int
     measures: dict[str, Any]
 
 
-class Scratch:
-    """A new folder in the shared one. Used in a `with` block, it is removed at the block's end."""
+def keep(rows: DataFrame, **measures: Column) -> Kept:
+    """Write rows and read them back, counting them and evaluating aggregates in the same pass.
+
+    This cuts their lineage and tells the optimizer their real size, by which it decides whether
+    to broadcast them. The files last until the enclosing `scratch_scope` ends; outside any, they stay.
+    """
+    spark = rows.sparkSession
+    entry = _reserve(spark)
+    if (scope := _kept_in_scope.get()) is not None:
+        scope.append(entry)
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    rows.observe(observation, F.count("*").alias("_size"), *named).write.parquet(entry.path)
+    measured = observation.get
+    return Kept(spark.read.schema(rows.schema).parquet(entry.path), measured.pop("_size"), measured)
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._entry = Folder(spark, shared_folder(spark)).reserve("optledger")
-        self._numbers = count()
-        self.path = self._entry.path
 
-    def __enter__(self) -> "Scratch":
-        return self
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what `keep` wrote during the block, once the block has stored its results elsewhere."""
+    entries: list[OwnEntry] = []
+    token = _kept_in_scope.set(entries)
+    try:
+        yield
+    finally:
+        _kept_in_scope.reset(token)
+        for entry in entries:
+            entry.remove()
 
-    def __exit__(self, *error: object) -> None:
-        self._entry.remove()
 
-    def keep(self, rows: DataFrame, **measures: Column) -> Kept:
-        """Write rows and read them back, counting them and evaluating aggregates in the same pass.
+def output_folder(spark: SparkSession, output: str | None = None) -> str:
+    """Where a job writes: `output` if given, else a new folder in the shared one, which is left in place."""
+    return output or _reserve(spark).path
 
-        This cuts their lineage and tells the optimizer their real size.
-        """
-        path = f"{self.path}/rows-{next(self._numbers)}"
-        observation = Observation()
-        named = (measure.alias(name) for name, measure in measures.items())
-        rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(path)
-        measured = observation.get
-        return Kept(self._spark.read.schema(rows.schema).parquet(path), measured.pop("_rows"), measured)
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="optledger-"))
+    return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: `output` if given, else a new scratch folder that is left in place."""
-    return output or Scratch(spark).path
+def _reserve(spark: SparkSession) -> OwnEntry:
+    return Folder(spark, shared_folder(spark)).reserve("optledger")

@@ -13,7 +13,7 @@ from optledger.sources.feeds import Feed
 from optledger.sources.landing import Landing
 from optledger.sources.tables import InputTable
 from optledger.storage.files import Folder
-from optledger.storage.scratch import Scratch
+from optledger.storage.scratch import output_folder
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -30,7 +30,7 @@ class Replay:
 
     def __init__(self, landing: Landing, cuts: Sequence[datetime] = (YEAR_START, QUARTER_START)):
         self._landing, self._cuts = landing, cuts
-        self._folder = Folder(landing.spark, Scratch(landing.spark).path)
+        self._folder = Folder(landing.spark, output_folder(landing.spark))
         self._inbox = Landing(landing.spark, self._folder / "inbox")
         self._tables: list[InputTable] = []
 
