@@ -21,6 +21,16 @@ from optledger.sources.tables import LEGACY_CONSENTS, OFFER_DATES, PROFILE_SEGME
 from optledger.storage.scratch import output_folder
 from optledger.storage.table import Table
 
+__all__ = [
+    "feed_row_quarantine",
+    "late_rows_missed",
+    "lookup_match_audit",
+    "reconcile_with_legacy",
+    "stale_active_keys",
+    "two_tier_counts",
+    "upsert_key_collisions",
+]
+
 
 def reconcile_with_legacy(spark: SparkSession, location: str) -> DataFrame:
     """Compare what a new build would hold with the older loader's live table, key by key."""

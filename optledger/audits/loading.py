@@ -33,7 +33,7 @@ def key_collisions(staging: DataFrame) -> DataFrame:
         F.count_if("is_contact").alias("contacts"),
         F.count_if("is_decision").alias("decisions"),
     )
-    per_key = per_load.groupBy(*UPSERT_KEY).agg(
+    per_key = per_load.groupBy("source_system_id", "source_identifier", "channel", "communication_type").agg(
         F.sum("copies").alias("row_count"),
         F.sum("contacts").alias("contact_count"),
         F.sum("decisions").alias("decision_count"),

@@ -14,6 +14,21 @@ from optledger.sources.landing import read_table
 from optledger.sources.tables import LEGACY_CONSENTS
 from optledger.storage.scratch import output_folder
 
+__all__ = [
+    "consent_at_send_time",
+    "consent_conflicts",
+    "contact_identity_clusters",
+    "contact_key_variants",
+    "decision_changes_monthly",
+    "expiring_consents",
+    "leads_dnc_scrub",
+    "marketing_audience",
+    "messages_after_stop",
+    "privacy_opt_out_reach",
+    "privacy_request_footprint",
+    "stop_keyword_attribution",
+]
+
 # The feeds whose rows name more than one contact.
 LINKING_FEEDS = (EXTERNAL_LEADS, BRAND_PROFILES, PRIVACY_REQUESTS)
 

@@ -43,13 +43,13 @@ def load_tag(tag: str) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """`end` minus `start` in seconds, fraction kept."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 1e6
+    """`end` minus `start` in seconds, fraction kept. `timestamp_diff` would pass through the session's zone."""
+    return (end - start).cast("decimal(18, 6)").cast("double")
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """`end` minus `start` in hours, fraction kept."""
-    return F.timestamp_diff("MICROSECOND", start, end) / 3.6e9
+    return seconds_between(start, end) / 3600
 
 
 def hour_start(time: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from optledger.functions.times import hours_between, moment
 from optledger.model import TEXT, TIME, shape
-from optledger.monitoring.run_log import ERROR, PASS, WARN
+from optledger.monitoring.run_log import ERROR, PASS, SOURCE, WARN, Step
 from optledger.operators.frames import small_frame, union_all
 from optledger.sources.feeds import FEEDS, Feed
 from optledger.sources.landing import Landing
@@ -62,6 +62,14 @@ def freshness(
     return newest.withColumns({"age_hours": age, "status": _grade(age, limits or {})})
 
 
+def freshness_steps(grades: DataFrame) -> list[Step]:
+    """The result of `freshness`, one row per declared delivery, as steps for the run log."""
+    return [
+        Step(SOURCE, f"{table}_{feed.lower()}", status, message="no load" if age is None else f"{age:.1f} hours old")
+        for table, feed, _, age, status in sorted(grades.collect())
+    ]
+
+
 def silences(loads: DataFrame, now: datetime, limits: LimitsByDelivery | None = None) -> DataFrame:
     """Every gap between two loads of a delivery, or since its last, that reached its warning limit.
 

@@ -21,7 +21,7 @@ SELECT
     latest.resource_type,
     latest.status AS last_status,
     last_success_at,
-    timestampdiff(HOUR, last_success_at::DATE::TIMESTAMP_NTZ, TIMESTAMP_NTZ '{{now}}') - hour(last_success_at)
+    (TIMESTAMP_NTZ '{{now}}' - last_success_at::DATE::TIMESTAMP_NTZ) div INTERVAL '1' HOUR - hour(last_success_at)
         AS hours_since_success,
     latest.execution_seconds AS last_seconds,
     round(week_seconds, 1) AS avg_seconds_7d,

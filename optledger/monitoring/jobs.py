@@ -16,6 +16,20 @@ from optledger.sources.landing import Landing, read_table
 from optledger.sources.tables import RUN_LOG
 from optledger.storage.scratch import output_folder
 
+__all__ = [
+    "failure_streaks",
+    "feed_volume_anomalies",
+    "feed_volume_forecast",
+    "freshness_gaps",
+    "recent_run_audit",
+    "run_duration_model",
+    "run_duration_regressions",
+    "run_health_report",
+    "run_log_append",
+    "run_summary_report",
+    "source_freshness",
+]
+
 WEEK = timedelta(days=7)
 FORECAST_DAYS = 30
 

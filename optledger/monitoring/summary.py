@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from optledger.monitoring.run_log import HEALTHY
 
-# The notification whose recipients get the run summary.
-RUN_SUMMARY_NOTIFICATION = 14
-
 _HEADINGS = ("Model", "Type", "Status", "Rows", "Seconds")
 _TABLE = '<table border="2"><tr>' + "".join(f"<th>{heading}</th>" for heading in _HEADINGS) + "</tr>%s</table>"
 _LINE = "<tr>" + "<td>%s</td>" * len(_HEADINGS) + "</tr>"
@@ -29,6 +26,14 @@ def run_summaries(run_log: DataFrame) -> DataFrame:
     )
 
 
+def summary_of(run_log: DataFrame, invocation_id: str | None = None) -> str | None:
+    """The HTML table of one run, by default the latest; None if the log lacks it."""
+    latest = run_log.select(F.max(F.struct("logged_at", "invocation_id"))["invocation_id"])
+    wanted = latest.scalar() if invocation_id is None else invocation_id
+    summary = run_summaries(run_log.where(F.col("invocation_id") == wanted)).first()
+    return summary and summary.html
+
+
 def recipient_lists(notifications: DataFrame, recipients: DataFrame) -> DataFrame:
     """Per `notification_id`: the `address` of each `active` recipient in one sorted list, and whether there is any."""
     addresses = F.array_join(F.sort_array(F.collect_list("address")), ",")

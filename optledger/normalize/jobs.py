@@ -8,6 +8,17 @@ from optledger.sources.feeds import TEXTING_PERMISSIONS
 from optledger.sources.landing import Landing, read_table
 from optledger.sources.tables import OFFER_DATES
 
+__all__ = [
+    "normalize_brand_profiles",
+    "normalize_dnc_phones",
+    "normalize_external_leads",
+    "normalize_loan_contacts",
+    "normalize_offer_permissions",
+    "normalize_privacy_requests",
+    "normalize_sms_stops",
+    "normalize_texting_permissions",
+]
+
 
 def normalize_privacy_requests(spark: SparkSession, location: str) -> DataFrame:
     """Split each privacy opt-out or deletion into a media row and a phone row."""

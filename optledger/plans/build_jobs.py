@@ -21,6 +21,21 @@ from optledger.plans.warehouse import Warehouse
 from optledger.sources.landing import DEFAULT_ENVIRONMENT, Landing
 from optledger.storage.scratch import output_folder, scratch_scope
 
+__all__ = [
+    "backfill_one_source",
+    "daily_heavy_build",
+    "full_build",
+    "full_refresh_build",
+    "hourly_light_build",
+    "incremental_build",
+    "incremental_staging",
+    "onboard_new_source",
+    "purge_and_rebuild_source",
+    "reload_from_date",
+    "reload_per_source_dates",
+    "stage_all_sources",
+]
+
 HOUR = timedelta(hours=1)
 
 

@@ -91,6 +91,10 @@ class ServingView:
         number = self._releases.last_number()
         return self._releases.read(number) if number else {"target": 0, "registry": 0, "now": datetime.min.isoformat()}
 
+    def is_current(self) -> bool:
+        """Whether readers see the stored target, rather than an earlier one because this one is held."""
+        return self.release()["target"] == self._target.version().number
+
     def read(self, now: datetime | None = None) -> DataFrame:
         """The published rows, with ends judged at `now` or else at the time of publication."""
         release = self.release()

@@ -54,6 +54,7 @@ class BuildSettings:
         reload: ignored on a first run and on a full refresh, which pull everything anyway.
         full_refresh: replace the pulled sources' staging rows and rebuild the target. History stays.
         load_new_sources: pull all rows of a source that has no watermark; otherwise it pulls none.
+        skip_broken_sources: treat a source whose input has lost a column as absent, and go on.
         store_failures: keep the target rows that break a check in a table, for review.
         invocation_id: names the run in the log; made up if not given.
     """
@@ -63,6 +64,7 @@ class BuildSettings:
     reload: Reload = field(default_factory=Reload)
     full_refresh: bool = False
     load_new_sources: bool = False
+    skip_broken_sources: bool = False
     store_failures: bool = False
     invocation_id: str | None = None
 

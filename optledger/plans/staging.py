@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from optledger.functions.times import moment
 from optledger.model import BUSINESS_KEY, UPSERT_KEY, latest_load_first
 from optledger.normalize.catalog import SOURCES, Source, staging_rows
+from optledger.operators.contract import ContractError
 from optledger.operators.keyed import KeyFilter, key_hashes
 from optledger.operators.merge import Merge, keep_first, upsert, with_batch
 from optledger.plans.settings import BuildSettings, Reload
@@ -43,9 +44,9 @@ def advance_staging(
     """Bring the selected sources up to date. An absent input is skipped with a warning."""
     selected = settings.selected([source.id for source in sources])
     chosen = [source for source in sources if source.id in selected]
-    absent = _absent_inputs(landing, chosen)
-    present = [source for source in chosen if source.feed.name not in absent]
-    warnings = [f"{name} is absent and was skipped" for name in absent]
+    findings = side_by_side(landing.spark, lambda source: _inspect(landing, source, settings), chosen)
+    present = [source for source, (usable, _) in zip(chosen, findings) if usable]
+    warnings = [warning for _, found in findings for warning in found]
 
     if settings.full_refresh or not staging.exists():
         staged = Staged(staging.overwrite(staging_rows(landing, present), [source.id for source in present]))
@@ -127,6 +128,12 @@ def _lower_bounds(staging: Table, settings: BuildSettings, ids: Sequence[int]) -
     return {source: bound for source, bound in bounds.items() if bound is not None or settings.load_new_sources}
 
 
-def _absent_inputs(landing: Landing, sources: Sequence[Source]) -> list[str]:
-    tables = [table for source in sources for table in (source.feed, *source.lookups)]
-    return [name for absent in side_by_side(landing.spark, landing.inspect, tables) for name in absent]
+def _inspect(landing: Landing, source: Source, settings: BuildSettings) -> tuple[bool, list[str]]:
+    """Whether a source can be pulled, and warnings about its inputs. It can do without a lookup or a delivery."""
+    try:
+        absent = [name for table in (source.feed, *source.lookups) for name in landing.inspect(table)]
+    except ContractError as breach:
+        if not settings.skip_broken_sources:
+            raise
+        return False, [f"source {source.id} was skipped for {breach}"]
+    return source.feed.name not in absent, [f"{name} is absent and was skipped" for name in absent]

@@ -23,6 +23,17 @@ from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
 from optledger.storage.scratch import output_folder, scratch_scope
 from optledger.storage.table import Table
 
+__all__ = [
+    "changed_business_keys",
+    "history_daily_backfill",
+    "history_snapshot",
+    "latest_per_business_key",
+    "serving_view",
+    "source_watermarks",
+    "staging_upsert",
+    "target_replace_changed_keys",
+]
+
 # One example of each way to ask for a reload.
 RELOAD_CHOICES = {
     "normal": Reload(),

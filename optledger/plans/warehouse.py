@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET
-from optledger.monitoring.health import health_view_sql
+from optledger.monitoring.health import health, health_view_sql
 from optledger.monitoring.run_log import Run, RunLog
 from optledger.operators.frames import union_all
 from optledger.plans.serving import ServingView, create_view
@@ -58,6 +58,10 @@ class Warehouse:
         with self.locked(), scratch_scope(), self.run_log.recording(time, invocation_id) as run:
             yield run
 
+    def health(self, now: datetime) -> DataFrame:
+        """The rows of the health view, without defining it."""
+        return health(self.run_log.read(), now)
+
     def publish_health(self, now: datetime) -> None:
         """Define the health view. It reads the log when queried, so it also shows later runs."""
         create_view(self.spark, self.health_view_name, health_view_sql(self.run_log.as_sql(), now))

@@ -12,6 +12,14 @@ from optledger.sources.feeds import FEEDS, SMS_MESSAGES
 from optledger.sources.landing import Landing, read_table
 from optledger.sources.tables import LEGACY_CONSENTS
 
+__all__ = [
+    "approx_distinct_contacts",
+    "approx_heavy_phones",
+    "approx_landing_lag",
+    "approx_source_overlap",
+    "stop_risk_model",
+]
+
 
 def approx_distinct_contacts(spark: SparkSession, location: str) -> DataFrame:
     """How many contacts the older loader knows per source and channel, and per channel over all sources."""

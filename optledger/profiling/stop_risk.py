@@ -6,8 +6,9 @@ how often the keyword of its last message has been the last one before a stop.
 
 from datetime import datetime, timedelta
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +76,8 @@ def stop_risks(messages: DataFrame, active_since: datetime, cutoff: datetime) ->
 
     features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     examples = features.transform(keep(_with_keyword_odds(histories, base_rate)).rows)
-    regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, tol=1e-3, predictionCol="risk")
-    model = regression.fit(examples.where("split = 'train'"))
-    return model.transform(examples).select("phone", "split", "label", "risk")
+    model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(examples.where("split = 'train'"))
+    return model.transform(examples).select("phone", "split", "label", vector_to_array("probability")[1].alias("risk"))
 
 
 def _train_label() -> Column:

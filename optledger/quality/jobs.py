@@ -26,6 +26,21 @@ from optledger.sources.landing import read_table
 from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
 from optledger.storage.scratch import output_folder
 
+__all__ = [
+    "check_accepted_values",
+    "check_end_before_start",
+    "check_group_present",
+    "check_invalid_contact_keys",
+    "check_not_null",
+    "check_one_active_per_key",
+    "check_phone_key_format",
+    "check_source_coverage",
+    "check_source_registered",
+    "check_view_duplicates",
+    "quality_check_suite",
+    "store_check_failures",
+]
+
 log = logging.getLogger(__name__)
 
 

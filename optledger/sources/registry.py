@@ -1,6 +1,7 @@
 """The hand-kept list of sources, which people edit as a CSV file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from optledger.model import REGISTRY
 from optledger.storage.table import Table
@@ -17,10 +18,14 @@ CSV_DIALECT = {
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """The registry file with its declared types; an empty field is null.
 
-    Reading fails on a value that doesn't fit its type and on a header that names other columns.
+    Reading fails on a value that doesn't fit its type, on a header that names other columns, and
+    on a missing or repeated id, which would double the source's rows in the serving view.
     """
     strict = {"mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true"}
-    return spark.read.schema(REGISTRY).options(**CSV_DIALECT, **strict).csv(path)
+    sources = spark.read.schema(REGISTRY).options(**CSV_DIALECT, **strict).csv(path)
+    listed_once = F.count("source_system_id").over(Window.partitionBy("source_system_id")) == 1
+    refusal = F.raise_error(F.format_string("source id %s must be listed exactly once", "source_system_id"))
+    return sources.withColumn("source_system_id", F.when(listed_once, F.col("source_system_id")).otherwise(refusal))
 
 
 def load_registry_csv(table: Table, path: str) -> int:

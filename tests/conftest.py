@@ -5,6 +5,7 @@ import pytest
 
 from optledger.operators.sliced_window import SLICE_ROWS_SETTING
 from optledger.session import create_session
+from tests.awkward import write_awkward_landing, write_empty_landing
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,12 @@ def configure(spark):
 def tiny_slices(configure):
     """Make every key of more than a few rows count as hot."""
     configure({SLICE_ROWS_SETTING: 3})
+
+
+@pytest.fixture(scope="session")
+def landings(data_root, tmp_path_factory) -> dict[str, str]:
+    """The locations of three landing areas: realistic rows, awkward rows and none at all."""
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_landing(awkward)
+    write_empty_landing(empty)
+    return {"sample": str(data_root / "sf0.001"), "awkward": str(awkward), "empty": str(empty)}
