@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,10 +73,16 @@ def stop_risks(messages: DataFrame, active_since: datetime, cutoff: datetime) ->
     if not 0 < (train["stops"] or 0) < train["phones"]:
         return histories.select("phone", "split", "label", F.lit(base_rate).alias("risk"))
 
-    features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    examples = features.transform(keep(_with_keyword_odds(histories, base_rate)).rows)
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(examples.where("split = 'train'"))
-    return model.transform(examples).select("phone", "split", "label", vector_to_array("probability")[1].alias("risk"))
+    examples = keep(_with_keyword_odds(histories, base_rate)).rows
+    return examples.select("phone", "split", "label", _fitted_risk(examples.where("split = 'train'")).alias("risk"))
+
+
+def _fitted_risk(examples: DataFrame) -> Column:
+    """The fitted probability as a plain expression, so that scoring ships no model to the executors."""
+    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(vectors)
+    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _train_label() -> Column:
