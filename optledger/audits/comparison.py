@@ -11,14 +11,15 @@ from optledger.plans.serving import is_served
 def reconcile(staging: DataFrame, legacy: DataFrame) -> DataFrame:
     """Per business key, whether the new rows and the older loader's active rows say the same, and where not.
 
-    The key is packed into a struct, under which nulls are equal. Each side is reduced to one row
-    per key under that same struct, so the joins need no shuffle of their own.
+    The key is packed into a struct, under which nulls are equal, behind a hash that sorts fast.
+    Each side is reduced to one row per key under that same pair, so the joins need no shuffle of their own.
     """
-    key, terms = F.struct(*BUSINESS_KEY), F.struct(*CHECKED_COLUMNS)
-    new_rows, live_rows = staging.withColumn("key", key), legacy.where("active").withColumn("key", key)
-    new = first_per_key(new_rows, ["key"], latest_consent_first()).select("key", terms.alias("new"))
-    old = first_per_key(live_rows, ["key"], latest_consent_first()).select("key", terms.alias("old"))
-    sides = new.join(old.join(live_rows.groupBy("key").count(), "key"), "key", "full")
+    packed = {"key_hash": F.xxhash64(*BUSINESS_KEY), "key": F.struct(*BUSINESS_KEY)}
+    key, terms = list(packed), F.struct(*CHECKED_COLUMNS)
+    new_rows, live_rows = staging.withColumns(packed), legacy.where("active").withColumns(packed)
+    new = first_per_key(new_rows, key, latest_consent_first()).select(*key, terms.alias("new"))
+    old = first_per_key(live_rows, key, latest_consent_first()).select(*key, terms.alias("old"))
+    sides = new.join(old.join(live_rows.groupBy(key).count(), key), key, "full")
 
     differing = F.concat_ws(",", *(F.when(F.expr(f"NOT new.{name} <=> old.{name}"), name) for name in CHECKED_COLUMNS))
     status = (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from optledger.functions.times import moment
 from optledger.model import BUSINESS_KEY, OPT_OUT, STAGING, UPSERT_KEY
-from optledger.operators.keyed import lacking_keys, look_up
 
 
 def key_collisions(staging: DataFrame) -> DataFrame:
@@ -16,27 +15,22 @@ def key_collisions(staging: DataFrame) -> DataFrame:
     More than one contact means that a merge overwrites one contact with another. More than one of
     `tied_rows`, the distinct rows at the latest load time, means that time alone can't choose.
 
-    Distinct contacts, decisions and rows are found as grouping sets of one scan. Each is spread
-    over the cluster by its own values before anything is gathered per key.
+    Copies are counted first, and then contacts and load times as grouping sets. Each step spreads
+    a hot key over the cluster by further values, and only partial counts are gathered per key.
     """
-    keyed = staging.where("source_identifier IS NOT NULL")
-    facets = [[*UPSERT_KEY, "object_key"], [*UPSERT_KEY, "decision"], STAGING.names]
-    whole_row = F.grouping("etl_timestamp") == 0
-    distinct = keyed.groupingSets(facets, *STAGING.names).agg(
-        F.when(whole_row, F.count("*")).alias("copies"),
-        (~whole_row & (F.grouping("object_key") == 0)).alias("is_contact"),
-        (~whole_row & (F.grouping("decision") == 0)).alias("is_decision"),
+    distinct = staging.where("source_identifier IS NOT NULL").groupBy(*STAGING.names).count()
+    facets = [[*UPSERT_KEY, "object_key"], [*UPSERT_KEY, "etl_timestamp"]]
+    per_facet = distinct.groupingSets(facets, *UPSERT_KEY, "object_key", "etl_timestamp").agg(
+        (F.grouping("object_key") == 0).alias("is_contact"),
+        F.sum("count").alias("copies"),
+        F.count("*").alias("distinct_rows"),
+        F.count_if(F.col("decision") == OPT_OUT).alias("opt_outs"),
     )
-    per_load = distinct.groupBy(*UPSERT_KEY, "etl_timestamp").agg(
-        F.sum("copies").alias("copies"),
-        F.count("copies").alias("distinct_rows"),
-        F.count_if("is_contact").alias("contacts"),
-        F.count_if("is_decision").alias("decisions"),
-    )
-    per_key = per_load.groupBy("source_system_id", "source_identifier", "channel", "communication_type").agg(
-        F.sum("copies").alias("row_count"),
-        F.sum("contacts").alias("contact_count"),
-        F.sum("decisions").alias("decision_count"),
+    is_mixed = F.sum("opt_outs").between(1, F.sum("distinct_rows") - 1)
+    per_key = per_facet.groupBy("source_system_id", "source_identifier", "channel", "communication_type").agg(
+        F.sum(F.when(F.col("is_contact"), F.col("copies"))).alias("row_count"),
+        F.count_if("is_contact").alias("contact_count"),
+        (is_mixed.cast("bigint") + 1).alias("decision_count"),
         F.max_by("distinct_rows", "etl_timestamp").alias("tied_rows"),
     )
     return per_key.where("row_count > 1")
@@ -46,7 +40,7 @@ def missed_late_rows(normalized: DataFrame, run_time: datetime) -> DataFrame:
     """Per source and channel, the rows that landed after a run but at or below the watermark it left.
 
     `earliest_missed` tells how far back a reload must reach. The two halves are separate scans
-    filtered on `landed_at`, so each row is normalized once.
+    filtered on `landed_at`, so each row is normalized once. Only one row per source is broadcast.
     """
     in_time, loaded_at = F.col("landed_at") < moment(run_time), F.col("etl_timestamp")
     group = ["source_system_id", "channel"]
@@ -55,7 +49,8 @@ def missed_late_rows(normalized: DataFrame, run_time: datetime) -> DataFrame:
 
     missed = F.coalesce(loaded_at <= F.col("watermark"), F.lit(True))
     later = (
-        look_up(normalized.where(~in_time), watermarks, ["source_system_id"])
+        normalized.where(~in_time)
+        .join(F.broadcast(watermarks), "source_system_id", "left")
         .groupBy(*group)
         .agg(
             F.count("*").alias("later_rows"),
@@ -74,7 +69,9 @@ def missed_late_rows(normalized: DataFrame, run_time: datetime) -> DataFrame:
 
 def stale_consents(target: DataFrame, staging: DataFrame) -> DataFrame:
     """The active rows whose key has left staging, because their record now names another contact."""
-    return lacking_keys(target.where("active"), staging, BUSINESS_KEY).select(*STAGING.names)
+    staged_keys = staging.select(*BUSINESS_KEY).distinct()
+    # A key has one active row, so neither side is skewed and the join can use the shuffle that made the keys distinct.
+    return target.where("active").join(staged_keys, list(BUSINESS_KEY), "left_anti").select(*STAGING.names)
 
 
 def match_profile(name: str, wanted: DataFrame, offered: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ from optledger.sources.landing import DEFAULT_ENVIRONMENT, Landing
 from optledger.sources.registry import read_registry_csv
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT
 from optledger.streaming import jobs as streaming_jobs
+from optledger.streaming.backlog import run_stream
 from optledger.streaming.continuous_build import continuous_build
-from optledger.streaming.replay import run_available
 
 _JOB_MODULES = (
     normalize_jobs,
@@ -76,11 +76,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     landing, warehouse = _landing(spark, options), _warehouse(spark, options)
     feeds = {source: landing.stream(source.feed, options.max_files) for source in ROW_BY_ROW_SOURCES}
     writer = continuous_build(feeds, landing.stream(SMS_MESSAGES, options.max_files), landing, warehouse)
-    checkpoint = f"{warehouse.path}/stream_checkpoint"
-    if options.every:
-        writer.option("checkpointLocation", checkpoint).trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        run_available(writer, checkpoint)
+    run_stream(spark, writer, f"{warehouse.path}/stream_checkpoint", options.every)
     return warehouse.serving.is_current()
 
 

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optledger.functions.consent import is_mailable
-from optledger.operators.frames import union_all
-from optledger.operators.graph import connected_components, nearest_origins
-from optledger.operators.keyed import lacking_keys, look_up
+from optledger.functions.consent import has_phone_length, is_mailable
+from optledger.operators.frames import union_all, with_computed_once
+from optledger.operators.graph import both_ways, connected_components, nearest_origins
+from optledger.operators.keyed import look_up
 from optledger.sources.feeds import Feed
 from optledger.storage.scratch import keep
 
@@ -17,49 +17,58 @@ from optledger.storage.scratch import keep
 MAX_NEIGHBOURS = 20
 
 
-def mentions(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Each valid contact of a raw row as `node`, with each other one as `neighbour`; null if it is alone.
-
-    A row has at most four contact columns, which bounds its pairs.
-    """
-    email = F.when(is_mailable(feed.email_column), F.col(feed.email_column))
-    named = rows.select(F.explode(F.array(F.array(email, *feed.dialable_phones()))).alias("contacts"))
-    others = F.array_except("contacts", F.array("node", F.lit(None)))
-    return (
-        named.withColumn("node", F.explode("contacts"))
-        .where("node IS NOT NULL")
-        .select("node", F.explode_outer(others).alias("neighbour"))
+def named_contacts(rows: DataFrame, feed: Feed) -> DataFrame:
+    """The distinct valid `contacts` of each raw row, as a sorted list."""
+    phones = {f"phone_{number}": phone for number, phone in enumerate(feed.phone_digits())}
+    valid = F.array(
+        F.when(is_mailable(feed.email_column), F.col(feed.email_column)),
+        *(F.when(has_phone_length(name), F.col(name)) for name in phones),
     )
+    contacts = F.sort_array(F.array_except(valid, F.array(F.lit(None).cast("string"))))
+    return with_computed_once(rows.withColumns(phones), "contacts", contacts).select("contacts")
 
 
 @dataclass(frozen=True)
 class ContactGraph:
-    """All `contacts` (`node`, `is_hub`), and the `links` among those that are not hubs."""
+    """The `hubs`, and the `links` among all other contacts."""
 
-    contacts: DataFrame
+    hubs: DataFrame
     links: DataFrame
 
     @classmethod
     def of(cls, feeds: Mapping[Feed, DataFrame], max_neighbours: int = MAX_NEIGHBOURS) -> "ContactGraph":
         """Build the graph from raw rows. Hubs are found by counting, so their links never meet in one task."""
-        pairs = keep(union_all(mentions(rows, feed) for feed, rows in feeds.items()).distinct()).rows
-        contacts = pairs.groupBy("node").agg((F.count("neighbour") > max_neighbours).alias("is_hub"))
-        hubs = keep(contacts.where("is_hub").selectExpr("node", "node AS neighbour")).rows
-        links = lacking_keys(lacking_keys(pairs.dropna(), hubs, ["node"]), hubs, ["neighbour"])
-        return cls(contacts, keep(links).rows)
+        named = union_all(named_contacts(rows, feed) for feed, rows in feeds.items())
+        links = keep(_links_within_rows(named).distinct()).rows
+        neighbours = both_ways(links.where("node <> neighbour")).groupBy("node").count()
+        hubs = keep(neighbours.where(F.col("count") > max_neighbours).select("node")).rows
+        return cls(hubs, keep(_without_hubs(links, hubs)).rows)
 
     def clusters(self) -> DataFrame:
         """Each contact with its cluster, named after the cluster's least contact, and that cluster's size."""
         members = keep(connected_components(self.links)).rows
         clusters = members.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("size"))
-        return self.contacts.join(look_up(members, clusters, ["component"]), "node", "left").select(
-            F.col("node").alias("contact"),
-            "is_hub",
-            F.coalesce("least", "node").alias("cluster_id"),
-            F.coalesce("size", F.lit(1)).alias("cluster_size"),
-        )
-
-    def reach(self, origins: DataFrame) -> DataFrame:
-        """Each contact that is, or is linked to, a `node` of `origins`, with the distance to the nearest."""
-        reached = nearest_origins(self.links, origins.select("node").distinct())
+        clustered = look_up(members, clusters, ["component"]).select("node", F.lit(False), "least", "size")
+        alone = self.hubs.select("node", F.lit(True), "node", F.lit(1))
+        return clustered.union(alone).toDF("contact", "is_hub", "cluster_id", "cluster_size")
+
+    def reach(self, named: DataFrame) -> DataFrame:
+        """Each contact that is, or is linked to, one of the `named_contacts`, with the distance to the nearest."""
+        reached = nearest_origins(self.links, named.select(F.explode("contacts").alias("node")).distinct())
         return reached.selectExpr("node AS contact", "hops", "origin AS nearest_origin")
+
+
+def _links_within_rows(named: DataFrame) -> DataFrame:
+    """Each contact with the later ones of its row, or with itself if it is alone. A row has four at most."""
+    size = F.size("contacts")
+    later = F.slice("contacts", F.col("place") + F.least(size, F.lit(2)), size)
+    listed = named.select("contacts", F.posexplode("contacts").alias("place", "node"))
+    return listed.select("node", F.explode(later).alias("neighbour"))
+
+
+def _without_hubs(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """A link to a hub becomes a link of its other end to itself, which keeps that contact in the graph."""
+    for end in ("node", "neighbour"):
+        marked = look_up(links, hubs.select(F.col("node").alias(end), F.lit(True).alias("is_hub")), [end])
+        links = marked.withColumn(end, F.when(F.isnull("is_hub"), F.col(end))).drop("is_hub")
+    return links.selectExpr("coalesce(node, neighbour) AS node", "coalesce(neighbour, node) AS neighbour").dropna()

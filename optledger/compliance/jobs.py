@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from optledger.compliance import messaging, standing, suppression
-from optledger.compliance.identity import ContactGraph, mentions
+from optledger.compliance.identity import ContactGraph, named_contacts
 from optledger.normalize.privacy_requests import withdrawals
 from optledger.period import PERIOD_END
 from optledger.plans.table_jobs import legacy_served
@@ -100,7 +100,7 @@ def contact_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
 def privacy_opt_out_reach(spark: SparkSession, location: str) -> DataFrame:
     """The contacts linked to a privacy opt-out, with their distance from it: candidates for suppression."""
     requests = withdrawals(read_table(spark, location, PRIVACY_REQUESTS))
-    return _contact_graph(spark, location).reach(mentions(requests, PRIVACY_REQUESTS))
+    return _contact_graph(spark, location).reach(named_contacts(requests, PRIVACY_REQUESTS))
 
 
 def _contact_graph(spark: SparkSession, location: str) -> ContactGraph:

@@ -45,14 +45,14 @@ def consent_when_sent(messages: DataFrame, consents: DataFrame) -> DataFrame:
 
 def unwanted_texts(messages: DataFrame) -> DataFrame:
     """Per phone and short code, the texts sent while the last earlier command was STOP, which wins a tie."""
-    sent, keyword = _outbound(messages), folded("sharedkeyword")
-    line = ["phone", "shortcode"]
-    is_command = F.coalesce(keyword.isin(STOP, START), F.lit(False))
-    commands = sent.where(is_command).select(*line, "sent_at", (keyword == STOP).alias("stopped"))
-    texts = sent.where(~is_command).select(*line, "sent_at")
+    line, keyword = ["phone", "shortcode"], folded("sharedkeyword")
+    # Within one instant, texts come first, as only earlier commands count, and STOP comes last.
+    turn = F.when(keyword == STOP, 2).when(keyword == START, 1).otherwise(0)
+    timeline = _outbound(messages).select(*line, "sent_at", turn.alias("turn"))
+    per_line = SlicedWindow.fit(timeline, line, ["sent_at", "turn"], messages.count())
     return (
-        as_of_join(texts, commands, line, "sent_at", "stopped", strictly_before=True, size=messages.count())
-        .where("stopped")
+        per_line.last_known(timeline, "stopped", F.when(F.col("turn") > 0, F.col("turn") == 2))
+        .where("turn = 0 AND stopped")
         .groupBy(*line)
         .agg(
             F.count("*").alias("unwanted_texts"),

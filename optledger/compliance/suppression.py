@@ -29,8 +29,7 @@ def scrub_leads(leads: DataFrame, entries: DataFrame, now: datetime) -> DataFram
             F.count_distinct(F.when(F.col("in_force"), F.col("dnc_list"))).alias("list_count"),
         )
     )
-    phones = F.explode(F.array(*EXTERNAL_LEADS.dialable_phones())).alias("phone")
-    lead_phones = leads.select("external_lead_id", phones).dropna().distinct()
+    lead_phones = EXTERNAL_LEADS.dialable_phones(leads).select("external_lead_id", "phone").dropna().distinct()
     return look_up(lead_phones, listed, ["phone"]).fillna({"ever_listed": False, "blocked": False, "list_count": 0})
 
 

@@ -28,6 +28,11 @@ def is_dialable(phone: ColumnOrName) -> Column:
     return F.regexp_like(phone, F.lit(r"\A[0-9]{10,11}\z"))
 
 
+def has_phone_length(phone: ColumnOrName) -> Column:
+    """`is_dialable` for a text that is known to hold only digits."""
+    return F.octet_length(phone).isin(10, 11)
+
+
 def is_mailable(address: ColumnOrName) -> Column:
     """Whether a text has over 5 characters and exactly one `@`, neither first nor last."""
     return (F.length(address) > 5) & F.regexp_like(address, F.lit(r"\A[^@]+@[^@]+\z"))

@@ -58,7 +58,7 @@ STAGING = shape(
     source_system_id=WHOLE,
     etl_timestamp=TIME,
 )
-HISTORY = shape(STAGING, business_key=TEXT, valid_from=TIME, valid_to=TIME)
+HISTORY = shape(STAGING, valid_from=TIME, valid_to=TIME)
 TARGET = shape(STAGING, active=FLAG)
 
 REGISTRY = shape(

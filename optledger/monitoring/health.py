@@ -14,17 +14,18 @@ from optledger.operators.sliced_window import SlicedWindow
 
 LOG_ORDER = ("logged_at", "invocation_id", "node_id")
 
-# SQL text, so that a catalog can store it as a view.
+# SQL text, so that a catalog can store it as a view. Seconds are summed as decimals, so that the
+# order of the rows can't tip the rounding.
 _HEALTH_VIEW = f"""
 SELECT
     node_name,
     latest.resource_type,
     latest.status AS last_status,
     last_success_at,
-    (TIMESTAMP_NTZ '{{now}}' - last_success_at::DATE::TIMESTAMP_NTZ) div INTERVAL '1' HOUR - hour(last_success_at)
+    ({{now}} - last_success_at::DATE::TIMESTAMP_NTZ) div INTERVAL '1' HOUR - hour(last_success_at)
         AS hours_since_success,
     latest.execution_seconds AS last_seconds,
-    round(week_seconds, 1) AS avg_seconds_7d,
+    round(week_seconds, 1)::DOUBLE AS avg_seconds_7d,
     latest.rows_affected AS last_rows,
     runs_7d,
     total_runs,
@@ -35,10 +36,10 @@ FROM (
         node_name,
         max(struct({", ".join(LOG_ORDER)}, resource_type, status, execution_seconds, rows_affected, message)) AS latest,
         max(logged_at) FILTER (WHERE status IN {HEALTHY}) AS last_success_at,
-        avg(execution_seconds) FILTER (WHERE this_week) AS week_seconds,
+        avg(try_cast(execution_seconds AS DECIMAL(28, 12))) FILTER (WHERE this_week) AS week_seconds,
         count_if(this_week) AS runs_7d,
         count(*) AS total_runs
-    FROM (SELECT *, logged_at >= TIMESTAMP_NTZ '{{now}}' - INTERVAL '7' DAY AS this_week FROM {{run_log}})
+    FROM (SELECT *, logged_at >= {{now}} - INTERVAL '7' DAY AS this_week FROM {{run_log}})
     GROUP BY node_name
 )
 ORDER BY last_status IN {HEALTHY}, node_name
@@ -47,12 +48,13 @@ ORDER BY last_status IN {HEALTHY}, node_name
 
 def health(run_log: DataFrame, now: datetime) -> DataFrame:
     """Per step: its last run, its last success and its past week, with unhealthy steps first."""
-    return run_log.sparkSession.sql(_HEALTH_VIEW, run_log=run_log, now=now)
+    query = _HEALTH_VIEW.format(run_log="{run_log}", now=f"TIMESTAMP_NTZ '{now}'")
+    return run_log.sparkSession.sql(query, run_log=run_log)
 
 
-def health_view_sql(run_log: str, now: datetime) -> str:
-    """`health` as the text of a view over the relation `run_log`."""
-    return _HEALTH_VIEW.format(run_log=run_log, now=now)
+def health_view_sql(run_log: str) -> str:
+    """`health` as a view over the relation `run_log`. It reads the clock, so it also shows that builds have ceased."""
+    return _HEALTH_VIEW.format(run_log=run_log, now="convert_timezone('UTC', localtimestamp())")
 
 
 def audit_trail(run_log: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ SELECT node_name, resource_type, status AS last_status, last_success_at,
 FROM ({LATEST_LOG_ROWS})
 JOIN (
     SELECT node_name, max(logged_at) FILTER (status IN ('success', 'pass')) AS last_success_at,
-        round(avg(execution_seconds) FILTER ({_THIS_WEEK}), 1) AS avg_seconds_7d,
+        (sum((execution_seconds::VARCHAR::DECIMAL(24, 12) * 1000000000000)::HUGEINT) FILTER ({_THIS_WEEK})
+            // count(*) FILTER ({_THIS_WEEK}) + 50000000000) // 100000000000 / 10 AS avg_seconds_7d,
         count(*) FILTER ({_THIS_WEEK}) AS runs_7d, count(*) AS total_runs
     FROM run_log GROUP BY node_name) USING (node_name)"""
 

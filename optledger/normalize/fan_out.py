@@ -49,11 +49,12 @@ def fan_out(
         "source_identifier": F.col(identifier),
         "source_system_id": F.lit(feed.source_id).cast("bigint"),
     }
+    # As a column of its own, the list computes a phone that two channels share only once.
+    channels = F.array(*(consent.as_struct() for consent in consents))
     return (
         with_computed_once(rows, "etl_timestamp", feed.load_time())
         .where("etl_timestamp IS NOT NULL")
-        .withColumns(shared)
-        .withColumn("_consent", F.explode(F.array(*(consent.as_struct() for consent in consents))))
-        .selectExpr("_consent.*", *shared, "etl_timestamp", "landed_at")
+        .withColumns({**shared, "_channels": channels})
+        .selectExpr("inline_outer(_channels)", *shared, "etl_timestamp", "landed_at")
         .where("decision IS NOT NULL AND trim(object_key) <> ''")
     )

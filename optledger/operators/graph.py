@@ -1,10 +1,11 @@
 """Connected components and nearest origins in an undirected graph.
 
-A graph is a frame of distinct links (`node`, `neighbour`) that holds each link in both directions.
+A graph is a frame of links (`node`, `neighbour`) in either direction; a lone node links to itself.
 Every pass is written to scratch space, so plans stay short and a lost executor costs one pass at most.
 """
 
 from collections import defaultdict
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import count
 
@@ -21,8 +22,13 @@ HOPS_ONE_BY_ONE = 10
 MAX_LINKS_PER_TASK = 1_000_000
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link once from each of its ends."""
+    return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `component`, named after one of its nodes.
+    """Each `node` with its `component`, named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
     itself and its neighbours has the lowest hash. With a new hash in each pass, even a chain
@@ -30,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     merges = []
     for salt in count():
-        leaders = _leaders(links, salt)
+        leaders = keep(_leaders(links, salt)).rows
         merges.append(leaders)
         links, remaining, _ = keep(_contract(links, leaders))
         if remaining == 0:
@@ -50,6 +56,7 @@ def nearest_origins(
     max_links_per_task: int = MAX_LINKS_PER_TASK,
 ) -> DataFrame:
     """Each `node` that one of the distinct `origins` reaches, its fewest `hops`, and the least `origin` that near."""
+    links = both_ways(links.where("node <> neighbour"))
     frontier, size, _ = keep(origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin")))
     found, behind = [frontier], frontier
     for hops in count(1):
@@ -67,15 +74,19 @@ def nearest_origins(
 
 
 def _leaders(links: DataFrame, salt: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), F.col(end).alias("name")) for end in links.columns)
-    return links.groupBy("node").agg(F.min(F.least(*ranked))["name"].alias("leader"))
+    rank = partial(F.xxhash64, F.lit(salt))
+    lowest = both_ways(links).groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("lowest"))
+    leader = F.when(rank("lowest") < rank("node"), F.col("lowest")).otherwise(F.col("node"))
+    return lowest.select("node", leader.alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links between the leaders of linked nodes. Each join renames one end and turns the link around."""
+    links = links.where("node <> neighbour")
     for _ in range(2):
         links = look_up(links, leaders, ["node"]).selectExpr("neighbour AS node", "leader AS neighbour")
-    return links.where("node <> neighbour").distinct()
+    ordered = links.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
+    return ordered.where("node <> neighbour").distinct()
 
 
 def _one_hop(frontier: DataFrame, links: DataFrame) -> DataFrame:
@@ -85,10 +96,11 @@ def _one_hop(frontier: DataFrame, links: DataFrame) -> DataFrame:
 
 def _finish_small_components(links: DataFrame, frontier: DataFrame, max_links: int) -> tuple[DataFrame, DataFrame]:
     """Search each component of at most `max_links` inside one task; returns the finds and the other links."""
-    links = keep(having_keys(links, links.selectExpr("node AS neighbour"), ["neighbour"])).rows
+    links = keep(having_keys(links, links.selectExpr("node AS neighbour").distinct(), ["neighbour"])).rows
     labelled = keep(look_up(links, connected_components(links), ["node"])).rows
     seeded = look_up(labelled, frontier, ["node"])
-    reached = seeded.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("seeds")).where("seeds > 0")
+    sizes = seeded.groupBy("component").agg(F.count("*").alias("links"), F.count("hops").alias("seeds"))
+    reached = keep(sizes.where("seeds > 0")).rows
     small, large = reached.where(F.col("links") <= max_links), reached.where(F.col("links") > max_links)
     finds = having_keys(seeded, small, ["component"]).groupBy("component").applyInPandas(_searcher(), frontier.schema)
     return finds, keep(having_keys(labelled, large, ["component"]).drop("component")).rows

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from optledger.storage.scratch import keep
+
 # Five million 64-bit hashes make a broadcast table of under 250 MB.
 MAX_BROADCAST_HASHES = 5_000_000
 # Beyond this share of a table, setting the untouched rows aside saves less than it costs.
@@ -22,14 +24,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def having_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `other`. A key that holds a null matches nothing."""
-    return _join_unique(rows, other.select(*key).distinct(), key, "left_semi")
+def kept_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys, written down so that joins know their real size and broadcast them if they fit."""
+    return keep(rows.select(*key).distinct()).rows
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the distinct `keys`. A key that holds a null matches nothing."""
+    return _join_unique(rows, keys.select(*key), key, "left_semi")
 
 
-def lacking_keys(rows: DataFrame, other: DataFrame, key: Sequence[str], *, nulls_equal: bool = False) -> DataFrame:
-    """The rows whose key doesn't occur in `other`."""
-    return _join_unique(rows, other.select(*key).distinct(), key, "left_anti", nulls_equal)
+def lacking_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], *, nulls_equal: bool = False) -> DataFrame:
+    """The rows whose key is not among the distinct `keys`."""
+    return _join_unique(rows, keys.select(*key), key, "left_anti", nulls_equal)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: Sequence[str], *, nulls_equal: bool = False) -> DataFrame:

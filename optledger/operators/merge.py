@@ -24,15 +24,8 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Seque
     All stored rows of a shared key give way to the key's first batch row in `order`, even an
     older one. Other batch rows are inserted as they are, repeats included. A key that holds a
     null matches nothing.
-
-    The shared keys are found first, from the key columns alone, and written down. They are
-    usually far fewer than either side's rows, and if they can be broadcast no whole row is shuffled
-    except the updates.
     """
-    everything = with_batch(stored, batch)
-    sides = stored.selectExpr(*key, "false AS _in_batch").union(batch.selectExpr(*key, "true"))
-    on_both = sides.groupBy(*key).agg((F.min("_in_batch") != F.max("_in_batch")).alias("_shared"))
-    shared = keep(on_both.where("_shared").select(*key).dropna()).rows
+    everything, shared = with_batch(stored, batch), _shared_keys(stored, batch, key)
     return with_batch(lacking_keys(everything, shared, key), first_per_key(having_keys(batch, shared, key), key, order))
 
 
@@ -46,11 +39,19 @@ def keep_first(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: S
     return first_per_key(rows.where(keyed), key, order).unionByName(rows.where(~keyed))
 
 
-def replace_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> DataFrame:
+def replace_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Delete the stored rows of every key in the batch, then insert the whole batch.
 
-    A key that holds a null matches nothing. Pass `keys` where the batch's keys are cheaper to
-    get than the batch itself.
+    A key that holds a null matches nothing.
     """
-    survivors = lacking_keys(stored, batch if keys is None else keys, key)
-    return with_batch(survivors, batch)
+    return with_batch(lacking_keys(stored, _shared_keys(stored, batch, key), key), batch)
+
+
+def _shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that both sides have, found from the key columns alone and written down.
+
+    They are usually far fewer than either side's rows, and if they can be broadcast no stored row is shuffled.
+    """
+    sides = stored.selectExpr(*key, "false AS _in_batch").union(batch.selectExpr(*key, "true"))
+    on_both = sides.groupBy(*key).agg((F.min("_in_batch") != F.max("_in_batch")).alias("_shared"))
+    return keep(on_both.where("_shared").select(*key).dropna()).rows

@@ -26,6 +26,9 @@ DEFAULT_SLICE_ROWS = 50_000
 MAX_CUTS = 16_384
 _SAMPLES_PER_SLICE = 20
 _MIN_SLICES = 8
+# A key far smaller than a shuffle partition holds no task up, so finer slices would only cost.
+_SLICES_PER_PARTITION = 8
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 _last_non_null = partial(F.last, ignorenulls=True)
 
@@ -63,14 +66,23 @@ class SlicedWindow:
         """
         plain = cls(key, order)
         size = rows.count() if size is None else size
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        conf = rows.sparkSession.conf
+        slice_rows = int(conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         if size < slice_rows * _MIN_SLICES:
             return plain
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-        wanted = per_slice * min(size // slice_rows, MAX_CUTS)
+        partitions = int(conf.get(_ADAPTIVE_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
+        wanted = per_slice * min(size // slice_rows, partitions * _SLICES_PER_PARTITION, MAX_CUTS)
         sample = rows.select(*key, *order).sample(wanted / size, seed=0).limit(per_slice * MAX_CUTS)
         return cls(key, order, plain._cut(sample, per_slice))
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the keys that one task can take, and those of the hot keys if there are any."""
+        if self.cuts is None:
+            return rows, None
+        marked, is_hot = self._with_cut_range(rows), F.isnotnull("_first_cut")
+        return marked.where(~is_hot).select(rows.columns), marked.where(is_hot).select(rows.columns)
+
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The value on the key's preceding row; null for its first."""
         return self._neighbour(rows, name, value, F.lag, F.max_by)
@@ -128,13 +140,15 @@ class SlicedWindow:
         stitched = sliced.join(F.broadcast(carries), slice_id, "left")
         return stitched.select(*rows.columns, combine(inside, F.col("_carried")).alias(name))
 
+    def _with_cut_range(self, rows: DataFrame) -> DataFrame:
+        """Give the rows of hot keys their key's `_first_cut` and `_end_cut`."""
+        if not self.key:
+            return rows.withColumns({"_first_cut": F.lit(0), "_end_cut": F.lit(self.cuts.most_per_key)})
+        return look_up(rows, F.broadcast(self.cuts.lists.select(F.inline("hot_keys"))), self.key, nulls_equal=True)
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Give the rows of hot keys their key's `_first_cut` and their `_slice`, by an unrolled binary search."""
-        if self.key:
-            hot_keys = F.broadcast(self.cuts.lists.select(F.inline("hot_keys")))
-            sliced = look_up(rows, hot_keys, self.key, nulls_equal=True)
-        else:
-            sliced = rows.withColumns({"_first_cut": F.lit(0), "_end_cut": F.lit(self.cuts.most_per_key)})
+        sliced = self._with_cut_range(rows)
         place, at = F.col("_place"), F.col("_slice")
         sliced = sliced.withColumns({"_place": self._place(), "_slice": F.col("_first_cut")})
         for bit in reversed(range(self.cuts.most_per_key.bit_length())):

@@ -39,8 +39,3 @@ def advance_versions(
         .where("valid_from IS NOT NULL AND NOT valid_from <=> valid_to")
     )
     return history.where("valid_to IS NOT NULL").unionByName(versions)
-
-
-def keys_changed_since(history: DataFrame, key: Sequence[str], stamp: datetime) -> DataFrame:
-    """The key of each version opened at or after `stamp`; one only closes when the next opens."""
-    return history.where(F.col("valid_from") >= moment(stamp)).select(*key)

@@ -1,6 +1,6 @@
 """The reporting period that the ready-made jobs assume unless they are given other times.
 
-No transformation reads the wall clock, so every result can be reproduced later.
+No job reads the wall clock, so every result can be reproduced later.
 """
 
 from datetime import datetime

@@ -6,7 +6,7 @@ layer works out from the stored tables what it has yet to do, so running again i
 restart takes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,6 +26,7 @@ from optledger.quality.catalog import (
     TARGET_LAYER,
     VIEW_CHECKS,
     VIEW_LAYER,
+    Check,
 )
 from optledger.quality.suite import failures, run_checks
 from optledger.sources.landing import Landing
@@ -53,16 +54,16 @@ def build(
 def build_from(stage: Stage, warehouse: Warehouse, settings: BuildSettings, registry: DataFrame) -> Run:
     """Run the whole build around any way of staging rows."""
     with warehouse.run(settings.run_time, settings.invocation_id) as run:
-        steps = _Steps(warehouse, settings, run)
-        run.step(SEED, "registry", lambda: warehouse.registry.overwrite(registry))
-        run.step(MODEL, "health_view", lambda: warehouse.publish_health(settings.run_time))
+        steps = Steps(warehouse, settings, run)
+        steps.registry(registry)
+        steps.health_view()
         steps.staging(stage)
-        check_staging(warehouse, run)
+        steps.check_staging()
         steps.history()
         steps.target()
-        check_target(warehouse, run, store_failures=settings.store_failures)
-        check_view(warehouse, run)
-        publish(warehouse, run)
+        steps.check_target()
+        steps.check_view()
+        steps.serving_view()
     return run
 
 
@@ -71,7 +72,7 @@ def build_tables(
 ) -> Run:
     """Advance and log only the three tables. Nothing is checked, so nothing is published."""
     with warehouse.run(settings.run_time, settings.invocation_id) as run:
-        steps = _Steps(warehouse, settings, run)
+        steps = Steps(warehouse, settings, run)
         steps.staging(_pull(landing, warehouse, settings, sources))
         steps.history()
         steps.target()
@@ -83,45 +84,32 @@ def build_staging(
 ) -> Run:
     """Advance, check and log only the staging table, as when trying out a new source."""
     with warehouse.run(settings.run_time, settings.invocation_id) as run:
-        _Steps(warehouse, settings, run).staging(_pull(landing, warehouse, settings, sources))
-        check_staging(warehouse, run)
+        steps = Steps(warehouse, settings, run)
+        steps.staging(_pull(landing, warehouse, settings, sources))
+        steps.check_staging()
     return run
 
 
-def check_staging(warehouse: Warehouse, run: Run) -> None:
-    run_checks(run, STAGING_CHECKS, {STAGING_LAYER: warehouse.staging.read()}, warehouse.registry.read())
-
-
-def check_target(warehouse: Warehouse, run: Run, *, store_failures: bool = False) -> None:
-    target, registry = warehouse.target.read(), warehouse.registry.read()
-    if store_failures:
-        run.step(MODEL, "check_failures", lambda: warehouse.check_failures.overwrite(failures(target, registry)))
-    run_checks(run, TARGET_CHECKS, {TARGET_LAYER: target}, registry)
-
-
-def check_view(warehouse: Warehouse, run: Run) -> None:
-    """Check the view that the stored target would give, before any reader sees it."""
-    registry = warehouse.registry.read()
-    run_checks(run, VIEW_CHECKS, {VIEW_LAYER: served(warehouse.target.read(), registry, run.time)}, registry)
-
-
-def publish(warehouse: Warehouse, run: Run) -> None:
-    """Publish the stored target, unless something earlier in the run has failed."""
-    run.step(MODEL, "serving_view", lambda: warehouse.serving.publish(run.time))
-
-
-class _Steps:
-    """The three table steps of a run, which hand on the keys that a small increment touched."""
+class Steps:
+    """The steps that a run can take. Each is logged, and is skipped if an earlier one has failed."""
 
     def __init__(self, warehouse: Warehouse, settings: BuildSettings, run: Run):
+        self._warehouse, self._settings, self._run = warehouse, settings, run
         self._staging, self._history, self._target = warehouse.staging, warehouse.history, warehouse.target
-        self._settings, self._run = settings, run
+        self._settled = {source for source in warehouse.settled_sources() if settings.leaves_out(source)}
         self._touched: KeyFilter | None = None
 
+    def registry(self, rows: DataFrame) -> None:
+        self._run.step(SEED, "registry", lambda: self._warehouse.registry.overwrite(rows))
+
+    def health_view(self) -> None:
+        """Comes early, so that the view is there to explain a run that fails."""
+        self._run.step(MODEL, "health_view", self._warehouse.publish_health)
+
     def staging(self, stage: Stage) -> None:
         def action() -> int:
-            # After a stopped run, later layers have more to catch up on than this run's keys.
-            behind = pending_sources(self._history, self._staging) or unmirrored_sources(self._target, self._history)
+            # After a stopped run, the history has more to catch up on than this run's keys.
+            behind = pending_sources(self._history, self._staging)
             staged = stage()
             self._touched = None if behind else staged.touched
             self._run.note(*staged.warnings)
@@ -129,15 +117,35 @@ class _Steps:
 
         self._run.step(MODEL, "staging", action)
 
+    def check_staging(self) -> None:
+        self._check(STAGING_CHECKS, {STAGING_LAYER: self._staging.read()})
+
     def history(self) -> None:
         stamp = self._settings.run_time
         self._run.step(SNAPSHOT, "history", lambda: advance_history(self._history, self._staging, stamp, self._touched))
 
     def target(self) -> None:
         rebuild = self._settings.full_refresh
-        self._run.step(
-            MODEL, "target", lambda: mirror_history(self._target, self._history, self._touched, rebuild=rebuild)
-        )
+        self._run.step(MODEL, "target", lambda: mirror_history(self._target, self._history, rebuild=rebuild))
+
+    def check_target(self) -> None:
+        if self._settings.store_failures:
+            self._run.step(MODEL, "check_failures", self._store_failures)
+        self._check(TARGET_CHECKS, {TARGET_LAYER: self._target.read()})
+
+    def check_view(self) -> None:
+        """Check the view that the stored target would give, before any reader sees it."""
+        view = served(self._target.read(), self._warehouse.registry.read(), self._run.time)
+        self._check(VIEW_CHECKS, {VIEW_LAYER: view})
+
+    def serving_view(self) -> None:
+        self._run.step(MODEL, "serving_view", lambda: self._warehouse.serving.publish(self._run.time))
+
+    def _check(self, checks: Sequence[Check], layer: Mapping[str, DataFrame]) -> None:
+        run_checks(self._run, checks, layer, self._warehouse.registry.read(), self._settled)
+
+    def _store_failures(self) -> int:
+        return self._warehouse.check_failures.overwrite(failures(self._target.read(), self._warehouse.registry.read()))
 
 
 def _pull(landing: Landing, warehouse: Warehouse, settings: BuildSettings, sources: Sequence[Source]) -> Stage:

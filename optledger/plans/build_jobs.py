@@ -15,6 +15,7 @@ from optledger.normalize.catalog import DO_NOT_CALL, LEADS, PRIVACY, PROFILES, T
 from optledger.operators.frames import small_frame, union_all
 from optledger.period import PERIOD_END, QUARTER_START, YEAR_START
 from optledger.plans.build import build, build_staging
+from optledger.plans.history import with_key_hash
 from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSettings, Reload, SourceChoice
 from optledger.plans.staging import advance_staging, watermarks
 from optledger.plans.warehouse import Warehouse
@@ -94,7 +95,7 @@ def hourly_light_build(spark: SparkSession, location: str, output: str | None =
     warehouse = first_quarter(landing, output)
     build(landing.as_of(PERIOD_END - HOUR), warehouse, BuildSettings(PERIOD_END - HOUR, HOURLY_SOURCES))
     build(landing, warehouse, BuildSettings(PERIOD_END, HOURLY_SOURCES))
-    return warehouse.history.read()
+    return with_key_hash(warehouse.history.read())
 
 
 def reload_from_date(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -115,7 +116,7 @@ def backfill_one_source(spark: SparkSession, location: str, output: str | None =
     warehouse = first_quarter(landing, output, source)
     build(landing, warehouse, BuildSettings(PERIOD_END, source))
     build(landing, warehouse, BuildSettings(PERIOD_END + HOUR, source, Reload(YEAR_START)))
-    return warehouse.history.read()
+    return with_key_hash(warehouse.history.read())
 
 
 def full_refresh_build(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def purge_and_rebuild_source(spark: SparkSession, location: str, output: str | N
     build(landing, warehouse, BuildSettings(PERIOD_END, sources))
     warehouse.purge_source(PRIVACY.id)
     build(landing, warehouse, BuildSettings(PERIOD_END + HOUR, PRIVACY.id, load_new_sources=True))
-    return warehouse.history.read()
+    return with_key_hash(warehouse.history.read())
 
 
 def onboard_new_source(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The history layer: every version that a business key's consent has had."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import datetime
 from typing import Any
 
@@ -23,8 +23,17 @@ def keyed_rows(staging: DataFrame) -> DataFrame:
 
 
 def current_rows(staging: DataFrame) -> DataFrame:
-    """The row that speaks for each business key, with the key's hash."""
-    return _with_key_hash(_winners(staging))
+    """The row that speaks for each business key."""
+    return first_per_key(keyed_rows(staging), BUSINESS_KEY, latest_consent_first())
+
+
+def with_key_hash(rows: DataFrame) -> DataFrame:
+    """Add `business_key` after the staging columns, for readers who want the key as one value.
+
+    It is never stored: it doesn't compress, and would take more room than all other columns together.
+    """
+    others = [name for name in rows.columns if name not in STAGING.names]
+    return rows.select(*STAGING.names, business_key_hash().alias("business_key"), *others)
 
 
 def last_stamp(history: Table, number: int | None = None) -> datetime | None:
@@ -102,22 +111,10 @@ def succession(staging: DataFrame, seen_at: Column) -> DataFrame:
     criterion, so a run's best new row takes over exactly if no earlier row starts later.
     """
     rows = keyed_rows(staging).where("etl_timestamp IS NOT NULL").withColumn("seen_at", seen_at)
-    challengers, size, _ = keep(first_per_key(rows, [*BUSINESS_KEY, "seen_at"], latest_consent_first()))
-    per_key = SlicedWindow.fit(challengers, BUSINESS_KEY, ["seen_at"], size)
-    ranked = per_key.running_max(challengers, "latest_start", F.col("consent_start_date"))
-    holders = ranked.where("consent_start_date <=> latest_start")
-    if per_key.cuts:
-        # Few rows of a hot key ever hold it, so the rest mostly needs no slices.
-        holders, size, _ = keep(holders)
-        per_key = SlicedWindow.fit(holders, BUSINESS_KEY, ["seen_at"], size)
-
-    checked = F.struct(*CHECKED_COLUMNS)
-    compared = per_key.previous(holders, "before", checked)
-    opening = compared.withColumn("valid_from", F.when(~checked.eqNullSafe(F.col("before")), F.col("seen_at")))
-    closing = per_key.next_known(opening, "next_opening", F.col("valid_from"))
-    return closing.withColumns(
-        {"business_key": business_key_hash(), "valid_to": F.when(F.isnotnull("valid_from"), F.col("next_opening"))}
-    ).select(*HISTORY.names)
+    ordinary, hot = SlicedWindow.fit(rows, BUSINESS_KEY, ["seen_at"], staging.count()).split(rows)
+    # Ordinary keys go through all steps on one shuffle. Hot ones shrink with each step, and are sliced anew.
+    holders = _succession(ordinary.repartition(*BUSINESS_KEY), _whole_keys)
+    return holders if hot is None else holders.unionByName(_succession(hot, _sliced_keys))
 
 
 def versions_of(holders: DataFrame) -> DataFrame:
@@ -134,15 +131,26 @@ def backfill_daily(history: Table, staging: DataFrame) -> int:
     return history.overwrite(versions_of(succession(staging, run_of_row)), stamp=last_run and last_run.isoformat())
 
 
-def _winners(staging: DataFrame) -> DataFrame:
-    return first_per_key(keyed_rows(staging), BUSINESS_KEY, latest_consent_first())
+def _advance(history: DataFrame, staging: DataFrame, stamp: datetime) -> DataFrame:
+    return advance_versions(history, current_rows(staging), BUSINESS_KEY, CHECKED_COLUMNS, stamp)
 
 
-def _with_key_hash(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("business_key", business_key_hash())
+def _succession(rows: DataFrame, in_time_order: Callable[[DataFrame], tuple[DataFrame, SlicedWindow]]) -> DataFrame:
+    challengers, per_key = in_time_order(first_per_key(rows, [*BUSINESS_KEY, "seen_at"], latest_consent_first()))
+    ranked = per_key.running_max(challengers, "latest_start", F.col("consent_start_date"))
+    holders, per_key = in_time_order(ranked.where("consent_start_date <=> latest_start").drop("latest_start"))
 
+    checked = F.struct(*CHECKED_COLUMNS)
+    compared = per_key.previous(holders, "before", checked)
+    opening = compared.withColumn("valid_from", F.when(~checked.eqNullSafe(F.col("before")), F.col("seen_at")))
+    closing = per_key.next_known(opening, "next_opening", F.col("valid_from"))
+    return closing.withColumn("valid_to", F.when(F.isnotnull("valid_from"), F.col("next_opening"))).select(HISTORY.names)
 
-def _advance(history: DataFrame, staging: DataFrame, stamp: datetime) -> DataFrame:
-    """The hash doesn't compress, so it is left out of the shuffle and computed again after it."""
-    bare = history.drop("business_key")
-    return _with_key_hash(advance_versions(bare, _winners(staging), BUSINESS_KEY, CHECKED_COLUMNS, stamp))
+
+def _whole_keys(rows: DataFrame) -> tuple[DataFrame, SlicedWindow]:
+    return rows, SlicedWindow(BUSINESS_KEY, ["seen_at"])
+
+
+def _sliced_keys(rows: DataFrame) -> tuple[DataFrame, SlicedWindow]:
+    rows, size, _ = keep(rows)
+    return rows, SlicedWindow.fit(rows, BUSINESS_KEY, ["seen_at"], size)

@@ -12,9 +12,12 @@ from optledger.monitoring.run_log import MODEL
 from optledger.operators.contract import ContractError
 from optledger.operators.frames import small_frame, union_all
 from optledger.operators.merge import replace_keys
-from optledger.plans.build import check_target, publish
+from optledger.plans.build import Steps
+from optledger.plans.settings import BuildSettings
+from optledger.plans.target import store_candidate
 from optledger.plans.warehouse import Warehouse
 from optledger.quality.suite import offence_counts
+from optledger.storage.scratch import scratch_scope
 from optledger.storage.table import Table
 
 _OUTCOME = shape(
@@ -54,7 +57,8 @@ def append_batches(table: Table, batches: Iterable[DataFrame]) -> DataFrame:
 
 def replace_consents(target: Table, batch: DataFrame) -> int:
     """Put the batch in place of the stored rows of its business keys. Its new columns are added to the table."""
-    return target.overwrite(replace_keys(target.read(), batch, BUSINESS_KEY))
+    with scratch_scope():
+        return target.overwrite(replace_keys(target.read(), batch, BUSINESS_KEY))
 
 
 def offer_target(warehouse: Warehouse, candidate: DataFrame, now: datetime) -> DataFrame:
@@ -64,9 +68,10 @@ def offer_target(warehouse: Warehouse, candidate: DataFrame, now: datetime) -> D
     one row: the candidate's size and offending rows, the verdict, and the size of the view afterwards.
     """
     with warehouse.run(now) as run:
-        run.step(MODEL, "target", lambda: warehouse.target.overwrite(candidate))
-        check_target(warehouse, run)
-        publish(warehouse, run)
+        steps = Steps(warehouse, BuildSettings(now), run)
+        run.step(MODEL, "target", lambda: store_candidate(warehouse.target, candidate))
+        steps.check_target()
+        steps.serving_view()
     served_rows = warehouse.serving.read().select(F.count("*")).scalar()
     counts = offence_counts(warehouse.target.read(), warehouse.registry.read())
     return counts.withColumns({"published": F.lit(run.succeeded), "served_rows": served_rows})

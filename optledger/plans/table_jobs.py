@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from optledger.functions.times import moment
 from optledger.model import HISTORY, STAGING, TARGET
 from optledger.period import PERIOD_END, QUARTER_START, YEAR_START
-from optledger.plans.history import backfill_daily, current_rows, latest_changes, take_snapshot
+from optledger.plans.history import backfill_daily, current_rows, latest_changes, take_snapshot, with_key_hash
 from optledger.plans.serving import served
 from optledger.plans.settings import Reload
 from optledger.plans.staging import merge_into, preview_reloads
@@ -61,7 +61,7 @@ def staging_upsert(spark: SparkSession, location: str, output: str | None = None
 
 def latest_per_business_key(spark: SparkSession, location: str) -> DataFrame:
     """The current row of each business key, with its hash key."""
-    return current_rows(_staged(spark, location))
+    return with_key_hash(current_rows(_staged(spark, location)))
 
 
 def history_snapshot(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def history_snapshot(spark: SparkSession, location: str, output: str | None = No
     history = Table(spark, f"{output_folder(spark, output)}/history", HISTORY)
     for stamp, staging in _quarterly_views(spark, location):
         take_snapshot(history, staging, stamp)
-    return history.read()
+    return with_key_hash(history.read())
 
 
 def changed_business_keys(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -83,15 +83,17 @@ def target_replace_changed_keys(spark: SparkSession, location: str, output: str
     history, target = Table(spark, f"{folder}/history", HISTORY), Table(spark, f"{folder}/target", TARGET)
     for stamp, staging in _quarterly_views(spark, location):
         take_snapshot(history, staging, stamp)
-        mirror_history(target, history)
+        with scratch_scope():
+            mirror_history(target, history)
     return target.read()
 
 
 def history_daily_backfill(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The history that a run at every midnight would have recorded, stored where a build goes on with it."""
     history = Warehouse(spark, output_folder(spark, output)).history
-    backfill_daily(history, _staged(spark, location))
-    return history.read()
+    with scratch_scope():
+        backfill_daily(history, _staged(spark, location))
+    return with_key_hash(history.read())
 
 
 def legacy_served(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:

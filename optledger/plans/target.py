@@ -3,11 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from optledger.functions.times import moment
 from optledger.model import BUSINESS_KEY, STAGING
-from optledger.operators.keyed import KeyFilter, having_keys
-from optledger.operators.merge import replace_keys
-from optledger.operators.versions import keys_changed_since
+from optledger.operators.frames import union_all
+from optledger.operators.keyed import having_keys, kept_keys, lacking_keys
 from optledger.plans.history import last_stamp
 from optledger.storage.table import Part, Table, Version
 
@@ -17,10 +18,17 @@ def target_rows(history: DataFrame) -> DataFrame:
     return history.selectExpr(*STAGING.names, "valid_to IS NULL AS active")
 
 
-def replace_changed_keys(target: DataFrame, history: DataFrame, since: datetime) -> DataFrame:
-    """The target with all versions of each key that changed at or after `since` in place of its rows."""
-    changed = keys_changed_since(history, BUSINESS_KEY, since)
-    return replace_keys(target, target_rows(having_keys(history, changed, BUSINESS_KEY)), BUSINESS_KEY, changed)
+def replace_changed_keys(target: DataFrame, history: DataFrame, last_run: datetime, next_run: datetime) -> DataFrame:
+    """A target that mirrors `last_run`, with all versions of each key changed from `next_run` on in place of its rows.
+
+    Most changed keys are new and have nothing to delete. The few others are written down, so that
+    they are broadcast if they fit and neither table is shuffled.
+    """
+    opened, closed = F.col("valid_from") >= moment(next_run), F.col("valid_to") >= moment(next_run)
+    outdated = kept_keys(history.where((opened | closed) & (F.col("valid_from") <= moment(last_run))), BUSINESS_KEY)
+    earlier_versions = having_keys(history.where(~opened & F.isnotnull("valid_to")), outdated, BUSINESS_KEY)
+    survivors = lacking_keys(target, outdated, BUSINESS_KEY)
+    return union_all([survivors, target_rows(earlier_versions), target_rows(history.where(opened))])
 
 
 def unmirrored_sources(target: Table, history: Table) -> set[Part]:
@@ -30,14 +38,15 @@ def unmirrored_sources(target: Table, history: Table) -> set[Part]:
     return changed | (recorded.sources ^ mirrored.sources)
 
 
-def mirror_history(target: Table, history: Table, touched: KeyFilter | None = None, *, rebuild: bool = False) -> int:
+def mirror_history(target: Table, history: Table, *, rebuild: bool = False) -> int:
     """Bring the target up to the history; returns the rows written.
 
     The target remembers the history version that it mirrors, so it also picks up the changes of
-    runs that stopped before they reached it. `touched` must cover all keys changed since then.
+    runs that stopped before they reached it. One that mirrors none is rebuilt.
     """
     recorded, mirrored = history.version(), target.version()
-    if rebuild or not mirrored.folders:
+    last_run = last_stamp(history, _last_mirrored(mirrored))
+    if rebuild or last_run is None:
         return target.overwrite(target_rows(history.read()), history_version=recorded.number)
     lagging = unmirrored_sources(target, history)
     if not lagging:
@@ -46,14 +55,16 @@ def mirror_history(target: Table, history: Table, touched: KeyFilter | None = No
     on_both_sides = lagging & recorded.sources & mirrored.sources
     rows = target_rows(history.read(lagging - on_both_sides))
     if on_both_sides:
-        since = last_stamp(history, _last_mirrored(mirrored) + 1)
         stored, versions = target.read(on_both_sides), history.read(on_both_sides)
-        if touched is not None:
-            rows = rows.unionByName(touched.untouched(stored))
-            stored, versions = touched.touched(stored), touched.touched(versions)
-        rows = rows.unionByName(replace_changed_keys(stored, versions, since))
+        next_run = last_stamp(history, _last_mirrored(mirrored) + 1)
+        rows = rows.unionByName(replace_changed_keys(stored, versions, last_run, next_run))
     return target.overwrite(rows, lagging, history_version=recorded.number)
 
 
+def store_candidate(target: Table, rows: DataFrame) -> int:
+    """Replace the target with rows that don't come from the history. The next build puts the history's back."""
+    return target.overwrite(rows, history_version=0)
+
+
 def _last_mirrored(target: Version) -> int:
     return target.notes.get("history_version", 0)

@@ -11,10 +11,12 @@ from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET
 from optledger.monitoring.health import health, health_view_sql
 from optledger.monitoring.run_log import Run, RunLog
 from optledger.operators.frames import union_all
+from optledger.plans.history import pending_sources
 from optledger.plans.serving import ServingView, create_view
+from optledger.plans.target import unmirrored_sources
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
 from optledger.storage.scratch import scratch_scope
-from optledger.storage.table import Table
+from optledger.storage.table import Part, Table
 
 SERVING_VIEW_NAME = "served_consents"
 HEALTH_VIEW_NAME = "build_health"
@@ -62,14 +64,20 @@ class Warehouse:
         """The rows of the health view, without defining it."""
         return health(self.run_log.read(), now)
 
-    def publish_health(self, now: datetime) -> None:
+    def publish_health(self) -> None:
         """Define the health view. It reads the log when queried, so it also shows later runs."""
-        create_view(self.spark, self.health_view_name, health_view_sql(self.run_log.as_sql(), now))
+        create_view(self.spark, self.health_view_name, health_view_sql(self.run_log.as_sql()))
 
-    def register_views(self, now: datetime) -> None:
+    def register_views(self) -> None:
         """Make both views available in a session that did not run the build."""
         self.serving.register()
-        self.publish_health(now)
+        self.publish_health()
+
+    def settled_sources(self) -> set[Part]:
+        """The sources whose stored rows have all passed the checks and are published."""
+        stored, published = self.target.version(), self.target.version(self.serving.release()["target"])
+        under_way = pending_sources(self.history, self.staging) | unmirrored_sources(self.target, self.history)
+        return stored.sources - stored.sources_changed_since(published) - under_way
 
     def layer_sizes(self) -> DataFrame:
         """Rows, business keys and the latest load per layer and source: how far each layer has got."""

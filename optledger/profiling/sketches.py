@@ -42,7 +42,7 @@ def distinct_contacts(target: DataFrame) -> DataFrame:
 def phone_overlaps(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """For each pair of the feeds, the estimated phones in either and in both, from one theta sketch per feed."""
     phones = union_all(
-        rows.select(F.lit(feed.source_id).alias("source"), F.explode(F.array(*feed.dialable_phones())).alias("phone"))
+        feed.dialable_phones(rows).select(F.lit(feed.source_id).alias("source"), F.xxhash64("phone").alias("phone"))
         for feed, rows in feeds.items()
     )
     sources = sorted(feed.source_id for feed in feeds)

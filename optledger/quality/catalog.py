@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optledger.model import CHANNELS, COMMUNICATION_TYPES, DECISIONS
+from optledger.model import BUSINESS_KEY, CHANNELS, COMMUNICATION_TYPES, DECISIONS
 from optledger.monitoring.run_log import ERROR, WARN
 from optledger.quality import rules
 
@@ -18,10 +18,13 @@ ALLOWED_VALUES = {"channel": CHANNELS, "communication_type": COMMUNICATION_TYPES
 
 @dataclass(frozen=True)
 class Check:
+    """A check of one layer. `against_registry` ones can start to fail on rows that have not changed."""
+
     layer: str
     name: str
     severity: str
     column: str | None = None
+    against_registry: bool = False
 
     @property
     def label(self) -> str:
@@ -48,41 +51,46 @@ class TableCheck(Check):
     findings: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def not_null(layer: str, *columns: str) -> list[RowCheck]:
-    """Required columns. Many privacy requests come without an id, so that gap only warns."""
-    return [
-        RowCheck(layer, "not_null", WARN if name == "source_identifier" else ERROR, name, offends=partial(F.isnull, name))
-        for name in columns
-    ]
+def not_null(layer: str, *columns: str, severity: str = ERROR) -> list[RowCheck]:
+    """Columns that must have a value."""
+    return [RowCheck(layer, "not_null", severity, name, offends=partial(F.isnull, name)) for name in columns]
 
 
 def accepted_values(layer: str, *columns: str) -> list[RowCheck]:
+    """Columns whose values must be on their lists."""
     return [
         RowCheck(layer, "accepted_values", ERROR, name, offends=partial(rules.is_unlisted, name, ALLOWED_VALUES[name]))
         for name in columns
     ]
 
 
-_ALWAYS_REQUIRED = ("object_key", "channel", "communication_type", "source_identifier", "source_system_id", "etl_timestamp")
+def _required_in_tables(layer: str) -> list[RowCheck]:
+    """Many privacy requests come without an id, so that gap only warns."""
+    return [*not_null(layer, *BUSINESS_KEY, "etl_timestamp"), *not_null(layer, "source_identifier", severity=WARN)]
+
 
 STAGING_CHECKS = (
-    *not_null(STAGING_LAYER, *_ALWAYS_REQUIRED, "decision"),
+    *_required_in_tables(STAGING_LAYER),
+    *not_null(STAGING_LAYER, "decision"),
     *accepted_values(STAGING_LAYER, "channel", "communication_type", "decision"),
     RowCheck(STAGING_LAYER, "phone_key_format", WARN, offends=rules.is_malformed_phone),
 )
 
-SOURCE_REGISTERED = TableCheck(TARGET_LAYER, "source_registered", ERROR, findings=rules.unregistered)
+SOURCE_REGISTERED = TableCheck(
+    TARGET_LAYER, "source_registered", ERROR, against_registry=True, findings=rules.unregistered
+)
 ONE_ACTIVE_PER_KEY = TableCheck(
     TARGET_LAYER, "one_active_per_key", ERROR, findings=lambda target, _: rules.several_active(target)
 )
 
 # The target is the raw record and may hold any decision; the view is where that must be clean.
 TARGET_CHECKS = (
-    *not_null(TARGET_LAYER, *_ALWAYS_REQUIRED, "active"),
+    *_required_in_tables(TARGET_LAYER),
+    *not_null(TARGET_LAYER, "active"),
     *accepted_values(TARGET_LAYER, "channel", "communication_type"),
     SOURCE_REGISTERED,
     ONE_ACTIVE_PER_KEY,
-    TableCheck(TARGET_LAYER, "source_coverage", WARN, findings=rules.silent_sources),
+    TableCheck(TARGET_LAYER, "source_coverage", WARN, against_registry=True, findings=rules.silent_sources),
     RowCheck(TARGET_LAYER, "group_present", WARN, offends=rules.lacks_group),
 )
 
@@ -91,7 +99,7 @@ VIEW_CHECKS = (
     *accepted_values(VIEW_LAYER, "channel", "decision"),
     RowCheck(VIEW_LAYER, "invalid_contact_keys", ERROR, offends=rules.is_malformed_contact),
     RowCheck(VIEW_LAYER, "end_before_start", WARN, offends=rules.ends_before_start),
-    TableCheck(VIEW_LAYER, "view_duplicates", WARN, findings=lambda view, _: rules.repeated_keys(view, rules.SERVED_ONCE)),
+    TableCheck(VIEW_LAYER, "view_duplicates", WARN, findings=lambda view, _: rules.served_twice(view)),
 )
 
 ALL_CHECKS = (*STAGING_CHECKS, *TARGET_CHECKS, *VIEW_CHECKS)

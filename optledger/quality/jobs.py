@@ -24,7 +24,7 @@ from optledger.quality.catalog import (
 from optledger.quality.suite import GRADE, failures, offences, run_checks
 from optledger.sources.landing import read_table
 from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
-from optledger.storage.scratch import output_folder
+from optledger.storage.scratch import output_folder, scratch_scope
 
 __all__ = [
     "check_accepted_values",
@@ -59,14 +59,16 @@ def quality_check_suite(
 def store_check_failures(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Replace the failures table with each row and target check that it breaks, and return that table."""
     table = Warehouse(spark, output_folder(spark, output)).check_failures
-    table.overwrite(failures(_legacy(spark, location), _registry(spark, location)))
+    with scratch_scope():
+        table.overwrite(failures(_legacy(spark, location), _registry(spark, location)))
     return table.read()
 
 
 def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     """Each row once per value that staging or the target requires and the row lacks."""
     required = {check.column: check for check in (*STAGING_CHECKS, *TARGET_CHECKS) if check.name == "not_null"}
-    return offences(_legacy(spark, location), {check: check.offends() for check in required.values()}).drop("check_name")
+    conditions = {check: check.offends() for check in required.values()}
+    return offences(_legacy(spark, location), conditions).drop("check_name")
 
 
 def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
@@ -96,7 +98,7 @@ def check_end_before_start(spark: SparkSession, location: str) -> DataFrame:
 
 def check_view_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """The contacts served more than once for one channel, source and start."""
-    return rules.repeated_keys(legacy_served(spark, location), rules.SERVED_ONCE)
+    return rules.served_twice(legacy_served(spark, location))
 
 
 def check_source_coverage(spark: SparkSession, location: str) -> DataFrame:

@@ -9,9 +9,7 @@ from optledger.functions.consent import is_dialable, is_mailable
 from optledger.functions.text import is_blank
 from optledger.model import BUSINESS_KEY, EMAIL, PHONE_CHANNELS
 from optledger.operators.keyed import lacking_keys, look_up
-
-# A contact should be served once per channel, source and start.
-SERVED_ONCE = ("object_key", "channel", "source_description", "consent_start_date")
+from optledger.storage.scratch import keep
 
 
 def is_unlisted(column: str, allowed: Collection[str]) -> Column:
@@ -20,6 +18,7 @@ def is_unlisted(column: str, allowed: Collection[str]) -> Column:
 
 
 def is_malformed_phone() -> Column:
+    """A key of a phone channel that is not 10 or 11 digits."""
     return F.col("channel").isin(*PHONE_CHANNELS) & ~is_dialable("object_key")
 
 
@@ -29,10 +28,12 @@ def is_malformed_contact() -> Column:
 
 
 def ends_before_start() -> Column:
+    """An end strictly before the start. Offer-bound consents start and end at the same time."""
     return F.col("consent_end_date") < F.col("consent_start_date")
 
 
 def lacks_group() -> Column:
+    """An active row with a blank consumer group."""
     return F.col("active") & is_blank("consumer_group")
 
 
@@ -56,6 +57,11 @@ def several_active(target: DataFrame) -> DataFrame:
     return repeated_keys(target.where("active"), BUSINESS_KEY, "active_rows")
 
 
+def served_twice(view: DataFrame) -> DataFrame:
+    """The contacts served more than once for one channel, source and start."""
+    return repeated_keys(view, ["object_key", "channel", "source_description", "consent_start_date"])
+
+
 def unregistered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows that name a source which the registry lacks."""
     return lacking_keys(rows.where("source_system_id IS NOT NULL"), registry, ["source_system_id"])
@@ -64,12 +70,12 @@ def unregistered(rows: DataFrame, registry: DataFrame) -> DataFrame:
 def silent_sources(target: DataFrame, registry: DataFrame) -> DataFrame:
     """The active registered sources without any target row."""
     expected = registry.where("is_active").select("source_system_id", "source_description")
-    return lacking_keys(expected, target, ["source_system_id"])
+    return lacking_keys(expected, target.select("source_system_id").distinct(), ["source_system_id"])
 
 
 def mark_several_active(target: DataFrame, name: str) -> DataFrame:
-    """Add the flag `name` to the rows behind `several_active`."""
-    counted = look_up(target, several_active(target), BUSINESS_KEY, nulls_equal=True)
+    """Add the flag `name` to the rows behind `several_active`. While those keys are few, no row is shuffled."""
+    counted = look_up(target, keep(several_active(target)).rows, BUSINESS_KEY, nulls_equal=True)
     return counted.withColumn(name, F.col("active") & F.isnotnull("active_rows")).drop("active_rows")
 
 

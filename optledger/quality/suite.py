@@ -1,6 +1,6 @@
 """Running many checks at once: counts and grades per check, or the offending rows themselves."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,10 +23,11 @@ GRADE = shape(layer=TEXT, check_name=TEXT, column_name=TEXT, severity=TEXT, fail
 
 
 class Grade(NamedTuple):
-    """The result of one check."""
+    """The result of one check, and the sources that it left out."""
 
     check: Check
     failing_rows: int
+    left_out: Collection[int] = ()
 
     @property
     def status(self) -> str:
@@ -40,29 +41,41 @@ class Grade(NamedTuple):
         return check.layer, check.name, check.column, check.severity, self.failing_rows, self.status
 
     def as_step(self) -> Step:
-        message = f"{self.failing_rows} offending rows" if self.failing_rows else ""
-        return Step(TEST, self.check.step_name, self.status, message=message)
+        """The result as a row of the run log."""
+        remarks = [f"{self.failing_rows} offending rows"] if self.failing_rows else []
+        if self.left_out:
+            remarks.append(f"unchanged sources {sorted(self.left_out)} were not checked again")
+        return Step(TEST, self.check.step_name, self.status, message="; ".join(remarks))
 
 
-def grade(checks: Sequence[Check], layers: Mapping[str, DataFrame], registry: DataFrame) -> list[Grade]:
-    """Run all checks in one Spark action, which returns one count per check."""
+def grade(
+    checks: Sequence[Check], layers: Mapping[str, DataFrame], registry: DataFrame, settled: Collection[int] = ()
+) -> list[Grade]:
+    """Run all checks in one Spark action, which returns one count per check.
+
+    The `settled` sources have passed before and not changed since, so only the registry is held against them.
+    """
     counts = []
     for layer, rows in layers.items():
         own = [check for check in checks if check.layer == layer]
-        if on_rows := [check for check in own if isinstance(check, RowCheck)]:
-            counts.append(_tally(rows, {check: F.count_if(check.offends()) for check in on_rows}))
-        on_table = [check for check in own if isinstance(check, TableCheck)]
-        counts += [_tally(check.findings(rows, registry), {check: F.count("*")}) for check in on_table]
+        counts += _counts([check for check in own if check.against_registry], rows, registry)
+        counts += _counts([check for check in own if not check.against_registry], _without(rows, settled), registry)
     failing = {name: count for names, values in union_all(counts).collect() for name, count in zip(names, values)}
-    return [Grade(check, failing[check.step_name]) for check in checks]
+    return [Grade(check, failing[check.step_name], () if check.against_registry else settled) for check in checks]
 
 
-def run_checks(run: Run, checks: Sequence[Check], layers: Mapping[str, DataFrame], registry: DataFrame) -> list[Grade]:
+def run_checks(
+    run: Run,
+    checks: Sequence[Check],
+    layers: Mapping[str, DataFrame],
+    registry: DataFrame,
+    settled: Collection[int] = (),
+) -> list[Grade]:
     """Grade checks as steps of a run. If it has failed already, they are skipped and there are no grades."""
     grades: list[Grade] = []
 
     def outcomes() -> list[Step]:
-        grades.extend(grade(checks, layers, registry))
+        grades.extend(grade(checks, layers, registry, settled))
         return [result.as_step() for result in grades]
 
     run.steps_together(TEST, [check.step_name for check in checks], outcomes)
@@ -90,7 +103,8 @@ def mark_target(target: DataFrame, registry: DataFrame) -> tuple[DataFrame, dict
     """The target with helper columns, and on those the condition of every check that blames single rows."""
     marked = rules.mark_unregistered(rules.mark_several_active(target, "_one_of_several"), registry, "_unregistered")
     conditions = {check: check.offends() for check in TARGET_CHECKS if isinstance(check, RowCheck)}
-    return marked, conditions | {ONE_ACTIVE_PER_KEY: F.col("_one_of_several"), SOURCE_REGISTERED: F.col("_unregistered")}
+    conditions |= {ONE_ACTIVE_PER_KEY: F.col("_one_of_several"), SOURCE_REGISTERED: F.col("_unregistered")}
+    return marked, conditions
 
 
 def breaks_any(conditions: Mapping[Check, Column], severity: str) -> Column:
@@ -113,6 +127,19 @@ def offence_counts(target: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def _without(rows: DataFrame, sources: Collection[int]) -> DataFrame:
+    """Each stored file holds one source, so Parquet's statistics skip the others' files whole."""
+    source = F.col("source_system_id")
+    return rows.where(source.isNull() | ~source.isin(*sources)) if sources else rows
+
+
+def _counts(checks: Sequence[Check], rows: DataFrame, registry: DataFrame) -> list[DataFrame]:
+    on_rows = {check: F.count_if(check.offends()) for check in checks if isinstance(check, RowCheck)}
+    on_table = [check for check in checks if isinstance(check, TableCheck)]
+    searches = [_tally(check.findings(rows, registry), {check: F.count("*")}) for check in on_table]
+    return [_tally(rows, on_rows), *searches] if on_rows else searches
+
+
 def _tally(rows: DataFrame, counts: Mapping[Check, Column]) -> DataFrame:
     names = F.lit([check.step_name for check in counts])
     return rows.agg(names.alias("checks"), F.array(*counts.values()).alias("failing_rows"))

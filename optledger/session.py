@@ -1,7 +1,8 @@
 """A Spark session tuned for the consent jobs. No result depends on these settings."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -22,11 +23,15 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables are split by a handful of sources; one open file for each spares a sort per task.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Streaming state holds a row per phone or message and outgrows the heap.
+}
+
+# Streaming state holds a row per phone or message and outgrows the heap.
+_STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,14 +39,30 @@ def create_session(name: str = "optledger", settings: Mapping[str, str] | None =
     """Start or join a session. `settings` and the cluster's own SQL settings take precedence."""
     startup = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _SQL_DEFAULTS)
     return spark
 
 
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within the block keep their state on disk, unless the session says otherwise."""
+    filled = _fill_in(spark, _STREAMING_DEFAULTS)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Do independent pieces of work in threads, so that their small Spark jobs don't wait for each other."""
     with ThreadPoolExecutor() as threads:
         futures = [threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -6,11 +6,11 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from optledger.functions.consent import YES_NO, YES_NO_TRUE_FALSE, flag_decision, is_dialable
+from optledger.functions.consent import YES_NO, YES_NO_TRUE_FALSE, flag_decision, has_phone_length
 from optledger.functions.text import digits, number_text
 from optledger.functions.times import TAG_SCALES, load_tag, moment, time_text
 from optledger.model import FLAG, TEXT, TIME, WHOLE, shape
@@ -65,13 +65,16 @@ class Feed(InputTable):
         texts = [number_text(F.col(name)) if self._is_numeric(name) else F.col(name) for name in self.phone_columns]
         return [F.concat_ws("", self.area_code_column, text) for text in texts] if self.area_code_column else texts
 
-    def dialable_phones(self) -> list[Column]:
-        """Each phone's digits if there are 10 or 11, else null. A number with a fraction is no phone."""
-        phones = []
-        for name, text in zip(self.phone_columns, self.phone_texts()):
-            phone = digits(F.when(~text.contains("."), text) if self._is_numeric(name) else text)
-            phones.append(F.when(is_dialable(phone), phone))
-        return phones
+    def phone_digits(self) -> list[Column]:
+        """The digits of each phone of a row. A number with a fraction is no phone, and gives null."""
+        return [
+            digits(F.when(~text.contains("."), text) if self._is_numeric(name) else text)
+            for name, text in zip(self.phone_columns, self.phone_texts())
+        ]
+
+    def dialable_phones(self, rows: DataFrame) -> DataFrame:
+        """Each row once per `phone` of 10 or 11 digits that it names."""
+        return rows.withColumn("phone", F.explode(F.array(*self.phone_digits()))).where(has_phone_length("phone"))
 
     def decision(self, flag: Column | str, if_blank: str) -> Column:
         """What one of this feed's permission flags states; null for a stray value."""

@@ -1,4 +1,4 @@
-"""The landing area: the folder in which the input tables arrive."""
+"""The landing area: the folder, or the catalog schema, in which the input tables arrive."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from optledger.functions.times import moment
 from optledger.operators.contract import ContractError
@@ -37,14 +38,14 @@ class Landing:
         return replace(self, landed_before=time)
 
     def path(self, table: InputTable) -> str:
-        path = self.elsewhere.get(table.name, f"{self.location}/{table.name}.parquet")
-        return path.replace("{env}", self.environment)
+        return self.elsewhere.get(table.name, self._usual_path(table)).replace("{env}", self.environment)
 
     def has(self, table: InputTable) -> bool:
         return Folder(self.spark, self.path(table)).exists()
 
     def read(self, table: InputTable) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        """The table with its declared columns and types."""
+        rows = self._as_declared(table).selectExpr(*table.schema.names)
         if self.landed_before is not None and isinstance(table, Feed):
             return rows.where(F.col("landed_at") < moment(self.landed_before))
         return rows
@@ -54,11 +55,11 @@ class Landing:
         return self.read(table) if self.has(table) else empty_frame(self.spark, table.schema)
 
     def stream(self, table: InputTable, max_files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that arrive in or below its folder."""
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        """The table as a stream of the files that arrive in its folder."""
+        reader = self.spark.readStream
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(self.path(table))
+        return self._as_stream(table, reader).selectExpr(*table.schema.names)
 
     def inspect(self, table: InputTable) -> list[str]:
         """Name what is absent, the table or some of its deliveries, and refuse a lost column.
@@ -68,14 +69,46 @@ class Landing:
         """
         if not self.has(table):
             return [table.name]
-        found = self.spark.read.parquet(self.path(table))
+        found = self._as_found(table)
         present = {name.lower() for name in found.columns}
         if lost := [f"{table.name}.{name}" for name in table.schema.names if name.lower() not in present]:
             raise ContractError(lost, [], [])
-        if not (isinstance(table, Feed) and table.deliveries):
-            return []
-        seen = found.agg(*(F.bool_or(F.col("feed") == name) for name in table.deliveries)).first()
-        return [f"{table.name} {name}" for name, arrived in zip(table.deliveries, seen) if not arrived]
+        deliveries = table.deliveries if isinstance(table, Feed) else ()
+        return [f"{table.name} {name}" for name in deliveries if found.where(F.col("feed") == name).isEmpty()]
+
+    def _usual_path(self, table: InputTable) -> str:
+        return f"{self.location}/{table.name}.parquet"
+
+    def _as_found(self, table: InputTable) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    def _as_declared(self, table: InputTable) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
+
+    def _as_stream(self, table: InputTable, reader: DataStreamReader) -> DataFrame:
+        return reader.schema(table.schema).parquet(self.path(table))
+
+
+class CatalogLanding(Landing):
+    """Input tables or views in the catalog schema `location`; `elsewhere` gives full names.
+
+    A view can join deliveries that arrive as separate tables, or rename their columns.
+    """
+
+    def has(self, table: InputTable) -> bool:
+        return self.spark.catalog.tableExists(self.path(table))
+
+    def _usual_path(self, table: InputTable) -> str:
+        return f"{self.location}.{table.name}"
+
+    def _as_found(self, table: InputTable) -> DataFrame:
+        return self.spark.table(self.path(table))
+
+    def _as_declared(self, table: InputTable) -> DataFrame:
+        return self._as_found(table).to(table.schema)
+
+    def _as_stream(self, table: InputTable, reader: DataStreamReader) -> DataFrame:
+        return reader.table(self.path(table)).to(table.schema)
 
 
 def read_table(spark: SparkSession, location: str, table: InputTable) -> DataFrame:

@@ -26,6 +26,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
+    def is_folder(self) -> bool:
+        """Whether the path, which must exist, really names a folder and not a file."""
+        return self._files.getFileStatus(self._at("")).isDirectory()
+
     def modified_times(self, pattern: str) -> dict[str, float]:
         """The base name of each entry that matches a glob, with its last change in epoch seconds."""
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._glob(pattern)}
