@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optledger.model import BUSINESS_KEY, CHECKED_COLUMNS, latest_consent_first
+from optledger.model import BUSINESS_KEY, CHECKED_COLUMNS, OPT_IN, OPT_OUT, latest_consent_first
 from optledger.operators.keyed import first_per_key
 from optledger.plans.serving import is_served
 
@@ -38,6 +38,28 @@ def reconcile(staging: DataFrame, legacy: DataFrame) -> DataFrame:
     )
 
 
+def misplaced_marks(target: DataFrame) -> DataFrame:
+    """The business keys whose `active` mark is not on exactly the row that a build would choose.
+
+    The `problem` is `none`, `several`, or `outdated` if the one mark is on another row. Those keys
+    can change their answer at the cut-over, and `overrides_opt_out` shows the ones that matter most.
+    """
+    rows = target.dropna(subset=BUSINESS_KEY).fillna({"active": False})
+    chosen = first_per_key(rows, BUSINESS_KEY, [*latest_consent_first(), F.desc("active")])
+    marks = rows.where("active").groupBy(*BUSINESS_KEY)
+    marks = marks.agg(F.count("*").alias("marks"), F.bool_or(F.col("decision") == OPT_IN).alias("allows"))
+    problem = F.when(F.isnull("marks"), "none").when(F.col("marks") > 1, "several").when(~F.col("active"), "outdated")
+    overrides = F.col("allows") & (F.col("decision") == OPT_OUT)
+    judged = chosen.join(marks, list(BUSINESS_KEY), "left").select(
+        *BUSINESS_KEY,
+        problem.alias("problem"),
+        F.coalesce("marks", F.lit(0)).alias("active_rows"),
+        F.col("decision").alias("current_decision"),
+        F.coalesce(overrides, F.lit(False)).alias("overrides_opt_out"),
+    )
+    return judged.where("problem IS NOT NULL")
+
+
 def tier_counts(target: DataFrame) -> DataFrame:
     """Per source: all target rows, the active ones, and those that the view serves."""
     return target.groupBy("source_system_id").agg(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optledger.audits import comparison, loading
+from optledger.audits import comparison, loading, raw_values
 from optledger.audits.quarantine import quarantine
 from optledger.normalize.brand_profiles import keyed_segments
 from optledger.normalize.catalog import ROW_BY_ROW_SOURCES, staging_rows
@@ -15,7 +15,7 @@ from optledger.period import PERIOD_END, QUARTER_START
 from optledger.plans.build import build_tables
 from optledger.plans.build_jobs import empty_warehouse
 from optledger.plans.settings import BuildSettings
-from optledger.sources.feeds import BRAND_PROFILES, TEXTING_PERMISSIONS
+from optledger.sources.feeds import BRAND_PROFILES, FEEDS, TEXTING_PERMISSIONS
 from optledger.sources.landing import Landing, read_table
 from optledger.sources.tables import LEGACY_CONSENTS, OFFER_DATES, PROFILE_SEGMENTS
 from optledger.storage.scratch import output_folder
@@ -23,11 +23,14 @@ from optledger.storage.table import Table
 
 __all__ = [
     "feed_row_quarantine",
+    "flag_value_profile",
     "late_rows_missed",
     "lookup_match_audit",
+    "misplaced_active_marks",
     "reconcile_with_legacy",
     "stale_active_keys",
     "two_tier_counts",
+    "unreadable_time_formats",
     "upsert_key_collisions",
 ]
 
@@ -38,6 +41,11 @@ def reconcile_with_legacy(spark: SparkSession, location: str) -> DataFrame:
     return comparison.reconcile(staging_rows(landing), landing.read(LEGACY_CONSENTS))
 
 
+def misplaced_active_marks(spark: SparkSession, location: str) -> DataFrame:
+    """The keys for which the older loader marks no row, several rows or an outdated row as active."""
+    return comparison.misplaced_marks(read_table(spark, location, LEGACY_CONSENTS))
+
+
 def two_tier_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many of the older loader's rows are active and how many would be served, per source."""
     return comparison.tier_counts(read_table(spark, location, LEGACY_CONSENTS))
@@ -48,6 +56,18 @@ def feed_row_quarantine(spark: SparkSession, location: str, output: str | None =
     return quarantine(Landing(spark, location), Table(spark, f"{output_folder(spark, output)}/quarantine"))
 
 
+def flag_value_profile(spark: SparkSession, location: str) -> DataFrame:
+    """How many consents each permission flag states outright, leaves to a default, or loses to a stray value."""
+    flagged = (feed for feed in FEEDS if feed.flag_columns)
+    return union_all(raw_values.flag_values(read_table(spark, location, feed), feed) for feed in flagged)
+
+
+def unreadable_time_formats(spark: SparkSession, location: str) -> DataFrame:
+    """The forms in which the feeds send times that staging can't read, and so replaces or leaves empty."""
+    dated = (feed for feed in FEEDS if feed.time_text_columns)
+    return union_all(raw_values.unreadable_times(read_table(spark, location, feed), feed) for feed in dated)
+
+
 def upsert_key_collisions(spark: SparkSession, location: str) -> DataFrame:
     """The upsert keys that several normalized rows share."""
     return loading.key_collisions(staging_rows(Landing(spark, location)))
@@ -72,9 +92,10 @@ def lookup_match_audit(spark: SparkSession, location: str) -> DataFrame:
     landing = Landing(spark, location)
     offers = landing.read(TEXTING_PERMISSIONS).where(is_offer_bound()).select("tmsource_id__c")
     dates = landing.read(OFFER_DATES)
+    profiles, segments = landing.read(BRAND_PROFILES), keyed_segments(landing.read(PROFILE_SEGMENTS))
     lookups = {
         "quote": (offers, dates.where(F.col("feed") == QUOTE).select("offer_number")),
         "tour": (offers, dates.where(F.col("feed") == TOUR).select("offer_number")),
-        "segment": (landing.read(BRAND_PROFILES).select("ssk"), keyed_segments(landing.read(PROFILE_SEGMENTS)).select("ssk")),
+        "segment": (profiles.select("ssk"), segments.select("ssk")),
     }
     return union_all(loading.match_profile(name, *sides) for name, sides in lookups.items())

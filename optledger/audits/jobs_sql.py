@@ -5,6 +5,7 @@ from optledger.functions.duckdb_sql import (
     LATEST_CONSENT_FIRST,
     STAGING_COLUMNS,
     UPSERT_KEY,
+    WHOLE_BUSINESS_KEY,
     blank,
     digits,
     first_rows,
@@ -34,6 +35,16 @@ FROM ({first_rows("staged", BUSINESS_KEY, LATEST_CONSENT_FIRST)}) n
 FULL JOIN ({first_rows("live", BUSINESS_KEY, LATEST_CONSENT_FIRST)}) l
     ON {" AND ".join(f"n.{name} IS NOT DISTINCT FROM l.{name}" for name in _KEY_PARTS)}"""
 
+MISPLACED_MARKS = f"""
+SELECT {BUSINESS_KEY}, if(marks = 0, 'none', if(marks > 1, 'several', 'outdated')) AS problem, marks AS active_rows,
+    decision AS current_decision, coalesce(opt_ins > 0 AND decision = 'OPT-OUT', false) AS overrides_opt_out
+FROM (
+    SELECT *, count(*) FILTER (active) OVER of_key AS marks,
+        count(*) FILTER (active AND decision = 'OPT-IN') OVER of_key AS opt_ins
+    FROM legacy_consents WHERE {WHOLE_BUSINESS_KEY} WINDOW of_key AS (PARTITION BY {BUSINESS_KEY})
+    QUALIFY row_number() OVER (of_key ORDER BY {LATEST_CONSENT_FIRST}, active DESC NULLS LAST) = 1)
+WHERE marks <> 1 OR active IS NOT true"""
+
 TIER_COUNTS = f"""
 SELECT source_system_id, count(*) AS total_rows, count(*) FILTER (active) AS active_rows,
     count(*) FILTER ({IS_SERVED}) AS clean_rows
@@ -76,6 +87,41 @@ _JUDGED_ROWS = [
 
 VERDICT_COUNTS = f"SELECT *, count(*) AS row_count FROM ({' UNION ALL '.join(_JUDGED_ROWS)}) GROUP BY ALL"
 
+
+def _cells(**columns: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS cell FROM {table}"
+        for table, names in columns.items()
+        for name in names.split()
+    )
+
+
+_FLAGS = _cells(
+    external_leads="phone_opt_in email_opt_in sms_opt_in",
+    brand_profiles="phone_opt_in email_opt_in marketing_opt_in",
+    loan_contacts="permission_to_call_ind permission_to_text_ind",
+)
+
+FLAG_VALUES = f"""
+SELECT *, CASE WHEN value = '' THEN 'assumed' WHEN table_name = 'loan_contacts' AND length(value) > 1 THEN 'dropped'
+    WHEN value IN ('Y', 'TRUE') THEN 'OPT-IN' WHEN value IN ('N', 'FALSE') THEN 'OPT-OUT' ELSE 'dropped' END AS outcome
+FROM (
+    SELECT table_name, column_name, coalesce({folded("cell")}, '') AS value, count(*) AS row_count
+    FROM ({_FLAGS}) GROUP BY ALL)"""
+
+_TIME_TEXTS = _cells(
+    privacy_requests="misc3 load_date",
+    dnc_phones="start_date expired_date",
+    external_leads="source_timestamp",
+    texting_permissions="tmopt_out_date__c tmreceived_date__c",
+    brand_profiles="load_date",
+)
+
+UNREADABLE_TIMES = rf"""
+SELECT table_name, column_name, regexp_replace(translate(cell, '012345678', '999999999'), '\pL+', 'a', 'g') AS pattern,
+    count(*) AS row_count, min(cell) AS example
+FROM ({_TIME_TEXTS}) WHERE NOT {blank("cell")} AND {time_text("cell")} IS NULL GROUP BY ALL"""
+
 SHARED_UPSERT_KEYS = f"""
 SELECT {UPSERT_KEY}, count(*) AS row_count, count(DISTINCT object_key) AS contact_count,
     count(DISTINCT decision) AS decision_count,
@@ -88,8 +134,10 @@ WITH marked AS (
     SELECT *, landed_at >= '2026-04-01' AS later,
         max(etl_timestamp) FILTER (landed_at < '2026-04-01') OVER (PARTITION BY source_system_id) AS watermark
     FROM ({" UNION ALL ".join(LANDED_ROWS.values())}))
-SELECT source_system_id, channel, watermark, count(*) FILTER (later) AS later_rows, count(*) FILTER (missed) AS missed_rows,
-    count(*) FILTER (missed AND decision = 'OPT-OUT') AS missed_opt_outs, min(etl_timestamp) FILTER (missed) AS earliest_missed
+SELECT source_system_id, channel, watermark, count(*) FILTER (later) AS later_rows,
+    count(*) FILTER (missed) AS missed_rows,
+    count(*) FILTER (missed AND decision = 'OPT-OUT') AS missed_opt_outs,
+    min(etl_timestamp) FILTER (missed) AS earliest_missed
 FROM (SELECT *, later AND (watermark IS NULL OR etl_timestamp <= watermark) AS missed FROM marked)
 GROUP BY ALL"""
 
@@ -102,7 +150,9 @@ def _lookup(name: str, wanted: str, offered: str) -> str:
 SELECT '{name}' AS lookup_name, count(*) AS input_rows, count(*) FILTER (wanted IS NULL) AS null_key_rows,
     count(wanted) FILTER (matches = 0) AS unmatched_rows, count(*) FILTER (matches = 1) AS single_rows,
     count(*) FILTER (matches > 1) AS multiplied_rows, coalesce(sum(greatest(matches - 1, 0)), 0)::BIGINT AS extra_rows
-FROM (SELECT wanted, (SELECT count(*) FROM ({offered}) o(offered) WHERE offered = wanted) AS matches FROM ({wanted}) w(wanted))"""
+FROM (
+    SELECT wanted, (SELECT count(*) FROM ({offered}) o(offered) WHERE offered = wanted) AS matches
+    FROM ({wanted}) w(wanted))"""
 
 
 _OFFERS = f"SELECT tmsource_id__c FROM texting_permissions WHERE {folded('tmopt_in_for__c')} = 'OFFER TRANSACTION'"

@@ -79,7 +79,7 @@ def match_profile(name: str, wanted: DataFrame, offered: DataFrame) -> DataFrame
 
     Only counts per key meet, so the audit stays cheap where the real join would explode.
     """
-    sides = wanted.toDF("key").withColumn("asks", F.lit(True)).union(offered.toDF("key").withColumn("asks", F.lit(False)))
+    sides = wanted.selectExpr("*", "true").union(offered.selectExpr("*", "false")).toDF("key", "asks")
     per_key = sides.groupBy("key").agg(F.count_if("asks").alias("rows"), F.count_if(~F.col("asks")).alias("matches"))
     matches = F.when(F.isnotnull("key"), F.col("matches"))
 

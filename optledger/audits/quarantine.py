@@ -30,8 +30,8 @@ def verdict(feed: Feed) -> Column:
 
 def rejected_rows(rows: DataFrame, feed: Feed) -> DataFrame:
     """The feed's rows that aren't ok. Feeds differ in shape, so the raw values are kept as JSON."""
-    raw_values = F.to_json(F.struct("*"), _WHOLE_VALUES)
-    judged = rows.select(F.lit(feed.name).alias("table_name"), verdict(feed).alias("verdict"), raw_values.alias("raw_row"))
+    raw_row = F.to_json(F.struct("*"), _WHOLE_VALUES).alias("raw_row")
+    judged = rows.select(F.lit(feed.name).alias("table_name"), verdict(feed).alias("verdict"), raw_row)
     return judged.where(F.col("verdict") != OK)
 
 

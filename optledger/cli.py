@@ -19,12 +19,13 @@ from optledger.normalize.catalog import ROW_BY_ROW_SOURCES
 from optledger.plans import build_jobs, table_jobs
 from optledger.plans.build import build
 from optledger.plans.settings import PRESETS, BuildSettings, Reload, SourceChoice
+from optledger.plans.staging import validate_sources
 from optledger.plans.warehouse import Warehouse
 from optledger.profiling import jobs as profiling_jobs
 from optledger.quality import jobs as quality_jobs
 from optledger.session import create_session
 from optledger.sources.feeds import SMS_MESSAGES
-from optledger.sources.landing import DEFAULT_ENVIRONMENT, Landing
+from optledger.sources.landing import DEFAULT_ENVIRONMENT, CatalogLanding, Landing
 from optledger.sources.registry import read_registry_csv
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT
 from optledger.streaming import jobs as streaming_jobs
@@ -71,6 +72,13 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _report_run(build(_landing(spark, options), _warehouse(spark, options), settings, registry=registry))
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Confirm, without storing anything, that all inputs are there and all sources keep the staging contract."""
+    absent = validate_sources(_landing(spark, options))
+    print(f"absent: {', '.join(absent)}" if absent else "all sources are in order")
+    return not absent
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run the build on each batch of newly landed files."""
     landing, warehouse = _landing(spark, options), _warehouse(spark, options)
@@ -131,6 +139,8 @@ def _report_run(run: Run) -> bool:
 
 
 def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
+    if options.landing_schema:
+        return CatalogLanding(spark, options.landing_schema, options.env)
     return Landing(spark, options.landing, options.env)
 
 
@@ -173,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--env", default=DEFAULT_ENVIRONMENT, help="what {env} stands for in paths")
     common.add_argument("--now", type=plain_time, default=datetime.now(UTC).isoformat(), help="the run's time")
     landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("--landing", required=True, help="the folder of the input tables")
+    place = landing.add_mutually_exclusive_group(required=True)
+    place.add_argument("--landing", help="the folder of the input tables")
+    place.add_argument("--landing-schema", help="the catalog schema of the input tables")
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     warehouse.add_argument("--view-schema", help="a catalog schema in which to keep the views")
@@ -208,10 +220,12 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_freshness, landing, warehouse)
     option("--limit", type=delivery_limits, action="append", default=[], help="hours, such as sms_messages:ALL=2,6")
 
-    option = command(_job, landing)
+    option = command(_job)
+    option("--landing", required=True, help="the folder of the input tables")
     option("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
     option("--to", required=True, help="a folder that doesn't exist yet")
 
+    command(_validate, landing)
     command(_purge, warehouse)("source", type=int)
     command(_status, warehouse)
     command(_summary, warehouse)("--invocation-id", help="the run; the latest if not given")

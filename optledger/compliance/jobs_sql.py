@@ -24,7 +24,8 @@ _SENT = f"""(SELECT *, {digits("mobile")} AS phone, actiondatetime AS sent_at, {
 SEND_LIST = f"""
 WITH in_force AS (
     SELECT * FROM ({SERVED_ROWS})
-    WHERE object_key IS NOT NULL AND communication_type IN ('MARKETING', 'ALL') AND {_STARTED} AND consent_end_date > {NOW})
+    WHERE object_key IS NOT NULL AND communication_type IN ('MARKETING', 'ALL')
+        AND {_STARTED} AND consent_end_date > {NOW})
 SELECT object_key, channel, count(DISTINCT source_system_id) AS source_count, max(consent_start_date) AS latest_opt_in,
     max(consent_end_date) AS valid_until
 FROM in_force ANTI JOIN (SELECT * FROM in_force WHERE decision = 'OPT-OUT') USING (object_key, channel)
@@ -47,16 +48,19 @@ SELECT object_key, channel, communication_type, max(consent_end_date) AS expires
 FROM legacy_consents
 WHERE active AND decision = 'OPT-IN' AND object_key || channel || communication_type IS NOT NULL AND {_STARTED}
     AND coalesce(consent_end_date > {NOW}, true)
-GROUP BY object_key, channel, communication_type HAVING count(consent_end_date) = count(*) AND expires_at <= '2026-09-29'"""
+GROUP BY object_key, channel, communication_type
+HAVING count(consent_end_date) = count(*) AND expires_at <= '2026-09-29'"""
 
 SPELLING_VARIANTS = f"""
 SELECT channel, contact, count(DISTINCT object_key) AS spellings, count(*) AS row_count,
-    coalesce(spellings - nullif(count(DISTINCT object_key) FILTER (decision = 'OPT-OUT'), 0), 0) AS unprotected_spellings
+    coalesce(spellings - nullif(count(DISTINCT object_key) FILTER (decision = 'OPT-OUT'), 0), 0)
+        AS unprotected_spellings
 FROM (
     SELECT *, {digits("object_key")} AS number,
         CASE WHEN channel IN ('PHONE', 'SMS') THEN if(length(number) = 11 AND number[1] = '1', number[2:], number)
             WHEN channel IN ('EMAIL', 'MEDIA')
-            THEN translate(trim(object_key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS contact
+            THEN translate(trim(object_key, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                END AS contact
     FROM legacy_consents WHERE active)
 WHERE contact <> '' GROUP BY channel, contact HAVING spellings > 1"""
 
@@ -65,7 +69,8 @@ WITH events AS (
     SELECT {BUSINESS_KEY}, etl_timestamp, max(decision) AS said FROM legacy_consents
     WHERE {_DECIDED} AND etl_timestamp IS NOT NULL AND {WHOLE_BUSINESS_KEY} GROUP BY ALL),
 moves AS (
-    SELECT *, concat(lag(said) OVER (PARTITION BY {BUSINESS_KEY} ORDER BY etl_timestamp), '>', said) AS move FROM events)
+    SELECT *, concat(lag(said) OVER (PARTITION BY {BUSINESS_KEY} ORDER BY etl_timestamp), '>', said) AS move
+    FROM events)
 SELECT date_trunc('month', etl_timestamp)::DATE AS month_start, source_system_id, channel,
     count(*) FILTER (move = '>OPT-IN') AS first_opt_ins, count(*) FILTER (move = '>OPT-OUT') AS first_opt_outs,
     count(*) FILTER (move = 'OPT-IN>OPT-OUT') AS withdrawals, count(*) FILTER (move = 'OPT-OUT>OPT-IN') AS comebacks,
@@ -98,7 +103,8 @@ WITH usable AS (
 SELECT sharedkeyword, count(*) AS messages, count(DISTINCT phone) AS phones, count(*) FILTER (prompted) AS stops_after,
     stops_after / messages AS stop_rate
 FROM (
-    SELECT *, lead({IS_STOP} AND shortcode = '59595') OVER (PARTITION BY phone ORDER BY {MESSAGE_ORDER}, outbound NULLS LAST)
+    SELECT *, lead({IS_STOP} AND shortcode = '59595')
+        OVER (PARTITION BY phone ORDER BY {MESSAGE_ORDER}, outbound NULLS LAST)
         AS prompted
     FROM usable)
 GROUP BY sharedkeyword"""
@@ -110,7 +116,8 @@ WITH leads AS (
     WHERE external_lead_id IS NOT NULL AND length(phone) IN (10, 11)),
 entries AS (
     SELECT {digits("phone_number")} AS listed, dnc_list,
-        coalesce({time_text("start_date")} <= {NOW}, true) AND coalesce({time_text("expired_date")} > {NOW}, true) AS in_force
+        coalesce({time_text("start_date")} <= {NOW}, true)
+            AND coalesce({time_text("expired_date")} > {NOW}, true) AS in_force
     FROM dnc_phones)
 SELECT external_lead_id, phone, count(listed) > 0 AS ever_listed, count(*) FILTER (in_force) > 0 AS blocked,
     count(DISTINCT dnc_list) FILTER (in_force) AS list_count
@@ -124,7 +131,8 @@ WITH asked AS (
             unnest([email_address, {digits("concat(area_code, phone_number)")}]) AS contact
         FROM privacy_requests WHERE {_WITHDRAWS})
     WHERE NOT {blank("contact")} GROUP BY ALL)
-SELECT kind, contact, delete_requested, count(object_key) AS stored_rows, count(DISTINCT source_system_id) AS source_count,
+SELECT kind, contact, delete_requested, count(object_key) AS stored_rows,
+    count(DISTINCT source_system_id) AS source_count,
     count(*) FILTER (active AND decision = 'OPT-IN') AS active_opt_ins
 FROM asked LEFT JOIN legacy_consents ON object_key = contact AND source_system_id IS DISTINCT FROM 1
     AND if(kind = 'email', channel IN ('EMAIL', 'MEDIA'), channel IN ('PHONE', 'SMS'))
@@ -138,7 +146,8 @@ WITH RECURSIVE records AS MATERIALIZED (
         UNION ALL SELECT email_address, [concat(area_code, phone_number)], {_WITHDRAWS} FROM privacy_requests)),
 named AS MATERIALIZED (
     SELECT record, withdraws, email AS contact FROM records WHERE {mailable("email")}
-    UNION ALL SELECT record, withdraws, {digits("phone")} AS contact FROM (SELECT *, unnest(phones) AS phone FROM records)
+    UNION ALL SELECT record, withdraws, {digits("phone")} AS contact
+    FROM (SELECT *, unnest(phones) AS phone FROM records)
     WHERE length(contact) IN (10, 11)),
 pairs AS MATERIALIZED (
     SELECT DISTINCT a.contact AS here, b.contact AS there FROM named a JOIN named b USING (record) WHERE here <> there),

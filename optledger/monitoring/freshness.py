@@ -17,6 +17,8 @@ from optledger.sources.landing import Landing
 # The name of the one delivery of a table that is not split into several.
 WHOLE_TABLE = "ALL"
 
+_DELIVERY = ["table_name", "feed"]
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -54,8 +56,8 @@ def freshness(
     declared = [(feed.name, delivery) for feed in feeds for delivery in feed.deliveries or [WHOLE_TABLE]]
     newest = small_frame(landing.spark, declared, shape(table_name=TEXT, feed=TEXT))
     if present := [feed for feed in feeds if landing.has(feed)]:
-        loads = feed_loads(landing, present).groupBy("table_name", "feed").agg(F.max("loaded_at").alias("max_loaded_at"))
-        newest = newest.join(loads, ["table_name", "feed"], "left")
+        loads = feed_loads(landing, present).groupBy(_DELIVERY).agg(F.max("loaded_at").alias("max_loaded_at"))
+        newest = newest.join(loads, _DELIVERY, "left")
     else:
         newest = newest.withColumn("max_loaded_at", F.lit(None).cast(TIME))
     age = hours_between(F.col("max_loaded_at"), moment(now))
@@ -81,15 +83,14 @@ def silences(loads: DataFrame, now: datetime, limits: LimitsByDelivery | None =
     until_now = hours_between(F.col("loaded_at"), moment(now))
     periods = (
         loads.where(F.col("loaded_at") < moment(now))
-        .groupBy("table_name", "feed", F.floor(until_now / period_hours))
+        .groupBy(*_DELIVERY, F.floor(until_now / period_hours))
         .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("gap_start"))
-        .withColumn("resumed", F.lead("first_load").over(Window.partitionBy("table_name", "feed").orderBy("first_load")))
+        .withColumn("resumed", F.lead("first_load").over(Window.partitionBy(_DELIVERY).orderBy("first_load")))
     )
     end = F.coalesce("resumed", moment(now))
     hours = hours_between(F.col("gap_start"), end)
     return periods.select(
-        "table_name",
-        "feed",
+        *_DELIVERY,
         "gap_start",
         end.alias("gap_end"),
         hours.alias("gap_hours"),

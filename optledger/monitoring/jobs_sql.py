@@ -7,7 +7,8 @@ _THIS_WEEK = "logged_at >= '2026-06-24'"
 LATEST_LOG_ROWS = first_rows("run_log", "node_name", "logged_at DESC, invocation_id DESC, node_id DESC")
 
 FRESHNESS_GRADES = f"""
-SELECT table_name, feed, max(loaded_at) AS max_loaded_at, date_sub('microsecond', max_loaded_at, {NOW}) / 3.6e9 AS age_hours,
+SELECT table_name, feed, max(loaded_at) AS max_loaded_at,
+    date_sub('microsecond', max_loaded_at, {NOW}) / 3.6e9 AS age_hours,
     if(age_hours < 24, 'pass', if(age_hours < 48, 'warn', 'error')) AS status
 FROM (VALUES ('privacy_requests', 'ALL'), ('dnc_phones', 'ALL'), ('external_leads', 'ALL'),
     ('texting_permissions', 'ALL'), ('brand_profiles', 'MAIN'), ('brand_profiles', 'TAP'),
@@ -32,10 +33,11 @@ days AS (
     FROM counts GROUP BY table_name),
 series AS (
     SELECT table_name, landed_day, coalesce(n, 0) AS row_count,
-        list(coalesce(n, 0)) OVER (PARTITION BY table_name ORDER BY landed_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
-            AS baseline
+        list(coalesce(n, 0))
+            OVER (PARTITION BY table_name ORDER BY landed_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS baseline
     FROM days LEFT JOIN counts USING (table_name, landed_day))
-SELECT table_name, landed_day, row_count, list_avg(baseline) AS baseline_mean, list_stddev_pop(baseline) AS baseline_stddev,
+SELECT table_name, landed_day, row_count, list_avg(baseline) AS baseline_mean,
+    list_stddev_pop(baseline) AS baseline_stddev,
     CASE WHEN row_count > baseline_mean + 3 * baseline_stddev + 1e-9 THEN 'high'
         WHEN row_count < baseline_mean - 3 * baseline_stddev - 1e-9 THEN 'low'
         WHEN row_count = 0 AND list_min(baseline) > 0 THEN 'silent' ELSE 'normal' END AS verdict
@@ -56,11 +58,11 @@ JOIN (
 
 RUN_SUMMARIES = """
 SELECT invocation_id, count(*) AS step_count, count(*) FILTER (status NOT IN ('success', 'pass')) AS issues,
-    format('<table border="2"><tr><th>Model</th><th>Type</th><th>Status</th><th>Rows</th><th>Seconds</th></tr>{}</table>',
-        string_agg(line, '' ORDER BY node_name, node_id)) AS html
+    '<table border="2"><tr><th>Model</th><th>Type</th><th>Status</th><th>Rows</th><th>Seconds</th></tr>'
+        || string_agg(line, '' ORDER BY node_name, node_id) || '</table>' AS html
 FROM (
-    SELECT *, format('<tr><td>{}</td><td>{}</td><td>{}</td><td>{}</td><td>{}</td></tr>', node_name, resource_type, status,
-        concat(rows_affected), execution_seconds::VARCHAR::DECIMAL(38, 1)::VARCHAR) AS line
+    SELECT *, format('<tr><td>{}</td><td>{}</td><td>{}</td><td>{}</td><td>{}</td></tr>', node_name, resource_type,
+        status, concat(rows_affected), execution_seconds::VARCHAR::DECIMAL(38, 1)::VARCHAR) AS line
     FROM run_log)
 GROUP BY invocation_id"""
 
@@ -80,7 +82,8 @@ linked AS (
 numbered AS (
     SELECT *, count(*) FILTER (begins) OVER (PARTITION BY node_name ORDER BY run) AS streak_number FROM linked)
 SELECT node_name, streak_number, min(logged_at) AS started_at, first(status ORDER BY run) AS first_status,
-    count(*) AS down_runs, count(*) FILTER (status = 'skipped') AS skipped_runs, last(next_at ORDER BY run) AS recovered_at
+    count(*) AS down_runs, count(*) FILTER (status = 'skipped') AS skipped_runs,
+    last(next_at ORDER BY run) AS recovered_at
 FROM numbered WHERE down GROUP BY node_name, streak_number"""
 
 SLOWDOWNS = f"""

@@ -41,6 +41,10 @@ class Source:
     def id(self) -> int:
         return self.feed.source_id
 
+    def absent_inputs(self, landing: Landing) -> list[str]:
+        """The names of the absent tables and deliveries. One that has lost a column raises a `ContractError`."""
+        return [name for table in (self.feed, *self.lookups) for name in landing.inspect(table)]
+
     def apply(self, rows: DataFrame, landing: Landing) -> DataFrame:
         """Normalize a batch or a stream of the feed's rows."""
         return self.normalize(rows, *map(landing.read_or_empty, self.lookups))

@@ -9,14 +9,7 @@ from optledger.operators.sliced_window import SlicedWindow
 
 
 def as_of_join(
-    rows: DataFrame,
-    events: DataFrame,
-    key: Sequence[str],
-    time: str,
-    value: str,
-    *,
-    strictly_before: bool = False,
-    size: int | None = None,
+    rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, value: str, size: int | None = None
 ) -> DataFrame:
     """Add to each row the `value` of its key's latest event up to its `time`; null if there is none.
 
@@ -28,10 +21,9 @@ def as_of_join(
     of each a key has. Giving the rough `size` of both together spares counting them.
     """
     known = events.select(*key, time, value).dropna(subset=[time, value])
-    # At equal times, whatever has the lower turn comes first.
-    timeline = rows.withColumn("_turn", F.lit(0)).unionByName(
-        known.withColumn("_turn", F.lit(1 if strictly_before else -1)), allowMissingColumns=True
-    )
+    # At equal times, events have the earlier turn.
+    asking, telling = rows.withColumn("_turn", F.lit(1)), known.withColumn("_turn", F.lit(0))
+    timeline = asking.unionByName(telling, allowMissingColumns=True)
     per_key = SlicedWindow.fit(timeline, key, [time, "_turn", value], size)
     filled = per_key.last_known(timeline, "_latest", F.col(value))
-    return filled.where("_turn = 0").select(*rows.columns, F.col("_latest").alias(value))
+    return filled.where("_turn = 1").select(*rows.columns, F.col("_latest").alias(value))

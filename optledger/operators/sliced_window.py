@@ -168,7 +168,8 @@ class SlicedWindow:
         """Every `per_slice`-th sampled row of a key is a cut, so small keys get none."""
         of_key = Window.partitionBy(*self.key)
         cuts = (
-            sample.select(*self.key, self._place().alias("place"), F.row_number().over(self._within_slice()).alias("_n"))
+            sample.withColumn("_n", F.row_number().over(self._within_slice()))
+            .select(*self.key, self._place().alias("place"), "_n")
             .where(F.col("_n") % per_slice == 0)
             .withColumn("_n", F.row_number().over(Window.orderBy(*self.key, "place")) - 1)
             .withColumn("ties", F.count("*").over(Window.partitionBy(*self.key, "place")))

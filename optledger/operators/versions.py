@@ -39,3 +39,9 @@ def advance_versions(
         .where("valid_from IS NOT NULL AND NOT valid_from <=> valid_to")
     )
     return history.where("valid_to IS NOT NULL").unionByName(versions)
+
+
+def versions_at(history: DataFrame, time: datetime) -> DataFrame:
+    """The history as it stood at a past time: later versions are gone, and those that they closed are open."""
+    closed = F.when(F.col("valid_to") <= moment(time), F.col("valid_to"))
+    return history.where(F.col("valid_from") <= moment(time)).withColumn("valid_to", closed)

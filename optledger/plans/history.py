@@ -144,7 +144,8 @@ def _succession(rows: DataFrame, in_time_order: Callable[[DataFrame], tuple[Data
     compared = per_key.previous(holders, "before", checked)
     opening = compared.withColumn("valid_from", F.when(~checked.eqNullSafe(F.col("before")), F.col("seen_at")))
     closing = per_key.next_known(opening, "next_opening", F.col("valid_from"))
-    return closing.withColumn("valid_to", F.when(F.isnotnull("valid_from"), F.col("next_opening"))).select(HISTORY.names)
+    valid_to = F.when(F.isnotnull("valid_from"), F.col("next_opening"))
+    return closing.withColumn("valid_to", valid_to).select(*HISTORY.names)
 
 
 def _whole_keys(rows: DataFrame) -> tuple[DataFrame, SlicedWindow]:

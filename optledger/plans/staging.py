@@ -18,7 +18,7 @@ from optledger.operators.merge import Merge, keep_first, upsert, with_batch
 from optledger.plans.settings import BuildSettings, Reload
 from optledger.session import side_by_side
 from optledger.sources.landing import Landing
-from optledger.storage.scratch import keep
+from optledger.storage.scratch import keep, scratch_scope
 from optledger.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -46,13 +46,14 @@ def advance_staging(
     chosen = [source for source in sources if source.id in selected]
     findings = side_by_side(landing.spark, lambda source: _inspect(landing, source, settings), chosen)
     present = [source for source, (usable, _) in zip(chosen, findings) if usable]
+    ids = [source.id for source in present]
     warnings = [warning for _, found in findings for warning in found]
 
     if settings.full_refresh or not staging.exists():
-        staged = Staged(staging.overwrite(staging_rows(landing, present), [source.id for source in present]))
+        staged = Staged(staging.overwrite(staging_rows(landing, present), ids))
     else:
-        bounds = _lower_bounds(staging, settings, [source.id for source in present])
-        warnings += [f"source {source.id} has no watermark; reload it" for source in present if source.id not in bounds]
+        bounds = _lower_bounds(staging, settings, ids)
+        warnings += [f"source {source} has no watermark; reload it" for source in ids if source not in bounds]
         pulled = staging_rows(landing, [source for source in present if source.id in bounds], bounds)
         staged = merge_into(staging, pulled)
 
@@ -61,6 +62,17 @@ def advance_staging(
     return replace(staged, warnings=warnings)
 
 
+def validate_sources(landing: Landing, sources: Sequence[Source] = SOURCES) -> list[str]:
+    """Try every source's rules on no rows, storing nothing, and name the absent inputs.
+
+    An input that has lost a column, or rules that break the staging contract, raise a `ContractError`.
+    """
+    absent = [name for source in sources for name in source.absent_inputs(landing)]
+    with scratch_scope():
+        staging_rows(landing.as_of(datetime.min), [source for source in sources if source.feed.name not in absent])
+    return absent
+
+
 def overwrite_records(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The merge for pulls: what a source says of a record now replaces what it said before."""
     return upsert(stored, batch, UPSERT_KEY, latest_load_first())
@@ -131,7 +143,7 @@ def _lower_bounds(staging: Table, settings: BuildSettings, ids: Sequence[int]) -
 def _inspect(landing: Landing, source: Source, settings: BuildSettings) -> tuple[bool, list[str]]:
     """Whether a source can be pulled, and warnings about its inputs. It can do without a lookup or a delivery."""
     try:
-        absent = [name for table in (source.feed, *source.lookups) for name in landing.inspect(table)]
+        absent = source.absent_inputs(landing)
     except ContractError as breach:
         if not settings.skip_broken_sources:
             raise

@@ -28,6 +28,7 @@ __all__ = [
     "history_daily_backfill",
     "history_snapshot",
     "latest_per_business_key",
+    "served_as_of",
     "serving_view",
     "source_watermarks",
     "staging_upsert",
@@ -96,6 +97,16 @@ def history_daily_backfill(spark: SparkSession, location: str, output: str | Non
     return with_key_hash(history.read())
 
 
+def served_as_of(
+    spark: SparkSession, location: str, output: str | None = None, now: datetime = QUARTER_START
+) -> DataFrame:
+    """What the serving view would have shown on a past day: the evidence for a contact that was made then."""
+    warehouse = Warehouse(spark, output_folder(spark, output))
+    history_daily_backfill(spark, location, warehouse.path)
+    warehouse.registry.overwrite(read_table(spark, location, SOURCE_REGISTRY))
+    return warehouse.served_at(now)
+
+
 def legacy_served(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
     """What the serving view makes of the older loader's table."""
     return served(read_table(spark, location, LEGACY_CONSENTS), read_table(spark, location, SOURCE_REGISTRY), now)

@@ -61,18 +61,18 @@ def target_of(history: str) -> str:
     return f"SELECT {STAGING_COLUMNS}, valid_to IS NULL AS active FROM ({history})"
 
 
-def view_of(target: str) -> str:
+def view_of(target: str, far_off: str = "2036-07-01") -> str:
     return f"""
 SELECT object_key, channel, communication_type,
     if({blank("decision")}, coalesce(fallback, decision), decision) AS decision,
     consent_start_date,
-    if(consent_end_date < '2036-07-01', consent_end_date, TIMESTAMP '9999-12-31') AS consent_end_date,
+    if(consent_end_date < '{far_off}', consent_end_date, TIMESTAMP '9999-12-31') AS consent_end_date,
     consumer_group, source_identifier, source_system_id, source_description, source_database, source_schema,
     source_table, is_active AS source_is_active, last_etl_update AS source_last_update, etl_timestamp, active
 FROM {target} t
 LEFT JOIN source_registry USING (source_system_id)
-LEFT JOIN (VALUES ('EMAIL', 'OPT-IN'), ('MEDIA', 'OPT-IN'), ('PHONE', 'OPT-OUT'), ('SMS', 'OPT-OUT')) d(channel, fallback)
-    USING (channel)
+LEFT JOIN (VALUES ('EMAIL', 'OPT-IN'), ('MEDIA', 'OPT-IN'), ('PHONE', 'OPT-OUT'), ('SMS', 'OPT-OUT'))
+    d(channel, fallback) USING (channel)
 WHERE {IS_SERVED}"""
 
 
@@ -116,3 +116,8 @@ LEFT JOIN (SELECT * FROM history WHERE valid_to IN (SELECT valid_from FROM opene
 QUARTERLY_TARGET = target_of(QUARTERLY_HISTORY)
 DAILY_HISTORY = replayed("(etl_timestamp::DATE + 1)::TIMESTAMP")
 SERVED_ROWS = view_of("legacy_consents")
+
+_VALID_AT_QUARTER_START = "valid_from <= '2026-04-01' AND coalesce(valid_to > '2026-04-01', true)"
+SERVED_AT_QUARTER_START = view_of(
+    f"(SELECT *, {_VALID_AT_QUARTER_START} AS active FROM ({DAILY_HISTORY}))", far_off="2036-04-01"
+)

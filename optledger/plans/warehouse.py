@@ -11,9 +11,10 @@ from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET
 from optledger.monitoring.health import health, health_view_sql
 from optledger.monitoring.run_log import Run, RunLog
 from optledger.operators.frames import union_all
+from optledger.operators.versions import versions_at
 from optledger.plans.history import pending_sources
-from optledger.plans.serving import ServingView, create_view
-from optledger.plans.target import unmirrored_sources
+from optledger.plans.serving import ServingView, create_view, served
+from optledger.plans.target import target_rows, unmirrored_sources
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
 from optledger.storage.scratch import scratch_scope
 from optledger.storage.table import Part, Table
@@ -60,6 +61,10 @@ class Warehouse:
         with self.locked(), scratch_scope(), self.run_log.recording(time, invocation_id) as run:
             yield run
 
+    def served_at(self, time: datetime) -> DataFrame:
+        """The serving view by what the history knew at a past time, with today's registry details."""
+        return served(target_rows(versions_at(self.history.read(), time)), self.registry.read(), time)
+
     def health(self, now: datetime) -> DataFrame:
         """The rows of the health view, without defining it."""
         return health(self.run_log.read(), now)
@@ -83,7 +88,8 @@ class Warehouse:
         """Rows, business keys and the latest load per layer and source: how far each layer has got."""
         layers = {"staging": self.staging, "history": self.history, "target": self.target}
         rows = union_all(
-            table.read().selectExpr(f"'{name}' AS layer", *BUSINESS_KEY, "etl_timestamp") for name, table in layers.items()
+            table.read().select(F.lit(name).alias("layer"), *BUSINESS_KEY, "etl_timestamp")
+            for name, table in layers.items()
         )
         return rows.groupBy("layer", "source_system_id").agg(
             F.count("*").alias("row_count"),

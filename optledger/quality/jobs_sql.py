@@ -19,7 +19,8 @@ _WARNINGS = (
 )
 
 _BAD_PHONE = "channel IN ('PHONE', 'SMS') AND NOT regexp_full_match(object_key, '[0-9]{10,11}')"
-_UNREGISTERED = "source_system_id IS NOT NULL AND source_system_id NOT IN (SELECT source_system_id FROM source_registry)"
+_UNREGISTERED = """source_system_id IS NOT NULL
+    AND source_system_id NOT IN (SELECT source_system_id FROM source_registry)"""
 _NO_GROUP = f"active AND {blank('consumer_group')}"
 
 

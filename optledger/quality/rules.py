@@ -39,11 +39,8 @@ def lacks_group() -> Column:
 
 def unlisted_values(rows: DataFrame, allowed: Mapping[str, Collection[str]]) -> DataFrame:
     """Each value outside its column's list with the number of rows that hold it, from one scan."""
-    cells = (
-        F.struct(F.lit(column).alias("column_name"), F.when(is_unlisted(column, values), F.col(column)).alias("bad_value"))
-        for column, values in allowed.items()
-    )
-    bad_cells = rows.select(F.inline(F.array(*cells))).where("bad_value IS NOT NULL")
+    offending = [F.when(is_unlisted(name, values), F.col(name)).alias(name) for name, values in allowed.items()]
+    bad_cells = rows.unpivot([], offending, "column_name", "bad_value").where("bad_value IS NOT NULL")
     return bad_cells.groupBy("column_name", "bad_value").agg(F.count("*").alias("row_count"))
 
 

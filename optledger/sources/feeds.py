@@ -23,7 +23,7 @@ class Feed(InputTable):
 
     `load_column` says when the source loaded or changed a row: a time, a time text, or a load tag
     if it is a whole number. `deliveries` are the values of the column `feed` where several
-    deliveries share the table.
+    deliveries share the table. The other fields tell audits which columns hold what.
     """
 
     source_id: int
@@ -31,6 +31,7 @@ class Feed(InputTable):
     phone_columns: tuple[str, ...] = ()
     area_code_column: str | None = None
     email_column: str | None = None
+    time_text_columns: tuple[str, ...] = ()
     flag_columns: tuple[str, ...] = ()
     flag_meanings: Mapping[str, str] = field(default_factory=YES_NO_TRUE_FALSE.copy, compare=False)
     deliveries: tuple[str, ...] = ()
@@ -102,6 +103,7 @@ PRIVACY_REQUESTS = Feed(
     phone_columns=("phone_number",),
     area_code_column="area_code",
     email_column="email_address",
+    time_text_columns=("misc3", "load_date"),
 )
 
 DNC_PHONES = Feed(
@@ -118,6 +120,7 @@ DNC_PHONES = Feed(
     source_id=2,
     load_column="dnc_etl_tag_upd",
     phone_columns=("phone_number",),
+    time_text_columns=("start_date", "expired_date"),
 )
 
 EXTERNAL_LEADS = Feed(
@@ -140,6 +143,7 @@ EXTERNAL_LEADS = Feed(
     load_column="etl_insert_date",
     phone_columns=("home_phone", "work_phone", "cell_phone"),
     email_column="email",
+    time_text_columns=("source_timestamp",),
     flag_columns=("phone_opt_in", "email_opt_in", "sms_opt_in"),
 )
 
@@ -160,6 +164,7 @@ TEXTING_PERMISSIONS = Feed(
     source_id=4,
     load_column="lastmodifieddate",
     phone_columns=("tmphone_number__c",),
+    time_text_columns=("tmopt_out_date__c", "tmreceived_date__c"),
 )
 
 BRAND_PROFILES = Feed(
@@ -181,6 +186,7 @@ BRAND_PROFILES = Feed(
     load_column="load_date",
     phone_columns=("h_phone", "a_phone"),
     email_column="e_mail",
+    time_text_columns=("load_date",),
     flag_columns=("phone_opt_in", "email_opt_in", "marketing_opt_in"),
     deliveries=("MAIN", "TAP"),
 )

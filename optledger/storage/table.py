@@ -133,7 +133,8 @@ class Table:
         counted = rows.observe(observation, F.count("*").alias("rows"))
         if self.by_source:
             # Splitting by a copy leaves the id in the files, so each folder can be read on its own.
-            counted.selectExpr("*", "source_system_id AS source").write.parquet(self._folder / name, partitionBy="source")
+            labelled = counted.selectExpr("*", "source_system_id AS source")
+            labelled.write.partitionBy("source").parquet(self._folder / name)
         else:
             counted.write.parquet(self._folder / name)
         return rows.schema, self._parts_of(name), observation.get["rows"]

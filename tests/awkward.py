@@ -52,6 +52,7 @@ TAGS = [
     2026050100000099999,
 ]
 SOURCES = [1, 2, 3, 3, 3, 7, 10, 42, -1, None]
+STATUSES = ["success"] * 4 + ["pass", "warn", "fail", "skipped", "OK"]
 
 CHOICES = {
     feeds.PRIVACY_REQUESTS: {
@@ -130,7 +131,11 @@ CHOICES = {
         "etl_timestamp": [*TIMES, None],
         "active": [True, True, False, None],
     },
-    tables.OFFER_DATES: {"offer_number": OFFERS, "feed": ["QUOTE", "TOUR"], "end_time": [*TIMES[:4], None, None, "n/a"]},
+    tables.OFFER_DATES: {
+        "offer_number": OFFERS,
+        "feed": ["QUOTE", "TOUR"],
+        "end_time": [*TIMES[:4], None, None, "n/a"],
+    },
     tables.PROFILE_SEGMENTS: {
         "source_id": ["1", "11", "", None],
         "segment_id": ["11", "1", "2", "", None],
@@ -145,7 +150,8 @@ ALL_TABLES = (*CHOICES, tables.SOURCE_REGISTRY, tables.RUN_LOG)
 def write_awkward_landing(folder: Path, seed: int = 0) -> None:
     choose = random.Random(seed)
     for table, columns in CHOICES.items():
-        rows = [{name: choose.choice(options) for name, options in columns.items()} for _ in range(SIZES.get(table, 200))]
+        size = SIZES.get(table, 200)
+        rows = [{name: choose.choice(options) for name, options in columns.items()} for _ in range(size)]
         if isinstance(table, feeds.Feed):
             rows = [{**row, "landed_at": _landing_time(str(row[table.load_column]), choose)} for row in rows]
         land(folder, table, *rows)
@@ -187,7 +193,7 @@ def _run_log(choose: random.Random) -> list[dict]:
             "node_id": f"{kind}.consent.{name}",
             "resource_type": kind,
             "node_name": name,
-            "status": "error" if name == "broken" else choose.choice(["success"] * 4 + ["pass", "warn", "fail", "skipped", "OK"]),
+            "status": "error" if name == "broken" else choose.choice(STATUSES),
             "execution_seconds": choose.choice([0.0, 0.05, 0.25, 1234.45, 12345678.95, choose.random()]),
             "rows_affected": 10 if name == "registry" else choose.choice([None, 0, 5, 70_000]),
             "message": choose.choice(["", 'a "quoted"\nline']),

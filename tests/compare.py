@@ -1,10 +1,14 @@
 """Comparing a job's rows with those of its SQL statement."""
 
+import io
 import math
 from collections import Counter
+from collections.abc import Callable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {
@@ -22,11 +26,23 @@ def connect(location: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each table of a landing area."""
     database = duckdb.connect()
     for table in Path(location).glob("*.parquet"):
-        files = table / "**" / "*.parquet" if table.is_dir() else table
-        database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}', hive_partitioning = false)")
+        files = table / "*.parquet" if table.is_dir() else table
+        database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
     return database
 
 
+def each_job(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for each `job` and its SQL `statement`."""
+    return pytest.mark.parametrize(("job", "statement"), statements.items(), ids=[job.__name__ for job in statements])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; the final one if the rows were collected before."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def bag(rows: DataFrame) -> Counter:
     """The rows as tuples, repeats counted and order ignored."""
     return Counter(map(tuple, rows.collect()))

@@ -9,11 +9,16 @@ from tests.awkward import write_awkward_landing, write_empty_landing
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Tiny inputs need neither large sort buffers nor a collector tuned for large heaps.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Denver",
     }
@@ -39,7 +44,7 @@ def configure(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in before.items():
+    for key, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(key)
         else:
@@ -53,9 +58,28 @@ def tiny_slices(configure):
 
 
 @pytest.fixture(scope="session")
-def landings(data_root, tmp_path_factory) -> dict[str, str]:
-    """The locations of three landing areas: realistic rows, awkward rows and none at all."""
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    write_awkward_landing(awkward)
-    write_empty_landing(empty)
-    return {"sample": str(data_root / "sf0.001"), "awkward": str(awkward), "empty": str(empty)}
+def sample(data_root) -> str:
+    """A small landing area of realistic rows, with one file per table."""
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A landing area of awkward rows, with a folder of two files per table."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_landing(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A landing area whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_landing(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def location(request) -> str:
+    """Each of those landing areas in turn."""
+    return request.getfixturevalue(request.param)
