@@ -6,17 +6,18 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optledger.functions.text import digits
+from optledger.functions.text import digits, has_digit
 from optledger.functions.times import seconds_between
 from optledger.operators.frames import union_all
 from optledger.operators.statistics import merge_lane
 from optledger.sources.feeds import Feed
+from optledger.storage.scratch import keep
 
 # Sketch sizes, and the errors that they buy.
 _DISTINCT_LOG_SIZE = 15  # 0.6% of the count, as one standard deviation
 _OVERLAP_LOG_SIZE = 16  # 0.4% of the union, as one standard deviation
 _QUANTILE_SIZE = 4096  # 0.07% of the ranks, 99 times in 100
-_TRACKED_PHONES = 10_000  # at most 0.035% of the messages
+_TRACKED_PHONES = 10_000  # under 0.05% of the messages
 
 LAG_PERCENTILES = (50, 90, 99)
 # Midway between 0.1%, under which a phone is of no interest, and 0.2%, from which none may be missed.
@@ -92,18 +93,18 @@ def landing_lags(loads: DataFrame) -> DataFrame:
 
 
 def heavy_phones(messages: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """The phones with about `share` of all messages or more, from a frequent-items sketch.
+    """The phones with about `share` of all messages or more, from frequent-items sketches.
 
-    No more than `1 / share` phones can be that heavy, so asking for twice as many cuts none off.
+    A lane's error is a share of its own messages, so the lanes' estimates can simply be added.
+    Spark's `approx_top_k_combine` would fail on a partition without rows.
     """
-    phones = messages.select(F.nullif(digits("mobile"), F.lit("")).alias("phone"))
-    lanes = phones.groupBy(merge_lane()).agg(
-        F.count("phone").alias("rows"), F.expr(f"approx_top_k_accumulate(phone, {_TRACKED_PHONES})").alias("sketch")
-    )
-    candidates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_PHONES}), {int(2 / share)})")
+    phones = messages.where(has_digit("mobile")).select(digits("mobile").alias("phone"))
+    tracked = F.expr(f"approx_top_k(phone, {_TRACKED_PHONES}, {_TRACKED_PHONES})")
+    lanes = keep(phones.groupBy(merge_lane()).agg(F.count("*").alias("rows"), tracked.alias("top")), n=F.sum("rows"))
     return (
-        lanes.agg(F.sum("rows").alias("rows"), candidates.alias("candidates"))
-        .select("rows", F.inline("candidates").alias("phone", "messages"))
-        .select("phone", "messages", F.try_divide("messages", "rows").alias("share"))
-        .where(F.isnotnull("phone") & (F.col("share") >= share))
+        lanes.rows.select(F.inline("top").alias("phone", "messages"))
+        .groupBy("phone")
+        .agg(F.sum("messages").alias("messages"))
+        .withColumn("share", F.col("messages") / (lanes.measures["n"] or 1))
+        .where(F.col("share") >= share)
     )

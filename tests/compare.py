@@ -31,6 +31,12 @@ def connect(location: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(statement: str, location: str | Path) -> list[tuple]:
+    """The rows of a statement over a landing area."""
+    with connect(location) as database:
+        return database.sql(statement).fetchall()
+
+
 def each_job(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
     """Run a test once for each `job` and its SQL `statement`."""
     return pytest.mark.parametrize(("job", "statement"), statements.items(), ids=[job.__name__ for job in statements])

@@ -146,8 +146,8 @@ def test_an_offer_ends_with_its_tour_or_else_with_its_quote(spark):
 
 
 def test_a_profile_counts_once_per_matching_segment_and_tap_asks_only_about_calls(spark):
-    profile = {"e_mail": ADDRESS, "email_opt_in": "N", "load_date": "2026-01-01"}
-    rows = frame(spark, feeds.BRAND_PROFILES.schema, profile | {"feed": "MAIN", "ssk": "111"}, profile | {"feed": "TAP"})
+    profile = {"feed": "MAIN", "e_mail": ADDRESS, "email_opt_in": "N", "load_date": "2026-01-01"}
+    rows = frame(spark, feeds.BRAND_PROFILES.schema, profile | {"ssk": "111"}, profile | {"feed": "TAP"})
     segments = frame(
         spark,
         tables.PROFILE_SEGMENTS.schema,
