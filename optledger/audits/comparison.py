@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from optledger.model import BUSINESS_KEY, CHECKED_COLUMNS, OPT_IN, OPT_OUT, latest_consent_first
+from optledger.model import BUSINESS_KEY, CHECKED_COLUMNS, OPT_IN, OPT_OUT, STAGING, latest_consent_first
 from optledger.operators.keyed import first_per_key
 from optledger.plans.serving import is_served
 
+# One type for both sides; otherwise the join would cast one of them, and shuffle it again.
+_PACKED_KEY = StructType([STAGING[name] for name in BUSINESS_KEY])
+
 
 def reconcile(staging: DataFrame, legacy: DataFrame) -> DataFrame:
     """Per business key, whether the new rows and the older loader's active rows say the same, and where not.
@@ -14,7 +18,7 @@ def reconcile(staging: DataFrame, legacy: DataFrame) -> DataFrame:
     The key is packed into a struct, under which nulls are equal, behind a hash that sorts fast.
     Each side is reduced to one row per key under that same pair, so the joins need no shuffle of their own.
     """
-    packed = {"key_hash": F.xxhash64(*BUSINESS_KEY), "key": F.struct(*BUSINESS_KEY)}
+    packed = {"key_hash": F.hash(*BUSINESS_KEY), "key": F.struct(*BUSINESS_KEY).cast(_PACKED_KEY)}
     key, terms = list(packed), F.struct(*CHECKED_COLUMNS)
     new_rows, live_rows = staging.withColumns(packed), legacy.where("active").withColumns(packed)
     new = first_per_key(new_rows, key, latest_consent_first()).select(*key, terms.alias("new"))

@@ -84,7 +84,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     landing, warehouse = _landing(spark, options), _warehouse(spark, options)
     feeds = {source: landing.stream(source.feed, options.max_files) for source in ROW_BY_ROW_SOURCES}
     writer = continuous_build(feeds, landing.stream(SMS_MESSAGES, options.max_files), landing, warehouse)
-    run_stream(spark, writer, f"{warehouse.path}/stream_checkpoint", options.every)
+    run_stream(writer, f"{warehouse.path}/stream_checkpoint", options.every)
     return warehouse.serving.is_current()
 
 

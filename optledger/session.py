@@ -25,8 +25,7 @@ _SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
-# Streaming state holds a row per phone or message and outgrows the heap.
-_STREAMING_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,9 +43,12 @@ def create_session(name: str = "optledger", settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Streams that start within the block keep their state on disk, unless the session says otherwise."""
-    filled = _fill_in(spark, _STREAMING_DEFAULTS)
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within the block keep their state in RocksDB, unless the session says otherwise.
+
+    That is slower than Spark's default, but a row per phone or message outgrows any heap.
+    """
+    filled = _fill_in(spark, _STATE_ON_DISK)
     try:
         yield
     finally:

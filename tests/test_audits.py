@@ -6,10 +6,12 @@ from optledger.audits.loading import key_collisions
 from optledger.audits.quarantine import quarantine
 from optledger.audits.raw_values import unreadable_times
 from optledger.model import STAGING, TARGET
+from optledger.normalize.jobs import normalize_dnc_phones
 from optledger.sources.feeds import DNC_PHONES, EXTERNAL_LEADS
 from optledger.sources.landing import Landing
+from optledger.sources.tables import LEGACY_CONSENTS
 from optledger.storage.table import Table
-from tests.compare import assert_matches_sql, each_job
+from tests.compare import assert_matches_sql, each_job, plan_of
 from tests.samples import consent, dnc_entry, frame, land, lead, values
 
 
@@ -53,6 +55,12 @@ def test_reconciling_names_the_checked_columns_that_differ(spark):
     ]
 
 
+def test_reconciling_joins_on_the_shuffles_that_chose_the_rows(spark, sample, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    compared = reconcile(normalize_dnc_phones(spark, sample), Landing(spark, sample).read(LEGACY_CONSENTS))
+    assert plan_of(compared).count("Exchange") == 3
+
+
 def test_a_mark_belongs_on_the_row_with_the_latest_start(spark):
     withdrawal = {"decision": "OPT-OUT", "consent_start_date": "2026-02-01"}
     marks = {"right": (False, True), "none": (None, False), "outdated": (True, False), "several": (True, True)}
