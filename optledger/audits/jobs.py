@@ -11,12 +11,11 @@ from optledger.normalize.brand_profiles import keyed_segments
 from optledger.normalize.catalog import ROW_BY_ROW_SOURCES, staging_rows
 from optledger.normalize.texting_permissions import QUOTE, TOUR, is_offer_bound
 from optledger.operators.frames import union_all
-from optledger.period import PERIOD_END, QUARTER_START
-from optledger.plans.build import build_tables
-from optledger.plans.build_jobs import empty_warehouse
-from optledger.plans.settings import BuildSettings
+from optledger.period import QUARTER_START
+from optledger.plans.build_jobs import staging_after
+from optledger.plans.history import current_rows
 from optledger.sources.feeds import BRAND_PROFILES, FEEDS, TEXTING_PERMISSIONS
-from optledger.sources.landing import Landing, read_table
+from optledger.sources.landing import Location, landing_at, read_table
 from optledger.sources.tables import LEGACY_CONSENTS, OFFER_DATES, PROFILE_SEGMENTS
 from optledger.storage.scratch import output_folder
 from optledger.storage.table import Table
@@ -35,61 +34,63 @@ __all__ = [
 ]
 
 
-def reconcile_with_legacy(spark: SparkSession, location: str) -> DataFrame:
+def reconcile_with_legacy(spark: SparkSession, location: Location) -> DataFrame:
     """Compare what a new build would hold with the older loader's live table, key by key."""
-    landing = Landing(spark, location)
+    landing = landing_at(spark, location)
     return comparison.reconcile(staging_rows(landing), landing.read(LEGACY_CONSENTS))
 
 
-def misplaced_active_marks(spark: SparkSession, location: str) -> DataFrame:
+def misplaced_active_marks(spark: SparkSession, location: Location) -> DataFrame:
     """The keys for which the older loader marks no row, several rows or an outdated row as active."""
     return comparison.misplaced_marks(read_table(spark, location, LEGACY_CONSENTS))
 
 
-def two_tier_counts(spark: SparkSession, location: str) -> DataFrame:
+def two_tier_counts(spark: SparkSession, location: Location) -> DataFrame:
     """How many of the older loader's rows are active and how many would be served, per source."""
     return comparison.tier_counts(read_table(spark, location, LEGACY_CONSENTS))
 
 
-def feed_row_quarantine(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def feed_row_quarantine(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Store the raw rows that staging would lose under `output`, with reasons, and count each verdict."""
-    return quarantine(Landing(spark, location), Table(spark, f"{output_folder(spark, output)}/quarantine"))
+    return quarantine(landing_at(spark, location), Table(spark, f"{output_folder(spark, output)}/quarantine"))
 
 
-def flag_value_profile(spark: SparkSession, location: str) -> DataFrame:
+def flag_value_profile(spark: SparkSession, location: Location) -> DataFrame:
     """How many consents each permission flag states outright, leaves to a default, or loses to a stray value."""
     flagged = (feed for feed in FEEDS if feed.flag_columns)
     return union_all(raw_values.flag_values(read_table(spark, location, feed), feed) for feed in flagged)
 
 
-def unreadable_time_formats(spark: SparkSession, location: str) -> DataFrame:
+def unreadable_time_formats(spark: SparkSession, location: Location) -> DataFrame:
     """The forms in which the feeds send times that staging can't read, and so replaces or leaves empty."""
     dated = (feed for feed in FEEDS if feed.time_text_columns)
     return union_all(raw_values.unreadable_times(read_table(spark, location, feed), feed) for feed in dated)
 
 
-def upsert_key_collisions(spark: SparkSession, location: str) -> DataFrame:
+def upsert_key_collisions(spark: SparkSession, location: Location) -> DataFrame:
     """The upsert keys that several normalized rows share."""
-    return loading.key_collisions(staging_rows(Landing(spark, location)))
+    return loading.key_collisions(staging_rows(landing_at(spark, location)))
 
 
-def late_rows_missed(spark: SparkSession, location: str, run_time: datetime = QUARTER_START) -> DataFrame:
+def late_rows_missed(spark: SparkSession, location: Location, run_time: datetime = QUARTER_START) -> DataFrame:
     """The consents that the watermarks of a run skip. Stops are left out: they pull whole histories again."""
-    landing = Landing(spark, location)
+    landing = landing_at(spark, location)
     return loading.missed_late_rows(union_all(source.pull(landing) for source in ROW_BY_ROW_SOURCES), run_time)
 
 
-def stale_active_keys(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """The consents left active without a source record after builds at the quarter's start and end."""
-    landing, warehouse = Landing(spark, location), empty_warehouse(spark, output)
-    build_tables(landing.as_of(QUARTER_START), warehouse, BuildSettings(QUARTER_START))
-    build_tables(landing, warehouse, BuildSettings(PERIOD_END))
-    return loading.stale_consents(warehouse.target.read(), warehouse.staging.read())
+def stale_active_keys(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """The consents left active without a source record after builds at the quarter's start and end.
 
+    The second build changes no key that has left staging, so the first one's current rows stand for the target.
+    """
+    landing = landing_at(spark, location)
+    staging = staging_after(output, landing.as_of(QUARTER_START), landing)
+    return loading.stale_consents(current_rows(staging.read(number=1)), staging.read())
 
-def lookup_match_audit(spark: SparkSession, location: str) -> DataFrame:
+
+def lookup_match_audit(spark: SparkSession, location: Location) -> DataFrame:
     """How often the quote, tour and segment lookups miss or multiply rows."""
-    landing = Landing(spark, location)
+    landing = landing_at(spark, location)
     offers = landing.read(TEXTING_PERMISSIONS).where(is_offer_bound()).select("tmsource_id__c")
     dates = landing.read(OFFER_DATES)
     profiles, segments = landing.read(BRAND_PROFILES), keyed_segments(landing.read(PROFILE_SEGMENTS))

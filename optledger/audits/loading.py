@@ -67,11 +67,12 @@ def missed_late_rows(normalized: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def stale_consents(target: DataFrame, staging: DataFrame) -> DataFrame:
-    """The active rows whose key has left staging, because their record now names another contact."""
-    staged_keys = staging.select(*BUSINESS_KEY).distinct()
-    # A key has one active row, so neither side is skewed and the join can use the shuffle that made the keys distinct.
-    return target.where("active").join(staged_keys, list(BUSINESS_KEY), "left_anti").select(*STAGING.names)
+def stale_consents(active: DataFrame, staging: DataFrame) -> DataFrame:
+    """The `active` target rows whose key has left staging, because their record now names another contact.
+
+    A key has one active row, so neither side of the join is skewed.
+    """
+    return active.join(staging.select(*BUSINESS_KEY).distinct(), list(BUSINESS_KEY), "left_anti").select(*STAGING.names)
 
 
 def match_profile(name: str, wanted: DataFrame, offered: DataFrame) -> DataFrame:

@@ -124,9 +124,11 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made job and write its result to a new Parquet folder."""
-    job = JOBS[options.name]
+    job, landing = JOBS[options.name], _landing(spark, options)
+    if options.warehouse:
+        landing = Warehouse(spark, options.warehouse.replace("{env}", options.env)).as_inputs(landing)
     times = {"now": options.now} if "now" in inspect.signature(job).parameters else {}
-    job(spark, options.landing.replace("{env}", options.env), **times).write.parquet(options.to)
+    job(spark, landing, **times).write.parquet(options.to)
     return True
 
 
@@ -220,9 +222,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_freshness, landing, warehouse)
     option("--limit", type=delivery_limits, action="append", default=[], help="hours, such as sms_messages:ALL=2,6")
 
-    option = command(_job)
-    option("--landing", required=True, help="the folder of the input tables")
+    option = command(_job, landing)
     option("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
+    option("--warehouse", help="read its published target, registry and run log in place of the older loader's")
     option("--to", required=True, help="a folder that doesn't exist yet")
 
     command(_validate, landing)

@@ -1,4 +1,7 @@
-"""Ready-made compliance reports on a landing area. The older loader's table stands for the target."""
+"""Ready-made compliance reports on a landing area.
+
+The consents are those of the older loader's table, or the published ones given `Warehouse.as_inputs`.
+"""
 
 from datetime import datetime
 
@@ -10,7 +13,7 @@ from optledger.normalize.privacy_requests import withdrawals
 from optledger.period import PERIOD_END
 from optledger.plans.table_jobs import legacy_served
 from optledger.sources.feeds import BRAND_PROFILES, DNC_PHONES, EXTERNAL_LEADS, PRIVACY_REQUESTS, SMS_MESSAGES
-from optledger.sources.landing import read_table
+from optledger.sources.landing import Location, read_table
 from optledger.sources.tables import LEGACY_CONSENTS
 from optledger.storage.scratch import output_folder
 
@@ -34,7 +37,7 @@ LINKING_FEEDS = (EXTERNAL_LEADS, BRAND_PROFILES, PRIVACY_REQUESTS)
 
 
 def marketing_audience(
-    spark: SparkSession, location: str, output: str | None = None, now: datetime = PERIOD_END
+    spark: SparkSession, location: Location, output: str | None = None, now: datetime = PERIOD_END
 ) -> DataFrame:
     """Write the send list to a new folder `send_list` under `output`, one folder per channel, and return it."""
     path = f"{output_folder(spark, output)}/send_list"
@@ -44,64 +47,64 @@ def marketing_audience(
     return spark.read.schema(audience.schema).option("recursiveFileLookup", True).parquet(path)
 
 
-def consent_conflicts(spark: SparkSession, location: str) -> DataFrame:
+def consent_conflicts(spark: SparkSession, location: Location) -> DataFrame:
     """The contacts whom one source reports as opted in and another as opted out."""
     return standing.conflicts(read_table(spark, location, LEGACY_CONSENTS))
 
 
-def expiring_consents(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def expiring_consents(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """The contacts whose last opt-in runs out within 90 days, to be asked again in time."""
     return standing.expiring(read_table(spark, location, LEGACY_CONSENTS), now)
 
 
-def contact_key_variants(spark: SparkSession, location: str) -> DataFrame:
+def contact_key_variants(spark: SparkSession, location: Location) -> DataFrame:
     """The phones and e-mails stored under several spellings."""
     return standing.spelling_variants(read_table(spark, location, LEGACY_CONSENTS))
 
 
-def decision_changes_monthly(spark: SparkSession, location: str) -> DataFrame:
+def decision_changes_monthly(spark: SparkSession, location: Location) -> DataFrame:
     """New consents, withdrawals and comebacks per month, source and channel."""
     return standing.monthly_changes(read_table(spark, location, LEGACY_CONSENTS))
 
 
-def consent_at_send_time(spark: SparkSession, location: str) -> DataFrame:
+def consent_at_send_time(spark: SparkSession, location: Location) -> DataFrame:
     """Each outbound text with the SMS consent that applied when it was sent."""
     messages, consents = read_table(spark, location, SMS_MESSAGES), read_table(spark, location, LEGACY_CONSENTS)
     return messaging.consent_when_sent(messages, consents)
 
 
-def messages_after_stop(spark: SparkSession, location: str) -> DataFrame:
+def messages_after_stop(spark: SparkSession, location: Location) -> DataFrame:
     """The phones that kept getting texts from a short code after they stopped it."""
     return messaging.unwanted_texts(read_table(spark, location, SMS_MESSAGES))
 
 
-def stop_keyword_attribution(spark: SparkSession, location: str) -> DataFrame:
+def stop_keyword_attribution(spark: SparkSession, location: Location) -> DataFrame:
     """How often each campaign keyword comes directly before a marketing STOP."""
     return messaging.stops_by_keyword(read_table(spark, location, SMS_MESSAGES))
 
 
-def leads_dnc_scrub(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def leads_dnc_scrub(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Every phone of every lead, held against the do-not-call entries in force."""
     leads, entries = read_table(spark, location, EXTERNAL_LEADS), read_table(spark, location, DNC_PHONES)
     return suppression.scrub_leads(leads, entries, now)
 
 
-def privacy_request_footprint(spark: SparkSession, location: str) -> DataFrame:
+def privacy_request_footprint(spark: SparkSession, location: Location) -> DataFrame:
     """What other sources still hold on each contact named in a privacy request."""
     requests, target = read_table(spark, location, PRIVACY_REQUESTS), read_table(spark, location, LEGACY_CONSENTS)
     return suppression.request_footprints(requests, target)
 
 
-def contact_identity_clusters(spark: SparkSession, location: str) -> DataFrame:
+def contact_identity_clusters(spark: SparkSession, location: Location) -> DataFrame:
     """Phones and e-mails grouped by person or household, so that their consents can be reviewed together."""
     return _contact_graph(spark, location).clusters()
 
 
-def privacy_opt_out_reach(spark: SparkSession, location: str) -> DataFrame:
+def privacy_opt_out_reach(spark: SparkSession, location: Location) -> DataFrame:
     """The contacts linked to a privacy opt-out, with their distance from it: candidates for suppression."""
     requests = withdrawals(read_table(spark, location, PRIVACY_REQUESTS))
     return _contact_graph(spark, location).reach(named_contacts(requests, PRIVACY_REQUESTS))
 
 
-def _contact_graph(spark: SparkSession, location: str) -> ContactGraph:
+def _contact_graph(spark: SparkSession, location: Location) -> ContactGraph:
     return ContactGraph.of({feed: read_table(spark, location, feed) for feed in LINKING_FEEDS})

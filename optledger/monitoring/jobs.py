@@ -12,7 +12,7 @@ from optledger.plans.build import build_tables
 from optledger.plans.settings import BuildSettings
 from optledger.plans.warehouse import HEALTH_VIEW_NAME, Warehouse
 from optledger.sources.feeds import FEEDS
-from optledger.sources.landing import Landing, read_table
+from optledger.sources.landing import Location, landing_at, read_table
 from optledger.sources.tables import RUN_LOG
 from optledger.storage.scratch import output_folder
 
@@ -35,68 +35,68 @@ FORECAST_DAYS = 30
 
 
 def source_freshness(
-    spark: SparkSession, location: str, now: datetime = PERIOD_END, limits: LimitsByDelivery | None = None
+    spark: SparkSession, location: Location, now: datetime = PERIOD_END, limits: LimitsByDelivery | None = None
 ) -> DataFrame:
     """Grade each delivery by the age of its newest load."""
-    return freshness(Landing(spark, location), now, limits)
+    return freshness(landing_at(spark, location), now, limits)
 
 
 def freshness_gaps(
-    spark: SparkSession, location: str, now: datetime = PERIOD_END, limits: LimitsByDelivery | None = None
+    spark: SparkSession, location: Location, now: datetime = PERIOD_END, limits: LimitsByDelivery | None = None
 ) -> DataFrame:
     """Every past or present silence of a delivery that breached its freshness limits."""
-    return silences(feed_loads(Landing(spark, location)), now, limits)
+    return silences(feed_loads(landing_at(spark, location)), now, limits)
 
 
-def feed_volume_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def feed_volume_anomalies(spark: SparkSession, location: Location) -> DataFrame:
     """Each feed's daily row count, judged against the four weeks before."""
-    return volume.anomalies(volume.daily_counts(feed_loads(Landing(spark, location))))
+    return volume.anomalies(volume.daily_counts(feed_loads(landing_at(spark, location))))
 
 
-def feed_volume_forecast(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def feed_volume_forecast(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Each feed's rows on the last 30 days beside a forecast made before them, as a baseline for alerts."""
-    counts = volume.daily_counts(feed_loads(Landing(spark, location)))
+    counts = volume.daily_counts(feed_loads(landing_at(spark, location)))
     start = now.date() - timedelta(days=FORECAST_DAYS)
     return volume.forecast(counts, [feed.name for feed in FEEDS], start, FORECAST_DAYS)
 
 
 def run_log_append(
-    spark: SparkSession, location: str, output: str | None = None, invocation_id: str = "manual-1"
+    spark: SparkSession, location: Location, output: str | None = None, invocation_id: str = "manual-1"
 ) -> DataFrame:
     """Take over the landing area's run log, build the do-not-call tables by hand, and return the longer log."""
     warehouse = Warehouse(spark, output_folder(spark, output))
     warehouse.run_log.create_if_absent(read_table(spark, location, RUN_LOG))
     settings = BuildSettings(PERIOD_END, DO_NOT_CALL.id, invocation_id=invocation_id)
-    build_tables(Landing(spark, location), warehouse, settings)
+    build_tables(landing_at(spark, location), warehouse, settings)
     return warehouse.run_log.read()
 
 
-def run_health_report(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def run_health_report(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Publish each step's last status, time since success and weekly figures for this session, failures first."""
     health.health(read_table(spark, location, RUN_LOG), now).createOrReplaceTempView(HEALTH_VIEW_NAME)
     return spark.table(HEALTH_VIEW_NAME)
 
 
-def run_summary_report(spark: SparkSession, location: str) -> DataFrame:
+def run_summary_report(spark: SparkSession, location: Location) -> DataFrame:
     """Each build's HTML summary and issue count, for the notification mail."""
     return summary.run_summaries(read_table(spark, location, RUN_LOG))
 
 
-def recent_run_audit(spark: SparkSession, location: str) -> DataFrame:
+def recent_run_audit(spark: SparkSession, location: Location) -> DataFrame:
     """Every logged step, numbered from the newest."""
     return health.audit_trail(read_table(spark, location, RUN_LOG))
 
 
-def failure_streaks(spark: SparkSession, location: str) -> DataFrame:
+def failure_streaks(spark: SparkSession, location: Location) -> DataFrame:
     """Each stretch in which a step failed or was held, and when it recovered."""
     return health.failure_streaks(read_table(spark, location, RUN_LOG))
 
 
-def run_duration_regressions(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def run_duration_regressions(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Each step's median duration in the last week against that before."""
     return durations.slowdowns(read_table(spark, location, RUN_LOG), now - WEEK)
 
 
-def run_duration_model(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def run_duration_model(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Each step's seconds fitted to its rows written, and how well that held in the last week."""
     return durations.duration_lines(read_table(spark, location, RUN_LOG), now - WEEK)

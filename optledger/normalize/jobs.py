@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from optledger.normalize import catalog, texting_permissions
 from optledger.normalize.catalog import as_staging
 from optledger.sources.feeds import TEXTING_PERMISSIONS
-from optledger.sources.landing import Landing, read_table
+from optledger.sources.landing import Location, landing_at, read_table
 from optledger.sources.tables import OFFER_DATES
 
 __all__ = [
@@ -20,43 +20,43 @@ __all__ = [
 ]
 
 
-def normalize_privacy_requests(spark: SparkSession, location: str) -> DataFrame:
+def normalize_privacy_requests(spark: SparkSession, location: Location) -> DataFrame:
     """Split each privacy opt-out or deletion into a media row and a phone row."""
-    return as_staging(catalog.PRIVACY.pull(Landing(spark, location)))
+    return as_staging(catalog.PRIVACY.pull(landing_at(spark, location)))
 
 
-def normalize_dnc_phones(spark: SparkSession, location: str) -> DataFrame:
+def normalize_dnc_phones(spark: SparkSession, location: Location) -> DataFrame:
     """Turn do-not-call entries into phone opt-outs."""
-    return as_staging(catalog.DO_NOT_CALL.pull(Landing(spark, location)))
+    return as_staging(catalog.DO_NOT_CALL.pull(landing_at(spark, location)))
 
 
-def normalize_external_leads(spark: SparkSession, location: str) -> DataFrame:
+def normalize_external_leads(spark: SparkSession, location: Location) -> DataFrame:
     """Fan each lead out into e-mail, text and call consents by its flags."""
-    return as_staging(catalog.LEADS.pull(Landing(spark, location)))
+    return as_staging(catalog.LEADS.pull(landing_at(spark, location)))
 
 
-def normalize_texting_permissions(spark: SparkSession, location: str) -> DataFrame:
+def normalize_texting_permissions(spark: SparkSession, location: Location) -> DataFrame:
     """Turn the texting permissions that belong to no offer into text and call consents."""
     return as_staging(texting_permissions.normalize_standing(read_table(spark, location, TEXTING_PERMISSIONS)))
 
 
-def normalize_offer_permissions(spark: SparkSession, location: str) -> DataFrame:
+def normalize_offer_permissions(spark: SparkSession, location: Location) -> DataFrame:
     """Turn offer-bound texting permissions into opt-ins dated by the tour's end or the quote's expiry."""
-    landing = Landing(spark, location)
+    landing = landing_at(spark, location)
     permissions, offer_dates = landing.read(TEXTING_PERMISSIONS), landing.read(OFFER_DATES)
     return as_staging(texting_permissions.normalize_offer_bound(permissions, offer_dates))
 
 
-def normalize_brand_profiles(spark: SparkSession, location: str) -> DataFrame:
+def normalize_brand_profiles(spark: SparkSession, location: Location) -> DataFrame:
     """Fan both deliveries of profiles out into e-mail, call and text consents, grouped by segment."""
-    return as_staging(catalog.PROFILES.pull(Landing(spark, location)))
+    return as_staging(catalog.PROFILES.pull(landing_at(spark, location)))
 
 
-def normalize_loan_contacts(spark: SparkSession, location: str) -> DataFrame:
+def normalize_loan_contacts(spark: SparkSession, location: Location) -> DataFrame:
     """Turn borrowers' call and text permissions into transactional consents."""
-    return as_staging(catalog.LOANS.pull(Landing(spark, location)))
+    return as_staging(catalog.LOANS.pull(landing_at(spark, location)))
 
 
-def normalize_sms_stops(spark: SparkSession, location: str) -> DataFrame:
+def normalize_sms_stops(spark: SparkSession, location: Location) -> DataFrame:
     """Turn all messages of every phone that sent STOP into opt-outs that carry the preceding keyword."""
-    return as_staging(catalog.STOPS.pull(Landing(spark, location)))
+    return as_staging(catalog.STOPS.pull(landing_at(spark, location)))

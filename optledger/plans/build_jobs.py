@@ -5,6 +5,7 @@ storage at `output`, or in a new scratch folder, loads what had landed by the st
 carries out one procedure at the end of the period and returns the stored table that shows its effect.
 """
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from optledger.plans.history import with_key_hash
 from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSettings, Reload, SourceChoice
 from optledger.plans.staging import advance_staging, watermarks
 from optledger.plans.warehouse import Warehouse
-from optledger.sources.landing import DEFAULT_ENVIRONMENT, Landing
+from optledger.sources.landing import Landing, Location, landing_at
 from optledger.storage.scratch import output_folder, scratch_scope
+from optledger.storage.table import Table
 
 __all__ = [
     "backfill_one_source",
@@ -55,78 +57,87 @@ def first_quarter(landing: Landing, output: str | None = None, sources: SourceCh
     return warehouse
 
 
-def stage_all_sources(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def staging_after(output: str | None, *landings: Landing) -> Table:
+    """A new staging table after a pull from each state of a landing area in turn."""
+    staging = empty_warehouse(landings[0].spark, output).staging
+    with scratch_scope():
+        for landing in landings:
+            advance_staging(landing, staging, BuildSettings(PERIOD_END))
+    return staging
+
+
+def stage_all_sources(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The staging table after a first load of everything."""
-    return _staging_after(output, Landing(spark, location))
+    return staging_after(output, landing_at(spark, location)).read()
 
 
-def incremental_staging(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def incremental_staging(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The staging table after a first load and one pull above each source's watermark."""
-    landing = Landing(spark, location)
-    return _staging_after(output, landing.as_of(QUARTER_START), landing)
+    landing = landing_at(spark, location)
+    return staging_after(output, landing.as_of(QUARTER_START), landing).read()
 
 
 def full_build(
     spark: SparkSession,
-    location: str,
+    location: Location,
     output: str | None = None,
     run_time: datetime = PERIOD_END,
-    environment: str = DEFAULT_ENVIRONMENT,
+    environment: str | None = None,
 ) -> DataFrame:
     """The serving view after one build of everything; no rows if a check held it."""
-    warehouse = empty_warehouse(spark, output)
-    build(Landing(spark, location, environment), warehouse, BuildSettings(run_time))
+    landing, warehouse = landing_at(spark, location), empty_warehouse(spark, output)
+    build(replace(landing, environment=environment or landing.environment), warehouse, BuildSettings(run_time))
     return warehouse.serving.read()
 
 
-def incremental_build(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def incremental_build(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The target after an ordinary scheduled build."""
     return _after_second_build(spark, location, output, BuildSettings(PERIOD_END)).target.read()
 
 
-def daily_heavy_build(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def daily_heavy_build(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The target after the daily build, which advances only the heavy sources."""
     return _after_second_build(spark, location, output, BuildSettings(PERIOD_END, DAILY_SOURCES)).target.read()
 
 
-def hourly_light_build(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def hourly_light_build(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The history after the period's last two hourly builds, which advance only the light sources."""
-    landing = Landing(spark, location)
+    landing = landing_at(spark, location)
     warehouse = first_quarter(landing, output)
     build(landing.as_of(PERIOD_END - HOUR), warehouse, BuildSettings(PERIOD_END - HOUR, HOURLY_SOURCES))
     build(landing, warehouse, BuildSettings(PERIOD_END, HOURLY_SOURCES))
     return with_key_hash(warehouse.history.read())
 
 
-def reload_from_date(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def reload_from_date(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Staging after pulling the year's privacy requests and texting permissions again."""
     settings = BuildSettings(PERIOD_END, reload=Reload(YEAR_START, [PRIVACY.id, TEXTING.id]))
     return _after_second_build(spark, location, output, settings).staging.read()
 
 
-def reload_per_source_dates(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def reload_per_source_dates(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The target after reloading privacy requests and profiles in one run, each from its own date."""
     settings = BuildSettings(PERIOD_END, reload=Reload({PRIVACY.id: YEAR_START, PROFILES.id: date(2025, 6, 1)}))
     return _after_second_build(spark, location, output, settings).target.read()
 
 
-def backfill_one_source(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def backfill_one_source(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The history after recovering the year's do-not-call entries that landed below the watermark."""
-    landing, source = Landing(spark, location), DO_NOT_CALL.id
+    landing, source = landing_at(spark, location), DO_NOT_CALL.id
     warehouse = first_quarter(landing, output, source)
     build(landing, warehouse, BuildSettings(PERIOD_END, source))
     build(landing, warehouse, BuildSettings(PERIOD_END + HOUR, source, Reload(YEAR_START)))
     return with_key_hash(warehouse.history.read())
 
 
-def full_refresh_build(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def full_refresh_build(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The target after restaging everything, late rows included, on top of the recorded history."""
     return _after_second_build(spark, location, output, BuildSettings(PERIOD_END, full_refresh=True)).target.read()
 
 
-def purge_and_rebuild_source(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def purge_and_rebuild_source(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The history of two sources after the privacy requests were purged and loaded again."""
-    landing, sources = Landing(spark, location), [PRIVACY.id, DO_NOT_CALL.id]
+    landing, sources = landing_at(spark, location), [PRIVACY.id, DO_NOT_CALL.id]
     warehouse = first_quarter(landing, output, sources)
     build(landing, warehouse, BuildSettings(PERIOD_END, sources))
     warehouse.purge_source(PRIVACY.id)
@@ -134,12 +145,12 @@ def purge_and_rebuild_source(spark: SparkSession, location: str, output: str | N
     return with_key_hash(warehouse.history.read())
 
 
-def onboard_new_source(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def onboard_new_source(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Staged rows and watermark per run and source while leads join an installation of do-not-call lists.
 
     The second run loads nothing of the new source, which has no watermark yet; the third reloads it.
     """
-    landing, warehouse = Landing(spark, location), empty_warehouse(spark, output)
+    landing, warehouse = landing_at(spark, location), empty_warehouse(spark, output)
     before, after = [DO_NOT_CALL], [DO_NOT_CALL, LEADS]
     runs = [(before, Reload()), (after, Reload()), (after, Reload(date(1970, 1, 1), LEADS.id))]
     listed = small_frame(spark, [(source.id,) for source in after], shape(source_system_id=WHOLE))
@@ -151,16 +162,10 @@ def onboard_new_source(spark: SparkSession, location: str, output: str | None =
     return union_all(reports).select("run_number", "source_system_id", "staged_rows", "watermark").fillna(0)
 
 
-def _after_second_build(spark: SparkSession, location: str, output: str | None, settings: BuildSettings) -> Warehouse:
-    landing = Landing(spark, location)
+def _after_second_build(
+    spark: SparkSession, location: Location, output: str | None, settings: BuildSettings
+) -> Warehouse:
+    landing = landing_at(spark, location)
     warehouse = first_quarter(landing, output)
     build(landing, warehouse, settings)
     return warehouse
-
-
-def _staging_after(output: str | None, *landings: Landing) -> DataFrame:
-    staging = empty_warehouse(landings[0].spark, output).staging
-    with scratch_scope():
-        for landing in landings:
-            advance_staging(landing, staging, BuildSettings(PERIOD_END))
-    return staging.read()

@@ -95,11 +95,14 @@ class ServingView:
         """Whether readers see the stored target, rather than an earlier one because this one is held."""
         return self.release()["target"] == self._target.version().number
 
+    def tables(self) -> tuple[DataFrame, DataFrame]:
+        """The target and the registry as they were published."""
+        release = self.release()
+        return self._target.read(number=release["target"]), self._registry.read(number=release["registry"])
+
     def read(self, now: datetime | None = None) -> DataFrame:
         """The published rows, with ends judged at `now` or else at the time of publication."""
-        release = self.release()
-        target, registry = self._target.read(number=release["target"]), self._registry.read(number=release["registry"])
-        return served(target, registry, now or datetime.fromisoformat(release["now"]))
+        return served(*self.tables(), now or datetime.fromisoformat(self.release()["now"]))
 
     def register(self) -> None:
         """Make the published rows available to SQL under the view's name."""

@@ -14,7 +14,7 @@ from optledger.model import BUSINESS_KEY, UPSERT_KEY, latest_load_first
 from optledger.normalize.catalog import SOURCES, Source, staging_rows
 from optledger.operators.contract import ContractError
 from optledger.operators.keyed import KeyFilter, key_hashes
-from optledger.operators.merge import Merge, keep_first, upsert, with_batch
+from optledger.operators.merge import Merge, upsert, with_batch
 from optledger.plans.settings import BuildSettings, Reload
 from optledger.session import side_by_side
 from optledger.sources.landing import Landing
@@ -78,11 +78,6 @@ def overwrite_records(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(stored, batch, UPSERT_KEY, latest_load_first())
 
 
-def keep_latest_loads(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The merge for streams, whose rows come out of order: an old row that arrives late never wins."""
-    return keep_first(stored, batch, UPSERT_KEY, latest_load_first())
-
-
 def merge_into(staging: Table, batch: DataFrame, merge: Merge = overwrite_records, **notes: Any) -> Staged:
     """Merge a batch into the table, rewriting only the sources that it has rows of."""
     batch, size, measured = keep(batch, sources=F.collect_set(F.struct("source_system_id")))

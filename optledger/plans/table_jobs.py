@@ -18,7 +18,7 @@ from optledger.plans.settings import Reload
 from optledger.plans.staging import merge_into, preview_reloads
 from optledger.plans.target import mirror_history
 from optledger.plans.warehouse import SERVING_VIEW_NAME, Warehouse
-from optledger.sources.landing import read_table
+from optledger.sources.landing import Location, read_table
 from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
 from optledger.storage.scratch import output_folder, scratch_scope
 from optledger.storage.table import Table
@@ -45,12 +45,14 @@ RELOAD_CHOICES = {
 }
 
 
-def source_watermarks(spark: SparkSession, location: str, reloads: Mapping[str, Reload] = RELOAD_CHOICES) -> DataFrame:
+def source_watermarks(
+    spark: SparkSession, location: Location, reloads: Mapping[str, Reload] = RELOAD_CHOICES
+) -> DataFrame:
     """Each source's watermark, and the lower bound that each kind of reload would use instead."""
     return preview_reloads(_staged(spark, location), read_table(spark, location, SOURCE_REGISTRY), reloads)
 
 
-def staging_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def staging_upsert(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """A staging table as of the quarter's start, after merging in a reload of the whole year."""
     rows, loaded_at = _staged(spark, location), F.col("etl_timestamp")
     staging = Table(spark, f"{output_folder(spark, output)}/staging", STAGING)
@@ -60,12 +62,12 @@ def staging_upsert(spark: SparkSession, location: str, output: str | None = None
     return staging.read()
 
 
-def latest_per_business_key(spark: SparkSession, location: str) -> DataFrame:
+def latest_per_business_key(spark: SparkSession, location: Location) -> DataFrame:
     """The current row of each business key, with its hash key."""
     return with_key_hash(current_rows(_staged(spark, location)))
 
 
-def history_snapshot(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def history_snapshot(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The history after a snapshot at the start of each quarter."""
     history = Table(spark, f"{output_folder(spark, output)}/history", HISTORY)
     for stamp, staging in _quarterly_views(spark, location):
@@ -73,12 +75,12 @@ def history_snapshot(spark: SparkSession, location: str, output: str | None = No
     return with_key_hash(history.read())
 
 
-def changed_business_keys(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def changed_business_keys(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The keys that the last quarterly snapshot opened or changed."""
     return latest_changes(history_snapshot(spark, location, output))
 
 
-def target_replace_changed_keys(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def target_replace_changed_keys(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The target, kept up with each quarterly snapshot by replacing only the keys that changed."""
     folder = output_folder(spark, output)
     history, target = Table(spark, f"{folder}/history", HISTORY), Table(spark, f"{folder}/target", TARGET)
@@ -89,7 +91,7 @@ def target_replace_changed_keys(spark: SparkSession, location: str, output: str
     return target.read()
 
 
-def history_daily_backfill(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def history_daily_backfill(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The history that a run at every midnight would have recorded, stored where a build goes on with it."""
     history = Warehouse(spark, output_folder(spark, output)).history
     with scratch_scope():
@@ -98,7 +100,7 @@ def history_daily_backfill(spark: SparkSession, location: str, output: str | Non
 
 
 def served_as_of(
-    spark: SparkSession, location: str, output: str | None = None, now: datetime = QUARTER_START
+    spark: SparkSession, location: Location, output: str | None = None, now: datetime = QUARTER_START
 ) -> DataFrame:
     """What the serving view would have shown on a past day: the evidence for a contact that was made then."""
     warehouse = Warehouse(spark, output_folder(spark, output))
@@ -107,22 +109,22 @@ def served_as_of(
     return warehouse.served_at(now)
 
 
-def legacy_served(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def legacy_served(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """What the serving view makes of the older loader's table."""
     return served(read_table(spark, location, LEGACY_CONSENTS), read_table(spark, location, SOURCE_REGISTRY), now)
 
 
-def serving_view(spark: SparkSession, location: str, now: datetime = PERIOD_END) -> DataFrame:
+def serving_view(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Publish the clean layer over the older loader's table, for this session."""
     legacy_served(spark, location, now).createOrReplaceTempView(SERVING_VIEW_NAME)
     return spark.table(SERVING_VIEW_NAME)
 
 
-def _staged(spark: SparkSession, location: str) -> DataFrame:
+def _staged(spark: SparkSession, location: Location) -> DataFrame:
     return read_table(spark, location, LEGACY_CONSENTS).drop("active")
 
 
-def _quarterly_views(spark: SparkSession, location: str) -> Iterator[tuple[datetime, DataFrame]]:
+def _quarterly_views(spark: SparkSession, location: Location) -> Iterator[tuple[datetime, DataFrame]]:
     """Each quarter's start with the rows loaded by then; the last also has those without a load time."""
     rows = _staged(spark, location)
     for stamp in (YEAR_START, QUARTER_START):

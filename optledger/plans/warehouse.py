@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from optledger.operators.versions import versions_at
 from optledger.plans.history import pending_sources
 from optledger.plans.serving import ServingView, create_view, served
 from optledger.plans.target import target_rows, unmirrored_sources
+from optledger.sources.landing import Landing
+from optledger.sources.tables import LEGACY_CONSENTS, RUN_LOG, SOURCE_REGISTRY
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
 from optledger.storage.scratch import scratch_scope
 from optledger.storage.table import Part, Table
@@ -61,6 +64,12 @@ class Warehouse:
         with self.locked(), scratch_scope(), self.run_log.recording(time, invocation_id) as run:
             yield run
 
+    def as_inputs(self, landing: Landing) -> Landing:
+        """A landing area in which jobs find the published tables and the run log in place of the older loader's."""
+        target, registry = self.serving.tables()
+        own = {LEGACY_CONSENTS.name: target, SOURCE_REGISTRY.name: registry, RUN_LOG.name: self.run_log.read()}
+        return replace(landing, stand_ins={**landing.stand_ins, **own})
+
     def served_at(self, time: datetime) -> DataFrame:
         """The serving view by what the history knew at a past time, with today's registry details."""
         return served(target_rows(versions_at(self.history.read(), time)), self.registry.read(), time)
@@ -86,15 +95,16 @@ class Warehouse:
 
     def layer_sizes(self) -> DataFrame:
         """Rows, business keys and the latest load per layer and source: how far each layer has got."""
-        layers = {"staging": self.staging, "history": self.history, "target": self.target}
-        rows = union_all(
-            table.read().select(F.lit(name).alias("layer"), *BUSINESS_KEY, "etl_timestamp")
-            for name, table in layers.items()
-        )
-        return rows.groupBy("layer", "source_system_id").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(*BUSINESS_KEY).alias("key_count"),
-            F.max("etl_timestamp").alias("max_etl_timestamp"),
+        keys = F.count_distinct(*BUSINESS_KEY)
+        # The history has exactly one open version per key, which can be counted without a shuffle.
+        still_open = F.count_if(F.isnull("valid_to"))
+        layers = [("staging", self.staging, keys), ("history", self.history, still_open), ("target", self.target, keys)]
+        return union_all(
+            table.read()
+            .groupBy(F.lit(name).alias("layer"), "source_system_id")
+            .agg(F.count("*"), key_count, F.max("etl_timestamp"))
+            .toDF("layer", "source_system_id", "row_count", "key_count", "max_etl_timestamp")
+            for name, table, key_count in layers
         )
 
     def purge_source(self, source: int) -> None:

@@ -9,7 +9,7 @@ from optledger.period import QUARTER_START, YEAR_START
 from optledger.profiling import sketches
 from optledger.profiling.stop_risk import stop_risks
 from optledger.sources.feeds import FEEDS, SMS_MESSAGES
-from optledger.sources.landing import Landing, read_table
+from optledger.sources.landing import Location, landing_at, read_table
 from optledger.sources.tables import LEGACY_CONSENTS
 
 __all__ = [
@@ -21,28 +21,28 @@ __all__ = [
 ]
 
 
-def approx_distinct_contacts(spark: SparkSession, location: str) -> DataFrame:
+def approx_distinct_contacts(spark: SparkSession, location: Location) -> DataFrame:
     """How many contacts the older loader knows per source and channel, and per channel over all sources."""
     return sketches.distinct_contacts(read_table(spark, location, LEGACY_CONSENTS))
 
 
-def approx_source_overlap(spark: SparkSession, location: str) -> DataFrame:
+def approx_source_overlap(spark: SparkSession, location: Location) -> DataFrame:
     """How many phones each pair of sources has in common."""
     return sketches.phone_overlaps({feed: read_table(spark, location, feed) for feed in FEEDS})
 
 
-def approx_landing_lag(spark: SparkSession, location: str) -> DataFrame:
+def approx_landing_lag(spark: SparkSession, location: Location) -> DataFrame:
     """How late each feed's rows land, for choosing reload windows and freshness limits."""
-    return sketches.landing_lags(feed_loads(Landing(spark, location)))
+    return sketches.landing_lags(feed_loads(landing_at(spark, location)))
 
 
-def approx_heavy_phones(spark: SparkSession, location: str) -> DataFrame:
+def approx_heavy_phones(spark: SparkSession, location: Location) -> DataFrame:
     """The phones, such as test handsets and placeholders, whose STOP would flood staging."""
     return sketches.heavy_phones(read_table(spark, location, SMS_MESSAGES))
 
 
 def stop_risk_model(
-    spark: SparkSession, location: str, active_since: datetime = YEAR_START, cutoff: datetime = QUARTER_START
+    spark: SparkSession, location: Location, active_since: datetime = YEAR_START, cutoff: datetime = QUARTER_START
 ) -> DataFrame:
     """Each recently texted phone's risk of sending STOP after the cutoff, beside whether it did."""
     return stop_risks(read_table(spark, location, SMS_MESSAGES), active_since, cutoff)

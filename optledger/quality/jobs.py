@@ -22,7 +22,7 @@ from optledger.quality.catalog import (
     VIEW_LAYER,
 )
 from optledger.quality.suite import GRADE, failures, offences, run_checks
-from optledger.sources.landing import read_table
+from optledger.sources.landing import Location, read_table
 from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
 from optledger.storage.scratch import output_folder, scratch_scope
 
@@ -45,7 +45,7 @@ log = logging.getLogger(__name__)
 
 
 def quality_check_suite(
-    spark: SparkSession, location: str, output: str | None = None, now: datetime = PERIOD_END
+    spark: SparkSession, location: Location, output: str | None = None, now: datetime = PERIOD_END
 ) -> DataFrame:
     """Grade every declared check, whatever the others find, and log each one and the verdict."""
     rows = _legacy(spark, location)
@@ -56,7 +56,7 @@ def quality_check_suite(
     return small_frame(spark, [grade.as_row() for grade in grades], GRADE)
 
 
-def store_check_failures(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def store_check_failures(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """Replace the failures table with each row and target check that it breaks, and return that table."""
     table = Warehouse(spark, output_folder(spark, output)).check_failures
     with scratch_scope():
@@ -64,55 +64,55 @@ def store_check_failures(spark: SparkSession, location: str, output: str | None
     return table.read()
 
 
-def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+def check_not_null(spark: SparkSession, location: Location) -> DataFrame:
     """Each row once per value that staging or the target requires and the row lacks."""
     required = {check.column: check for check in (*STAGING_CHECKS, *TARGET_CHECKS) if check.name == "not_null"}
     conditions = {check: check.offends() for check in required.values()}
     return offences(_legacy(spark, location), conditions).drop("check_name")
 
 
-def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, location: Location) -> DataFrame:
     """The channels, communication types and decisions that are not on their lists, with row counts."""
     return rules.unlisted_values(_legacy(spark, location), ALLOWED_VALUES)
 
 
-def check_source_registered(spark: SparkSession, location: str) -> DataFrame:
+def check_source_registered(spark: SparkSession, location: Location) -> DataFrame:
     """The rows whose source is not in the registry."""
     return rules.unregistered(_legacy(spark, location), _registry(spark, location))
 
 
-def check_one_active_per_key(spark: SparkSession, location: str) -> DataFrame:
+def check_one_active_per_key(spark: SparkSession, location: Location) -> DataFrame:
     """The business keys with more than one active row."""
     return rules.several_active(_legacy(spark, location))
 
 
-def check_invalid_contact_keys(spark: SparkSession, location: str) -> DataFrame:
+def check_invalid_contact_keys(spark: SparkSession, location: Location) -> DataFrame:
     """The malformed phones and e-mails that reach the serving view."""
     return legacy_served(spark, location).where(rules.is_malformed_contact())
 
 
-def check_end_before_start(spark: SparkSession, location: str) -> DataFrame:
+def check_end_before_start(spark: SparkSession, location: Location) -> DataFrame:
     """The served consents that end before they start."""
     return legacy_served(spark, location).where(rules.ends_before_start())
 
 
-def check_view_duplicates(spark: SparkSession, location: str) -> DataFrame:
+def check_view_duplicates(spark: SparkSession, location: Location) -> DataFrame:
     """The contacts served more than once for one channel, source and start."""
     return rules.served_twice(legacy_served(spark, location))
 
 
-def check_source_coverage(spark: SparkSession, location: str) -> DataFrame:
+def check_source_coverage(spark: SparkSession, location: Location) -> DataFrame:
     """The active registered sources that have delivered nothing."""
     return rules.silent_sources(_legacy(spark, location), _registry(spark, location))
 
 
-def check_group_present(spark: SparkSession, location: str) -> DataFrame:
+def check_group_present(spark: SparkSession, location: Location) -> DataFrame:
     """The keys of the active rows that have no consumer group."""
     lacking = _legacy(spark, location).where(rules.lacks_group())
     return lacking.select("source_system_id", "object_key", "channel", "communication_type")
 
 
-def check_phone_key_format(spark: SparkSession, location: str) -> DataFrame:
+def check_phone_key_format(spark: SparkSession, location: Location) -> DataFrame:
     """The phone keys that are not 10 or 11 digits, most of which the view would silently drop."""
     malformed = _legacy(spark, location).where(rules.is_malformed_phone())
     return malformed.select(
@@ -120,9 +120,9 @@ def check_phone_key_format(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _legacy(spark: SparkSession, location: str) -> DataFrame:
+def _legacy(spark: SparkSession, location: Location) -> DataFrame:
     return read_table(spark, location, LEGACY_CONSENTS)
 
 
-def _registry(spark: SparkSession, location: str) -> DataFrame:
+def _registry(spark: SparkSession, location: Location) -> DataFrame:
     return read_table(spark, location, SOURCE_REGISTRY)

@@ -23,14 +23,16 @@ class Landing:
     """Input tables at `<location>/<name>.parquet`, each a Parquet file or a folder of them.
 
     `elsewhere` gives the paths of tables that lie apart. `{env}` in any path stands for the
-    `environment` prefix, so one definition serves development and production. With
-    `landed_before`, feeds show only the rows that had arrived by then; other tables are whole.
+    `environment` prefix, so one definition serves development and production. `stand_ins` are read
+    in place of the tables that they are named after. With `landed_before`, feeds show only the
+    rows that had arrived by then; other tables are whole.
     """
 
     spark: SparkSession
     location: str
     environment: str = DEFAULT_ENVIRONMENT
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    stand_ins: Mapping[str, DataFrame] = field(default_factory=dict)
     landed_before: datetime | None = None
 
     def as_of(self, time: datetime) -> "Landing":
@@ -41,14 +43,18 @@ class Landing:
         return self.elsewhere.get(table.name, self._usual_path(table)).replace("{env}", self.environment)
 
     def has(self, table: InputTable) -> bool:
-        return Folder(self.spark, self.path(table)).exists()
+        return table.name in self.stand_ins or self._exists(table)
+
+    def can_stream(self, table: InputTable) -> bool:
+        """Whether the table is one that grows by new files."""
+        return table.name not in self.stand_ins and self._is_folder(table)
 
     def read(self, table: InputTable) -> DataFrame:
         """The table with its declared columns and types."""
-        rows = self._as_declared(table).selectExpr(*table.schema.names)
+        rows = self.stand_ins[table.name] if table.name in self.stand_ins else self._as_declared(table)
         if self.landed_before is not None and isinstance(table, Feed):
-            return rows.where(F.col("landed_at") < moment(self.landed_before))
-        return rows
+            rows = rows.where(F.col("landed_at") < moment(self.landed_before))
+        return rows.selectExpr(*table.schema.names)
 
     def read_or_empty(self, table: InputTable) -> DataFrame:
         """The table, or no rows if it is absent."""
@@ -69,7 +75,7 @@ class Landing:
         """
         if not self.has(table):
             return [table.name]
-        found = self._as_found(table)
+        found = self.stand_ins[table.name] if table.name in self.stand_ins else self._as_found(table)
         present = {name.lower() for name in found.columns}
         if lost := [f"{table.name}.{name}" for name in table.schema.names if name.lower() not in present]:
             raise ContractError(lost, [], [])
@@ -79,6 +85,12 @@ class Landing:
     def _usual_path(self, table: InputTable) -> str:
         return f"{self.location}/{table.name}.parquet"
 
+    def _exists(self, table: InputTable) -> bool:
+        return Folder(self.spark, self.path(table)).exists()
+
+    def _is_folder(self, table: InputTable) -> bool:
+        return Folder(self.spark, self.path(table)).is_folder()
+
     def _as_found(self, table: InputTable) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
@@ -95,12 +107,15 @@ class CatalogLanding(Landing):
     A view can join deliveries that arrive as separate tables, or rename their columns.
     """
 
-    def has(self, table: InputTable) -> bool:
-        return self.spark.catalog.tableExists(self.path(table))
-
     def _usual_path(self, table: InputTable) -> str:
         return f"{self.location}.{table.name}"
 
+    def _exists(self, table: InputTable) -> bool:
+        return self.spark.catalog.tableExists(self.path(table))
+
+    def _is_folder(self, table: InputTable) -> bool:
+        return self.spark.catalog.getTable(self.path(table)).tableType != "VIEW"
+
     def _as_found(self, table: InputTable) -> DataFrame:
         return self.spark.table(self.path(table))
 
@@ -111,6 +126,15 @@ class CatalogLanding(Landing):
         return reader.table(self.path(table)).to(table.schema)
 
 
-def read_table(spark: SparkSession, location: str, table: InputTable) -> DataFrame:
-    """One whole table of the landing area at `location`."""
-    return Landing(spark, location).read(table)
+# Where a job finds its inputs: a folder, or a landing area that was set up in more detail.
+Location = str | Landing
+
+
+def landing_at(spark: SparkSession, location: Location) -> Landing:
+    """The landing area at `location`."""
+    return location if isinstance(location, Landing) else Landing(spark, location)
+
+
+def read_table(spark: SparkSession, location: Location, table: InputTable) -> DataFrame:
+    """One table of the landing area at `location`."""
+    return landing_at(spark, location).read(table)

@@ -1,16 +1,17 @@
 """Staging and history, kept from streams."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from optledger.model import BUSINESS_KEY, STAGING, UPSERT_KEY
+from optledger.model import BUSINESS_KEY, STAGING, UPSERT_KEY, latest_load_first
 from optledger.normalize.catalog import Source, as_staging
 from optledger.operators.frames import union_all
+from optledger.operators.merge import keep_first
 from optledger.plans.history import succession
-from optledger.plans.staging import keep_latest_loads
 from optledger.sources.landing import Landing
 from optledger.storage.table import Table
 from optledger.streaming.sinks import merge_batches
@@ -26,7 +27,8 @@ def keep_newest_per_record(staged: DataFrame, staging: Table) -> DataStreamWrite
 
     A row whose key holds a null matches nothing and is kept as often as it arrives.
     """
-    return merge_batches(staged.select(*STAGING.names), staging, UPSERT_KEY, keep_latest_loads)
+    merge = partial(keep_first, key=UPSERT_KEY, order=latest_load_first())
+    return merge_batches(staged.select(*STAGING.names), staging, UPSERT_KEY, merge)
 
 
 def keep_history_in_load_time(staged: DataFrame, holders: Table) -> DataStreamWriter:

@@ -5,18 +5,13 @@ from optledger.monitoring.jobs_sql import LATEST_LOG_ROWS
 from optledger.normalize.jobs_sql import LANDED_ROWS
 from optledger.plans.table_jobs_sql import replayed
 
+ROW_BY_ROW_STAGING = f"SELECT {STAGING_COLUMNS} FROM ({' UNION ALL '.join(LANDED_ROWS.values())})"
 
-def newest_rows(staged: str) -> str:
-    return f"""
-SELECT {STAGING_COLUMNS} FROM {staged}
+NEWEST_PER_RECORD = f"""
+SELECT {STAGING_COLUMNS} FROM legacy_consents
 QUALIFY row_number() OVER (PARTITION BY {UPSERT_KEY} ORDER BY {LATEST_LOAD_FIRST}) = 1
     OR source_system_id || source_identifier || channel || communication_type IS NULL"""
 
-
-ROW_BY_ROW_STAGING = f"SELECT {STAGING_COLUMNS} FROM ({' UNION ALL '.join(LANDED_ROWS.values())})"
-
-NEWEST_PER_RECORD = newest_rows("legacy_consents")
-
 HISTORY_IN_LOAD_TIME = replayed("etl_timestamp")
 
 SUPPRESSION_LIST = f"""

@@ -54,9 +54,11 @@ def test_the_scheduler_learns_of_a_held_build_and_of_its_recovery(run, places, t
     assert "/target/data/0000000002" not in unused, "readers still see the published target"
 
 
-def test_the_stream_builds_what_has_landed_and_stops(run, spark, places, tmp_path):
+def test_the_stream_builds_what_has_landed_and_reports_can_read_the_result(run, spark, places, tmp_path):
     assert run(f"stream {places}")[0] == 0
     assert values(Warehouse(spark, f"{tmp_path}/warehouse").serving.read(), "object_key") == ["2905550100"]
+    assert run(f"job two_tier_counts {places} --to {tmp_path}/counts")[0] == 0
+    assert values(spark.read.parquet(f"{tmp_path}/counts"), "source_system_id", "clean_rows") == [(2, 1)]
 
 
 def test_validation_names_absent_inputs(run, sample, tmp_path):

@@ -1,7 +1,10 @@
+import re
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings, strategies
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -53,6 +56,29 @@ def test_time_text_reads_anything_else_as_null(spark):
     assert evaluate(spark, time_text("x"), texts) == dict.fromkeys(texts)
 
 
+def read_by_python(text: str) -> datetime | None:
+    bare = text.strip(" ")
+    if american := re.fullmatch(r"(\d\d)/(\d\d)/(\d{4})", bare):
+        bare = "{2}-{0}-{1}".format(*american.groups())
+    if re.fullmatch(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?", bare, re.ASCII):
+        with suppress(ValueError):
+            return datetime.fromisoformat(bare)
+    return None
+
+
+NEARLY_TIMES = strategies.from_regex(
+    r" ?([0-9]{4}-[01][0-9]-[0-3][0-9]|[01][0-9]/[0-3][0-9]/[0-9]{4})"
+    r"([ Tt][0-2][0-9]:[0-6][0-9]:[0-6][0-9](\.[0-9]{0,7})?)?[ Z]?",
+    fullmatch=True,
+)
+
+
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(texts=strategies.lists(NEARLY_TIMES, min_size=30))
+def test_time_text_agrees_with_pythons_calendar(spark, texts):
+    assert evaluate(spark, time_text("x"), texts) == {text: read_by_python(text) for text in texts}
+
+
 def test_load_tag_is_its_first_fourteen_digits(spark):
     readable = [20260102030405, 20260102030405123, 202601020304059999, 2026010203040599999]
     unreadable = [None, 0, -1, 20260102, -20260102030405, 20262102030405123, 20260230030405123, 20260102030460123]
