@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,21 +16,20 @@ from optledger.monitoring.freshness import Limits, freshness, freshness_steps
 from optledger.monitoring.run_log import HEALTHY, Run
 from optledger.monitoring.summary import summary_of
 from optledger.normalize import jobs as normalize_jobs
-from optledger.normalize.catalog import ROW_BY_ROW_SOURCES
+from optledger.normalize.catalog import SOURCES
 from optledger.plans import build_jobs, table_jobs
-from optledger.plans.build import build
+from optledger.plans.build import build, check_tables
 from optledger.plans.settings import PRESETS, BuildSettings, Reload, SourceChoice
 from optledger.plans.staging import validate_sources
 from optledger.plans.warehouse import Warehouse
 from optledger.profiling import jobs as profiling_jobs
 from optledger.quality import jobs as quality_jobs
 from optledger.session import create_session
-from optledger.sources.feeds import SMS_MESSAGES
 from optledger.sources.landing import DEFAULT_ENVIRONMENT, CatalogLanding, Landing
 from optledger.sources.registry import read_registry_csv
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT
 from optledger.streaming import jobs as streaming_jobs
-from optledger.streaming.backlog import run_stream
+from optledger.streaming.backlog import start_stream
 from optledger.streaming.continuous_build import continuous_build
 
 _JOB_MODULES = (
@@ -72,6 +72,12 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _report_run(build(_landing(spark, options), _warehouse(spark, options), settings, registry=registry))
 
 
+def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Check all sources in the stored layers, without loading or publishing anything."""
+    settings = BuildSettings(options.now, store_failures=options.store_failures)
+    return _report_run(check_tables(_warehouse(spark, options), settings))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Confirm, without storing anything, that all inputs are there and all sources keep the staging contract."""
     absent = validate_sources(_landing(spark, options))
@@ -82,9 +88,9 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run the build on each batch of newly landed files."""
     landing, warehouse = _landing(spark, options), _warehouse(spark, options)
-    feeds = {source: landing.stream(source.feed, options.max_files) for source in ROW_BY_ROW_SOURCES}
-    writer = continuous_build(feeds, landing.stream(SMS_MESSAGES, options.max_files), landing, warehouse)
-    run_stream(writer, f"{warehouse.path}/stream_checkpoint", options.every)
+    feeds = {source: landing.stream(source.feed, options.max_files) for source in SOURCES}
+    writer = continuous_build(feeds, landing, warehouse)
+    start_stream(writer, f"{warehouse.path}/stream_checkpoint", options.every).awaitTermination()
     return warehouse.serving.is_current()
 
 
@@ -164,9 +170,9 @@ def reload_start(text: str) -> datetime | dict[int, datetime]:
 
 def delivery_limits(text: str) -> tuple[tuple[str, str], Limits]:
     """A delivery and its hours, such as `brand_profiles:TAP=48,96`."""
-    name, hours = text.split("=")
+    name, limits = text.split("=")
     table, delivery = name.split(":")
-    warn, error = hours.split(",")
+    warn, error = limits.split(",")
     return (table, delivery), Limits(float(warn), float(error))
 
 
@@ -198,9 +204,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="optledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action: Callable[..., bool], *parents: argparse.ArgumentParser) -> Callable[..., object]:
+    def command(action: Callable[..., bool], *parents: argparse.ArgumentParser, **more: Any) -> Callable[..., object]:
         name, text = action.__name__.lstrip("_"), action.__doc__
-        own = commands.add_parser(name, help=text, description=text, parents=[*parents, common])
+        own = commands.add_parser(name, help=text, description=text, parents=[*parents, common], **more)
         own.set_defaults(command=action)
         return own.add_argument
 
@@ -222,11 +228,13 @@ def _parser() -> argparse.ArgumentParser:
     option = command(_freshness, landing, warehouse)
     option("--limit", type=delivery_limits, action="append", default=[], help="hours, such as sms_messages:ALL=2,6")
 
-    option = command(_job, landing)
-    option("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
+    listing = "\n".join(f"  {name:31}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    option = command(_job, landing, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    option("name", choices=JOBS, metavar="name", help="one of the jobs below")
     option("--warehouse", help="read its published target, registry and run log in place of the older loader's")
     option("--to", required=True, help="a folder that doesn't exist yet")
 
+    command(_check, warehouse)("--store-failures", action="store_true", help="keep the target rows that break a check")
     command(_validate, landing)
     command(_purge, warehouse)("source", type=int)
     command(_status, warehouse)

@@ -92,19 +92,23 @@ class RunLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._folder = Folder(spark, path)
 
     def create_if_absent(self, earlier: DataFrame | None = None) -> None:
         """Start the log, empty or with the rows of an earlier installation."""
-        if Folder(self.spark, self.path).last_name("*.parquet") is None:
+        if self._folder.last_name("*.parquet") is None:
             self._add(empty_frame(self.spark, LOG_ENTRY) if earlier is None else earlier)
 
     def read(self) -> DataFrame:
+        """All rows logged so far."""
         return self.spark.read.schema(LOG_ENTRY).parquet(self.path)
 
     def as_sql(self) -> str:
+        """The log as a relation for SQL text."""
         return f"parquet.`{self.path}`"
 
     def holds(self, invocation_id: str) -> bool:
+        """Whether a run of that name was logged."""
         return not self.read().where(F.col("invocation_id") == invocation_id).isEmpty()
 
     def append(self, run: Run) -> None:
@@ -131,4 +135,9 @@ class RunLog:
             raise run.error
 
     def _add(self, entries: DataFrame) -> None:
-        conform(entries, LOG_ENTRY).write.mode("append").parquet(self.path)
+        """Write aside and move in. Two of Spark's appends to one folder would clear each other's pending files."""
+        draft = self._folder.reserve("_draft")
+        conform(entries, LOG_ENTRY).write.parquet(draft.path)
+        for name in self._folder.names(f"{draft.name}/*.parquet"):
+            self._folder.rename(f"{draft.name}/{name}", name)
+        draft.remove()

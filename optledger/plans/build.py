@@ -90,6 +90,16 @@ def build_staging(
     return run
 
 
+def check_tables(warehouse: Warehouse, settings: BuildSettings) -> Run:
+    """Only check the stored layers and log the results, as after a change to a rule."""
+    with warehouse.run(settings.run_time, settings.invocation_id) as run:
+        steps = Steps(warehouse, settings, run)
+        steps.check_staging()
+        steps.check_target()
+        steps.check_view()
+    return run
+
+
 class Steps:
     """The steps that a run can take. Each is logged, and is skipped if an earlier one has failed."""
 

@@ -25,35 +25,30 @@ _SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def create_session(name: str = "optledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` and the cluster's own SQL settings take precedence."""
     startup = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
-    _fill_in(spark, _SQL_DEFAULTS)
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return spark
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams that start within the block keep their state in RocksDB, unless the session says otherwise.
-
-    That is slower than Spark's default, but a row per phone or message outgrows any heap.
-    """
-    filled = _fill_in(spark, _STATE_ON_DISK)
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
+        for key, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -62,7 +62,8 @@ class Landing:
 
     def stream(self, table: InputTable, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in its folder."""
-        reader = self.spark.readStream
+        # By default Spark ignores a file that is dated a week before the newest, as a late copy may be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return self._as_stream(table, reader).selectExpr(*table.schema.names)

@@ -1,10 +1,13 @@
+"""One Spark session and three landing areas for all tests."""
+
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from optledger.operators.sliced_window import SLICE_ROWS_SETTING
-from optledger.session import create_session
+from optledger.session import create_session, overriding
 from tests.awkward import write_awkward_landing, write_empty_landing
 
 
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Tiny inputs need neither large sort buffers nor a collector tuned for large heaps.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Denver",
@@ -36,19 +39,8 @@ def data_root() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change SQL settings for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overriding(spark, settings))
 
 
 @pytest.fixture

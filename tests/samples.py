@@ -31,10 +31,12 @@ def frame(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
 
 
 def land(folder: Path, table: InputTable, *rows: dict) -> None:
-    """Add one file of rows to a table of the landing area in `folder`."""
+    """Add one file of rows to a table of the landing area in `folder`. A stream sees it only once it is whole."""
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_rows(table.schema, rows), files / f"part-{len(list(files.iterdir()))}.parquet")
+    name, unfinished = f"part-{len(list(files.iterdir()))}.parquet", files / "_unfinished"
+    pq.write_table(arrow_rows(table.schema, rows), unfinished)
+    unfinished.rename(files / name)
 
 
 def values(rows: DataFrame, *columns: str) -> list:

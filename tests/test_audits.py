@@ -1,3 +1,5 @@
+"""The audits. All phones and addresses are made up."""
+
 import json
 
 from optledger.audits import jobs, jobs_sql

@@ -1,3 +1,5 @@
+"""The commands, as a scheduler would call them."""
+
 import pytest
 
 from optledger.cli import JOBS, delivery_limits, main, plain_time, reload_start, source_choice
@@ -41,7 +43,7 @@ def test_the_scheduler_learns_of_a_held_build_and_of_its_recovery(run, places, t
     (tmp_path / "sources.csv").write_text(",".join(REGISTRY.names) + "\n1,,,,,,true,")
     status, printed = run(f"build {places} --sources daily --registry-csv {tmp_path}/sources.csv --invocation-id first")
     assert status == 1 and "target_source_registered 1 offending rows" in printed
-    assert run(f"status {warehouse}")[0] == 1
+    assert (run(f"status {warehouse}")[0], run(f"check {warehouse}")[0]) == (1, 1)
 
     assert run(f"build {places} --sources 2 --reload-from 2026-01-01")[0] == 0
     assert run(f"status {warehouse}")[0] == 0
@@ -81,5 +83,8 @@ def test_a_job_is_run_by_its_name(run, spark, sample, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/result"), "status") == ["pass"] * 9
 
 
-def test_every_job_says_what_it_does():
-    assert all(job.__doc__ for job in JOBS.values())
+def test_the_help_says_what_every_job_does(capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "--help"])
+    described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.split("jobs:\n")[1].splitlines())
+    assert described.keys() == JOBS.keys()

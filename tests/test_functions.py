@@ -1,3 +1,5 @@
+"""Column expressions. The phones, addresses and corrupt texts are made up for the tests."""
+
 import re
 from contextlib import suppress
 from datetime import datetime

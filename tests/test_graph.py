@@ -1,3 +1,5 @@
+"""The graph operators against a plain breadth-first search."""
+
 import random
 from collections import defaultdict
 from itertools import pairwise

@@ -1,4 +1,4 @@
-"""Staging, history, target and view, each on its own."""
+"""Staging, history, target and view, each on its own. All phones and addresses are made up."""
 
 import random
 

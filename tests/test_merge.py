@@ -1,3 +1,5 @@
+"""Merges, column contracts and versioning, on tables of two or three columns."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""The run log, and the reports on the build and its feeds."""
+
 from datetime import date, timedelta
 
 import pytest
@@ -13,6 +15,7 @@ from optledger.monitoring.summary import recipient_lists, summary_of
 from optledger.monitoring.volume import anomalies, forecast
 from optledger.normalize.jobs_sql import DO_NOT_CALL_OPT_OUTS
 from optledger.operators.frames import small_frame
+from optledger.session import side_by_side
 from optledger.sources.feeds import DNC_PHONES, EXTERNAL_LEADS, LOAN_CONTACTS, SMS_MESSAGES
 from optledger.sources.landing import Landing, read_table
 from optledger.sources.tables import RUN_LOG
@@ -74,6 +77,15 @@ def test_a_failed_step_is_logged_with_those_that_it_held_and_then_raised(spark,
     ]
 
 
+def test_runs_that_end_at_the_same_time_are_all_logged(spark, tmp_path):
+    def record(name: str) -> None:
+        with RunLog(spark, str(tmp_path)).recording(NOW) as run:
+            run.step(MODEL, name, lambda: None)
+
+    side_by_side(spark, record, "abcdef")
+    assert values(RunLog(spark, str(tmp_path)).read(), "node_name") == list("abcdef")
+
+
 def test_health_lists_unhealthy_steps_first(spark):
     log = frame(
         spark,

@@ -1,3 +1,5 @@
+"""The checks, on rows whose flaws are made up for the tests."""
+
 import pytest
 
 from optledger.model import REGISTRY, TARGET

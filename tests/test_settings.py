@@ -1,3 +1,5 @@
+"""Choosing sources and reloads."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Finding and reading the inputs. All rows, the deliberately bad ones too, are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 

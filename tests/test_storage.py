@@ -1,3 +1,5 @@
+"""Tables that change all at once, the lock and scratch space."""
+
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
