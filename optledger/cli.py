@@ -14,7 +14,7 @@ from optledger.compliance import jobs as compliance_jobs
 from optledger.monitoring import jobs as monitoring_jobs
 from optledger.monitoring.freshness import Limits, freshness, freshness_steps
 from optledger.monitoring.run_log import HEALTHY, Run
-from optledger.monitoring.summary import summary_of
+from optledger.monitoring.summary import summary_mail, summary_of
 from optledger.normalize import jobs as normalize_jobs
 from optledger.normalize.catalog import SOURCES
 from optledger.plans import build_jobs, table_jobs
@@ -116,10 +116,15 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _summary(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Print a run's HTML summary, for the scheduler to mail."""
-    html = summary_of(_warehouse(spark, options).run_log.read(), options.invocation_id)
-    print(html or "no such run")
-    return html is not None
+    """Print a run's HTML summary or, given recipients, a whole mail for the scheduler to send."""
+    summary = summary_of(_warehouse(spark, options).run_log.read(), options.invocation_id)
+    if summary is None:
+        print("no such run")
+    elif options.recipients is None:
+        print(summary.html)
+    elif mail := summary_mail(summary, spark.read.parquet(options.recipients), options.env):
+        print(mail)
+    return summary is not None
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -234,10 +239,13 @@ def _parser() -> argparse.ArgumentParser:
     option("--warehouse", help="read its published target, registry and run log in place of the older loader's")
     option("--to", required=True, help="a folder that doesn't exist yet")
 
+    option = command(_summary, warehouse)
+    option("--invocation-id", help="the run; the latest if not given")
+    option("--recipients", help="a Parquet table of notification_id, address and active")
+
     command(_check, warehouse)("--store-failures", action="store_true", help="keep the target rows that break a check")
     command(_validate, landing)
     command(_purge, warehouse)("source", type=int)
     command(_status, warehouse)
-    command(_summary, warehouse)("--invocation-id", help="the run; the latest if not given")
     command(_unused, warehouse)("--keep-versions", type=int, default=2)
     return parser

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optledger.functions.consent import has_phone_length, is_mailable
+from optledger.operators.components import both_ways, connected_components
 from optledger.operators.frames import union_all, with_computed_once
-from optledger.operators.graph import both_ways, connected_components, nearest_origins
 from optledger.operators.keyed import look_up
+from optledger.operators.paths import nearest_origins
 from optledger.sources.feeds import Feed
 from optledger.storage.scratch import keep
 

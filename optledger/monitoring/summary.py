@@ -1,9 +1,16 @@
 """The text and the addressees of the mail that follows a build. Sending it is the scheduler's job."""
 
-from pyspark.sql import DataFrame
+from email.message import EmailMessage
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from optledger.model import WHOLE, shape
 from optledger.monitoring.run_log import HEALTHY
+from optledger.operators.frames import small_frame
+
+# The notification whose recipients get the run summary.
+SUMMARY_NOTIFICATION = 14
 
 _HEADINGS = ("Model", "Type", "Status", "Rows", "Seconds")
 _TABLE = '<table border="2"><tr>' + "".join(f"<th>{heading}</th>" for heading in _HEADINGS) + "</tr>%s</table>"
@@ -26,12 +33,11 @@ def run_summaries(run_log: DataFrame) -> DataFrame:
     )
 
 
-def summary_of(run_log: DataFrame, invocation_id: str | None = None) -> str | None:
-    """The HTML table of one run, by default the latest; None if the log lacks it."""
+def summary_of(run_log: DataFrame, invocation_id: str | None = None) -> Row | None:
+    """The summary of one run, by default the latest; None if the log lacks it."""
     latest = run_log.select(F.max(F.struct("logged_at", "invocation_id"))["invocation_id"])
     wanted = latest.scalar() if invocation_id is None else invocation_id
-    summary = run_summaries(run_log.where(F.col("invocation_id") == wanted)).first()
-    return summary and summary.html
+    return run_summaries(run_log.where(F.col("invocation_id") == wanted)).first()
 
 
 def recipient_lists(notifications: DataFrame, recipients: DataFrame) -> DataFrame:
@@ -45,3 +51,16 @@ def recipient_lists(notifications: DataFrame, recipients: DataFrame) -> DataFram
         .fillna({"recipients": ""})
         .withColumn("should_send", F.col("recipients") != "")
     )
+
+
+def summary_mail(summary: Row, recipients: DataFrame, environment: str) -> EmailMessage | None:
+    """A run's summary, addressed to those who subscribe to it; None if nobody does."""
+    subscription = small_frame(recipients.sparkSession, [(SUMMARY_NOTIFICATION,)], shape(notification_id=WHOLE))
+    listed = recipient_lists(subscription, recipients).first()
+    if not listed.should_send:
+        return None
+    mail = EmailMessage()
+    mail["To"] = listed.recipients
+    mail["Subject"] = f"[{environment}] consent build: {summary.issues} of {summary.step_count} steps need a look"
+    mail.set_content(summary.html, subtype="html")
+    return mail

@@ -30,6 +30,9 @@ _MIN_SLICES = 8
 _SLICES_PER_PARTITION = 8
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+_UP_TO_HERE = (Window.unboundedPreceding, 0)
+_BEFORE_HERE = (Window.unboundedPreceding, -1)
+
 _last_non_null = partial(F.last, ignorenulls=True)
 
 
@@ -44,6 +47,25 @@ class _Cuts:
     def point(self, index: Column) -> Column:
         return F.get(self.lists.select("points").scalar(), index)
 
+    def slices(self) -> DataFrame:
+        ranges = self.lists.select(F.inline("hot_keys"))
+        return ranges.select("_first_cut", F.explode(F.sequence("_first_cut", "_end_cut")).alias("_slice"))
+
+
+@dataclass(frozen=True)
+class _Carry:
+    """How a `value` crosses cuts.
+
+    Its non-null occurrences are summed up `per_slice`, those summaries are folded `over_slices`
+    that come earlier in the given `direction`, and `combine` joins that to a row's own result.
+    """
+
+    value: Column
+    per_slice: Column
+    over_slices: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
+    direction: Callable[[str], Column] = F.asc
+
 
 @dataclass(frozen=True)
 class SlicedWindow:
@@ -85,60 +107,60 @@ class SlicedWindow:
 
     def previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The value on the key's preceding row; null for its first."""
-        return self._neighbour(rows, name, value, F.lag, F.max_by)
+        return self._neighbour(rows, name, value, F.lag, self._last_before)
 
     def following(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The value on the key's next row; null for its last."""
-        return self._neighbour(rows, name, value, F.lead, F.min_by)
+        return self._neighbour(rows, name, value, F.lead, self._first_after)
 
     def last_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The last non-null value up to and including this row."""
-        return self._running(rows, name, value, _last_non_null, self._known(F.max_by, value), F.coalesce)
+        inside = _last_non_null(value).over(self._within_slice().rowsBetween(*_UP_TO_HERE))
+        return self._stitch(rows, name, inside, self._last_before(value))
 
     def next_known(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The first non-null value after this row.
 
         It looks back in reverse order, because Spark rescans a frame that reaches forward for every row.
         """
-        before = (Window.unboundedPreceding, -1)
-        inside = _last_non_null(value).over(self._within_slice(F.desc_nulls_first).rowsBetween(*before))
-        carry = _last_non_null("_summary").over(_across_slices(F.desc).rowsBetween(*before))
-        return self._stitch(rows, name, inside, self._known(F.min_by, value), carry, F.coalesce)
+        inside = _last_non_null(value).over(self._within_slice(F.desc_nulls_first).rowsBetween(*_BEFORE_HERE))
+        return self._stitch(rows, name, inside, self._first_after(value))
 
     def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The greatest non-null value up to and including this row."""
-        return self._running(rows, name, value, F.max, F.max(value), F.greatest)
+        inside = F.max(value).over(self._within_slice().rowsBetween(*_UP_TO_HERE))
+        return self._stitch(rows, name, inside, _Carry(value, F.max(value), F.max, F.greatest))
 
     def running_sum(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """The sum up to and including this row, with null counting as 0."""
-        value = F.zeroifnull(value)
-        return self._running(rows, name, value, F.sum, F.sum(value), lambda own, carried: own + F.zeroifnull(carried))
+        inside = F.zeroifnull(F.sum(value).over(self._within_slice().rowsBetween(*_UP_TO_HERE)))
+        carry = _Carry(value, F.sum(value), F.sum, lambda own, carried: own + F.zeroifnull(carried))
+        return self._stitch(rows, name, inside, carry)
 
-    def _neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable, edge: Callable) -> DataFrame:
+    def _neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable, nearest: Callable) -> DataFrame:
         # The struct tells a neighbour whose value is null from no neighbour in this slice.
         boxed = F.struct(value.alias("value"))
-        inside, carry = shift(boxed).over(self._within_slice()), shift("_summary").over(_across_slices())
-        found = self._stitch(rows, name, inside, edge(boxed, self._place()), carry, F.coalesce)
+        found = self._stitch(rows, name, shift(boxed).over(self._within_slice()), nearest(boxed))
         return found.withColumn(name, F.col(name)["value"])
 
-    def _running(
-        self, rows: DataFrame, name: str, value: Column, fold: Callable, summary: Column, combine: Callable
-    ) -> DataFrame:
-        inside = fold(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, 0))
-        carry = fold("_summary").over(_across_slices().rowsBetween(Window.unboundedPreceding, -1))
-        return self._stitch(rows, name, inside, summary, carry, combine)
-
-    def _stitch(
-        self, rows: DataFrame, name: str, inside: Column, summary: Column, carry: Column, combine: Callable
-    ) -> DataFrame:
-        """Combine the result `inside` each slice with the `carry` over the `summary` of the key's other slices."""
+    def _last_before(self, value: Column) -> _Carry:
+        return _Carry(value, F.max_by(value, self._place()), _last_non_null, F.coalesce)
+
+    def _first_after(self, value: Column) -> _Carry:
+        return _Carry(value, F.min_by(value, self._place()), _last_non_null, F.coalesce, F.desc)
+
+    def _stitch(self, rows: DataFrame, name: str, inside: Column, carry: _Carry) -> DataFrame:
+        """Combine the result `inside` each slice with what is carried over from the key's other slices."""
         if self.cuts is None:
             return rows.withColumn(name, inside)
         sliced, slice_id = self._with_slice(rows), ["_first_cut", "_slice"]
-        summaries = sliced.where("_first_cut IS NOT NULL").groupBy(*slice_id).agg(summary.alias("_summary"))
-        carries = summaries.select(*slice_id, carry.alias("_carried"))
+        contributing = sliced.where(F.isnotnull("_first_cut") & carry.value.isNotNull())
+        summaries = contributing.groupBy(*slice_id).agg(carry.per_slice.alias("_summary"))
+        others = Window.partitionBy("_first_cut").orderBy(carry.direction("_slice")).rowsBetween(*_BEFORE_HERE)
+        carried = carry.over_slices("_summary").over(others).alias("_carried")
+        carries = self.cuts.slices().join(summaries, slice_id, "left").select(*slice_id, carried)
         stitched = sliced.join(F.broadcast(carries), slice_id, "left")
-        return stitched.select(*rows.columns, combine(inside, F.col("_carried")).alias(name))
+        return stitched.select(*rows.columns, carry.combine(inside, F.col("_carried")).alias(name))
 
     def _with_cut_range(self, rows: DataFrame) -> DataFrame:
         """Give the rows of hot keys their key's `_first_cut` and `_end_cut`."""
@@ -184,9 +206,6 @@ class SlicedWindow:
         lists, _, most = keep(lists, per_key=F.max("per_key"), ties=F.max("ties"))
         return _Cuts(lists, most["per_key"], most["ties"] > 1) if most["per_key"] else None
 
-    def _known(self, edge: Callable, value: Column) -> Column:
-        return edge(value, F.when(value.isNotNull(), self._place()))
-
     def _place(self) -> Column:
         """A struct that sorts as the order does; structs alone would put nulls first."""
         return F.struct(*(part for name in self.order for part in (F.isnull(name).alias(f"no_{name}"), name)))
@@ -194,7 +213,3 @@ class SlicedWindow:
     def _within_slice(self, direction: Callable = F.asc_nulls_last) -> WindowSpec:
         partition = [*self.key, "_slice"] if self.cuts else self.key
         return Window.partitionBy(*partition).orderBy(*map(direction, self.order))
-
-
-def _across_slices(direction: Callable = F.asc) -> WindowSpec:
-    return Window.partitionBy("_first_cut").orderBy(direction("_slice"))

@@ -1,14 +1,15 @@
 """The graph operators against a plain breadth-first search."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 
 from optledger.model import TEXT, shape
+from optledger.operators.components import connected_components, in_blocks
 from optledger.operators.frames import small_frame
-from optledger.operators.graph import connected_components, nearest_origins
+from optledger.operators.paths import nearest_origins
 from tests.samples import values
 
 LINK = shape(node=TEXT, neighbour=TEXT)
@@ -46,16 +47,24 @@ def test_components_of_chains_stars_and_lone_nodes(spark):
         assert sorted(nodes) == sorted(distances(links, nodes[0]))
 
 
+def test_a_long_chain_is_cut_into_few_blocks_and_a_short_one_is_not_cut(spark):
+    links = chain("long", 400) + chain("short", 10)
+    blocks = values(in_blocks(small_frame(spark, links, LINK), max_links=50), "node", "block")
+    sizes = Counter(block for _, block in blocks)
+    assert len(blocks) == len(links) and len(sizes) < 40 and max(sizes.values()) <= 100
+    assert len({block for node, block in blocks if node.startswith("short")}) == 1
+
+
 @pytest.mark.parametrize(
     ("length", "limits"),
     [
         pytest.param(4, {}, id="hop by hop"),
-        pytest.param(200, {"hops_one_by_one": 1}, id="long chains finished in tasks"),
-        pytest.param(9, {"hops_one_by_one": 1, "max_links_per_task": 8}, id="large components still hop by hop"),
+        pytest.param(200, {"hops_one_by_one": 1}, id="a block per component"),
+        pytest.param(30, {"hops_one_by_one": 0, "links_per_block": 20}, id="paths that cross between blocks"),
     ],
 )
 def test_nearest_origins_equal_a_search_from_every_origin(spark, length, limits):
-    links = chain("a", length) + chain("b", 7) + scattered(2, 40, 25)
+    links = chain("a", length) + chain("b", 7) + scattered(2, 40, 50)
     origins = ["a0000", "b0000", "b0006", "n1", "n2", "n3", "n4", "unlinked"]
     nearest = {}
     for origin in origins:

@@ -11,7 +11,7 @@ from optledger.monitoring import jobs, jobs_sql
 from optledger.monitoring.freshness import Limits, freshness
 from optledger.monitoring.health import failure_streaks, health
 from optledger.monitoring.run_log import MODEL, RunLog
-from optledger.monitoring.summary import recipient_lists, summary_of
+from optledger.monitoring.summary import recipient_lists, summary_mail, summary_of
 from optledger.monitoring.volume import anomalies, forecast
 from optledger.normalize.jobs_sql import DO_NOT_CALL_OPT_OUTS
 from optledger.operators.frames import small_frame
@@ -111,18 +111,24 @@ def test_a_warning_ends_a_failure_streak(spark):
 def test_the_summary_is_that_of_the_latest_run_unless_another_is_named(spark):
     latest = log_entry("target", "success", "2026-06-02", rows_affected=12, execution_seconds=0.25)
     log = frame(spark, LOG_ENTRY, log_entry("target", "error", "2026-06-01"), latest)
-    assert summary_of(log).endswith("<td>model</td><td>success</td><td>12</td><td>0.3</td></tr></table>")
-    assert summary_of(log, "2026-06-01").endswith("<td>error</td><td></td><td>1.0</td></tr></table>")
+    assert summary_of(log).html.endswith("<td>model</td><td>success</td><td>12</td><td>0.3</td></tr></table>")
+    assert summary_of(log, "2026-06-01").html.endswith("<td>error</td><td></td><td>1.0</td></tr></table>")
     assert summary_of(log, "unknown") is None
 
 
-def test_only_active_recipients_of_known_notifications_are_listed(spark):
+def test_only_active_recipients_of_known_notifications_get_mail(spark):
     # The addresses are made up.
     people = [(14, "bo@x.example", True), (14, "ann@x.example", True), (15, "cy@x.example", None), (16, "di", True)]
     recipients = spark.createDataFrame(people, "notification_id long, address string, active boolean")
     lists = recipient_lists(spark.range(14, 16).toDF("notification_id"), recipients)
     assert sorted(bag(lists)) == [(14, "ann@x.example,bo@x.example", True), (15, "", False)]
 
+    summary = summary_of(frame(spark, LOG_ENTRY, log_entry("target", "error", "2026-06-01")))
+    mail = summary_mail(summary, recipients, "PRD")
+    assert (mail["To"], mail.get_content().strip()) == ("ann@x.example, bo@x.example", summary.html)
+    assert mail["Subject"] == "[PRD] consent build: 1 of 1 steps need a look"
+    assert summary_mail(summary, recipients.where("notification_id <> 14"), "PRD") is None
+
 
 def test_freshness_turns_exactly_at_each_deliverys_own_limits(spark, tmp_path):
     land(tmp_path, DNC_PHONES, dnc_entry("D1", "1", "2026-06-30 00:00:01"))
