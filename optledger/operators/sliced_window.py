@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from optledger.operators.frames import with_computed_once
 from optledger.operators.keyed import look_up
 from optledger.storage.scratch import keep
 
@@ -178,7 +179,8 @@ class SlicedWindow:
             is_past = (probe < F.col("_end_cut")) & (self.cuts.point(probe)["place"] < place)
             sliced = sliced.withColumn("_slice", F.when(is_past, probe + 1).otherwise(at))
         if not self.cuts.has_ties:
-            return sliced.drop("_place", "_end_cut")
+            # A filter on the slice that was pushed through the search would grow severalfold with each step.
+            return with_computed_once(sliced, "_slice", at).drop("_place", "_end_cut")
         # So many rows tie that they fill several slices. They are dealt out among those, and the
         # deal is written down so that the summary and every retried task see the same one.
         cut = self.cuts.point(at)

@@ -79,6 +79,15 @@ def test_one_key_is_numbered_by_many_tasks(spark, tiny_slices, fixed_partitions,
     assert largest_task_share(numbered, "number") < 0.3
 
 
+def test_the_plan_stays_small_with_thousands_of_cuts(spark, tiny_slices, configure):
+    configure({"spark.sql.shuffle.partitions": 2000})
+    rows = spark.range(40_000).selectExpr("id % 2 AS key", "id AS time")
+    window = SlicedWindow.fit(rows, ["key"], ["time"])
+    shifted = window.previous(rows, "before", F.col("time"))
+    assert window.cuts.most_per_key > 5000 and len(plan_of(shifted)) < 100_000
+    assert values(shifted.where("NOT before <=> time - 2"), "time", "before") == [(0, None), (1, None)]
+
+
 def test_without_a_hot_key_the_window_is_a_plain_one(spark, tiny_slices):
     rows = spark.range(3000).selectExpr("id AS key", "0 AS time")
     assert SlicedWindow.fit(rows, ["key"], ["time"]).cuts is None
