@@ -73,8 +73,9 @@ def run_log_append(
 
 def run_health_report(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Publish each step's last status, time since success and weekly figures for this session, failures first."""
-    health.health(read_table(spark, location, RUN_LOG), now).createOrReplaceTempView(HEALTH_VIEW_NAME)
-    return spark.table(HEALTH_VIEW_NAME)
+    report = health.health(read_table(spark, location, RUN_LOG), now)
+    report.createOrReplaceTempView(HEALTH_VIEW_NAME)
+    return report
 
 
 def run_summary_report(spark: SparkSession, location: Location) -> DataFrame:

@@ -116,8 +116,9 @@ def legacy_served(spark: SparkSession, location: Location, now: datetime = PERIO
 
 def serving_view(spark: SparkSession, location: Location, now: datetime = PERIOD_END) -> DataFrame:
     """Publish the clean layer over the older loader's table, for this session."""
-    legacy_served(spark, location, now).createOrReplaceTempView(SERVING_VIEW_NAME)
-    return spark.table(SERVING_VIEW_NAME)
+    view = legacy_served(spark, location, now)
+    view.createOrReplaceTempView(SERVING_VIEW_NAME)
+    return view
 
 
 def _staged(spark: SparkSession, location: Location) -> DataFrame:

@@ -1,5 +1,8 @@
 """The commands, as a scheduler would call them."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from optledger.cli import JOBS, delivery_limits, main, plain_time, reload_start, source_choice
@@ -88,3 +91,8 @@ def test_the_help_says_what_every_job_does(capsys):
         main(["job", "--help"])
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.split("jobs:\n")[1].splitlines())
     assert described.keys() == JOBS.keys()
+
+
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == JOBS.keys()
