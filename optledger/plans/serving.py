@@ -64,7 +64,7 @@ def served(target: DataFrame, registry: DataFrame, now: datetime) -> DataFrame:
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
     """Define a view: in the catalog if the name has a schema, else for this session."""
-    lifetime = "" if "." in name else "TEMPORARY"
+    lifetime = "" if _has_schema(name) else "TEMPORARY"
     spark.sql(f"CREATE OR REPLACE {lifetime} VIEW {name} AS {query}")
 
 
@@ -106,6 +106,13 @@ class ServingView:
 
     def register(self) -> None:
         """Make the published rows available to SQL under the view's name."""
+        if not _has_schema(self.name):
+            self.read().createOrReplaceTempView(self.name)
+            return
         release = self.release()
         target, registry = self._target.as_sql(release["target"]), self._registry.as_sql(release["registry"])
         create_view(self._target.spark, self.name, _VIEW.format(target=target, registry=registry, now=release["now"]))
+
+
+def _has_schema(name: str) -> bool:
+    return "." in name

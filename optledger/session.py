@@ -56,10 +56,3 @@ def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Itera
     with ThreadPoolExecutor() as threads:
         futures = [threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
-
-
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    return unset

@@ -40,9 +40,11 @@ class Landing:
         return replace(self, landed_before=time)
 
     def path(self, table: InputTable) -> str:
+        """Where the table lies in this environment."""
         return self.elsewhere.get(table.name, self._usual_path(table)).replace("{env}", self.environment)
 
     def has(self, table: InputTable) -> bool:
+        """Whether the table is there right now."""
         return table.name in self.stand_ins or self._exists(table)
 
     def can_stream(self, table: InputTable) -> bool:
@@ -76,12 +78,13 @@ class Landing:
         """
         if not self.has(table):
             return [table.name]
-        found = self.stand_ins[table.name] if table.name in self.stand_ins else self._as_found(table)
+        found = self.stand_ins[table.name] if table.name in self.stand_ins else self._as_last_delivered(table)
         present = {name.lower() for name in found.columns}
         if lost := [f"{table.name}.{name}" for name in table.schema.names if name.lower() not in present]:
             raise ContractError(lost, [], [])
         deliveries = table.deliveries if isinstance(table, Feed) else ()
-        return [f"{table.name} {name}" for name in deliveries if found.where(F.col("feed") == name).isEmpty()]
+        absent = [name for name in deliveries if self.read(table).where(F.col("feed") == name).isEmpty()]
+        return [f"{table.name} {name}" for name in absent]
 
     def _usual_path(self, table: InputTable) -> str:
         return f"{self.location}/{table.name}.parquet"
@@ -92,8 +95,14 @@ class Landing:
     def _is_folder(self, table: InputTable) -> bool:
         return Folder(self.spark, self.path(table)).is_folder()
 
-    def _as_found(self, table: InputTable) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    def _as_last_delivered(self, table: InputTable) -> DataFrame:
+        """The newest file, which is where a change of columns shows first."""
+        path = self.path(table)
+        if not self._is_folder(table):
+            return self.spark.read.parquet(path)
+        files = self.spark.read.format("binaryFile").load(path)
+        (newest,) = files.agg(F.max_by("path", "modificationTime")).first()
+        return self.spark.read.option("basePath", path).parquet(newest) if newest else self._as_declared(table)
 
     def _as_declared(self, table: InputTable) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table))
@@ -117,11 +126,11 @@ class CatalogLanding(Landing):
     def _is_folder(self, table: InputTable) -> bool:
         return self.spark.catalog.getTable(self.path(table)).tableType != "VIEW"
 
-    def _as_found(self, table: InputTable) -> DataFrame:
+    def _as_last_delivered(self, table: InputTable) -> DataFrame:
         return self.spark.table(self.path(table))
 
     def _as_declared(self, table: InputTable) -> DataFrame:
-        return self._as_found(table).to(table.schema)
+        return self._as_last_delivered(table).to(table.schema)
 
     def _as_stream(self, table: InputTable, reader: DataStreamReader) -> DataFrame:
         return reader.table(self.path(table)).to(table.schema)

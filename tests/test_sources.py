@@ -37,11 +37,19 @@ def test_absent_tables_and_deliveries_are_named(spark, tmp_path):
     assert landing.inspect(DNC_PHONES) == ["dnc_phones"]
 
 
-def test_a_renamed_flag_is_refused_rather_than_read_as_an_opt_in(spark, sample, tmp_path):
-    renamed = Landing(spark, sample).read(EXTERNAL_LEADS).withColumnRenamed("email_opt_in", "may_mail")
-    renamed.write.parquet(f"{tmp_path}/external_leads.parquet")
+def test_a_flag_renamed_in_the_last_delivery_is_refused_rather_than_read_as_an_opt_in(spark, sample, tmp_path):
+    leads, folder = Landing(spark, sample).read(EXTERNAL_LEADS), tmp_path / "in box" / "external_leads.parquet"
+    landing = Landing(spark, str(folder.parent))
+    folder.mkdir(parents=True)
+    assert landing.inspect(EXTERNAL_LEADS) == []
+
+    leads.write.parquet(f"{folder}/day=1")
+    assert landing.inspect(EXTERNAL_LEADS) == []
+    assert landing.read(EXTERNAL_LEADS).schema == EXTERNAL_LEADS.schema
+
+    leads.withColumnRenamed("email_opt_in", "may_mail").write.parquet(f"{folder}/day=2")
     with pytest.raises(ContractError, match="external_leads.email_opt_in"):
-        Landing(spark, str(tmp_path)).inspect(EXTERNAL_LEADS)
+        landing.inspect(EXTERNAL_LEADS)
 
 
 def test_a_catalog_view_can_join_deliveries_that_arrive_as_separate_tables(spark):
