@@ -178,15 +178,22 @@ class SlicedWindow:
             probe = at + (2**bit - 1)
             is_past = (probe < F.col("_end_cut")) & (self.cuts.point(probe)["place"] < place)
             sliced = sliced.withColumn("_slice", F.when(is_past, probe + 1).otherwise(at))
-        if not self.cuts.has_ties:
-            # A filter on the slice that was pushed through the search would grow severalfold with each step.
-            return with_computed_once(sliced, "_slice", at).drop("_place", "_end_cut")
-        # So many rows tie that they fill several slices. They are dealt out among those, and the
-        # deal is written down so that the summary and every retried task see the same one.
+        # A filter on the slice that was pushed through the search would grow severalfold with each step.
+        sliced = with_computed_once(sliced, "_slice", at)
+        return (self._deal_out_ties(sliced) if self.cuts.has_ties else sliced).drop("_place", "_end_cut")
+
+    def _deal_out_ties(self, sliced: DataFrame) -> DataFrame:
+        """Spread rows over several slices if so many of them tie that they fill those.
+
+        The deal is written down, so that the summary and every retried task see the same one.
+        """
+        at = F.col("_slice")
         cut = self.cuts.point(at)
-        on_cut = (at < F.col("_end_cut")) & (cut["place"] == place)
-        dealt = at + F.pmod(F.xxhash64(F.monotonically_increasing_id()), cut["ties"]).cast("int")
-        return keep(sliced.withColumn("_slice", F.when(on_cut, dealt).otherwise(at)).drop("_place", "_end_cut")).rows
+        on_cut = (at < F.col("_end_cut")) & (cut["place"] == F.col("_place"))
+        counted = sliced.withColumn("_ties", F.when(on_cut, cut["ties"]).otherwise(1)).drop("_place")
+        offset = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_ties").cast("int")
+        dealt = keep(counted.where("_ties > 1").withColumn("_slice", at + offset)).rows
+        return counted.where("_ties = 1").unionByName(dealt).drop("_ties")
 
     def _cut(self, sample: DataFrame, per_slice: int) -> _Cuts | None:
         """Every `per_slice`-th sampled row of a key is a cut, so small keys get none."""

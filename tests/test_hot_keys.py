@@ -79,6 +79,15 @@ def test_one_key_is_numbered_by_many_tasks(spark, tiny_slices, fixed_partitions,
     assert largest_task_share(numbered, "number") < 0.3
 
 
+def test_copies_between_other_rows_hand_values_on_exactly_once(spark, tiny_slices):
+    rows = spark.range(900).selectExpr("id % 2 AS key", "if(id % 3 = 0, 450, id) AS time")
+    window = SlicedWindow.fit(rows, ["key"], ["time"])
+    assert window.cuts.has_ties
+    for function in ("previous", "following", "running_sum"):
+        plain = getattr(SlicedWindow(["key"], ["time"]), function)(rows, "found", F.col("time"))
+        assert bag(getattr(window, function)(rows, "found", F.col("time"))) == bag(plain)
+
+
 def test_the_plan_stays_small_with_thousands_of_cuts(spark, tiny_slices, configure):
     configure({"spark.sql.shuffle.partitions": 2000})
     rows = spark.range(40_000).selectExpr("id % 2 AS key", "id AS time")
