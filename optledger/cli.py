@@ -103,7 +103,7 @@ def _freshness(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _purge(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Take a source out of staging, history and target. Build with --load-new-sources to load it again."""
-    _warehouse(spark, options).purge_source(options.source)
+    _warehouse(spark, options).purge_source(options.source, options.now)
     return True
 
 

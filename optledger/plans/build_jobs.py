@@ -140,7 +140,7 @@ def purge_and_rebuild_source(spark: SparkSession, location: Location, output: st
     landing, sources = landing_at(spark, location), [PRIVACY.id, DO_NOT_CALL.id]
     warehouse = first_quarter(landing, output, sources)
     build(landing, warehouse, BuildSettings(PERIOD_END, sources))
-    warehouse.purge_source(PRIVACY.id)
+    warehouse.purge_source(PRIVACY.id, PERIOD_END + HOUR)
     build(landing, warehouse, BuildSettings(PERIOD_END + HOUR, PRIVACY.id, load_new_sources=True))
     return with_key_hash(warehouse.history.read())
 

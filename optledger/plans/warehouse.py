@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET
 from optledger.monitoring.health import health, health_view_sql
-from optledger.monitoring.run_log import Run, RunLog
+from optledger.monitoring.run_log import MODEL, Run, RunLog
 from optledger.operators.frames import union_all
 from optledger.operators.versions import versions_at
 from optledger.plans.history import pending_sources
@@ -107,15 +107,20 @@ class Warehouse:
             for name, table, key_count in layers
         )
 
-    def purge_source(self, source: int) -> None:
-        """Forget a source, so that loading it again takes over changes in unchecked columns too.
+    def purge_source(self, source: int, time: datetime) -> None:
+        """Forget a source, so that loading it again takes over changes in unchecked columns too, and log that.
 
-        The layers go last to first, so a purge that stops half way is undone by the next build.
+        The layers go last to first, so after a purge that stopped half way the next build serves the source again.
         Readers keep the source's published rows until a build publishes again.
         """
-        with self.locked():
+
+        def purge() -> None:
             for table in (self.target, self.history, self.staging):
                 table.drop_sources([source])
+            run.note(f"source {source} was purged")
+
+        with self.run(time) as run:
+            run.step(MODEL, "purge", purge)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data that neither the newest versions nor the published view need.

@@ -53,7 +53,8 @@ def grade(
 ) -> list[Grade]:
     """Run all checks in one Spark action, which returns one count per check.
 
-    The `settled` sources have passed before and not changed since, so only the registry is held against them.
+    The `settled` sources have passed before and not changed since, so only the checks against the registry
+    read them again.
     """
     counts = []
     for layer, rows in layers.items():

@@ -64,6 +64,10 @@ def step(run, name):
     return found
 
 
+def stop(*_):
+    raise InterruptedError("stopped just before a table's new version would have appeared")
+
+
 def test_warnings_are_logged_and_hold_nothing(site, spark):
     site.land(DNC_PHONES, dnc_entry(None, "555-0100", "2026-01-10", dnc_list=None))
     run = site.build(registered=(2, 3, 9), store_failures=True)
@@ -131,9 +135,6 @@ def test_a_failed_check_keeps_the_last_good_view_until_it_is_mended(site, spark)
 
 
 def test_a_build_that_stops_in_each_layer_in_turn_loses_nothing(site, monkeypatch):
-    def stop(*_):
-        raise InterruptedError("stopped between writing the files and committing them")
-
     site.build()
     for day, layer in enumerate(["staging", "target", "history"], start=1):
         site.land(DNC_PHONES, dnc_entry("D1", ANN, f"2026-02-0{day}", dnc_list=layer.upper()))
@@ -156,12 +157,20 @@ def test_only_a_purge_takes_over_a_change_in_an_unchecked_column(site):
     site.build()
     assert site.served("source_identifier") == [(ANN, "D1"), (BO, "D1"), (MAIL, "L1")]
 
-    site.warehouse.purge_source(DO_NOT_CALL.id)
-    assert site.served() == [ANN, BO, MAIL]
+    site.warehouse.purge_source(DO_NOT_CALL.id, site.today)
+    assert site.logged()["purge"] == "success" and site.served() == [ANN, BO, MAIL]
     site.build(load_new_sources=True)
     assert site.served("source_identifier") == [(ANN, "D2"), (BO, "D1"), (MAIL, "L1")]
 
 
+def test_a_purge_that_stops_half_way_loses_no_served_consent(site, monkeypatch):
+    site.build()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(site.warehouse.staging, "_commit", stop)
+        site.warehouse.purge_source(DO_NOT_CALL.id, site.today)
+    assert site.build(sources=LEADS.id).succeeded and site.served() == [ANN, MAIL]
+
+
 def test_a_build_without_any_feed_succeeds_with_empty_tables(site, tmp_path):
     site.landing = replace(site.landing, location=str(tmp_path / "nothing"))
     run = site.build(known=SOURCES)

@@ -58,7 +58,7 @@ def test_each_flaw_trips_its_own_checks_and_no_other(spark, second_row, expected
     assert findings(spark, consent(), consent(**second_row)) == expected
 
 
-def test_settled_sources_are_held_only_against_the_registry(spark):
+def test_settled_sources_are_checked_only_against_the_registry(spark):
     rows = [consent(), consent(source_system_id=42, channel="FAX"), consent(source_system_id=None)]
     assert findings(spark, *rows, settled=[3, 42]) == {
         "staging_not_null_source_system_id": "fail",
