@@ -3,8 +3,9 @@
 A graph is a frame of links (`node`, `neighbour`) in either direction; a lone node links to itself.
 
 Both come from randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into
-whichever of itself and its neighbours has the lowest hash. With a new hash in each pass, even a
-chain shrinks by a constant factor, so the passes grow with the logarithm of a component's size.
+whichever of itself and its neighbours has the lowest hash. With each new hash, even a chain
+shrinks by a constant factor, so the passes grow with the logarithm of a component's size. A hash
+serves for two passes, which is all that a star of any size needs.
 Every pass is written to scratch space, so plans stay short and a lost executor costs one pass at most.
 """
 
@@ -47,8 +48,8 @@ def in_blocks(links: DataFrame, max_links: int) -> DataFrame:
 
 def _merges(links: DataFrame) -> Iterator[DataFrame]:
     """For each pass, every remaining `node` with the `leader` that it merges into."""
-    for salt in count():
-        leaders = keep(_leaders(links, salt)).rows
+    for done in count():
+        leaders = keep(_leaders(links, salt=done // 2)).rows
         yield leaders
         links, remaining, _ = keep(_contract(links, leaders))
         if remaining == 0:

@@ -30,6 +30,10 @@ class Folder:
         """Whether the path, which must exist, really names a folder and not a file."""
         return self._files.getFileStatus(self._at("")).isDirectory()
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path, which must exist."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def modified_times(self, pattern: str) -> dict[str, float]:
         """The base name of each entry that matches a glob, with its last change in epoch seconds."""
         return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._glob(pattern)}

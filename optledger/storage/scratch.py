@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -28,15 +28,14 @@ def keep(rows: DataFrame, **measures: Column) -> Kept:
     This cuts their lineage and tells the optimizer their real size, by which it decides whether
     to broadcast them. The files last until the enclosing `scratch_scope` ends; outside any, they stay.
     """
-    spark = rows.sparkSession
-    entry = _reserve(spark)
-    if (scope := _kept_in_scope.get()) is not None:
-        scope.append(entry)
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    rows.observe(observation, F.count("*").alias("_size"), *named).write.parquet(entry.path)
-    measured = observation.get
-    return Kept(spark.read.schema(rows.schema).parquet(entry.path), measured.pop("_size"), measured)
+    return _write(rows, measures, _kept_in_scope.get())
+
+
+def keep_result(compute: Callable[[], DataFrame]) -> Kept:
+    """Keep the rows that `compute` returns, and remove whatever it kept on the way to them."""
+    enclosing = _kept_in_scope.get()
+    with scratch_scope():
+        return _write(compute(), {}, enclosing)
 
 
 @contextmanager
@@ -68,5 +67,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _write(rows: DataFrame, measures: Mapping[str, Column], scope: list[OwnEntry] | None) -> Kept:
+    spark = rows.sparkSession
+    entry = _reserve(spark)
+    if scope is not None:
+        scope.append(entry)
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    rows.observe(observation, F.count("*").alias("_size"), *named).write.parquet(entry.path)
+    measured = observation.get
+    return Kept(spark.read.schema(rows.schema).parquet(entry.path), measured.pop("_size"), measured)
+
+
 def _reserve(spark: SparkSession) -> OwnEntry:
     return Folder(spark, shared_folder(spark)).reserve("optledger")
