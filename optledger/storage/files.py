@@ -30,6 +30,10 @@ class Folder:
         """Whether the path, which must exist, really names a folder and not a file."""
         return self._files.getFileStatus(self._at("")).isDirectory()
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, for programs that don't know the cluster's default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
     def size(self) -> int:
         """The bytes of all files at or under the path, which must exist."""
         return self._files.getContentSummary(self._at("")).getLength()
