@@ -55,17 +55,19 @@ class Run:
         return not any(step.status in (FAIL, ERROR) for step in self.steps)
 
     def step(self, resource_type: str, name: str, action: Callable[[], int | None]) -> None:
-        """Run, time and record an action that returns the number of rows it wrote, if any."""
+        """Run, time and record an action that returns the number of rows it inserted or changed, if any."""
 
         def outcomes() -> list[Step]:
+            started = time.perf_counter()
             rows = action()
-            wrote = [] if rows is None else [f"wrote {rows} rows"]
-            return [Step(resource_type, name, SUCCESS, rows=rows, message="; ".join(wrote + self._notes))]
+            affected = [] if rows is None else [f"{rows} rows affected"]
+            seconds = time.perf_counter() - started
+            return [Step(resource_type, name, SUCCESS, seconds, rows, "; ".join(affected + self._notes))]
 
         self.steps_together(resource_type, [name], outcomes)
 
     def steps_together(self, resource_type: str, names: list[str], outcomes: Callable[[], list[Step]]) -> None:
-        """Record several steps that one action carries out; they share its time equally."""
+        """Record several steps that one call carries out and times. If it raises, all are errors and share its time."""
         if not self.succeeded:
             self.steps += [Step(resource_type, name, SKIPPED) for name in names]
             return
@@ -75,11 +77,11 @@ class Run:
             finished = outcomes()
         except Exception as error:
             self.error = error
-            finished = [Step(resource_type, name, ERROR, message=f"{type(error).__name__}: {error}") for name in names]
-        seconds = (time.perf_counter() - started) / len(names)
+            seconds, message = (time.perf_counter() - started) / len(names), f"{type(error).__name__}: {error}"
+            finished = [Step(resource_type, name, ERROR, seconds, message=message) for name in names]
         for step in finished:
             log.info("%s: %s %s", step.name, step.status, step.message)
-            self.steps.append(step._replace(seconds=seconds))
+        self.steps += finished
 
     def note(self, *remarks: str) -> None:
         """Add to the message of the step that is running."""

@@ -1,6 +1,6 @@
 """One run of the build, from the registry to the published views.
 
-Each layer is stored all or nothing and then checked. A warning changes nothing. A failed
+Each layer is stored all or nothing and then checked as a whole. A warning changes nothing. A failed
 error-level check or an exception holds all later layers, so readers keep the last good view. Each
 layer works out from the stored tables what it has yet to do, so running again is all that a
 restart takes.
@@ -106,7 +106,6 @@ class Steps:
     def __init__(self, warehouse: Warehouse, settings: BuildSettings, run: Run):
         self._warehouse, self._settings, self._run = warehouse, settings, run
         self._staging, self._history, self._target = warehouse.staging, warehouse.history, warehouse.target
-        self._settled = {source for source in warehouse.settled_sources() if settings.leaves_out(source)}
         self._touched: KeyFilter | None = None
 
     def registry(self, rows: DataFrame) -> None:
@@ -152,7 +151,7 @@ class Steps:
         self._run.step(MODEL, "serving_view", lambda: self._warehouse.serving.publish(self._run.time))
 
     def _check(self, checks: Sequence[Check], layer: Mapping[str, DataFrame]) -> None:
-        run_checks(self._run, checks, layer, self._warehouse.registry.read(), self._settled)
+        run_checks(self._run, checks, layer, self._warehouse.registry.read())
 
     def _store_failures(self) -> int:
         return self._warehouse.check_failures.overwrite(failures(self._target.read(), self._warehouse.registry.read()))

@@ -50,7 +50,7 @@ class BuildSettings:
 
     Attributes:
         run_time: stamps new history versions and log rows, and is "now" for the views.
-        sources: which sources to pull. The others are not read, rewritten or, once published, checked again.
+        sources: which sources to pull. The others' feeds are not read, but their stored rows are checked.
         reload: ignored on a first run and on a full refresh, which pull everything anyway.
         full_refresh: replace the pulled sources' staging rows and rebuild the target. History stays.
         load_new_sources: pull all rows of a source that has no watermark; otherwise it pulls none.
@@ -75,10 +75,6 @@ class BuildSettings:
             raise ValueError(f"unknown sources: {sorted(unknown)}")
         return set(known) if chosen is None else chosen
 
-    def leaves_out(self, source: int | None) -> bool:
-        """Whether the run is asked to leave a source alone."""
-        return self.sources is not None and source not in _ids(self.sources)
-
 
 def _ids(choice: SourceChoice) -> set[int] | None:
     if isinstance(choice, str):

@@ -18,13 +18,12 @@ ALLOWED_VALUES = {"channel": CHANNELS, "communication_type": COMMUNICATION_TYPES
 
 @dataclass(frozen=True)
 class Check:
-    """A check of one layer. `against_registry` ones can start to fail on rows that have not changed."""
+    """A check of one layer."""
 
     layer: str
     name: str
     severity: str
     column: str | None = None
-    against_registry: bool = False
 
     @property
     def label(self) -> str:
@@ -76,9 +75,7 @@ STAGING_CHECKS = (
     RowCheck(STAGING_LAYER, "phone_key_format", WARN, offends=rules.is_malformed_phone),
 )
 
-SOURCE_REGISTERED = TableCheck(
-    TARGET_LAYER, "source_registered", ERROR, against_registry=True, findings=rules.unregistered
-)
+SOURCE_REGISTERED = TableCheck(TARGET_LAYER, "source_registered", ERROR, findings=rules.unregistered)
 ONE_ACTIVE_PER_KEY = TableCheck(
     TARGET_LAYER, "one_active_per_key", ERROR, findings=lambda target, _: rules.several_active(target)
 )
@@ -90,7 +87,7 @@ TARGET_CHECKS = (
     *accepted_values(TARGET_LAYER, "channel", "communication_type"),
     SOURCE_REGISTERED,
     ONE_ACTIVE_PER_KEY,
-    TableCheck(TARGET_LAYER, "source_coverage", WARN, against_registry=True, findings=rules.silent_sources),
+    TableCheck(TARGET_LAYER, "source_coverage", WARN, findings=rules.silent_sources),
     RowCheck(TARGET_LAYER, "group_present", WARN, offends=rules.lacks_group),
 )
 

@@ -1,6 +1,8 @@
 """Running many checks at once: counts and grades per check, or the offending rows themselves."""
 
-from collections.abc import Collection, Mapping, Sequence
+import time
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +10,6 @@ from pyspark.sql import functions as F
 
 from optledger.model import TEXT, WHOLE, shape
 from optledger.monitoring.run_log import ERROR, FAIL, PASS, TEST, WARN, Run, Step
-from optledger.operators.frames import union_all
 from optledger.quality import rules
 from optledger.quality.catalog import (
     ONE_ACTIVE_PER_KEY,
@@ -18,16 +19,17 @@ from optledger.quality.catalog import (
     RowCheck,
     TableCheck,
 )
+from optledger.session import side_by_side
 
 GRADE = shape(layer=TEXT, check_name=TEXT, column_name=TEXT, severity=TEXT, failing_rows=WHOLE, status=TEXT)
 
 
 class Grade(NamedTuple):
-    """The result of one check, and the sources that it left out."""
+    """The result of one check, and the time that it took."""
 
     check: Check
     failing_rows: int
-    left_out: Collection[int] = ()
+    seconds: float
 
     @property
     def status(self) -> str:
@@ -42,41 +44,40 @@ class Grade(NamedTuple):
 
     def as_step(self) -> Step:
         """The result as a row of the run log."""
-        remarks = [f"{self.failing_rows} offending rows"] if self.failing_rows else []
-        if self.left_out:
-            remarks.append(f"unchanged sources {sorted(self.left_out)} were not checked again")
-        return Step(TEST, self.check.step_name, self.status, message="; ".join(remarks))
-
-
-def grade(
-    checks: Sequence[Check], layers: Mapping[str, DataFrame], registry: DataFrame, settled: Collection[int] = ()
-) -> list[Grade]:
-    """Run all checks in one Spark action, which returns one count per check.
-
-    The `settled` sources have passed before and not changed since, so only the checks against the registry
-    read them again.
-    """
-    counts = []
-    for layer, rows in layers.items():
-        own = [check for check in checks if check.layer == layer]
-        counts += _counts([check for check in own if check.against_registry], rows, registry)
-        counts += _counts([check for check in own if not check.against_registry], _without(rows, settled), registry)
-    failing = {name: count for names, values in union_all(counts).collect() for name, count in zip(names, values)}
-    return [Grade(check, failing[check.step_name], () if check.against_registry else settled) for check in checks]
-
-
-def run_checks(
-    run: Run,
-    checks: Sequence[Check],
-    layers: Mapping[str, DataFrame],
-    registry: DataFrame,
-    settled: Collection[int] = (),
-) -> list[Grade]:
+        message = f"{self.failing_rows} offending rows" if self.failing_rows else ""
+        return Step(TEST, self.check.step_name, self.status, self.seconds, message=message)
+
+
+def logged_failing_rows() -> Column:
+    """The offending rows that a row of the run log reports; null unless it is a check that was graded."""
+    graded = (F.col("resource_type") == TEST) & F.col("status").isin(PASS, WARN, FAIL)
+    return F.when(graded, F.coalesce(F.regexp_extract("message", r"^(\d+) offending", 1).try_cast("long"), F.lit(0)))
+
+
+def grade(checks: Sequence[Check], layers: Mapping[str, DataFrame], registry: DataFrame) -> list[Grade]:
+    """Run all checks on their whole layers, side by side. A layer's row checks share one scan, and its time."""
+
+    def timed(tally: DataFrame) -> dict[str, tuple[int, float]]:
+        started = time.perf_counter()
+        ((names, counts),) = tally.collect()
+        seconds = (time.perf_counter() - started) / len(names)
+        return {name: (count, seconds) for name, count in zip(names, counts)}
+
+    tallies = [
+        tally
+        for layer, rows in layers.items()
+        for tally in _counts([check for check in checks if check.layer == layer], rows, registry)
+    ]
+    found = ChainMap(*side_by_side(registry.sparkSession, timed, tallies))
+    return [Grade(check, *found[check.step_name]) for check in checks]
+
+
+def run_checks(run: Run, checks: Sequence[Check], layers: Mapping[str, DataFrame], registry: DataFrame) -> list[Grade]:
     """Grade checks as steps of a run. If it has failed already, they are skipped and there are no grades."""
     grades: list[Grade] = []
 
     def outcomes() -> list[Step]:
-        grades.extend(grade(checks, layers, registry, settled))
+        grades.extend(grade(checks, layers, registry))
         return [result.as_step() for result in grades]
 
     run.steps_together(TEST, [check.step_name for check in checks], outcomes)
@@ -128,12 +129,6 @@ def offence_counts(target: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _without(rows: DataFrame, sources: Collection[int]) -> DataFrame:
-    """Each stored file holds one source, so Parquet's statistics skip the others' files whole."""
-    source = F.col("source_system_id")
-    return rows.where(source.isNull() | ~source.isin(*sources)) if sources else rows
-
-
 def _counts(checks: Sequence[Check], rows: DataFrame, registry: DataFrame) -> list[DataFrame]:
     on_rows = {check: F.count_if(check.offends()) for check in checks if isinstance(check, RowCheck)}
     on_table = [check for check in checks if isinstance(check, TableCheck)]

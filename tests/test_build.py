@@ -11,8 +11,8 @@ from optledger.model import REGISTRY, TEXT, TIME, shape
 from optledger.normalize.catalog import DO_NOT_CALL, LEADS, SOURCES, Source
 from optledger.normalize.fan_out import Consent, fan_out
 from optledger.operators.contract import ContractError
-from optledger.plans.build import build
-from optledger.plans.settings import BuildSettings, Reload
+from optledger.plans.build import build, check_tables
+from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSettings, Reload
 from optledger.plans.target import target_rows
 from optledger.plans.warehouse import Warehouse
 from optledger.quality.catalog import ALL_CHECKS
@@ -101,18 +101,30 @@ def test_rows_at_or_below_the_watermark_wait_for_a_reload(site):
     assert [table.count() for table in tables] == [3, 3, 3]
 
 
-def test_a_run_of_one_source_neither_reads_nor_rewrites_nor_rechecks_the_other(site):
+def test_a_run_of_one_source_neither_reads_nor_rewrites_the_other(site):
     site.build()
     first_day, stored = site.today, site.warehouse.target.version()
     (site.inbox / "dnc_phones.parquet" / "a.parquet").write_text("deliberately corrupt, made up for the test")
     site.land(EXTERNAL_LEADS, lead("L1", MAIL, "2026-02-01", email_opt_in="N"))
-    run = site.build(sources=LEADS.id)
+    site.build(sources=LEADS.id)
 
     assert site.served("decision") == [(ANN, "OPT-OUT"), (MAIL, "OPT-OUT")]
     assert values(site.warehouse.served_at(first_day), "object_key", "decision") == [(ANN, "OPT-OUT"), (MAIL, "OPT-IN")]
     assert site.warehouse.target.version().sources_changed_since(stored) == {LEADS.id}
-    assert step(run, "target_one_active_per_key").message == "unchanged sources [2] were not checked again"
-    assert step(run, "target_source_registered").message == ""
+
+
+@pytest.mark.parametrize("preset", [DAILY_SOURCES, HOURLY_SOURCES], ids=["daily", "hourly"])
+def test_a_run_of_some_sources_logs_the_same_grades_as_a_check_of_everything(site, preset):
+    def grades(run) -> dict[str, tuple[str, str]]:
+        return {step.name: (step.status, step.message) for step in run.steps if step.resource_type == "test"}
+
+    site.land(DNC_PHONES, dnc_entry("D2", BO, "2026-01-10", expired_date="2024-01-01"))
+    site.land(EXTERNAL_LEADS, lead("L2", "bo@mail.example", "2026-01-10", source=None))
+    site.build()
+    logged = grades(site.build(known=SOURCES, sources=preset))
+
+    assert logged["view_end_before_start"] == logged["target_group_present"] == ("warn", "1 offending rows")
+    assert logged == grades(check_tables(site.warehouse, BuildSettings(site.today)))
 
 
 def test_a_failed_check_keeps_the_last_good_view_until_it_is_mended(site, spark):

@@ -32,11 +32,11 @@ def test_job_equals_its_sql(spark, job, statement, location):
     assert_matches_sql(job(spark, location), statement, location)
 
 
-def findings(spark, *rows, settled=()) -> dict[str, str]:
+def findings(spark, *rows) -> dict[str, str]:
     """The status of each check that doesn't pass."""
     target, registry = frame(spark, TARGET, *rows), frame(spark, REGISTRY, *listed(3))
     layers = {"staging": target, "target": target, "view": served(target, registry, at("2026-07-01"))}
-    grades = grade(ALL_CHECKS, layers, registry, settled)
+    grades = grade(ALL_CHECKS, layers, registry)
     return {result.check.step_name: result.status for result in grades if result.status != "pass"}
 
 
@@ -58,15 +58,6 @@ def test_each_flaw_trips_its_own_checks_and_no_other(spark, second_row, expected
     assert findings(spark, consent(), consent(**second_row)) == expected
 
 
-def test_settled_sources_are_checked_only_against_the_registry(spark):
-    rows = [consent(), consent(source_system_id=42, channel="FAX"), consent(source_system_id=None)]
-    assert findings(spark, *rows, settled=[3, 42]) == {
-        "staging_not_null_source_system_id": "fail",
-        "target_not_null_source_system_id": "fail",
-        "target_source_registered": "fail",
-    }
-
-
 def test_the_suite_logs_one_row_per_check(spark, awkward, tmp_path):
     grades = jobs.quality_check_suite(spark, awkward, str(tmp_path))
     logged = RunLog(spark, f"{tmp_path}/run_log").read()

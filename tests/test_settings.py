@@ -36,7 +36,6 @@ def test_reload_sources_need_a_single_date(start):
 def test_sources_are_all_one_or_several(choice, selected):
     settings = BuildSettings(NOW, choice)
     assert settings.selected([1, 2, 3]) == selected
-    assert {source for source in (1, 2, 3) if not settings.leaves_out(source)} == selected
 
 
 @pytest.mark.parametrize("settings", [BuildSettings(NOW, 10), BuildSettings(NOW, reload=Reload(DAY, 10))])
