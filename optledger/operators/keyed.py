@@ -10,8 +10,6 @@ from optledger.storage.scratch import keep
 
 # Five million 64-bit hashes make a broadcast table of under 250 MB.
 MAX_BROADCAST_HASHES = 5_000_000
-# Beyond this share of a table, setting the untouched rows aside saves less than it costs.
-SMALL_BATCH_SHARE = 0.05
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -29,9 +27,9 @@ def kept_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return keep(rows.select(*key).distinct()).rows
 
 
-def having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is among the distinct `keys`. A key that holds a null matches nothing."""
-    return _join_unique(rows, keys.select(*key), key, "left_semi")
+def having_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], *, nulls_equal: bool = False) -> DataFrame:
+    """The rows whose key is among the distinct `keys`."""
+    return _join_unique(rows, keys.select(*key), key, "left_semi", nulls_equal)
 
 
 def lacking_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], *, nulls_equal: bool = False) -> DataFrame:
@@ -81,20 +79,6 @@ class KeyFilter:
         """A filter of `count` hashes, or None if they are too many to broadcast."""
         return cls(key, F.broadcast(hashes)) if count <= MAX_BROADCAST_HASHES else None
 
-    @classmethod
-    def of_batch(cls, key: Sequence[str], batch: DataFrame, batch_rows: int, stored_rows: int) -> "KeyFilter | None":
-        """A filter of the batch's keys, or None unless the batch is small, also beside the stored rows."""
-        if batch_rows >= stored_rows * SMALL_BATCH_SHARE:
-            return None
-        return cls.if_small(key, key_hashes(batch, key), batch_rows)
-
     def touched(self, rows: DataFrame) -> DataFrame:
         """All rows of the keys in the filter."""
-        return self._join(rows, "left_semi")
-
-    def untouched(self, rows: DataFrame) -> DataFrame:
-        """All other rows."""
-        return self._join(rows, "left_anti")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.hashes, F.xxhash64(*self.key) == F.col("_key_hash"), how)
+        return rows.join(self.hashes, F.xxhash64(*self.key) == F.col("_key_hash"), "left_semi")

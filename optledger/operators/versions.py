@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optledger.functions.times import moment
+from optledger.operators.contract import extend
 
 
 def open_versions(current: DataFrame, stamp: datetime) -> DataFrame:
@@ -14,31 +15,32 @@ def open_versions(current: DataFrame, stamp: datetime) -> DataFrame:
     return current.withColumns({"valid_from": moment(stamp), "valid_to": F.lit(None).cast("timestamp_ntz")})
 
 
-def advance_versions(
+def version_changes(
     history: DataFrame, current: DataFrame, key: Sequence[str], checked: Sequence[str], stamp: datetime
 ) -> DataFrame:
-    """The history after a run at `stamp` that sees `current`, one row per key without a null.
+    """The versions that a run at `stamp` closes or opens if it sees `current`, one row per key without a null.
 
     A new key opens a version. A key whose `checked` columns differ from its open version closes
-    that and opens another. An unchanged or absent key stays as it is in every column. A second
-    run with the same stamp corrects the first rather than leaving a version of no length.
+    that and opens another. An unchanged or absent key has no change. A new version holds null in
+    the columns that `current` lacks.
 
-    Both sides of the join hold one row per key, so no key is hot; closed versions bypass it.
+    Both sides of the join hold one row per key, so no key is hot.
     """
     details = [name for name in history.columns if name not in key]
     was = history.where("valid_to IS NULL").select(*key, F.struct(*details).alias("old"))
-    now = open_versions(current, stamp).select(*key, F.struct(*details).alias("new"))
-
+    now = extend(open_versions(current, stamp), history.schema).select(*key, F.struct(*details).alias("new"))
     same = " AND ".join(f"old.`{name}` <=> new.`{name}`" for name in checked)
-    opens = F.expr(f"new IS NOT NULL AND (old IS NULL OR NOT ({same}))")
-    old = F.col("old").withField("valid_to", F.when(opens, moment(stamp)))
-    new = F.when(opens, F.col("new"))
-    versions = (
-        was.join(now, list(key), "full")
-        .select(*key, F.inline(F.array(old, new)))
-        .where("valid_from IS NOT NULL AND NOT valid_from <=> valid_to")
+    return (
+        now.join(was, list(key), "left")
+        .where(f"old IS NULL OR NOT ({same})")
+        .select(*key, F.inline(F.array(F.col("old").withField("valid_to", moment(stamp)), "new")))
+        .where("valid_from IS NOT NULL")
     )
-    return history.where("valid_to IS NOT NULL").unionByName(versions)
+
+
+def lasting(versions: DataFrame) -> DataFrame:
+    """Without the versions of no length, so that a second run with the same stamp corrects the first."""
+    return versions.where("NOT valid_from <=> valid_to")
 
 
 def versions_at(history: DataFrame, time: datetime) -> DataFrame:

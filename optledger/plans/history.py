@@ -1,30 +1,37 @@
 """The history layer: every version that a business key's consent has had."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from optledger.functions.consent import business_key_hash
 from optledger.functions.times import next_midnight
 from optledger.model import BUSINESS_KEY, CHECKED_COLUMNS, HISTORY, STAGING, latest_consent_first
 from optledger.operators.keyed import KeyFilter, first_per_key
 from optledger.operators.sliced_window import SlicedWindow
-from optledger.operators.versions import advance_versions, open_versions
-from optledger.storage.scratch import keep
-from optledger.storage.table import Part, Table
+from optledger.operators.versions import lasting, open_versions, version_changes
+from optledger.storage.changes import FOLDER, changeable_rows, keep_located, replace_rows
+from optledger.storage.scratch import keep, scratch_scope
+from optledger.storage.table import BY_TASK, FINAL, Part, Table
 
 
-def keyed_rows(staging: DataFrame) -> DataFrame:
-    """The staging columns of the rows that have a whole business key; others can't be versioned."""
-    return staging.selectExpr(*STAGING.names).dropna(subset=BUSINESS_KEY)
+def history_table(spark: SparkSession, path: str, contract: StructType = HISTORY, *, by_source: bool = True) -> Table:
+    """A history whose closed versions lie apart, where they are only ever appended to."""
+    return Table(spark, path, contract, by_source=by_source, bucket=f"if(valid_to IS NULL, {BY_TASK}, {FINAL})")
 
 
-def current_rows(staging: DataFrame) -> DataFrame:
+def keyed_rows(staging: DataFrame, columns: Sequence[str] = STAGING.names) -> DataFrame:
+    """Some columns of the rows that have a whole business key; others can't be versioned."""
+    return staging.selectExpr(*columns).dropna(subset=BUSINESS_KEY)
+
+
+def current_rows(staging: DataFrame, columns: Sequence[str] = STAGING.names) -> DataFrame:
     """The row that speaks for each business key."""
-    return first_per_key(keyed_rows(staging), BUSINESS_KEY, latest_consent_first())
+    return first_per_key(keyed_rows(staging, columns), BUSINESS_KEY, latest_consent_first())
 
 
 def with_key_hash(rows: DataFrame) -> DataFrame:
@@ -50,21 +57,25 @@ def take_snapshot(
     touched: KeyFilter | None = None,
     **notes: Any,
 ) -> int:
-    """Version the staging rows of all or some sources at `stamp`; returns the rows written.
+    """Version the staging rows of all or some sources at `stamp`; returns the number of versions opened or closed.
 
-    With `touched`, only those keys are ranked and compared, and the rest is copied unshuffled.
+    With `touched`, only those keys are ranked and compared. Closed versions are neither read nor rewritten.
     """
-    if (last := last_stamp(history)) and stamp < last:
+    base, notes = history.version(), {**notes, "stamp": stamp.isoformat()}
+    if (last := last_stamp(history, base.number)) and stamp < last:
         raise ValueError(f"the history has a run at {last}, which is later than {stamp}")
-    stored = history.read(sources)
-    if not history.version().folders:
-        versions = open_versions(current_rows(staging), stamp)
-    elif touched is None:
-        versions = _advance(stored, staging, stamp)
-    else:
-        versions = _advance(touched.touched(stored), touched.touched(staging), stamp)
-        versions = touched.untouched(stored).unionByName(versions)
-    return history.overwrite(versions, sources, stamp=stamp.isoformat(), **notes)
+    columns = [name for name in base.schema.names if name in staging.columns]
+    if not base.folders:
+        return history.append(open_versions(current_rows(staging, columns), stamp), base=base, **notes)
+
+    stored = changeable_rows(history, base, sources)
+    if touched is not None:
+        stored, staging = touched.touched(stored), touched.touched(staging)
+    with scratch_scope():
+        current = current_rows(staging, columns)
+        changes = keep_located(version_changes(stored, current, BUSINESS_KEY, CHECKED_COLUMNS, stamp))
+        versions = lasting(changes.rows).drop(FOLDER)
+        return replace_rows(history, base, changes, [*BUSINESS_KEY, "valid_from"], versions, **notes)
 
 
 def pending_sources(history: Table, staging: Table) -> set[Part]:
@@ -131,10 +142,6 @@ def backfill_daily(history: Table, staging: DataFrame) -> int:
     return history.overwrite(versions_of(succession(staging, run_of_row)), stamp=last_run and last_run.isoformat())
 
 
-def _advance(history: DataFrame, staging: DataFrame, stamp: datetime) -> DataFrame:
-    return advance_versions(history, current_rows(staging), BUSINESS_KEY, CHECKED_COLUMNS, stamp)
-
-
 def _succession(rows: DataFrame, in_time_order: Callable[[DataFrame], tuple[DataFrame, SlicedWindow]]) -> DataFrame:
     challengers, per_key = in_time_order(first_per_key(rows, [*BUSINESS_KEY, "seen_at"], latest_consent_first()))
     ranked = per_key.running_max(challengers, "latest_start", F.col("consent_start_date"))

@@ -14,10 +14,11 @@ from optledger.model import BUSINESS_KEY, UPSERT_KEY, latest_load_first
 from optledger.normalize.catalog import SOURCES, Source, staging_rows
 from optledger.operators.contract import ContractError
 from optledger.operators.keyed import KeyFilter, key_hashes
-from optledger.operators.merge import Merge, upsert, with_batch
+from optledger.operators.merge import Merge, upsert
 from optledger.plans.settings import BuildSettings, Reload
 from optledger.session import side_by_side
 from optledger.sources.landing import Landing
+from optledger.storage.changes import merge_rows
 from optledger.storage.scratch import keep, scratch_scope
 from optledger.storage.table import Table
 
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Staged:
-    """What a staging run did. `touched` holds the business keys that it may have changed, if they are few."""
+    """The `rows` that a staging run inserted or replaced, and the business keys `touched` by it, if they are few."""
 
     rows: int
     touched: KeyFilter | None = None
@@ -78,24 +79,17 @@ def overwrite_records(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return upsert(stored, batch, UPSERT_KEY, latest_load_first())
 
 
-def merge_into(staging: Table, batch: DataFrame, merge: Merge = overwrite_records, **notes: Any) -> Staged:
-    """Merge a batch into the table, rewriting only the sources that it has rows of."""
-    batch, size, measured = keep(batch, sources=F.collect_set(F.struct("source_system_id")))
-    if size == 0:
+def merge_into(
+    staging: Table, batch: DataFrame, merge: Merge = overwrite_records, key: Sequence[str] = UPSERT_KEY, **notes: Any
+) -> Staged:
+    """Merge a batch with the stored rows that share a `key` with it. Only its own sources are read."""
+    kept = keep(batch, sources=F.collect_set(F.struct("source_system_id")))
+    if kept.size == 0:
         return Staged(0)
-    sources = [source for (source,) in measured["sources"]]
-    stored = staging.read(sources)
-
-    batch_keys = KeyFilter.of_batch(UPSERT_KEY, batch, size, staging.count(sources))
-    if batch_keys is None:
-        return Staged(staging.overwrite(merge(stored, batch), sources, **notes))
-
-    displaced = batch_keys.touched(stored)
-    rows = with_batch(batch_keys.untouched(stored), merge(displaced, batch))
+    rows, displaced = merge_rows(staging, kept, key, merge, [source for (source,) in kept.measures["sources"]], **notes)
     # A displaced row may have been the current one of another business key than its successor's.
-    hashes = keep(key_hashes(batch, BUSINESS_KEY).union(key_hashes(displaced, BUSINESS_KEY)).distinct())
-    touched = KeyFilter.if_small(BUSINESS_KEY, hashes.rows, hashes.size)
-    return Staged(staging.overwrite(rows, sources, **notes), touched)
+    hashes = key_hashes(kept.rows, BUSINESS_KEY).union(key_hashes(displaced.rows, BUSINESS_KEY))
+    return Staged(rows, KeyFilter.if_small(BUSINESS_KEY, hashes, kept.size + displaced.size))
 
 
 def preview_reloads(staging: DataFrame, registry: DataFrame, reloads: Mapping[str, Reload]) -> DataFrame:

@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optledger.functions.times import moment
-from optledger.model import HISTORY, STAGING, TARGET
+from optledger.model import STAGING
 from optledger.period import PERIOD_END, QUARTER_START, YEAR_START
-from optledger.plans.history import backfill_daily, current_rows, latest_changes, take_snapshot, with_key_hash
+from optledger.plans.history import (
+    backfill_daily,
+    current_rows,
+    history_table,
+    latest_changes,
+    take_snapshot,
+    with_key_hash,
+)
 from optledger.plans.serving import served
 from optledger.plans.settings import Reload
 from optledger.plans.staging import merge_into, preview_reloads
-from optledger.plans.target import mirror_history
+from optledger.plans.target import mirror_history, target_table
 from optledger.plans.warehouse import SERVING_VIEW_NAME, Warehouse
 from optledger.sources.landing import Location, read_table
 from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
@@ -69,7 +76,7 @@ def latest_per_business_key(spark: SparkSession, location: Location) -> DataFram
 
 def history_snapshot(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The history after a snapshot at the start of each quarter."""
-    history = Table(spark, f"{output_folder(spark, output)}/history", HISTORY)
+    history = history_table(spark, f"{output_folder(spark, output)}/history", by_source=False)
     for stamp, staging in _quarterly_views(spark, location):
         take_snapshot(history, staging, stamp)
     return with_key_hash(history.read())
@@ -83,7 +90,8 @@ def changed_business_keys(spark: SparkSession, location: Location, output: str |
 def target_replace_changed_keys(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The target, kept up with each quarterly snapshot by replacing only the keys that changed."""
     folder = output_folder(spark, output)
-    history, target = Table(spark, f"{folder}/history", HISTORY), Table(spark, f"{folder}/target", TARGET)
+    history = history_table(spark, f"{folder}/history", by_source=False)
+    target = target_table(spark, f"{folder}/target", by_source=False)
     for stamp, staging in _quarterly_views(spark, location):
         take_snapshot(history, staging, stamp)
         with scratch_scope():

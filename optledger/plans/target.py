@@ -1,64 +1,49 @@
 """The target layer: the history in the shape that the older loader's readers know, with `active`."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from optledger.functions.times import moment
-from optledger.model import BUSINESS_KEY, STAGING
-from optledger.operators.frames import union_all
-from optledger.operators.keyed import having_keys, kept_keys, lacking_keys
+from optledger.model import BUSINESS_KEY, TARGET
 from optledger.plans.history import last_stamp
-from optledger.storage.table import Part, Table, Version
+from optledger.storage.changes import changeable_rows, keep_located, replace_rows
+from optledger.storage.table import BY_TASK, FINAL, Table, Version
 
 
-def target_rows(history: DataFrame) -> DataFrame:
-    """One row per version; the open one is active."""
-    return history.selectExpr(*STAGING.names, "valid_to IS NULL AS active")
+def target_table(spark: SparkSession, path: str, contract: StructType = TARGET, *, by_source: bool = True) -> Table:
+    """A target whose inactive rows lie apart, where they are only ever appended to."""
+    return Table(spark, path, contract, by_source=by_source, bucket=f"if(active, {BY_TASK}, {FINAL})")
 
 
-def replace_changed_keys(target: DataFrame, history: DataFrame, last_run: datetime, next_run: datetime) -> DataFrame:
-    """A target that mirrors `last_run`, with all versions of each key changed from `next_run` on in place of its rows.
-
-    Most changed keys are new and have nothing to delete. The few others are written down, so that
-    they are broadcast if they fit and neither table is shuffled.
-    """
-    opened, closed = F.col("valid_from") >= moment(next_run), F.col("valid_to") >= moment(next_run)
-    outdated = kept_keys(history.where((opened | closed) & (F.col("valid_from") <= moment(last_run))), BUSINESS_KEY)
-    earlier_versions = having_keys(history.where(~opened & F.isnotnull("valid_to")), outdated, BUSINESS_KEY)
-    survivors = lacking_keys(target, outdated, BUSINESS_KEY)
-    return union_all([survivors, target_rows(earlier_versions), target_rows(history.where(opened))])
-
-
-def unmirrored_sources(target: Table, history: Table) -> set[Part]:
-    """The sources in which the target lags behind the history."""
-    recorded, mirrored = history.version(), target.version()
-    changed = recorded.sources_changed_since(history.version(_last_mirrored(mirrored)))
-    return changed | (recorded.sources ^ mirrored.sources)
+def target_rows(history: DataFrame) -> DataFrame:
+    """One row per version; the open one is active."""
+    return history.withColumn("active", F.isnull("valid_to")).drop("valid_from", "valid_to", "business_key")
 
 
 def mirror_history(target: Table, history: Table, *, rebuild: bool = False) -> int:
-    """Bring the target up to the history; returns the rows written.
+    """Bring the target up to the history; returns the number of versions that were opened or closed.
 
     The target remembers the history version that it mirrors, so it also picks up the changes of
     runs that stopped before they reached it. One that mirrors none is rebuilt.
     """
-    recorded, mirrored = history.version(), target.version()
-    last_run = last_stamp(history, _last_mirrored(mirrored))
-    if rebuild or last_run is None:
-        return target.overwrite(target_rows(history.read()), history_version=recorded.number)
-    lagging = unmirrored_sources(target, history)
-    if not lagging:
+    recorded, base = history.version(), target.version()
+    mirrored = history.version(base.notes.get("history_version", 0))
+    if rebuild or mirrored.number == 0:
+        rows = target_rows(history.read(number=recorded.number))
+        return target.overwrite(rows, base=base, history_version=recorded.number)
+    if purged := base.sources - recorded.sources:
+        target.drop_sources(purged)
+        base = target.version(base.number + 1)
+    if recorded.folders == mirrored.folders and recorded.sources == base.sources:
         return 0
 
-    on_both_sides = lagging & recorded.sources & mirrored.sources
-    rows = target_rows(history.read(lagging - on_both_sides))
-    if on_both_sides:
-        stored, versions = target.read(on_both_sides), history.read(on_both_sides)
-        next_run = last_stamp(history, _last_mirrored(mirrored) + 1)
-        rows = rows.unionByName(replace_changed_keys(stored, versions, last_run, next_run))
-    return target.overwrite(rows, lagging, history_version=recorded.number)
+    changed = target_rows(_unmirrored_versions(history, recorded, mirrored, base))
+    # A key has one active row on either side, so this join has no hot key.
+    key = [*BUSINESS_KEY, "active"]
+    stored = changeable_rows(target, base, recorded.sources_changed_since(mirrored))
+    outdated = keep_located(stored.join(changed.where("active"), key, "left_semi"))
+    return replace_rows(target, base, outdated, key, changed, history_version=recorded.number)
 
 
 def store_candidate(target: Table, rows: DataFrame) -> int:
@@ -66,5 +51,12 @@ def store_candidate(target: Table, rows: DataFrame) -> int:
     return target.overwrite(rows, history_version=0)
 
 
-def _last_mirrored(target: Version) -> int:
-    return target.notes.get("history_version", 0)
+def _unmirrored_versions(history: Table, recorded: Version, mirrored: Version, target: Version) -> DataFrame:
+    """The versions opened or closed since `mirrored`, which lie in newer folders, and all of the sources it lacks."""
+    lacking = history.read_folders(recorded, history.folders(recorded, recorded.sources - target.sources))
+    newer = [name for name in history.folders(recorded, target.sources) if name not in mirrored.folders]
+    if not newer:
+        return lacking
+    next_run = moment(last_stamp(history, mirrored.number + 1))
+    changed = history.read_folders(recorded, newer).where(F.coalesce("valid_to", "valid_from") >= next_run)
+    return changed.unionByName(lacking)

@@ -13,8 +13,9 @@ from optledger.monitoring.health import health, health_view_sql
 from optledger.monitoring.run_log import MODEL, Run, RunLog
 from optledger.operators.frames import union_all
 from optledger.operators.versions import versions_at
+from optledger.plans.history import history_table
 from optledger.plans.serving import ServingView, create_view, served
-from optledger.plans.target import target_rows
+from optledger.plans.target import target_rows, target_table
 from optledger.sources.landing import Landing
 from optledger.sources.tables import LEGACY_CONSENTS, RUN_LOG, SOURCE_REGISTRY
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
@@ -46,8 +47,8 @@ class Warehouse:
 
         self.registry = Table(spark, f"{path}/registry", REGISTRY)
         self.staging = Table(spark, f"{path}/staging", STAGING, by_source=True)
-        self.history = Table(spark, f"{path}/history", HISTORY, by_source=True)
-        self.target = Table(spark, f"{path}/target", TARGET, by_source=True)
+        self.history = history_table(spark, f"{path}/history")
+        self.target = target_table(spark, f"{path}/target")
         self.check_failures = Table(spark, f"{path}/check_failures")
         self.run_log = RunLog(spark, f"{path}/run_log")
         self.serving = ServingView(f"{path}/serving", prefix + SERVING_VIEW_NAME, self.target, self.registry)

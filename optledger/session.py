@@ -22,7 +22,9 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables are split by a handful of sources; one open file for each spares a sort per task.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # A table has a folder per write, source and bucket; listing a few hundred is quicker than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

@@ -46,6 +46,11 @@ class Folder:
         """The base name of each entry that matches a glob, sorted."""
         return [entry.getPath().getName() for entry in self._glob(pattern)]
 
+    def paths(self, pattern: str) -> list[str]:
+        """The path within this folder of each entry that matches a glob, sorted."""
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._glob(pattern)]
+
     def last_name(self, pattern: str) -> str | None:
         """The last of `names`, without fetching the others."""
         entries = self._glob(pattern)

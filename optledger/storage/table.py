@@ -1,11 +1,12 @@
 """A Parquet table that readers see before or after a write, never in between.
 
 Plain Parquet has no transactions, so nothing is changed in place. Spark writes into a new folder
-under `data/`, and then one small record under `versions/` lists the folders that make up the table.
-A write that stops half way leaves only files that no record names.
+under `data/`, partitioned by source and bucket, and then one small record under `versions/` lists
+the folders that make up the table. A write that stops half way leaves only files that no record
+names. A write that is based on a version which is no longer the current one is refused.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -21,6 +22,12 @@ from optledger.storage.files import Folder, Journal
 # A source id. None stands for rows without one, and for all rows of a table that isn't split.
 Part = int | None
 
+# The bucket of rows that never change again.
+FINAL = -1
+# Each writing task fills its own bucket. That takes no shuffle, makes no more files than the task
+# would anyway, and keeps the rows of one load together, so changes to recent rows spare the old ones.
+BY_TASK = "spark_partition_id() % 256"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -39,19 +46,34 @@ class Version:
         return {source for _, source in self.folders.items() ^ earlier.folders.items()}
 
 
+def bucket_of(folder: str) -> int:
+    """The bucket whose rows a data folder holds."""
+    return int(folder.partition("/bucket=")[2] or 0)
+
+
 class Table:
     """A table at `path`.
 
-    With a `contract`, every write must have exactly its columns. With `by_source`, each
-    `source_system_id` has folders of its own, so a run reads and rewrites only its own sources.
-    Notes passed to a write are committed with the rows and hold until a later write changes them;
-    steps keep their progress there.
+    With a `contract`, every write must have its columns and no others but stored ones. A contract may
+    name more columns than are stored; older rows then hold null in those. With `by_source`, each
+    `source_system_id` has folders of its own. The SQL expression `bucket` splits them further, into
+    the units in which rows are rewritten. Notes passed to a write are committed with the rows and hold
+    until a later write changes them; steps keep their progress there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, contract: StructType | None = None, *, by_source: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        contract: StructType | None = None,
+        *,
+        by_source: bool = False,
+        bucket: str = BY_TASK,
+    ):
         self.spark = spark
         self.contract = contract
         self.by_source = by_source
+        self.bucket = bucket
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, self._folder / "versions")
         self.path = self._folder.path
@@ -65,12 +87,22 @@ class Table:
         if number == 0:
             return Version(0, self.contract or StructType())
         record = self._journal.read(number)
-        return Version(number, StructType.fromJson(record["schema"]), record["folders"], record["notes"])
+        stored = StructType.fromJson(record["schema"])
+        gained = [column for column in self.contract or () if column.name not in stored.names]
+        return Version(number, StructType([*stored, *gained]), record["folders"], record["notes"])
+
+    def folders(self, version: Version, sources: Collection[Part] | None = None) -> list[str]:
+        """The data folders of all or some sources."""
+        return [name for name, source in version.folders.items() if self._covers(sources, source)]
 
     def read(self, sources: Collection[Part] | None = None, *, number: int | None = None) -> DataFrame:
         """The rows of all or some sources. Later writes don't change the frame."""
         version = self.version(number)
-        paths = [self._folder / name for name, source in version.folders.items() if self._covers(sources, source)]
+        return self.read_folders(version, self.folders(version, sources))
+
+    def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of a version's folders."""
+        paths = [self._folder / name for name in folders]
         if not paths:
             return empty_frame(self.spark, version.schema)
         return self.spark.read.schema(version.schema).parquet(*paths)
@@ -86,21 +118,30 @@ class Table:
             return f"(SELECT inline(CAST(array() AS array<{version.schema.simpleString()}>)))"
         return f"parquet.`{self.path}/{{{','.join(version.folders)}}}`"
 
-    def overwrite(self, rows: DataFrame, sources: Collection[Part] | None = None, **notes: Any) -> int:
-        """Replace what `read(sources)` returns, and return the number of rows written."""
-        base = self.version()
-        kept = {name: source for name, source in base.folders.items() if not self._covers(sources, source)}
-        schema, written, count = self._write(rows, base)
+    def overwrite(
+        self, rows: DataFrame, sources: Collection[Part] | None = None, *, base: Version | None = None, **notes: Any
+    ) -> int:
+        """Replace what `read(sources)` returns in the version `base`, by default the current one.
+
+        Returns the number of rows written.
+        """
+        base = base or self.version()
+        schema, written, count = self._write(base, rows)
         if strays := {source for source in written.values() if not self._covers(sources, source)}:
             raise ValueError(f"rows of sources {strays} were written in place of sources {set(sources)}")
-        self._commit(base, schema, kept | written, notes)
+        self._commit(base, schema, self.folders(base, sources), written, notes)
         return count
 
-    def append(self, rows: DataFrame, **notes: Any) -> int:
+    def append(self, rows: DataFrame, *, base: Version | None = None, **notes: Any) -> int:
         """Add rows, and return their number."""
-        base = self.version()
-        schema, written, count = self._write(rows, base)
-        self._commit(base, schema, {**base.folders, **written}, notes)
+        return self.exchange(base or self.version(), (), rows, **notes)
+
+    def exchange(
+        self, base: Version, folders: Collection[str], rows: DataFrame, carried: DataFrame | None = None, **notes: Any
+    ) -> int:
+        """Give up some folders for new `rows` and the rows `carried` over from them; returns the number of new rows."""
+        schema, written, count = self._write(base, rows, carried)
+        self._commit(base, schema, folders, written, notes)
         return count
 
     def drop_sources(self, sources: Collection[Part]) -> None:
@@ -108,15 +149,13 @@ class Table:
         if not self.by_source:
             raise ValueError(f"{self.path} is not split by source")
         base = self.version()
-        if base.sources & set(sources):
-            kept = {name: source for name, source in base.folders.items() if source not in sources}
-            self._commit(base, base.schema, kept, {})
+        if dropped := self.folders(base, sources):
+            self._commit(base, base.schema, dropped, {}, {})
 
     def unused_folders(self, keep: Collection[int]) -> list[str]:
         """The data folders that none of the versions numbered in `keep` needs."""
         needed = {name for number in keep for name in self.version(number).folders}
-        writes = [f"data/{name}" for name in self._folder.names("data/*")]
-        stored = [name for write in writes for name in self._parts_of(write) or [write]]
+        stored = [name for write in self._folder.names("data/*") for name in self._parts_of(f"data/{write}")]
         return [self._folder / name for name in stored if name not in needed]
 
     def _covers(self, sources: Collection[Part] | None, source: Part) -> bool:
@@ -124,27 +163,35 @@ class Table:
             return True
         return source in sources if self.by_source else len(sources) > 0
 
-    def _write(self, rows: DataFrame, base: Version) -> tuple[StructType, dict[str, Part], int]:
+    def _write(
+        self, base: Version, rows: DataFrame, carried: DataFrame | None = None
+    ) -> tuple[StructType, dict[str, Part], int]:
         if self.contract is not None:
-            rows = conform(rows, self.contract)
+            conform(rows.drop(*set(base.schema.names) - set(self.contract.names)), self.contract)
         rows = extend(rows, base.schema)
-        name = f"data/{base.number + 1:010d}-{uuid4().hex[:12]}"
-        observation = Observation()
-        counted = rows.observe(observation, F.count("*").alias("rows"))
-        if self.by_source:
-            # Splitting by a copy leaves the id in the files, so each folder can be read on its own.
-            labelled = counted.selectExpr("*", "source_system_id AS source")
-            labelled.write.partitionBy("source").parquet(self._folder / name)
-        else:
-            counted.write.parquet(self._folder / name)
-        return rows.schema, self._parts_of(name), observation.get["rows"]
+        marked = rows.selectExpr("*", "true AS _is_new")
+        if carried is not None:
+            marked = marked.unionByName(carried, allowMissingColumns=True)
+        name, observation = f"data/{base.number + 1:010d}-{uuid4().hex[:12]}", Observation()
+        # Splitting by a copy leaves the id in the files, so each folder can be read on its own.
+        labels = (f"{'source_system_id' if self.by_source else repr('all')} AS source", f"{self.bucket} AS bucket")
+        labelled = marked.observe(observation, F.count("_is_new").alias("new")).drop("_is_new").selectExpr("*", *labels)
+        labelled.write.partitionBy("source", "bucket").parquet(self._folder / name)
+        return rows.schema, self._parts_of(name), observation.get["new"]
 
     def _parts_of(self, write: str) -> dict[str, Part]:
-        if not self.by_source:
-            return {write: None}
-        labels = (name.removeprefix("source=") for name in self._folder.names(f"{write}/source=*"))
-        return {f"{write}/source={label}": int(label) if label[-1].isdigit() else None for label in labels}
-
-    def _commit(self, base: Version, schema: StructType, folders: Mapping[str, Part], notes: Mapping[str, Any]) -> None:
-        record = {"folders": folders, "notes": {**base.notes, **notes}, "schema": schema.jsonValue()}
+        paths = self._folder.paths(f"{write}/source=*/bucket=*")
+        labels = (path.split("/")[-2].removeprefix("source=") for path in paths)
+        return {path: int(label) if label[-1].isdigit() else None for path, label in zip(paths, labels)}
+
+    def _commit(
+        self,
+        base: Version,
+        schema: StructType,
+        dropped: Collection[str],
+        written: Mapping[str, Part],
+        notes: Mapping[str, Any],
+    ) -> None:
+        kept = {name: base.folders[name] for name in sorted(base.folders.keys() - dropped)}
+        record = {"folders": {**kept, **written}, "notes": {**base.notes, **notes}, "schema": schema.jsonValue()}
         self._journal.add(base.number + 1, record)

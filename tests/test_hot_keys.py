@@ -12,7 +12,7 @@ from optledger.model import TEXT, WHOLE, shape
 from optledger.operators import keyed
 from optledger.operators.as_of import as_of_join
 from optledger.operators.frames import repeat_rows, small_frame
-from optledger.operators.keyed import KeyFilter, first_per_key, lacking_keys, look_up
+from optledger.operators.keyed import KeyFilter, first_per_key, key_hashes, lacking_keys, look_up
 from optledger.operators.sliced_window import SlicedWindow
 from optledger.operators.statistics import exact_medians
 from tests.compare import bag, plan_of
@@ -158,18 +158,15 @@ def test_null_keys_match_only_on_request(spark, nulls_equal, left):
     assert values(lacking_keys(rows, rows.where("NOT key <=> 'b'"), ["key"], nulls_equal=nulls_equal), "key") == left
 
 
-def test_a_key_filter_parts_the_rows_without_shuffling_them(spark):
+def test_a_key_filter_picks_rows_without_shuffling_them(spark):
     rows = spark.range(1000).selectExpr("id % 100 AS key")
-    touched = KeyFilter.of_batch(["key"], spark.range(2).toDF("key"), batch_rows=2, stored_rows=1000)
-    assert values(touched.touched(rows), "key") == [0] * 10 + [1] * 10
-    assert touched.untouched(rows).count() == 980
-    assert "Exchange hashpartitioning" not in plan_of(touched.untouched(rows))
+    few = KeyFilter.if_small(["key"], key_hashes(spark.range(2), ["id"]), count=2)
+    assert values(few.touched(rows), "key") == [0] * 10 + [1] * 10
+    assert "Exchange hashpartitioning" not in plan_of(few.touched(rows))
 
 
 def test_a_large_batch_is_never_broadcast(spark):
-    batch, limit = spark.range(1).toDF("key"), keyed.MAX_BROADCAST_HASHES
-    assert KeyFilter.of_batch(["key"], batch, batch_rows=100, stored_rows=1000) is None
-    assert KeyFilter.of_batch(["key"], batch, batch_rows=limit + 1, stored_rows=limit * 1000) is None
+    assert KeyFilter.if_small(["key"], key_hashes(spark.range(1), ["id"]), keyed.MAX_BROADCAST_HASHES + 1) is None
 
 
 def test_rows_can_be_repeated_any_number_of_times(spark):

@@ -15,7 +15,7 @@ from optledger.plans.serving import served
 from optledger.plans.staging import merge_into
 from optledger.plans.target import mirror_history, target_rows
 from optledger.plans.warehouse import Warehouse
-from optledger.storage.table import Table
+from optledger.storage.table import FINAL, Table, bucket_of
 from tests.compare import assert_matches_sql, bag, each_job
 from tests.samples import at, consent, frame, listed, values
 
@@ -58,18 +58,46 @@ def test_setting_untouched_keys_aside_changes_no_result(spark, tmp_path, monkeyp
 
     stored, batch = records(100, "2026-01-01"), records(12, "2026-02-01")
     results = []
-    for share in (0, 1):
-        monkeypatch.setattr(keyed, "SMALL_BATCH_SHARE", share)
-        warehouse = Warehouse(spark, f"{tmp_path}/{share}")
+    for limit in (0, 1000):
+        monkeypatch.setattr(keyed, "MAX_BROADCAST_HASHES", limit)
+        warehouse = Warehouse(spark, f"{tmp_path}/{limit}")
         warehouse.staging.overwrite(frame(spark, STAGING, *stored))
         advance_history(warehouse.history, warehouse.staging, at("2026-01-02"))
         touched = merge_into(warehouse.staging, frame(spark, STAGING, *batch)).touched
-        assert (touched is not None) == bool(share)
+        assert (touched is not None) == bool(limit)
         advance_history(warehouse.history, warehouse.staging, at("2026-02-02"), touched)
         results.append((bag(warehouse.staging.read()), bag(warehouse.history.read())))
     assert results[0] == results[1]
 
 
+def test_a_run_rewrites_only_the_buckets_that_lose_a_row(spark, warehouse, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 4})
+    tables = (warehouse.staging, warehouse.history, warehouse.target)
+
+    def record(number: int, day: int, group: str = "WEB") -> dict:
+        loaded = f"2026-01-0{day}"
+        return consent(object_key=str(number), source_identifier=str(number), etl_timestamp=loaded, consumer_group=group)
+
+    def run(day: int, *records: dict) -> list[tuple[int, list[int]]]:
+        """Per layer: the rows affected, and the buckets of the folders that were given up."""
+        before = [table.version().folders for table in tables]
+        staged = merge_into(warehouse.staging, frame(spark, STAGING, *records).repartition(4))
+        versioned = advance_history(warehouse.history, warehouse.staging, at(f"2026-01-0{day}"), staged.touched)
+        affected = (staged.rows, versioned, mirror_history(warehouse.target, warehouse.history))
+        lost = (folders.keys() - table.version().folders for table, folders in zip(tables, before))
+        return [(rows, list(map(bucket_of, folders))) for rows, folders in zip(affected, lost)]
+
+    run(1, *(record(number, 1) for number in range(40)))
+    assert [len(table.version().folders) for table in tables] == [4, 4, 4]
+    assert run(2, record(40, 2), consent(source_identifier=None)) == [(2, [])] * 3
+    for day, group in [(3, "KIOSK"), (4, "STORE")]:
+        layers = run(day, record(7, day, group))
+        assert [(rows, len(buckets)) for rows, buckets in layers] == [(1, 1), (2, 1), (2, 1)]
+        assert all(FINAL not in buckets for _, buckets in layers)
+    assert [table.count() for table in tables] == [42, 44, 44]
+    assert bag(warehouse.target.read()) == bag(target_rows(warehouse.history.read()))
+
+
 def test_the_target_equals_a_rebuild_after_skipped_and_repeated_runs(spark, warehouse):
     choose = random.Random(1)
     for day, mirrored in [(1, True), (2, True), (2, True), (3, False), (4, True), (4, False), (5, True)]:

@@ -7,7 +7,7 @@ from optledger.model import TEXT, TIME, WHOLE, shape
 from optledger.operators.contract import ContractError, conform, extend
 from optledger.operators.frames import small_frame
 from optledger.operators.merge import keep_first, replace_keys, upsert
-from optledger.operators.versions import advance_versions, versions_at
+from optledger.operators.versions import lasting, version_changes, versions_at
 from tests.samples import at, values
 
 ROW = shape(key=TEXT, value=WHOLE)
@@ -75,22 +75,20 @@ def history(spark):
 def test_only_new_keys_and_changes_in_checked_columns_open_versions(spark, history):
     seen = {"new": 1, "nulled": None, "same": None, "twice": 1}
     current = small_frame(spark, [(key, value, "new") for key, value in seen.items()], NOTED)
-    assert values(advance_versions(history, current, ["key"], ["value"], THIRD), *VERSION.names) == [
-        ("absent", 1, "old", FIRST, None),
+    assert values(version_changes(history, current, ["key"], ["value"], THIRD), *VERSION.names) == [
         ("new", 1, "new", THIRD, None),
         ("nulled", 1, "old", FIRST, THIRD),
         ("nulled", None, "new", THIRD, None),
-        ("same", None, "old", FIRST, None),
         ("twice", 1, "new", THIRD, None),
-        ("twice", 1, "old", FIRST, SECOND),
         ("twice", 2, "old", SECOND, THIRD),
     ]
 
 
 def test_a_second_run_with_the_same_stamp_corrects_the_first(spark, history):
     current = small_frame(spark, [("twice", 3, "new")], NOTED)
-    corrected = advance_versions(history, current, ["key"], ["value"], SECOND).where("key = 'twice'")
-    assert values(corrected, "value", "valid_from", "valid_to") == [(1, FIRST, SECOND), (3, SECOND, None)]
+    changes = version_changes(history, current, ["key"], ["value"], SECOND)
+    assert values(changes, "value", "valid_from", "valid_to") == [(2, SECOND, SECOND), (3, SECOND, None)]
+    assert values(lasting(changes), "value") == [3]
 
 
 def test_the_history_can_be_turned_back(history):

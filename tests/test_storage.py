@@ -73,7 +73,7 @@ def test_a_dropped_source_is_listed_as_unused_but_not_deleted(table):
     table.drop_sources([2])
     assert values(table.read(), "name") == ["a", "c"]
     (unused,) = table.unused_folders(keep=[2])
-    assert unused.endswith("source=2") and Path(unused).exists()
+    assert "/source=2/" in unused and Path(unused).exists()
 
 
 def test_of_two_writers_of_one_version_the_second_fails(spark, tmp_path):
