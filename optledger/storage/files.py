@@ -65,11 +65,7 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Write a new file; an existing one is never replaced."""
-        stream = self._files.create(self._at(name), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(name, text, overwrite=False)
 
     def make(self, name: str) -> None:
         """Create a subfolder, with its parents."""
@@ -84,6 +80,13 @@ class Folder:
         """A new, unique name in this folder."""
         return OwnEntry(self, prefix)
 
+    def _write(self, name: str, text: str, *, overwrite: bool) -> None:
+        stream = self._files.create(self._at(name), overwrite)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
@@ -99,6 +102,10 @@ class OwnEntry:
         self.name = f"{prefix}-{uuid4().hex}"
         self.path = parent / self.name
 
+    def write(self, text: str) -> None:
+        """Make the entry a file with this text, whether it exists or not."""
+        self._parent._write(self.name, text, overwrite=True)
+
     def remove(self) -> None:
         self._parent._files.delete(self._parent._at(self.name), True)
 

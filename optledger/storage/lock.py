@@ -1,15 +1,21 @@
 """Keeps two builds from changing the same tables at once."""
 
+import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from threading import Event, Thread
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-from optledger.storage.files import ConcurrentWriteError, Folder
+from optledger.storage.files import ConcurrentWriteError, Folder, OwnEntry
 
-DEFAULT_LOCK_TIMEOUT = timedelta(hours=12)
+log = logging.getLogger(__name__)
+
+DEFAULT_LOCK_TIMEOUT = timedelta(hours=1)
+_LONGEST_PAUSE = timedelta(minutes=1)
 
 
 @contextmanager
@@ -17,17 +23,30 @@ def exclusive(spark: SparkSession, path: str, timeout: timedelta = DEFAULT_LOCK_
     """Hold the lock kept in the folder `path`, or raise `ConcurrentWriteError`.
 
     A run writes a claim of its own and then looks for others, so of two runs at least one sees
-    its rival, even on stores without an atomic create. A claim older than `timeout` is taken to
-    belong to a run that was killed, and is ignored.
+    its rival, even on stores without an atomic create. The holder keeps renewing its claim, however
+    long it runs. One that wasn't renewed for `timeout` belongs to a run that was killed, and is ignored.
     """
-    folder = Folder(spark, path)
-    claim = folder.reserve("claim")
-    folder.create(claim.name, spark.sparkContext.applicationId)
+    folder, holder = Folder(spark, path), spark.sparkContext.applicationId
+    claim, released = folder.reserve("claim"), Event()
+    claim.write(holder)
+    pause = min(timeout / 4 or _LONGEST_PAUSE, _LONGEST_PAUSE)
+    renewer = Thread(target=_renew, args=(claim, holder, pause, released), daemon=True)
+    renewer.start()
     try:
         expired = time.time() - timeout.total_seconds()
-        for name, claimed_at in folder.modified_times("claim-*").items():
-            if name != claim.name and claimed_at > expired:
+        for name, renewed_at in folder.modified_times("claim-*").items():
+            if name != claim.name and renewed_at > expired:
                 raise ConcurrentWriteError(f"another run holds {folder / name}")
         yield
     finally:
+        released.set()
+        renewer.join()
         claim.remove()
+
+
+def _renew(claim: OwnEntry, holder: str, pause: timedelta, released: Event) -> None:
+    while not released.wait(pause.total_seconds()):
+        try:
+            claim.write(holder)
+        except Py4JError:
+            log.warning("could not renew %s; trying again", claim.path, exc_info=True)

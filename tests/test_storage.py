@@ -1,5 +1,7 @@
 """Tables that change all at once, the lock and scratch space."""
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 from optledger.model import TEXT, WHOLE, shape
 from optledger.operators.contract import ContractError
 from optledger.operators.frames import small_frame
+from optledger.storage.changes import merge_rows
 from optledger.storage.files import ConcurrentWriteError, Journal
-from optledger.storage.lock import exclusive
+from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
 from optledger.storage.scratch import keep, scratch_scope, shared_folder
 from optledger.storage.table import Table
 from tests.samples import values
@@ -92,9 +95,28 @@ def test_the_lock_admits_one_run_at_a_time(spark, tmp_path):
         pass
 
 
+def test_a_live_holder_keeps_the_lock_beyond_the_timeout(spark, tmp_path):
+    timeout = timedelta(seconds=2)
+    with exclusive(spark, str(tmp_path), timeout):
+        time.sleep(3)
+        with pytest.raises(ConcurrentWriteError), exclusive(spark, str(tmp_path), timeout):
+            pass
+
+
+def test_a_write_based_on_an_outdated_read_is_refused(spark, table):
+    def merge_while_another_writes(stored, batch):
+        table.append(small_frame(spark, [("rival", 1)], ROW))
+        return batch
+
+    with pytest.raises(ConcurrentWriteError):
+        merge_rows(table, keep(small_frame(spark, [("a", 2)], ROW)), ["name"], merge_while_another_writes)
+    assert values(table.read([1]), "name") == ["a", "rival"]
+
+
 def test_an_abandoned_lock_is_ignored_and_left_in_place(spark, tmp_path):
     (tmp_path / "claim-of-a-killed-run").touch()
-    with exclusive(spark, str(tmp_path), timeout=timedelta(0)):
+    os.utime(tmp_path / "claim-of-a-killed-run", (0, time.time() - DEFAULT_LOCK_TIMEOUT.total_seconds() - 1))
+    with exclusive(spark, str(tmp_path)):
         pass
     assert [entry.name for entry in tmp_path.iterdir()] == ["claim-of-a-killed-run"]
 
