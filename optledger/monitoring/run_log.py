@@ -1,11 +1,12 @@
 """The append-only run log: one row for each table and check of each run."""
 
 import logging
+import posixpath
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -97,9 +98,20 @@ class RunLog:
         self._folder = Folder(spark, path)
 
     def create_if_absent(self, earlier: DataFrame | None = None) -> None:
-        """Start the log, empty or with the rows of an earlier installation."""
-        if self._folder.last_name("*.parquet") is None:
-            self._add(empty_frame(self.spark, LOG_ENTRY) if earlier is None else earlier)
+        """Start the log, empty or with the rows of an earlier installation, which appear all at once."""
+        if self._folder.last_name("*.parquet") is not None:
+            return
+        if earlier is None:
+            self._add(empty_frame(self.spark, LOG_ENTRY))
+            return
+        place, name = posixpath.split(self._folder.path)
+        parent = Folder(self.spark, place or ".")
+        draft = parent.reserve("_draft")
+        try:
+            conform(earlier, LOG_ENTRY).write.parquet(draft.path)
+            parent.rename(draft.name, name)
+        finally:
+            draft.remove()
 
     def read(self) -> DataFrame:
         """All rows logged so far."""
@@ -118,16 +130,17 @@ class RunLog:
         entries = [
             (run.invocation_id, f"{step.resource_type}.{_PROJECT}.{step.name}", *step, run.time) for step in run.steps
         ]
-        self._add(small_frame(self.spark, entries, LOG_ENTRY).coalesce(1))
+        self._add(small_frame(self.spark, entries, LOG_ENTRY))
 
     @contextmanager
     def recording(self, run_time: datetime, invocation_id: str | None = None) -> Iterator[Run]:
         """A run that is logged however it ends, unless its id is in the log already.
 
-        An exception that a step met is raised once the rest has been logged as skipped.
+        An exception that a step met is raised once the rest has been logged as skipped. An id that is
+        made up starts with the clock's time, so that of two attempts with one stamp the later sorts last.
         """
         self.create_if_absent()
-        run = Run(invocation_id or str(uuid4()), run_time)
+        run = Run(invocation_id or f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}-{uuid4().hex[:8]}", run_time)
         try:
             yield run
         finally:
@@ -139,7 +152,7 @@ class RunLog:
     def _add(self, entries: DataFrame) -> None:
         """Write aside and move in. Two of Spark's appends to one folder would clear each other's pending files."""
         draft = self._folder.reserve("_draft")
-        conform(entries, LOG_ENTRY).write.parquet(draft.path)
+        entries.coalesce(1).write.parquet(draft.path)
         for name in self._folder.names(f"{draft.name}/*.parquet"):
             self._folder.rename(f"{draft.name}/{name}", name)
         draft.remove()

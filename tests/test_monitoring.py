@@ -10,7 +10,7 @@ from optledger.model import LOG_ENTRY, TEXT, WHOLE, shape
 from optledger.monitoring import jobs, jobs_sql
 from optledger.monitoring.freshness import Limits, freshness
 from optledger.monitoring.health import failure_streaks, health
-from optledger.monitoring.run_log import MODEL, RunLog
+from optledger.monitoring.run_log import MODEL, RunLog, Step
 from optledger.monitoring.summary import recipient_lists, summary_mail, summary_of
 from optledger.monitoring.volume import anomalies, forecast
 from optledger.normalize.jobs_sql import DO_NOT_CALL_OPT_OUTS
@@ -19,6 +19,7 @@ from optledger.session import side_by_side
 from optledger.sources.feeds import DNC_PHONES, EXTERNAL_LEADS, LOAN_CONTACTS, SMS_MESSAGES
 from optledger.sources.landing import Landing, read_table
 from optledger.sources.tables import RUN_LOG
+from optledger.storage.files import Folder
 from tests.compare import assert_matches_sql, bag, each_job, query
 from tests.samples import at, dnc_entry, frame, land, lead, log_entry, message, values
 
@@ -179,3 +180,25 @@ def test_the_forecast_keeps_up_with_the_mean_of_the_last_eight_like_weekdays(spa
         yardstick_error += abs(actual - sum(counts.get((table, like), 0) for like in like_days) / 8)
         error += abs(actual - expected)
     assert len(forecasts) == 210 and error <= 1.15 * yardstick_error
+
+
+def test_health_shows_the_last_of_several_attempts_with_one_stamp(spark, tmp_path):
+    log, stamp = RunLog(spark, str(tmp_path)), at("2026-07-01")
+    for attempt in range(5):
+        with log.recording(stamp) as run:
+            run.steps.append(Step(MODEL, "staging", "success", rows=attempt))
+        assert values(health(log.read(), stamp), "last_rows") == [attempt]
+
+
+def test_an_interrupted_takeover_of_a_log_loses_no_row(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped on purpose")
+
+    entries = (log_entry(f"step_{number}", "success", "2026-06-01") for number in range(9))
+    log, earlier = RunLog(spark, f"{tmp_path}/log"), frame(spark, LOG_ENTRY, *entries).repartition(3)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop)
+        log.create_if_absent(earlier)
+    assert list(tmp_path.iterdir()) == []
+    log.create_if_absent(earlier)
+    assert bag(log.read()) == bag(earlier)
