@@ -1,11 +1,12 @@
 """The sources that a build knows. To add one, describe its `Feed`, write its rules and list it."""
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from optledger.functions.times import moment
 from optledger.model import STAGING
@@ -41,6 +42,10 @@ class Source:
     def id(self) -> int:
         return self.feed.source_id
 
+    def then(self, step: Callable[[DataFrame], DataFrame]) -> "Source":
+        """The source with a further step on its normalized rows, such as one that adds a column."""
+        return replace(self, normalize=lambda *inputs: step(self.normalize(*inputs)))
+
     def absent_inputs(self, landing: Landing) -> list[str]:
         """The names of the absent tables and deliveries. One that has lost a column raises a `ContractError`."""
         return [name for table in (self.feed, *self.lookups) for name in landing.inspect(table)]
@@ -77,18 +82,24 @@ ROW_BY_ROW_SOURCES = (PRIVACY, DO_NOT_CALL, LEADS, TEXTING, PROFILES, LOANS)
 SOURCES = (*ROW_BY_ROW_SOURCES, STOPS)
 
 
-def as_staging(normalized: DataFrame) -> DataFrame:
-    """Hold a source's rows to the ten staging columns and their types.
+def as_staging(normalized: DataFrame, contract: StructType = STAGING) -> DataFrame:
+    """Hold a source's rows to the staging columns and their types.
 
     This happens per source, because a union would quietly widen a wrong type.
     """
-    return conform(normalized.drop("landed_at"), STAGING)
+    return conform(normalized.drop("landed_at"), contract)
 
 
 def staging_rows(
-    landing: Landing, sources: Iterable[Source] = SOURCES, bounds: Mapping[int, datetime | None] | None = None
+    landing: Landing,
+    sources: Iterable[Source] = SOURCES,
+    bounds: Mapping[int, datetime | None] | None = None,
+    contract: StructType = STAGING,
 ) -> DataFrame:
     """The staging rows of several sources, each above its own bound if it has one."""
-    bounds = bounds or {}
-    pulls = side_by_side(landing.spark, lambda source: as_staging(source.pull(landing, bounds.get(source.id))), sources)
-    return union_all(pulls) if pulls else empty_frame(landing.spark, STAGING)
+
+    def pull(source: Source) -> DataFrame:
+        return as_staging(source.pull(landing, (bounds or {}).get(source.id)), contract)
+
+    pulls = side_by_side(landing.spark, pull, sources)
+    return union_all(pulls) if pulls else empty_frame(landing.spark, contract)

@@ -51,12 +51,12 @@ def advance_staging(
     warnings = [warning for _, found in findings for warning in found]
 
     if settings.full_refresh or not staging.exists():
-        staged = Staged(staging.overwrite(staging_rows(landing, present), ids))
+        staged = Staged(staging.overwrite(staging_rows(landing, present, contract=staging.contract), ids))
     else:
         bounds = _lower_bounds(staging, settings, ids)
         warnings += [f"source {source} has no watermark; reload it" for source in ids if source not in bounds]
-        pulled = staging_rows(landing, [source for source in present if source.id in bounds], bounds)
-        staged = merge_into(staging, pulled)
+        pulling = [source for source in present if source.id in bounds]
+        staged = merge_into(staging, staging_rows(landing, pulling, bounds, staging.contract))
 
     for warning in warnings:
         log.warning(warning)

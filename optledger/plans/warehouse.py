@@ -1,14 +1,15 @@
 """Everything that one installation stores, under one folder."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET
+from optledger.model import BUSINESS_KEY, HISTORY, REGISTRY, STAGING, TARGET, shape
 from optledger.monitoring.health import health, health_view_sql
 from optledger.monitoring.run_log import MODEL, Run, RunLog
 from optledger.operators.frames import union_all
@@ -31,6 +32,10 @@ class Warehouse:
 
     With `view_schema`, the views are kept in that schema of the catalog. Without, they exist in
     the session that built them and in any session that calls `register_views`.
+
+    `more_columns` are columns that staging, history and target have beyond the usual ones, and that
+    every source must deliver. They can be declared at any time: stored rows hold null in them, and
+    no version opens for their sake.
     """
 
     def __init__(
@@ -39,16 +44,18 @@ class Warehouse:
         path: str,
         view_schema: str | None = None,
         lock_timeout: timedelta = DEFAULT_LOCK_TIMEOUT,
+        more_columns: Mapping[str, DataType] | None = None,
     ):
         self.spark = spark
         self.path = path
         self._lock_timeout = lock_timeout
         prefix = f"{view_schema}." if view_schema else ""
+        staging, history, target = (shape(usual, **(more_columns or {})) for usual in (STAGING, HISTORY, TARGET))
 
         self.registry = Table(spark, f"{path}/registry", REGISTRY)
-        self.staging = Table(spark, f"{path}/staging", STAGING, by_source=True)
-        self.history = history_table(spark, f"{path}/history")
-        self.target = target_table(spark, f"{path}/target")
+        self.staging = Table(spark, f"{path}/staging", staging, by_source=True)
+        self.history = history_table(spark, f"{path}/history", history)
+        self.target = target_table(spark, f"{path}/target", target)
         self.check_failures = Table(spark, f"{path}/check_failures")
         self.run_log = RunLog(spark, f"{path}/run_log")
         self.serving = ServingView(f"{path}/serving", prefix + SERVING_VIEW_NAME, self.target, self.registry)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from optledger.model import REGISTRY, TEXT, TIME, shape
 from optledger.normalize.catalog import DO_NOT_CALL, LEADS, SOURCES, Source
 from optledger.normalize.fan_out import Consent, fan_out
+from optledger.operators import keyed
 from optledger.operators.contract import ContractError
 from optledger.plans.build import build, check_tables
 from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSettings, Reload
@@ -216,6 +217,27 @@ def test_two_builds_never_run_at_once(site):
     assert not site.warehouse.registry.exists()
 
 
+def test_a_running_installation_gains_a_column(site, spark, monkeypatch):
+    spark.sql("CREATE SCHEMA widened")
+    site.build()
+    site.warehouse = Warehouse(spark, site.warehouse.path, "widened", more_columns={"origin": TEXT})
+    known = [source.then(lambda rows: rows.withColumn("origin", F.lit("CRM"))) for source in (DO_NOT_CALL, LEADS)]
+
+    site.land(DNC_PHONES, dnc_entry("D1", ANN, "2026-02-01"), dnc_entry("D2", BO, "2026-02-01"))
+    site.build(known)
+    assert values(site.warehouse.staging.read(), "object_key", "origin") == [(ANN, "CRM"), (BO, "CRM"), (MAIL, None)]
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_HASHES", 0)
+    site.land(EXTERNAL_LEADS, lead("L1", MAIL, "2026-02-01", email_opt_in="N"))
+    site.build(known)
+    expected = [(ANN, True, None), (BO, True, "CRM"), (MAIL, False, None), (MAIL, True, "CRM")]
+    assert values(site.warehouse.target.read(), "object_key", "active", "origin") == expected
+
+    assert site.build(known, full_refresh=True).succeeded
+    assert values(site.warehouse.target.read(), "object_key", "active", "origin") == expected
+    view = spark.newSession().table("widened.served_consents")
+    assert len(view.columns) == 17 and values(view, "object_key") == [ANN, BO, MAIL]
+
+
 SIGNUPS = Feed("signups", shape(id=TEXT, address=TEXT, signed_at=TIME, landed_at=TIME), 8, load_column="signed_at")
 
 

@@ -66,6 +66,15 @@ def test_a_breach_of_the_contract_writes_nothing(spark, table):
     assert table.unused_folders(keep=[1]) == []
 
 
+def test_a_gained_column_is_never_dropped_or_retyped(spark, table):
+    noted, retyped = shape(ROW, note=TEXT), shape(ROW, note=WHOLE)
+    Table(spark, table.path, noted, by_source=True).append(small_frame(spark, [("d", 1, "new")], noted))
+    table.append(small_frame(spark, [("e", 1)], ROW))
+    assert values(table.read([1]), "name", "note") == [("a", None), ("d", "new"), ("e", None)]
+    with pytest.raises(ContractError, match="mistyped columns: note"):
+        Table(spark, table.path, retyped, by_source=True).append(small_frame(spark, [("f", 1, 0)], retyped))
+
+
 def test_rows_of_another_source_cannot_slip_in(spark, table):
     with pytest.raises(ValueError, match="in place of sources"):
         table.overwrite(small_frame(spark, [("d", 2)], ROW), [1])
