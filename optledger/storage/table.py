@@ -100,6 +100,11 @@ class Table:
         version = self.version(number)
         return self.read_folders(version, self.folders(version, sources))
 
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets; no file of another is opened."""
+        version = self.version()
+        return self.read_folders(version, (name for name in version.folders if bucket_of(name) in buckets))
+
     def read_folders(self, version: Version, folders: Iterable[str]) -> DataFrame:
         """The rows in some of a version's folders."""
         paths = [self._folder / name for name in folders]

@@ -33,11 +33,6 @@ STEP_HEALTH = shape(
 )
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once, however long after the first a copy lands."""
-    return messages.drop("landed_at").dropDuplicates()
-
-
 def keep_suppression_list(messages: DataFrame, table: Table) -> DataStreamWriter:
     """List each phone and communication type that has a stop. Messages before the stop count too."""
     stop_time = F.when(is_stop(), F.col("modifieddatetime"))
