@@ -1,6 +1,6 @@
 """Source 5: marketing profiles."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optledger.functions.text import digits
@@ -9,9 +9,6 @@ from optledger.normalize import groups
 from optledger.normalize.fan_out import Consent, fan_out
 from optledger.sources.feeds import BRAND_PROFILES
 
-# The delivery that asks about calls only.
-_CALLS_ONLY_DELIVERY = "TAP"
-
 
 def keyed_segments(segments: DataFrame) -> DataFrame:
     """The segments under the key `ssk` that profiles use. It is ambiguous: 1 + 11 is also 11 + 1."""
@@ -20,19 +17,15 @@ def keyed_segments(segments: DataFrame) -> DataFrame:
 
 def normalize(profiles: DataFrame, segments: DataFrame) -> DataFrame:
     """A consent per channel and matching segment. Without a flag only mail is allowed."""
-    decision = BRAND_PROFILES.decision
+    decision, delivered = BRAND_PROFILES.decision, BRAND_PROFILES.delivered
     phone = digits(F.coalesce("h_phone", "a_phone"))
     return fan_out(
         profiles.join(keyed_segments(segments), "ssk", "left"),
         BRAND_PROFILES,
-        Consent(EMAIL, F.col("e_mail"), decision(_if_asked("email_opt_in"), if_blank=OPT_IN)),
+        Consent(EMAIL, F.col("e_mail"), decision(delivered("email_opt_in"), if_blank=OPT_IN)),
         Consent(PHONE, phone, decision("phone_opt_in", if_blank=OPT_OUT)),
-        Consent(SMS, phone, decision(_if_asked("marketing_opt_in"), if_blank=OPT_OUT)),
+        Consent(SMS, phone, decision(delivered("marketing_opt_in"), if_blank=OPT_OUT)),
         identifier="profile_id",
         group=F.coalesce("segment_description", F.lit(groups.PROFILE_DEFAULT)),
         start=F.col("etl_timestamp"),
     )
-
-
-def _if_asked(flag: str) -> Column:
-    return F.when(F.col("feed") != _CALLS_ONLY_DELIVERY, F.col(flag))

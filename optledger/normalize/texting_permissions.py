@@ -11,6 +11,7 @@ from optledger.normalize.fan_out import Consent, fan_out
 from optledger.operators.frames import repeat_rows, with_computed_once
 from optledger.operators.keyed import look_up
 from optledger.sources.feeds import TEXTING_PERMISSIONS
+from optledger.sources.tables import QUOTE, TOUR
 
 # Purposes, and places where a permission was given, that have rules of their own.
 OFFER_PURPOSE = "OFFER TRANSACTION"
@@ -18,9 +19,6 @@ FULL_PURPOSE = "FULL TCPA"
 PROMOTIONAL_ORIGIN = "JOURNEY OFFERS"
 WITHDRAWAL_ORIGINS = "%OPT%OUT%"
 
-# The two deliveries of the offer dates.
-QUOTE, TOUR = "QUOTE", "TOUR"
-
 
 def normalize(permissions: DataFrame, offer_dates: DataFrame) -> DataFrame:
     """Both kinds of permission together."""

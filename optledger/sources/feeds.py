@@ -22,8 +22,7 @@ class Feed(InputTable):
     """An input table that reports consents.
 
     `load_column` says when the source loaded or changed a row: a time, a time text, or a load tag
-    if it is a whole number. `deliveries` are the values of the column `feed` where several
-    deliveries share the table. The other fields tell audits which columns hold what.
+    if it is a whole number. The other fields tell audits which columns hold what.
     """
 
     source_id: int
@@ -34,7 +33,6 @@ class Feed(InputTable):
     time_text_columns: tuple[str, ...] = ()
     flag_columns: tuple[str, ...] = ()
     flag_meanings: Mapping[str, str] = field(default_factory=YES_NO_TRUE_FALSE.copy, compare=False)
-    deliveries: tuple[str, ...] = ()
 
     def load_time(self) -> Column:
         """The load time; null if it is missing or unreadable."""
@@ -189,6 +187,8 @@ BRAND_PROFILES = Feed(
     time_text_columns=("load_date",),
     flag_columns=("phone_opt_in", "email_opt_in", "marketing_opt_in"),
     deliveries=("MAIN", "TAP"),
+    lacking={"TAP": ("email_opt_in", "marketing_opt_in")},
+    main_delivery="MAIN",
 )
 
 LOAN_CONTACTS = Feed(

@@ -1,6 +1,6 @@
 """The landing area: the folder, or the catalog schema, in which the input tables arrive."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from optledger.functions.times import moment
-from optledger.operators.contract import ContractError
-from optledger.operators.frames import empty_frame
+from optledger.operators.contract import ContractError, extend
+from optledger.operators.frames import empty_frame, union_all
 from optledger.sources.feeds import Feed
 from optledger.sources.tables import InputTable
 from optledger.storage.files import Folder
@@ -26,6 +26,9 @@ class Landing:
     `environment` prefix, so one definition serves development and production. `stand_ins` are read
     in place of the tables that they are named after. With `landed_before`, feeds show only the
     rows that had arrived by then; other tables are whole.
+
+    If `elsewhere` names a delivery, such as `loan_contacts_address`, then all deliveries of that table
+    are tables of their own, and any of them may be absent.
     """
 
     spark: SparkSession
@@ -45,15 +48,23 @@ class Landing:
 
     def has(self, table: InputTable) -> bool:
         """Whether the table is there right now."""
+        if self._is_split(table):
+            present = self._present_deliveries(table)
+            return table.main_delivery in present if table.main_delivery else bool(present)
         return table.name in self.stand_ins or self._exists(table)
 
     def can_stream(self, table: InputTable) -> bool:
         """Whether the table is one that grows by new files."""
+        if self._is_split(table):
+            return all(self.can_stream(table.delivery(name)) for name in self._present_deliveries(table))
         return table.name not in self.stand_ins and self._is_folder(table)
 
     def read(self, table: InputTable) -> DataFrame:
         """The table with its declared columns and types."""
-        rows = self.stand_ins[table.name] if table.name in self.stand_ins else self._as_declared(table)
+        if self._is_split(table):
+            rows = self._joined(table, self.read)
+        else:
+            rows = self.stand_ins[table.name] if table.name in self.stand_ins else self._as_declared(table)
         if self.landed_before is not None and isinstance(table, Feed):
             rows = rows.where(F.col("landed_at") < moment(self.landed_before))
         return rows.selectExpr(*table.schema.names)
@@ -64,6 +75,8 @@ class Landing:
 
     def stream(self, table: InputTable, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in its folder."""
+        if self._is_split(table):
+            return self._joined(table, lambda delivery: self.stream(delivery, max_files_per_batch))
         # By default Spark ignores a file that is dated a week before the newest, as a late copy may be.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_batch is not None:
@@ -78,6 +91,8 @@ class Landing:
         """
         if not self.has(table):
             return [table.name]
+        if self._is_split(table):
+            return [absent for name in table.deliveries for absent in self.inspect(table.delivery(name))]
         found = self.stand_ins[table.name] if table.name in self.stand_ins else self._as_last_delivered(table)
         present = {name.lower() for name in found.columns}
         if lost := [f"{table.name}.{name}" for name in table.schema.names if name.lower() not in present]:
@@ -86,6 +101,19 @@ class Landing:
         absent = [name for name in deliveries if self.read(table).where(F.col("feed") == name).isEmpty()]
         return [f"{table.name} {name}" for name in absent]
 
+    def _is_split(self, table: InputTable) -> bool:
+        listed = any(table.delivery(name).name in self.elsewhere for name in table.deliveries)
+        return listed and table.name not in self.stand_ins
+
+    def _present_deliveries(self, table: InputTable) -> list[str]:
+        return [name for name in table.deliveries if self.has(table.delivery(name))]
+
+    def _joined(self, table: InputTable, read: Callable[[InputTable], DataFrame]) -> DataFrame:
+        """The deliveries that are there, as one table. If none is, reading fails as for any absent table."""
+        names = self._present_deliveries(table) or table.deliveries
+        labelled = (read(table.delivery(name)).withColumn("feed", F.lit(name)) for name in names)
+        return union_all(extend(rows, table.schema) for rows in labelled)
+
     def _usual_path(self, table: InputTable) -> str:
         return f"{self.location}/{table.name}.parquet"
 
@@ -112,10 +140,7 @@ class Landing:
 
 
 class CatalogLanding(Landing):
-    """Input tables or views in the catalog schema `location`; `elsewhere` gives full names.
-
-    A view can join deliveries that arrive as separate tables, or rename their columns.
-    """
+    """Input tables or views in the catalog schema `location`; `elsewhere` gives full names."""
 
     def _usual_path(self, table: InputTable) -> str:
         return f"{self.location}.{table.name}"

@@ -1,21 +1,47 @@
 """The inputs that are not feeds: lookups, and tables that other programs keep."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import KW_ONLY, dataclass, field
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from optledger.model import LOG_ENTRY, REGISTRY, TARGET, TEXT, shape
 
+# The two deliveries of the offer dates.
+QUOTE, TOUR = "QUOTE", "TOUR"
+
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table's name in the landing area and the schema that it is read with."""
+    """A table's name in the landing area and the schema that it is read with.
+
+    `deliveries` are the values of the column `feed` where several deliveries share the table.
+    `lacking` names the columns that a delivery doesn't have, and without its `main_delivery` the
+    others are of no use.
+    """
 
     name: str
     schema: StructType
+    _: KW_ONLY
+    deliveries: tuple[str, ...] = ()
+    lacking: Mapping[str, tuple[str, ...]] = field(default_factory=dict, compare=False)
+    main_delivery: str | None = None
+
+    def delivery(self, name: str) -> "InputTable":
+        """One delivery as a table of its own, such as `brand_profiles_tap`."""
+        absent = ("feed", *self.lacking.get(name, ()))
+        own = StructType([column for column in self.schema if column.name not in absent])
+        return InputTable(f"{self.name}_{name.lower()}", own)
+
+    def delivered(self, column: str) -> Column:
+        """A column, as null in the rows of deliveries that lack it."""
+        without = [name for name, absent in self.lacking.items() if column in absent]
+        return F.when(~F.col("feed").isin(without), F.col(column)) if without else F.col(column)
 
 
-OFFER_DATES = InputTable("offer_dates", shape(offer_number=TEXT, feed=TEXT, end_time=TEXT))
+OFFER_DATES = InputTable("offer_dates", shape(offer_number=TEXT, feed=TEXT, end_time=TEXT), deliveries=(QUOTE, TOUR))
 PROFILE_SEGMENTS = InputTable("profile_segments", shape(source_id=TEXT, segment_id=TEXT, segment_description=TEXT))
 SOURCE_REGISTRY = InputTable("source_registry", REGISTRY)
 
