@@ -9,14 +9,14 @@ from optledger.audits import comparison, loading, raw_values
 from optledger.audits.quarantine import quarantine
 from optledger.normalize.brand_profiles import keyed_segments
 from optledger.normalize.catalog import ROW_BY_ROW_SOURCES, staging_rows
-from optledger.normalize.texting_permissions import QUOTE, TOUR, is_offer_bound
+from optledger.normalize.texting_permissions import is_offer_bound
 from optledger.operators.frames import union_all
 from optledger.period import QUARTER_START
 from optledger.plans.build_jobs import staging_after
 from optledger.plans.history import current_rows
 from optledger.sources.feeds import BRAND_PROFILES, FEEDS, TEXTING_PERMISSIONS
 from optledger.sources.landing import Location, landing_at, read_table
-from optledger.sources.tables import LEGACY_CONSENTS, OFFER_DATES, PROFILE_SEGMENTS
+from optledger.sources.tables import LEGACY_CONSENTS, OFFER_DATES, PROFILE_SEGMENTS, QUOTE, TOUR
 from optledger.storage.scratch import output_folder
 from optledger.storage.table import Table
 
@@ -62,7 +62,7 @@ def flag_value_profile(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def unreadable_time_formats(spark: SparkSession, location: Location) -> DataFrame:
-    """The forms in which the feeds send times that staging can't read, and so replaces or leaves empty."""
+    """The forms in which the feeds send times and load tags that staging can't read."""
     dated = (feed for feed in FEEDS if feed.time_text_columns)
     return union_all(raw_values.unreadable_times(read_table(spark, location, feed), feed) for feed in dated)
 

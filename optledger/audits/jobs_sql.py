@@ -90,7 +90,8 @@ VERDICT_COUNTS = f"SELECT *, count(*) AS row_count FROM ({' UNION ALL '.join(_JU
 
 def _cells(**columns: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS cell FROM {table}"
+        f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {name}::VARCHAR AS cell,
+            {"feed" if table == "brand_profiles" else "NULL"} AS feed FROM {table}"""
         for table, names in columns.items()
         for name in names.split()
     )
@@ -103,15 +104,15 @@ _FLAGS = _cells(
 )
 
 FLAG_VALUES = f"""
-SELECT *, CASE WHEN value = '' THEN 'assumed' WHEN table_name = 'loan_contacts' AND length(value) > 1 THEN 'dropped'
-    WHEN value IN ('Y', 'TRUE') THEN 'OPT-IN' WHEN value IN ('N', 'FALSE') THEN 'OPT-OUT' ELSE 'dropped' END AS outcome
-FROM (
-    SELECT table_name, column_name, coalesce({folded("cell")}, '') AS value, count(*) AS row_count
-    FROM ({_FLAGS}) GROUP BY ALL)"""
+SELECT table_name, column_name, value, count(*) AS row_count,
+    CASE WHEN value = '' THEN 'assumed' WHEN feed = 'TAP' AND column_name <> 'phone_opt_in' THEN 'ignored'
+        WHEN table_name = 'loan_contacts' AND length(value) > 1 THEN 'dropped' WHEN value IN ('Y', 'TRUE') THEN 'OPT-IN'
+        WHEN value IN ('N', 'FALSE') THEN 'OPT-OUT' ELSE 'dropped' END AS outcome
+FROM (SELECT *, coalesce({folded("cell")}, '') AS value FROM ({_FLAGS})) GROUP BY ALL"""
 
 _TIME_TEXTS = _cells(
-    privacy_requests="misc3 load_date",
-    dnc_phones="start_date expired_date",
+    privacy_requests="misc3 load_date etl_tag_upd",
+    dnc_phones="start_date expired_date dnc_etl_tag_upd",
     external_leads="source_timestamp",
     texting_permissions="tmopt_out_date__c tmreceived_date__c",
     brand_profiles="load_date",
@@ -120,7 +121,9 @@ _TIME_TEXTS = _cells(
 UNREADABLE_TIMES = rf"""
 SELECT table_name, column_name, regexp_replace(translate(cell, '012345678', '999999999'), '\pL+', 'a', 'g') AS pattern,
     count(*) AS row_count, min(cell) AS example
-FROM ({_TIME_TEXTS}) WHERE NOT {blank("cell")} AND {time_text("cell")} IS NULL GROUP BY ALL"""
+FROM ({_TIME_TEXTS}) WHERE NOT {blank("cell")}
+    AND if(column_name LIKE '%tag_upd', {load_tag("try_cast(cell AS BIGINT)")}, {time_text("cell")}) IS NULL
+GROUP BY ALL"""
 
 SHARED_UPSERT_KEYS = f"""
 SELECT {UPSERT_KEY}, count(*) AS row_count, count(DISTINCT object_key) AS contact_count,

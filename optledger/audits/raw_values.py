@@ -1,40 +1,52 @@
 """What the feeds' flags and time texts really hold: the evidence for changing a parsing rule."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optledger.functions.text import folded, is_blank
 from optledger.functions.times import time_text
 from optledger.sources.feeds import Feed
 
-ASSUMED, DROPPED = "assumed", "dropped"
+ASSUMED, DROPPED, IGNORED = "assumed", "dropped", "ignored"
 
 
 def flag_values(rows: DataFrame, feed: Feed) -> DataFrame:
     """The rows per permission flag and value, ignoring case and outer spaces, and what staging makes of them.
 
     The `outcome` is the stated decision, `assumed` where a blank flag gets its channel's default,
-    or `dropped` where a stray value loses that channel's consent.
+    `dropped` where a stray value loses that channel's consent, or `ignored` where the value comes
+    with a delivery that has no such flag.
     """
-    value = F.coalesce(folded("text"), F.lit("")).alias("value")
-    counts = _cells(rows, feed, feed.flag_columns).groupBy("table_name", "column_name", value)
-    outcome = F.coalesce(feed.decision("value", if_blank=ASSUMED), F.lit(DROPPED))
-    return counts.agg(F.count("*").alias("row_count")).withColumn("outcome", outcome)
+    cells = _cells(rows, feed, {name: feed.delivered(name) for name in feed.flag_columns})
+    ignored = ~is_blank("text") & F.isnull("as_read")
+    outcome = F.when(ignored, IGNORED).otherwise(F.coalesce(feed.decision("as_read", if_blank=ASSUMED), F.lit(DROPPED)))
+    value = F.coalesce(folded("text"), F.lit(""))
+    counts = cells.groupBy("table_name", "column_name", value.alias("value"), outcome.alias("outcome")).count()
+    return counts.selectExpr("table_name", "column_name", "value", "count AS row_count", "outcome")
 
 
 def unreadable_times(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The time texts that are filled in but read as null, by `pattern`, each with its least `example`.
+    """The time texts and load tags that are filled in but read as null, by `pattern`, each with its least `example`.
 
     A pattern has `9` for each digit and `a` for each word, so a new format stands out from typing errors.
+    An unreadable load time matters most, since its whole row is lost.
     """
+    readings = {name: time_text(name) for name in feed.time_text_columns} | {feed.load_column: feed.load_time()}
     pattern = F.regexp_replace(F.regexp_replace("text", "[0-9]", "9"), r"\p{L}+", "a")
     return (
-        _cells(rows, feed, feed.time_text_columns)
-        .where(~is_blank("text") & time_text("text").isNull())
+        _cells(rows, feed, readings)
+        .where(~is_blank("text") & F.isnull("as_read"))
         .groupBy("table_name", "column_name", pattern.alias("pattern"))
         .agg(F.count("*").alias("row_count"), F.min("text").alias("example"))
     )
 
 
-def _cells(rows: DataFrame, feed: Feed, columns: tuple[str, ...]) -> DataFrame:
-    return rows.unpivot(F.lit(feed.name).alias("table_name"), columns, "column_name", "text")
+def _cells(rows: DataFrame, feed: Feed, readings: Mapping[str, Column]) -> DataFrame:
+    """A row per cell of some columns, with its `text` and what staging reads in it."""
+    cells = (
+        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("text"), reading.alias("as_read"))
+        for name, reading in readings.items()
+    )
+    return rows.select(F.lit(feed.name).alias("table_name"), F.inline(F.array(*cells)))

@@ -6,10 +6,10 @@ from optledger.audits import jobs, jobs_sql
 from optledger.audits.comparison import misplaced_marks, reconcile
 from optledger.audits.loading import key_collisions
 from optledger.audits.quarantine import quarantine
-from optledger.audits.raw_values import unreadable_times
+from optledger.audits.raw_values import flag_values, unreadable_times
 from optledger.model import STAGING, TARGET
 from optledger.normalize.jobs import normalize_dnc_phones
-from optledger.sources.feeds import DNC_PHONES, EXTERNAL_LEADS
+from optledger.sources.feeds import BRAND_PROFILES, DNC_PHONES, EXTERNAL_LEADS
 from optledger.sources.landing import Landing
 from optledger.sources.tables import LEGACY_CONSENTS
 from optledger.storage.table import Table
@@ -108,3 +108,24 @@ def test_unreadable_times_are_grouped_by_their_form(spark):
         ("start_date", "9 a 9999", 2, "5 March 2026"),
         ("start_date", "99/99/9999", 1, "31/12/2025"),
     ]
+
+
+def test_unreadable_load_tags_are_listed(spark):
+    tags = [-1, 20260110, 202621101200000001, None, 202601101200000001]
+    entries = frame(spark, DNC_PHONES.schema, *({"dnc_etl_tag_upd": tag} for tag in tags))
+    assert values(unreadable_times(entries, DNC_PHONES), "column_name", "pattern", "row_count", "example") == [
+        ("dnc_etl_tag_upd", "-9", 1, "-1"),
+        ("dnc_etl_tag_upd", "9" * 8, 1, "20260110"),
+        ("dnc_etl_tag_upd", "9" * 18, 1, "202621101200000001"),
+    ]
+
+
+def test_a_flag_that_its_delivery_does_not_have_is_reported_as_ignored(spark):
+    profiles = ({"feed": feed, "email_opt_in": "N", "phone_opt_in": "Y"} for feed in ("MAIN", "TAP"))
+    flags = flag_values(frame(spark, BRAND_PROFILES.schema, *profiles), BRAND_PROFILES)
+    assert values(flags, "column_name", "value", "outcome", "row_count") == [
+        ("email_opt_in", "N", "OPT-OUT", 1),
+        ("email_opt_in", "N", "ignored", 1),
+        ("marketing_opt_in", "", "assumed", 2),
+        ("phone_opt_in", "Y", "OPT-IN", 2),
+    ]
