@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optledger.audits import comparison, loading, raw_values
+from optledger.audits.lineage import lineage
 from optledger.audits.quarantine import quarantine
 from optledger.normalize.brand_profiles import keyed_segments
 from optledger.normalize.catalog import ROW_BY_ROW_SOURCES, staging_rows
 from optledger.normalize.texting_permissions import is_offer_bound
 from optledger.operators.frames import union_all
 from optledger.period import QUARTER_START
-from optledger.plans.build_jobs import staging_after
+from optledger.plans.build_jobs import full_build, staging_after
 from optledger.plans.history import current_rows
+from optledger.plans.warehouse import Warehouse
 from optledger.sources.feeds import BRAND_PROFILES, FEEDS, TEXTING_PERMISSIONS
 from optledger.sources.landing import Location, landing_at, read_table
 from optledger.sources.tables import LEGACY_CONSENTS, OFFER_DATES, PROFILE_SEGMENTS, QUOTE, TOUR
@@ -21,6 +23,7 @@ from optledger.storage.scratch import output_folder
 from optledger.storage.table import Table
 
 __all__ = [
+    "consent_lineage",
     "feed_row_quarantine",
     "flag_value_profile",
     "late_rows_missed",
@@ -78,11 +81,23 @@ def late_rows_missed(spark: SparkSession, location: Location, run_time: datetime
     return loading.missed_late_rows(union_all(source.pull(landing) for source in ROW_BY_ROW_SOURCES), run_time)
 
 
-def stale_active_keys(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
-    """The consents left active without a source record after builds at the quarter's start and end.
+def consent_lineage(
+    spark: SparkSession, location: Location, output: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The raw rows for and against each consent that a warehouse, or else a first build, serves."""
+    served = warehouse.serving.read() if warehouse else full_build(spark, location, output)
+    return lineage(served, landing_at(spark, location))
 
-    The second build changes no key that has left staging, so the first one's current rows stand for the target.
+
+def stale_active_keys(
+    spark: SparkSession, location: Location, output: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The consents left active without a source record, in a warehouse or after builds at the quarter's start and end.
+
+    The second of those changes no key that has left staging, so the first one's current rows stand for the target.
     """
+    if warehouse is not None:
+        return loading.stale_consents(warehouse.target.read().where("active"), warehouse.staging.read())
     landing = landing_at(spark, location)
     staging = staging_after(output, landing.as_of(QUARTER_START), landing)
     return loading.stale_consents(current_rows(staging.read(number=1)), staging.read())

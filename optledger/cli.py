@@ -19,15 +19,19 @@ from optledger.normalize import jobs as normalize_jobs
 from optledger.normalize.catalog import SOURCES
 from optledger.plans import build_jobs, table_jobs
 from optledger.plans.build import build, check_tables
+from optledger.plans.cutover import adopt
 from optledger.plans.settings import PRESETS, BuildSettings, Reload, SourceChoice
 from optledger.plans.staging import validate_sources
 from optledger.plans.warehouse import Warehouse
 from optledger.profiling import jobs as profiling_jobs
 from optledger.quality import jobs as quality_jobs
 from optledger.session import create_session
+from optledger.sources.feeds import FEEDS
 from optledger.sources.landing import DEFAULT_ENVIRONMENT, CatalogLanding, Landing
 from optledger.sources.registry import read_registry_csv
+from optledger.sources.tables import LEGACY_CONSENTS, OFFER_DATES, PROFILE_SEGMENTS, RUN_LOG, SOURCE_REGISTRY
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT
+from optledger.storage.scratch import working_folder
 from optledger.streaming import jobs as streaming_jobs
 from optledger.streaming.backlog import start_stream
 from optledger.streaming.continuous_build import continuous_build
@@ -107,6 +111,22 @@ def _purge(spark: SparkSession, options: argparse.Namespace) -> bool:
     return True
 
 
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Start a new warehouse's history from the older loader's table. Build on top of it from the next midnight on."""
+    landing = _landing(spark, options)
+    legacy, registry = landing.read(LEGACY_CONSENTS), landing.read(SOURCE_REGISTRY)
+    return _report_run(adopt(legacy, registry, _warehouse(spark, options), options.now))
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Write the rows that were added, changed and removed between two publications to a new Parquet folder."""
+    serving = _warehouse(spark, options).serving
+    new = serving.last_number() if options.new is None else options.new
+    serving.changes(options.old, new).write.parquet(options.to)
+    print(f"up to publication {new}")
+    return True
+
+
 def _status(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Show each step's health and how far each layer has got. Fails while the serving view is held."""
     warehouse = _warehouse(spark, options)
@@ -136,10 +156,13 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _job(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a ready-made job and write its result to a new Parquet folder."""
     job, landing = JOBS[options.name], _landing(spark, options)
-    if options.warehouse:
-        landing = Warehouse(spark, options.warehouse.replace("{env}", options.env)).as_inputs(landing)
-    times = {"now": options.now} if "now" in inspect.signature(job).parameters else {}
-    job(spark, landing, **times).write.parquet(options.to)
+    wanted = inspect.signature(job).parameters
+    warehouse = options.warehouse and Warehouse(spark, options.warehouse.replace("{env}", options.env))
+    if warehouse and "warehouse" not in wanted:
+        landing = warehouse.as_inputs(landing)
+    with working_folder(spark) as folder:
+        offered = {"now": options.now, "warehouse": warehouse, "output": folder}
+        job(spark, landing, **{name: offered[name] for name in offered.keys() & wanted}).write.parquet(options.to)
     return True
 
 
@@ -152,9 +175,8 @@ def _report_run(run: Run) -> bool:
 
 
 def _landing(spark: SparkSession, options: argparse.Namespace) -> Landing:
-    if options.landing_schema:
-        return CatalogLanding(spark, options.landing_schema, options.env)
-    return Landing(spark, options.landing, options.env)
+    kind = CatalogLanding if options.landing_schema else Landing
+    return kind(spark, options.landing_schema or options.landing, options.env, dict(options.input))
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -173,6 +195,15 @@ def reload_start(text: str) -> datetime | dict[int, datetime]:
     return {int(source): plain_time(start) for source, start in (pair.split("=") for pair in text.split(","))}
 
 
+def input_location(text: str) -> tuple[str, str]:
+    """A table or a delivery and where it lies, such as `loan_contacts_address=/loans/{env}/address`."""
+    name, location = text.split("=", 1)
+    tables = [*FEEDS, OFFER_DATES, PROFILE_SEGMENTS, SOURCE_REGISTRY, LEGACY_CONSENTS, RUN_LOG]
+    if all(name != own.name for table in tables for own in (table, *map(table.delivery, table.deliveries))):
+        raise ValueError(f"unknown input {name}")
+    return name, location
+
+
 def delivery_limits(text: str) -> tuple[tuple[str, str], Limits]:
     """A delivery and its hours, such as `brand_profiles:TAP=48,96`."""
     name, limits = text.split("=")
@@ -199,6 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     place = landing.add_mutually_exclusive_group(required=True)
     place.add_argument("--landing", help="the folder of the input tables")
     place.add_argument("--landing-schema", help="the catalog schema of the input tables")
+    landing.add_argument(
+        "--input", type=input_location, action="append", default=[], help="NAME=LOCATION of an input that lies apart"
+    )
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     warehouse.add_argument("--view-schema", help="a catalog schema in which to keep the views")
@@ -236,7 +270,12 @@ def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name:31}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
     option = command(_job, landing, epilog=f"jobs:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     option("name", choices=JOBS, metavar="name", help="one of the jobs below")
-    option("--warehouse", help="read its published target, registry and run log in place of the older loader's")
+    option("--warehouse", help="read its tables and run log in place of the older loader's or a rehearsal's")
+    option("--to", required=True, help="a folder that doesn't exist yet")
+
+    option = command(_changes, warehouse)
+    option("--old", type=int, help="the publication that the reader has, 0 for none; else the one before the new")
+    option("--new", type=int, help="the publication to go to; the last if not given")
     option("--to", required=True, help="a folder that doesn't exist yet")
 
     option = command(_summary, warehouse)
@@ -245,6 +284,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check, warehouse)("--store-failures", action="store_true", help="keep the target rows that break a check")
     command(_validate, landing)
+    command(_adopt, landing, warehouse)
     command(_purge, warehouse)("source", type=int)
     command(_status, warehouse)
     command(_unused, warehouse)("--keep-versions", type=int, default=2)

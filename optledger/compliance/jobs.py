@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optledger.compliance import messaging, standing, suppression
 from optledger.compliance.identity import ContactGraph, named_contacts
+from optledger.compliance.trend import audience_trend
 from optledger.normalize.privacy_requests import withdrawals
 from optledger.period import PERIOD_END
-from optledger.plans.table_jobs import legacy_served
+from optledger.plans.table_jobs import history_daily_backfill, legacy_served
+from optledger.plans.warehouse import Warehouse
 from optledger.sources.feeds import BRAND_PROFILES, DNC_PHONES, EXTERNAL_LEADS, PRIVACY_REQUESTS, SMS_MESSAGES
 from optledger.sources.landing import Location, read_table
 from optledger.sources.tables import LEGACY_CONSENTS
 from optledger.storage.scratch import output_folder
 
 __all__ = [
+    "audience_daily_trend",
     "consent_at_send_time",
     "consent_conflicts",
     "contact_identity_clusters",
@@ -47,6 +50,18 @@ def marketing_audience(
     return spark.read.schema(audience.schema).option("recursiveFileLookup", True).parquet(path)
 
 
+def audience_daily_trend(
+    spark: SparkSession,
+    location: Location,
+    output: str | None = None,
+    now: datetime = PERIOD_END,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """How many contacts marketing could reach per day and channel, and how many it gained and lost."""
+    history = warehouse.history.read() if warehouse else history_daily_backfill(spark, location, output)
+    return audience_trend(history, now)
+
+
 def consent_conflicts(spark: SparkSession, location: Location) -> DataFrame:
     """The contacts whom one source reports as opted in and another as opted out."""
     return standing.conflicts(read_table(spark, location, LEGACY_CONSENTS))

@@ -13,7 +13,7 @@ from optledger.functions.duckdb_sql import (
     mailable,
     time_text,
 )
-from optledger.plans.table_jobs_sql import SERVED_ROWS
+from optledger.plans.table_jobs_sql import DAILY_HISTORY, SERVED_ROWS, view_of
 
 _DECIDED = "decision IN ('OPT-IN', 'OPT-OUT')"
 _STARTED = f"coalesce(consent_start_date <= {NOW}, true)"
@@ -31,6 +31,26 @@ SELECT object_key, channel, count(DISTINCT source_system_id) AS source_count, ma
 FROM in_force ANTI JOIN (SELECT * FROM in_force WHERE decision = 'OPT-OUT') USING (object_key, channel)
 WHERE decision = 'OPT-IN' GROUP BY ALL"""
 
+# Every version on every day on which it was current; the view hands the day on in place of the load time.
+_DAILY_VERSIONS = f"""(
+    SELECT true AS active, * REPLACE (
+        unnest(range(valid_from, least(valid_to, {NOW} + INTERVAL 1 DAY), INTERVAL 1 DAY)) AS etl_timestamp)
+    FROM ({DAILY_HISTORY}))"""
+
+AUDIENCE_TREND = f"""
+WITH listed AS (
+    SELECT object_key, channel, etl_timestamp::DATE AS audience_day FROM ({view_of(_DAILY_VERSIONS)})
+    WHERE object_key IS NOT NULL AND communication_type IN ('MARKETING', 'ALL') AND {_DECIDED}
+        AND coalesce(consent_start_date <= etl_timestamp, true) AND consent_end_date > etl_timestamp
+    GROUP BY ALL HAVING bool_and(decision = 'OPT-IN')),
+day_after AS (SELECT * REPLACE (audience_day + 1 AS audience_day) FROM listed),
+moves AS (
+    SELECT *, 1 AS step FROM (FROM listed EXCEPT FROM day_after)
+    UNION ALL SELECT *, -1 FROM (FROM day_after EXCEPT FROM listed))
+SELECT channel, audience_day, count(*) FILTER (step = 1) AS gained, count(*) FILTER (step = -1) AS lost,
+    (sum(sum(step)) OVER (PARTITION BY channel ORDER BY audience_day))::BIGINT AS audience_size
+FROM moves WHERE audience_day <= {NOW} GROUP BY channel, audience_day"""
+
 CONFLICTS = f"""
 WITH sides AS (
     SELECT object_key, channel, communication_type, decision, list_sort(list(DISTINCT source_system_id)) AS sources,

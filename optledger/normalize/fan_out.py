@@ -9,6 +9,9 @@ from optledger.model import MARKETING
 from optledger.operators.frames import with_computed_once
 from optledger.sources.feeds import Feed
 
+# A column of this name, which no feed has, is handed on from a raw row to its staging rows.
+TRACE = "trace"
+
 
 @dataclass(frozen=True)
 class Consent:
@@ -55,6 +58,6 @@ def fan_out(
         with_computed_once(rows, "etl_timestamp", feed.load_time())
         .where("etl_timestamp IS NOT NULL")
         .withColumns({**shared, "_channels": channels})
-        .selectExpr("inline_outer(_channels)", *shared, "etl_timestamp", "landed_at")
+        .selectExpr("inline_outer(_channels)", *shared, "etl_timestamp", "landed_at", *({TRACE} & set(rows.columns)))
         .where("decision IS NOT NULL AND trim(object_key) <> ''")
     )

@@ -11,20 +11,25 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optledger.model import WHOLE, shape
-from optledger.normalize.catalog import DO_NOT_CALL, LEADS, PRIVACY, PROFILES, TEXTING
+from optledger.model import TEXT, WHOLE, shape
+from optledger.monitoring.run_log import TEST
+from optledger.normalize.catalog import DO_NOT_CALL, LEADS, PRIVACY, PROFILES, SOURCES, TEXTING
 from optledger.operators.frames import small_frame, union_all
 from optledger.period import PERIOD_END, QUARTER_START, YEAR_START
 from optledger.plans.build import build, build_staging
+from optledger.plans.cutover import adopt
 from optledger.plans.history import with_key_hash
 from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSettings, Reload, SourceChoice
 from optledger.plans.staging import advance_staging, watermarks
 from optledger.plans.warehouse import Warehouse
+from optledger.quality.suite import logged_failing_rows
 from optledger.sources.landing import Landing, Location, landing_at
+from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
 from optledger.storage.scratch import output_folder, scratch_scope
 from optledger.storage.table import Table
 
 __all__ = [
+    "add_column_build",
     "backfill_one_source",
     "daily_heavy_build",
     "full_build",
@@ -32,10 +37,13 @@ __all__ = [
     "hourly_light_build",
     "incremental_build",
     "incremental_staging",
+    "legacy_cutover",
+    "logged_build_figures",
     "onboard_new_source",
     "purge_and_rebuild_source",
     "reload_from_date",
     "reload_per_source_dates",
+    "serving_view_changes",
     "stage_all_sources",
 ]
 
@@ -102,10 +110,50 @@ def daily_heavy_build(spark: SparkSession, location: Location, output: str | Non
 
 def hourly_light_build(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
     """The history after the period's last two hourly builds, which advance only the light sources."""
+    return with_key_hash(_after_hourly_builds(landing_at(spark, location), output).history.read())
+
+
+def logged_build_figures(
+    spark: SparkSession, location: Location, output: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """From the log of a warehouse, or of the hourly builds: the rows that each layer changed and each check found."""
+    log = (warehouse or _after_hourly_builds(landing_at(spark, location), output)).run_log.read()
+    figures = log.where(F.col("node_name").isin("staging", "history", "target") | (F.col("resource_type") == TEST))
+    failing_rows = logged_failing_rows().alias("failing_rows")
+    return figures.select("logged_at", "node_name", "status", "rows_affected", failing_rows, "execution_seconds")
+
+
+def add_column_build(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """The target after a build for which all layers have gained a column, the source's `data_origin`."""
     landing = landing_at(spark, location)
-    warehouse = first_quarter(landing, output)
-    build(landing.as_of(PERIOD_END - HOUR), warehouse, BuildSettings(PERIOD_END - HOUR, HOURLY_SOURCES))
-    build(landing, warehouse, BuildSettings(PERIOD_END, HOURLY_SOURCES))
+    warehouse = Warehouse(spark, first_quarter(landing, output).path, more_columns={"data_origin": TEXT})
+    origins = landing.read(SOURCE_REGISTRY).select("source_system_id", "data_origin")
+    sources = [source.then(lambda rows: rows.join(origins, "source_system_id", "left")) for source in SOURCES]
+    build(landing, warehouse, BuildSettings(PERIOD_END), sources)
+    return warehouse.target.read()
+
+
+def serving_view_changes(
+    spark: SparkSession, location: Location, output: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The rows that a warehouse's last publication, or a build that retires the profiles, added, changed or removed."""
+    folder, old = output_folder(spark, output), None
+    if warehouse is None:
+        landing = landing_at(spark, location)
+        warehouse = first_quarter(landing, folder)
+        old = warehouse.serving.last_number()
+        warehouse.purge_source(PROFILES.id, PERIOD_END)
+        build(landing, warehouse, BuildSettings(PERIOD_END), [source for source in SOURCES if source is not PROFILES])
+    change_set = Table(spark, f"{folder}/view_changes")
+    change_set.overwrite(warehouse.serving.changes(old))
+    return change_set.read()
+
+
+def legacy_cutover(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
+    """The history after adopting the older loader's past and running the first build on top of it."""
+    landing, warehouse = landing_at(spark, location), empty_warehouse(spark, output)
+    adopt(landing.read(LEGACY_CONSENTS), landing.read(SOURCE_REGISTRY), warehouse, PERIOD_END)
+    build(landing, warehouse, BuildSettings(PERIOD_END + HOUR))
     return with_key_hash(warehouse.history.read())
 
 
@@ -169,3 +217,10 @@ def _after_second_build(
     warehouse = first_quarter(landing, output)
     build(landing, warehouse, settings)
     return warehouse
+
+
+def _after_hourly_builds(landing: Landing, output: str | None) -> Warehouse:
+    warehouse = first_quarter(landing, output)
+    build(landing.as_of(PERIOD_END - HOUR), warehouse, BuildSettings(PERIOD_END - HOUR, HOURLY_SOURCES))
+    build(landing, warehouse, BuildSettings(PERIOD_END, HOURLY_SOURCES))
+    return warehouse

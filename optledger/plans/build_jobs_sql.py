@@ -2,9 +2,18 @@
 
 from collections.abc import Iterable, Mapping
 
-from optledger.functions.duckdb_sql import STAGING_COLUMNS
+from optledger.functions.duckdb_sql import BUSINESS_KEY, STAGING_COLUMNS, blank
 from optledger.normalize.jobs_sql import ALL_STAGING_ROWS, DO_NOT_CALL_OPT_OUTS, LANDED_ROWS, LEAD_CONSENTS, stop_rows
-from optledger.plans.table_jobs_sql import merged, snapshots, target_of, view_of
+from optledger.plans.table_jobs_sql import (
+    NEXT_MIDNIGHT,
+    current,
+    merged,
+    replayed,
+    snapshots,
+    target_of,
+    versions,
+    view_of,
+)
 
 ALL_SOURCES = range(1, 8)
 
@@ -78,3 +87,32 @@ SELECT unnest([1, 2, 3]) AS run_number, 2::BIGINT AS source_system_id, count(*)
 FROM ({DO_NOT_CALL_OPT_OUTS})
 UNION ALL SELECT unnest([1, 2]), 3, 0, NULL
 UNION ALL SELECT 3, 3, count(*), max(etl_timestamp) FROM ({LEAD_CONSENTS}) WHERE etl_timestamp > '1970-01-01'"""
+
+TARGET_WITH_ORIGIN = f"""{TWO_ORDINARY_RUNS}
+SELECT {STAGING_COLUMNS}, valid_to IS NULL AS active, if(valid_from = '2026-07-01', data_origin, NULL) AS data_origin
+FROM ({TWO_RUN_HISTORY}) LEFT JOIN source_registry USING (source_system_id)"""
+
+_VIEW_COLUMNS = """object_key channel communication_type decision consent_start_date consent_end_date consumer_group
+    source_identifier source_system_id source_description source_database source_schema source_table source_is_active
+    source_last_update etl_timestamp active""".split()
+
+# This holds where all sources are registered, so that neither build is held.
+CHANGES_WITHOUT_PROFILES = f"""{TWO_ORDINARY_RUNS},
+o AS ({view_of(f"({target_of(snapshots({'2026-04-01': 'staging_1'}))})", far_off="2036-04-01")}),
+n AS ({view_of(f"({TWO_RUN_TARGET})")} AND source_system_id <> 5)
+SELECT if(o.active IS NULL, 'added', if(n.active IS NULL, 'removed', 'changed')) AS change_type,
+    if(o.active AND n.active, concat_ws(',',
+        {", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in _VIEW_COLUMNS)}
+    ), NULL) AS changed_columns,
+    {", ".join(f"if(n.active, n.{name}, o.{name}) AS {name}" for name in _VIEW_COLUMNS)}
+FROM o FULL JOIN n USING ({BUSINESS_KEY}) WHERE changed_columns IS DISTINCT FROM ''"""
+
+_ADOPTED = f"""etl_timestamp < '2026-07-01' AND source_system_id IN (SELECT source_system_id FROM source_registry)
+    AND (channel IN ('EMAIL', 'MEDIA') OR channel IN ('PHONE', 'SMS') AND regexp_full_match(object_key, '[0-9]*'))
+    AND communication_type IN ('MARKETING', 'TRANSACTIONAL', 'ALL')
+    AND (decision IN ('OPT-IN', 'OPT-OUT') OR {blank("decision")})"""
+
+HISTORY_AFTER_CUTOVER = staged_runs(ALL_STAGING_ROWS) + versions(
+    f"""SELECT * EXCLUDE (valid_to) FROM ({replayed(NEXT_MIDNIGHT, _ADOPTED)})
+    UNION ALL SELECT *, TIMESTAMP '2026-07-01 01:00:00' FROM ({current("staging_1")})"""
+)

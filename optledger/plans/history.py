@@ -139,7 +139,13 @@ def backfill_daily(history: Table, staging: DataFrame) -> int:
         raise ValueError(f"{history.path} already holds a history")
     run_of_row = next_midnight(F.col("etl_timestamp"))
     (last_run,) = keyed_rows(staging).agg(F.max(run_of_row)).first()
-    return history.overwrite(versions_of(succession(staging, run_of_row)), stamp=last_run and last_run.isoformat())
+    versions = versions_of(succession(staging, run_of_row))
+    return history.overwrite(versions, stamp=last_run and last_run.isoformat(), backfilled=True)
+
+
+def backfilled_versions(history: Table) -> DataFrame:
+    """The history as `backfill_daily` started it; no rows if it was started by a build."""
+    return history.read(number=1 if history.version().notes.get("backfilled") else 0)
 
 
 def _succession(rows: DataFrame, in_time_order: Callable[[DataFrame], tuple[DataFrame, SlicedWindow]]) -> DataFrame:

@@ -4,11 +4,13 @@ It is SQL text, so that a catalog can store it for readers who don't use this li
 one version of the target, so publishing copies nothing and a held target never shows through.
 """
 
+from bisect import bisect_right
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optledger.model import BUSINESS_KEY
 from optledger.storage.files import Journal
 from optledger.storage.table import Table
 
@@ -62,6 +64,26 @@ def served(target: DataFrame, registry: DataFrame, now: datetime) -> DataFrame:
     return target.sparkSession.sql(_VIEW, target=target, registry=registry, now=now)
 
 
+def view_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns one state of the view into another: each `added`, `changed` or `removed` row, with what differs.
+
+    A row comes as it is in the new state, or in the old if it was removed. A published view has one
+    row per business key, so the join has no hot key.
+    """
+    details = [name for name in new.columns if name not in BUSINESS_KEY]
+    before = old.select(*BUSINESS_KEY, F.struct(*details).alias("old"))
+    after = new.select(*BUSINESS_KEY, F.struct(*details).alias("new"))
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = F.concat_ws(",", *(F.when(F.expr(f"NOT old.{name} <=> new.{name}"), name) for name in details))
+    labels = {"change_type": kind, "changed_columns": F.when(kind == "changed", differing)}
+    return (
+        before.join(after, list(BUSINESS_KEY), "full")
+        .where("NOT old <=> new")
+        .withColumns({**labels, "shown": F.coalesce("new", "old")})
+        .select(*labels, *(f"shown.{name}" if name in details else name for name in new.columns))
+    )
+
+
 def create_view(spark: SparkSession, name: str, query: str) -> None:
     """Define a view: in the catalog if the name has a schema, else for this session."""
     lifetime = "" if _has_schema(name) else "TEMPORARY"
@@ -83,26 +105,40 @@ class ServingView:
             "registry": self._registry.version().number,
             "now": now.isoformat(),
         }
-        self._releases.add(self._releases.last_number() + 1, release)
+        self._releases.add(self.last_number() + 1, release)
         self.register()
 
-    def release(self) -> dict:
-        """The table versions and the time that were published last; empty tables before the first."""
-        number = self._releases.last_number()
+    def last_number(self) -> int:
+        """Publications are numbered from 1; 0 stands for the empty view before the first."""
+        return self._releases.last_number()
+
+    def number_at(self, time: datetime) -> int:
+        """The publication that readers saw at a time."""
+        numbers = range(1, self.last_number() + 1)
+        return bisect_right(numbers, time, key=lambda number: datetime.fromisoformat(self.release(number)["now"]))
+
+    def release(self, number: int | None = None) -> dict:
+        """The table versions and the time of a publication, by default the last."""
+        number = self.last_number() if number is None else number
         return self._releases.read(number) if number else {"target": 0, "registry": 0, "now": datetime.min.isoformat()}
 
     def is_current(self) -> bool:
         """Whether readers see the stored target, rather than an earlier one because this one is held."""
         return self.release()["target"] == self._target.version().number
 
-    def tables(self) -> tuple[DataFrame, DataFrame]:
+    def tables(self, number: int | None = None) -> tuple[DataFrame, DataFrame]:
         """The target and the registry as they were published."""
-        release = self.release()
+        release = self.release(number)
         return self._target.read(number=release["target"]), self._registry.read(number=release["registry"])
 
-    def read(self, now: datetime | None = None) -> DataFrame:
+    def read(self, now: datetime | None = None, *, number: int | None = None) -> DataFrame:
         """The published rows, with ends judged at `now` or else at the time of publication."""
-        return served(*self.tables(), now or datetime.fromisoformat(self.release()["now"]))
+        return served(*self.tables(number), now or datetime.fromisoformat(self.release(number)["now"]))
+
+    def changes(self, old: int | None = None, new: int | None = None) -> DataFrame:
+        """The `view_changes` between two publications, by default the last and the one before it."""
+        new = self.last_number() if new is None else new
+        return view_changes(self.read(number=max(new - 1, 0) if old is None else old), self.read(number=new))
 
     def register(self) -> None:
         """Make the published rows available to SQL under the view's name."""

@@ -82,9 +82,11 @@ def history_snapshot(spark: SparkSession, location: Location, output: str | None
     return with_key_hash(history.read())
 
 
-def changed_business_keys(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
-    """The keys that the last quarterly snapshot opened or changed."""
-    return latest_changes(history_snapshot(spark, location, output))
+def changed_business_keys(
+    spark: SparkSession, location: Location, output: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The keys that the last quarterly snapshot, or a warehouse's latest run with any changes, opened or changed."""
+    return latest_changes(warehouse.history.read() if warehouse else history_snapshot(spark, location, output))
 
 
 def target_replace_changed_keys(spark: SparkSession, location: Location, output: str | None = None) -> DataFrame:
@@ -108,12 +110,17 @@ def history_daily_backfill(spark: SparkSession, location: Location, output: str
 
 
 def served_as_of(
-    spark: SparkSession, location: Location, output: str | None = None, now: datetime = QUARTER_START
+    spark: SparkSession,
+    location: Location,
+    output: str | None = None,
+    now: datetime = QUARTER_START,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """What the serving view would have shown on a past day: the evidence for a contact that was made then."""
-    warehouse = Warehouse(spark, output_folder(spark, output))
-    history_daily_backfill(spark, location, warehouse.path)
-    warehouse.registry.overwrite(read_table(spark, location, SOURCE_REGISTRY))
+    """What the serving view showed, or would have shown, on a past day: the evidence for a contact made then."""
+    if warehouse is None:
+        warehouse = Warehouse(spark, output_folder(spark, output))
+        history_daily_backfill(spark, location, warehouse.path)
+        warehouse.registry.overwrite(read_table(spark, location, SOURCE_REGISTRY))
     return warehouse.served_at(now)
 
 

@@ -48,10 +48,10 @@ def snapshots(staging_at: dict[str, str]) -> str:
     return versions(" UNION ALL ".join(runs))
 
 
-def replayed(seen_at: str) -> str:
+def replayed(seen_at: str, adopted: str = "true") -> str:
     """The history of the older loader's table after a run at each time `seen_at`, ranking all rows seen so far."""
     rows = f"""(SELECT *, {seen_at} AS seen_at FROM legacy_consents
-        WHERE etl_timestamp IS NOT NULL AND {WHOLE_BUSINESS_KEY})"""
+        WHERE etl_timestamp IS NOT NULL AND {WHOLE_BUSINESS_KEY} AND {adopted})"""
     seen_so_far = f"""(SELECT DISTINCT {BUSINESS_KEY}, seen_at AS valid_from FROM {rows}) runs
         JOIN {rows} loaded USING ({BUSINESS_KEY}) WHERE seen_at <= valid_from"""
     return versions(first_rows(seen_so_far, f"{BUSINESS_KEY}, valid_from", LATEST_CONSENT_FIRST))
@@ -114,7 +114,8 @@ FROM opened
 LEFT JOIN (SELECT * FROM history WHERE valid_to IN (SELECT valid_from FROM opened)) closed USING ({BUSINESS_KEY})"""
 
 QUARTERLY_TARGET = target_of(QUARTERLY_HISTORY)
-DAILY_HISTORY = replayed("(etl_timestamp::DATE + 1)::TIMESTAMP")
+NEXT_MIDNIGHT = "(etl_timestamp::DATE + 1)::TIMESTAMP"
+DAILY_HISTORY = replayed(NEXT_MIDNIGHT)
 SERVED_ROWS = view_of("legacy_consents")
 
 _VALID_AT_QUARTER_START = "valid_from <= '2026-04-01' AND coalesce(valid_to > '2026-04-01', true)"

@@ -14,7 +14,7 @@ from optledger.monitoring.health import health, health_view_sql
 from optledger.monitoring.run_log import MODEL, Run, RunLog
 from optledger.operators.frames import union_all
 from optledger.operators.versions import versions_at
-from optledger.plans.history import history_table
+from optledger.plans.history import backfilled_versions, history_table
 from optledger.plans.serving import ServingView, create_view, served
 from optledger.plans.target import target_rows, target_table
 from optledger.sources.landing import Landing
@@ -57,6 +57,7 @@ class Warehouse:
         self.history = history_table(spark, f"{path}/history", history)
         self.target = target_table(spark, f"{path}/target", target)
         self.check_failures = Table(spark, f"{path}/check_failures")
+        self.not_adopted = Table(spark, f"{path}/not_adopted")
         self.run_log = RunLog(spark, f"{path}/run_log")
         self.serving = ServingView(f"{path}/serving", prefix + SERVING_VIEW_NAME, self.target, self.registry)
         self.health_view_name = prefix + HEALTH_VIEW_NAME
@@ -78,8 +79,13 @@ class Warehouse:
         return replace(landing, stand_ins={**landing.stand_ins, **own})
 
     def served_at(self, time: datetime) -> DataFrame:
-        """The serving view by what the history knew at a past time, with today's registry details."""
-        return served(target_rows(versions_at(self.history.read(), time)), self.registry.read(), time)
+        """What readers saw at a past time: the last publication by then, never the rows of a held build.
+
+        Before the first publication, that is what the past taken over from an older loader says, if any.
+        """
+        if number := self.serving.number_at(time):
+            return self.serving.read(number=number)
+        return served(target_rows(versions_at(backfilled_versions(self.history), time)), self.registry.read(), time)
 
     def health(self, now: datetime) -> DataFrame:
         """The rows of the health view, without defining it."""

@@ -56,6 +56,17 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
     return output or _reserve(spark).path
 
 
+@contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared one for the length of a `scratch_scope`."""
+    entry = _reserve(spark)
+    try:
+        with scratch_scope():
+            yield entry.path
+    finally:
+        entry.remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave that unset."""
     context = spark.sparkContext

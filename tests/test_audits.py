@@ -4,17 +4,22 @@ import json
 
 from optledger.audits import jobs, jobs_sql
 from optledger.audits.comparison import misplaced_marks, reconcile
+from optledger.audits.lineage import lineage
 from optledger.audits.loading import key_collisions
 from optledger.audits.quarantine import quarantine
 from optledger.audits.raw_values import flag_values, unreadable_times
 from optledger.model import STAGING, TARGET
+from optledger.normalize.catalog import staging_rows
 from optledger.normalize.jobs import normalize_dnc_phones
-from optledger.sources.feeds import BRAND_PROFILES, DNC_PHONES, EXTERNAL_LEADS
+from optledger.plans.build_jobs_sql import FIRST_BUILD_VIEW
+from optledger.plans.history import current_rows
+from optledger.sources.feeds import BRAND_PROFILES, DNC_PHONES, EXTERNAL_LEADS, SMS_MESSAGES
 from optledger.sources.landing import Landing
-from optledger.sources.tables import LEGACY_CONSENTS
+from optledger.sources.tables import LEGACY_CONSENTS, PROFILE_SEGMENTS
 from optledger.storage.table import Table
+from tests.awkward import write_empty_landing
 from tests.compare import assert_matches_sql, each_job, plan_of
-from tests.samples import consent, dnc_entry, frame, land, lead, values
+from tests.samples import at, consent, dnc_entry, frame, land, lead, message, values
 
 
 @each_job(
@@ -129,3 +134,30 @@ def test_a_flag_that_its_delivery_does_not_have_is_reported_as_ignored(spark):
         ("marketing_opt_in", "", "assumed", 2),
         ("phone_opt_in", "Y", "OPT-IN", 2),
     ]
+
+
+def test_lineage_counts_each_feed_row_once_and_tells_assumed_decisions(spark, tmp_path):
+    ann, bo, phone = "ann@mail.example", "bo@mail.example", "2905550100"
+    write_empty_landing(tmp_path)
+    stated = lead("L1", ann, "2026-02-01", email_opt_in="y")
+    blank = lead("L1", ann, "2026-02-01", landed_at="2026-02-09")
+    earlier = [lead("L2", ann, "2026-01-01"), lead("L3", ann, "2026-01-02", email_opt_in="N")]
+    land(tmp_path, EXTERNAL_LEADS, stated, stated, blank, *earlier)
+    profile = {"feed": "TAP", "e_mail": bo, "email_opt_in": "N", "ssk": "111", "load_date": "2026-03-01"}
+    land(tmp_path, BRAND_PROFILES, profile | {"landed_at": "2026-03-02"})
+    land(tmp_path, PROFILE_SEGMENTS, {"source_id": "1", "segment_id": "11"}, {"source_id": "11", "segment_id": "1"})
+    land(tmp_path, SMS_MESSAGES, message("SPRING", "2026-04-01"), *[message("STOP", "2026-04-02")] * 2)
+
+    landing = Landing(spark, str(tmp_path))
+    traced = lineage(current_rows(staging_rows(landing)), landing)
+    assert values(traced, "object_key", *traced.columns[4:]) == [
+        (phone, "OPT-OUT", at("2026-04-02"), 2, 0, at("2026-04-02"), None, False),
+        (ann, "OPT-IN", at("2026-02-01"), 3, 1, at("2026-02-01"), at("2026-01-02"), False),
+        (bo, "OPT-IN", at("2026-03-01"), 1, 0, at("2026-03-02"), None, True),
+    ]
+
+
+def test_lineage_finds_support_for_every_served_consent(spark, awkward):
+    supported = jobs.consent_lineage(spark, awkward).where("supporting_rows > 0 AND assumed IS NOT NULL")
+    columns = supported.columns[:6]
+    assert_matches_sql(supported.select(columns), f"SELECT {', '.join(columns)} FROM ({FIRST_BUILD_VIEW})", awkward)

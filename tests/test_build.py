@@ -13,6 +13,7 @@ from optledger.normalize.fan_out import Consent, fan_out
 from optledger.operators import keyed
 from optledger.operators.contract import ContractError
 from optledger.plans.build import build, check_tables
+from optledger.plans.build_jobs import logged_build_figures
 from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSettings, Reload
 from optledger.plans.target import target_rows
 from optledger.plans.warehouse import Warehouse
@@ -147,6 +148,30 @@ def test_a_failed_check_keeps_the_last_good_view_until_it_is_mended(site, spark)
     assert values(spark.newSession().table("published.served_consents"), "object_key") == [ANN, BO, MAIL]
 
 
+def test_publications_can_be_compared_and_looked_up_but_a_held_build_is_none(site, spark):
+    def changes(old=None) -> list[tuple]:
+        return values(site.warehouse.serving.changes(old), "object_key", "change_type", "changed_columns")
+
+    site.build()
+    site.land(DNC_PHONES, dnc_entry("D1", ANN, "2026-02-01", dnc_list="CITY"), dnc_entry("D2", BO, "2026-02-01"))
+    assert not site.build(registered=[DO_NOT_CALL.id]).succeeded
+    assert changes(old=1) == []
+    held_day = site.today
+
+    site.warehouse.purge_source(LEADS.id, site.today)
+    site.build(sources=DO_NOT_CALL.id)
+    assert changes() == [(ANN, "changed", "consumer_group,etl_timestamp"), (BO, "added", None), (MAIL, "removed", None)]
+    assert values(site.warehouse.served_at(held_day), "object_key") == [ANN, MAIL]
+    assert site.warehouse.served_at(at("2026-03-01")).isEmpty()
+
+    figures = logged_build_figures(spark, site.landing, warehouse=site.warehouse)
+    assert figures.where("execution_seconds >= 0").count() == 3 * 35
+    affected = values(figures.dropna(subset="rows_affected"), "node_name", "logged_at", "rows_affected")
+    assert [rows for *_, rows in affected] == [2, 3, 0] + [2, 2, 0] + [2, 3, 0], "history, staging, target"
+    graded = figures.where("node_name IN ('target_source_registered', 'view_view_duplicates') AND day(logged_at) = 3")
+    assert values(graded, "status", "failing_rows") == [("fail", 1), ("skipped", None)]
+
+
 def test_a_build_that_stops_in_each_layer_in_turn_loses_nothing(site, monkeypatch):
     site.build()
     for day, layer in enumerate(["staging", "target", "history"], start=1):

@@ -18,6 +18,9 @@ from tests.compare import assert_matches_sql, each_job
         jobs.full_refresh_build: jobs_sql.REFRESHED_TARGET,
         jobs.purge_and_rebuild_source: jobs_sql.HISTORY_AFTER_PURGE,
         jobs.onboard_new_source: jobs_sql.ONBOARDING_PROGRESS,
+        jobs.add_column_build: jobs_sql.TARGET_WITH_ORIGIN,
+        jobs.serving_view_changes: jobs_sql.CHANGES_WITHOUT_PROFILES,
+        jobs.legacy_cutover: jobs_sql.HISTORY_AFTER_CUTOVER,
     }
 )
 def test_job_equals_its_sql(spark, job, statement, awkward):

@@ -9,10 +9,10 @@ from optledger.cli import JOBS, delivery_limits, main, plain_time, reload_start,
 from optledger.model import REGISTRY
 from optledger.monitoring.freshness import Limits
 from optledger.plans.warehouse import Warehouse
-from optledger.sources.feeds import DNC_PHONES, FEEDS
-from optledger.sources.tables import SOURCE_REGISTRY
+from optledger.sources.feeds import DNC_PHONES, FEEDS, LOAN_CONTACTS
+from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
 from tests.awkward import write_empty_landing
-from tests.samples import at, dnc_entry, land, listed, values
+from tests.samples import at, consent, dnc_entry, land, listed, values
 
 
 @pytest.fixture
@@ -66,6 +66,42 @@ def test_the_stream_builds_what_has_landed_and_reports_can_read_the_result(run,
     assert values(spark.read.parquet(f"{tmp_path}/counts"), "source_system_id", "clean_rows") == [(2, 1)]
 
 
+def test_a_build_reads_deliveries_from_their_own_places_and_does_without_one(run, spark, places, tmp_path):
+    telecoms = LOAN_CONTACTS.delivery("TELECOMS")
+    land(tmp_path / "loans_PRD", telecoms, {"phone": 2905550101, "last_update_date": "2026-06-01"})
+    land(tmp_path / "PRD", SOURCE_REGISTRY, *listed(6))
+    assert run(f"build {places} --input {telecoms.name}={tmp_path}/loans_{{env}}/{telecoms.name}.parquet")[0] == 0
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert set(values(warehouse.serving.read(), "consumer_group")) == {"DNC_STATE", "OFSLL TELECOMS"}
+    assert not warehouse.run_log.read().where("message LIKE '%loan_contacts_address is absent%'").isEmpty()
+    with pytest.raises(SystemExit):
+        run(f"build {places} --input loan_contacts_fax=/nowhere")
+
+
+def test_after_a_cutover_jobs_read_the_warehouses_own_tables(run, spark, places, tmp_path):
+    def result(command: str, *columns: str) -> list:
+        folder = tmp_path / "results" / str(abs(hash(command)))
+        assert run(f"{command} --to {folder}")[0] == 0
+        return values(spark.read.parquet(str(folder)), "object_key", *columns)
+
+    old, new = "2905550109", "2905550100"
+    land(tmp_path / "PRD", LEGACY_CONSENTS, consent(object_key=old, source_system_id=2), consent(source_system_id=42))
+    assert run(f"adopt {places} --now 2027-01-01")[0] == run(f"build {places} --now 2027-01-02")[0] == 0
+    assert values(Warehouse(spark, f"{tmp_path}/warehouse").not_adopted.read(), "reason") == ["unregistered_source"]
+    assert result(f"job changed_business_keys {places}", "changed_at") == [(new, at("2027-01-02"))]
+    assert result(f"job stale_active_keys {places}") == result(f"job served_as_of {places} --now 2026-12-01") == [old]
+    assert result(f"changes --warehouse {tmp_path}/warehouse", "change_type") == [(new, "added"), (old, "added")]
+
+
+@pytest.mark.parametrize("job", ["contact_identity_clusters", "marketing_audience"])
+def test_a_job_leaves_no_intermediate_files(run, sample, configure, tmp_path, job):
+    shared = tmp_path / "shared"
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(shared)})
+    assert run(f"job {job} --landing {sample} --to {tmp_path}/result")[0] == 0
+    assert list(shared.iterdir()) == []
+
+
 def test_validation_names_absent_inputs(run, sample, tmp_path):
     assert run(f"validate --landing {sample}") == (0, "all sources are in order\n")
     status, printed = run(f"validate --landing {tmp_path}")

@@ -20,6 +20,7 @@ ON_TIMELINES = {
 @each_job(
     {
         jobs.marketing_audience: jobs_sql.SEND_LIST,
+        jobs.audience_daily_trend: jobs_sql.AUDIENCE_TREND,
         jobs.consent_conflicts: jobs_sql.CONFLICTS,
         jobs.expiring_consents: jobs_sql.EXPIRING,
         jobs.contact_key_variants: jobs_sql.SPELLING_VARIANTS,
