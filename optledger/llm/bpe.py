@@ -8,6 +8,7 @@ position. The split decides the cost only, never the ids.
 
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,19 +38,30 @@ _MAX_FREQUENT_WORD_BYTES = 24
 _RARE = -1
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, *, max_frequent_words: int = 1 << 20) -> DataFrame:
+class _Frequent(NamedTuple):
+    """The frequent words and their ids, in one order. They are broadcast apart, since no task needs both."""
+
+    words: Broadcast
+    ids: Broadcast
+
+
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, *, and_decode: bool = False, max_frequent_words: int = 1 << 20
+) -> DataFrame:
     """`doc_id` and `ids` of each row, as the `tokenizers` library gives them without adding special tokens.
 
-    A null or empty text has no ids. At most `max_frequent_words` words of up to 24 bytes are
-    broadcast, which is 128 bytes for each at the very most.
+    A null or empty text has no ids. `and_decode` also applies `decode` to the ids, which spares each
+    core a second Python process. At most `max_frequent_words` words of up to 24 bytes are broadcast,
+    which is 128 bytes for each at the very most.
     """
     texts = documents.select(row_key(), whole_text())
     table = materialize(word_table(texts, vocabulary)).rows
     frequent, rare = _split_by_frequency(table, max_frequent_words)
-    placed = materialize(_rare_occurrences(texts, frequent).join(rare, "word").drop("word")).rows
+    placed = materialize(_rare_occurrences(texts, frequent.words).join(rare, "word").drop("word")).rows
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
     rare_ids = placed.groupBy("row_key").agg(in_order["ids"].alias("rare_ids"))
-    return _assemble(_numbered_texts(texts, frequent).join(rare_ids, "row_key", "left"), frequent)
+    joined = _numbered_texts(texts, frequent.words).join(rare_ids, "row_key", "left")
+    return _assemble(joined, frequent.ids, vocabulary.pieces if and_decode else None)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,8 +75,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        parts = balanced_ranges(np.diff(list_offsets(ids)), _IDS_PER_BATCH)
-        return pa.concat_arrays([_join_pieces(ids[rows], pieces.value) for rows in parts])
+        return _join_pieces(ids, pieces.value)
 
     return encoded.withColumn("text", text_of("ids"))
 
@@ -86,8 +97,8 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return distinct.mapInArrow(encode_words, "word string, occurrences long, ids array<int>")
 
 
-def _split_by_frequency(table: DataFrame, max_words: int) -> tuple[Broadcast, DataFrame]:
-    """As many whole frequency bands as fit into `max_words`, as a broadcast Arrow table, and the other words."""
+def _split_by_frequency(table: DataFrame, max_words: int) -> tuple[_Frequent, DataFrame]:
+    """As many whole frequency bands as fit into `max_words`, and the other words."""
     band = F.floor(F.log2("occurrences") * 8)
     short = F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES
     bands = sorted(table.where(short).groupBy(band).count().collect(), reverse=True)
@@ -96,14 +107,15 @@ def _split_by_frequency(table: DataFrame, max_words: int) -> tuple[Broadcast, Da
     is_frequent = short & (band >= fitting[-1]) if fitting else F.lit(False)
     frequent = table.where(is_frequent).select("word", "ids", "occurrences").toArrow()
     # Small numbers for the most frequent words make the numbered texts compress well.
-    frequent = frequent.sort_by([("occurrences", "descending")]).drop_columns("occurrences").combine_chunks()
-    return table.sparkSession.sparkContext.broadcast(frequent), table.where(~is_frequent).select("word", "ids")
+    frequent = frequent.sort_by([("occurrences", "descending")])
+    shared = (table.sparkSession.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
+    return _Frequent(*shared), table.where(~is_frequent).select("word", "ids")
 
 
-def _numbered_words(texts: pa.Array, frequent: pa.Table) -> tuple[pa.ListArray, np.ndarray]:
-    """The texts' words, and for each word its row in `frequent`."""
+def _numbered_words(texts: pa.Array, frequent: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+    """The texts' words, and for each word its place among the `frequent` ones."""
     words = split_words(texts)
-    return words, pc.index_in(words.flatten(), frequent["word"]).fill_null(_RARE).to_numpy()
+    return words, pc.index_in(words.flatten(), frequent).fill_null(_RARE).to_numpy()
 
 
 def _rare_occurrences(texts: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -134,28 +146,34 @@ def _numbered_texts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     return texts.mapInArrow(number, f"row_key {_key_type(texts)}, n_words int, numbers binary")
 
 
-def _assemble(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+def _assemble(texts: DataFrame, frequent_ids: Broadcast, pieces: Broadcast | None) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, frequent_ids = pa.Codec("zstd"), frequent.value["ids"]
         for batch in by_bytes(batches, "numbers", _NUMBERS_BATCH_BYTES):
-            n_words = batch["n_words"].to_pylist()
-            numbers = np.concatenate([_expand(own, n, codec) for own, n in zip(batch["numbers"].to_pylist(), n_words)])
-            is_rare = numbers == _RARE
-            known = frequent_ids.take(numbers[~is_rare]).combine_chunks()
-            words = pa.concat_arrays([known, batch["rare_ids"].flatten().cast(known.type)])
-            in_text_order = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
-            ids = concatenate_runs(words.take(in_text_order), np.cumsum([0, *n_words]))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            ids = _ids_in_text_order(batch, frequent_ids.value)
+            decoded = {"text": _join_pieces(ids, pieces.value)} if pieces else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     needed = texts.select("row_key.doc_id", "n_words", "numbers", "rare_ids")
-    return needed.mapInArrow(assemble, "doc_id long, ids array<int>")
+    return needed.mapInArrow(assemble, "doc_id long, ids array<int>" + (", text string" if pieces else ""))
+
+
+def _ids_in_text_order(texts: pa.RecordBatch, frequent_ids: pa.ListArray) -> pa.ListArray:
+    codec, n_words = pa.Codec("zstd"), texts["n_words"].to_pylist()
+    numbers = np.concatenate([_expand(own, n, codec) for own, n in zip(texts["numbers"].to_pylist(), n_words)])
+    is_rare = numbers == _RARE
+    known = frequent_ids.take(numbers[~is_rare])
+    words = pa.concat_arrays([known, texts["rare_ids"].flatten().cast(known.type)])
+    in_text_order = np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1
+    return concatenate_runs(words.take(in_text_order), np.cumsum([0, *n_words]))
 
 
 def _join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
-    flat = ids.flatten().fill_null(-1).to_numpy()
-    offsets, data = offsets_and_bytes(pieces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(pieces)))))
-    joined = cut_bytes(data, offsets[list_offsets(ids)], pa.binary())
-    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+    texts = []
+    for rows in balanced_ranges(np.diff(list_offsets(ids)), _IDS_PER_BATCH):
+        flat = ids[rows].flatten().fill_null(-1).to_numpy()
+        offsets, data = offsets_and_bytes(pieces.take(pa.array(flat, mask=(flat < 0) | (flat >= len(pieces)))))
+        texts += cut_bytes(data, offsets[list_offsets(ids[rows])], pa.binary()).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
 
 def _compress(numbers: np.ndarray, codec: pa.Codec) -> bytes:

@@ -78,8 +78,7 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Encode and decode each document; the digests show whether another tokenizer agrees and nothing was lost."""
-    vocabulary = _vocabulary(spark)
-    return bpe.decode(bpe.encode(read_documents(spark, location), vocabulary), vocabulary).select(
+    return bpe.encode(read_documents(spark, location), _vocabulary(spark), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
