@@ -8,6 +8,7 @@ _STEPS = 1200
 _ROWS_PER_STEP = 256
 _LEARNING_RATE = 0.1
 _FACTOR_LEARNING_RATE = 0.02
+_DROPOUT = 0.2
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class FactorizationMachine:
         """Minimize the summed log loss with Adam, on rows that `numpy.packbits` has packed.
 
         Each feature pays `weight_costs` per unit of its weight, which leaves most weights at zero,
-        and `factor_costs` per half squared unit of its factors. The same rows give the same model.
+        and `factor_costs` per half squared unit of its factors. Each step hides some features, so one
+        that always came with a stronger one still gets a weight. The same rows give the same model.
         """
         n_rows, n_features, random = len(labels), len(weight_costs), np.random.default_rng(0)
         prior = np.log((labels.sum() + 0.5) / (n_rows - labels.sum() + 4.5))
@@ -44,6 +46,7 @@ class FactorizationMachine:
         for step in range(_STEPS):
             chosen = random.choice(n_rows, min(n_rows, _ROWS_PER_STEP), replace=False)
             rows = np.unpackbits(packed_rows[chosen], axis=1, count=n_features).astype(np.float32)
+            rows *= random.random(rows.shape, np.float32) >= _DROPOUT
             errors = ((model.probabilities(rows) - labels[chosen]) / len(chosen)).astype(np.float32)
             per_feature = errors @ rows
             per_factor = rows.T @ (errors[:, None] * (rows @ model.factors))

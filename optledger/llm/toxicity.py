@@ -8,6 +8,7 @@ text has. Nothing but the text goes into a score.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,7 @@ from optledger.operators.keyed import first_per_key
 from optledger.storage.scratch import scratch_scope
 
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
-_STEM_CHARS = 5
-# A term goes with the label if its G statistic is this high; chance gets there about once in 5,000 terms.
-_MIN_EVIDENCE = 14.0
+_STEM_CHARS = range(4, 8)
 _ROWS_PER_MATRIX = 1024
 
 
@@ -81,29 +80,37 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 
     # Chance moves a term's gradient by about the root of its count. Context terms must beat that clearly.
     noise, telling = np.sqrt(vocabulary["texts"].to_numpy()), vocabulary["telling"].to_numpy()
-    weight_costs, factor_costs = np.where(telling, 0.05, 1.0) * noise, np.where(telling, 0.5, 2.0) * noise
+    weight_costs, factor_costs = np.where(telling, 0.01, 1.0) * noise, np.where(telling, 0.5, 2.0) * noise
     return ToxicityModel(terms, FactorizationMachine.fit(rows, targets, weight_costs, factor_costs, training.rank))
 
 
 def _hashed_terms() -> Column:
+    def terms_of(word: Column) -> Column:
+        return F.array(F.hash(word), *(F.hash(F.substring(word, 1, chars)) for chars in _STEM_CHARS))
+
     words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
-    return F.flatten(F.transform(words, lambda word: F.array(F.hash(word), F.hash(F.substring(word, 1, _STEM_CHARS))))).alias("terms")
+    return F.array_distinct(F.flatten(F.transform(words, terms_of))).alias("terms")
 
 
 def _choose_terms(examples: DataFrame, n_rows: int, n_toxic: int, training: Training) -> pa.Table:
     """Each known `term`, the number of `texts` that have it, and whether it is `telling`."""
-    occurrences = examples.select("toxic", F.explode(F.array_distinct("terms")).alias("term"))
+    occurrences = examples.select("toxic", F.explode("terms").alias("term"))
     counts = occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
     texts, toxic = F.col("texts"), F.col("toxic")
     apart = _log_likelihood(toxic, texts) + _log_likelihood(n_toxic - toxic, n_rows - texts)
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_rows)))
     rated = materialize(counts.where(texts > 1).withColumn("evidence", evidence)).rows
-    rated = rated.withColumn("telling", F.col("evidence") >= _MIN_EVIDENCE)
+    rated = rated.withColumn("telling", F.col("evidence") >= _min_evidence(n_rows))
     telling = rated.where("telling").orderBy(F.desc("evidence"), "term").limit(training.telling_terms)
     context = rated.where("NOT telling").orderBy(F.desc("texts"), "term").limit(training.context_terms)
     return telling.unionByName(context).toArrow().sort_by("term")
 
 
+def _min_evidence(n_rows: int) -> float:
+    """The G statistic from which a term goes with a label. More texts hold more terms that do so by chance."""
+    return 2 * log(max(n_rows, 1000) / 12)
+
+
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     """Of `hits` in `trials` at their own rate."""
     return sum(F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0.0) for count in (hits, trials - hits))
