@@ -25,6 +25,8 @@ _COMMON_WORD_CHARS = 4
 _PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _MARKED_CLASSES = [r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:!?'"()¿¡、。，\p{Pd}\p{Pi}\p{Pf}]"""]
 _N_CLASSES = len(_MARKED_CLASSES) + 3
+# So many characters of each class are not counted: a heading, a phone number or a key doesn't make a text junk.
+_OVERLOOKED = [24, 80, 0, 0, 0, 4]
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -39,7 +41,7 @@ class QualityRules:
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    max_char_distance: float = 0.18
+    max_char_distance: float = 0.15
     max_word_distance: float = 0.27
     min_chars_judged: int = 80
     min_words_judged: int = 50
@@ -65,17 +67,22 @@ def judge_quality(
     compared = look_up(profiles, references, ["lang"]).withColumn("short_words", F.split("short_words", " "))
     short = F.col("short_words")
     hits = F.transform("common_words", lambda word: (F.size(short) - F.size(F.array_remove(short, word))).cast("long"))
-    measured = compared.withColumn("hits", hits).withColumns(
-        {
-            "char_distance": jensen_shannon_distance(F.col("char_counts"), F.col("char_reference")),
-            "word_distance": jensen_shannon_distance(_with_rest(F.col("hits"), F.col("n_words")), F.col("word_reference")),
-        }
+    word_counts = _with_rest(F.col("hits"), F.col("n_words"))
+    distances = {
+        "char_distance": jensen_shannon_distance(F.col("char_counts"), F.col("char_reference")),
+        "word_distance": jensen_shannon_distance(word_counts, F.col("word_reference")),
+    }
+    odd_chars = _diverges("char_distance", _N_CLASSES, rules.max_char_distance)
+    odd_words = _diverges("word_distance", rules.common_words + 1, rules.max_word_distance)
+    rejected = (
+        F.col("base_failed")
+        | odd_chars & (F.col("n_chars") >= rules.min_chars_judged)
+        | odd_words & (F.col("n_words") >= rules.min_words_judged)
     )
-    odd_chars = _diverges("char_distance", "n_chars", _N_CLASSES, rules.max_char_distance, rules.min_chars_judged)
-    odd_words = _diverges("word_distance", "n_words", rules.common_words + 1, rules.max_word_distance, rules.min_words_judged)
-    kept = ~(F.col("base_failed") | odd_chars | odd_words)
-    return measured.select(
-        "row_key.doc_id", "row_key", "lang", *_COUNTS, "base_failed", kept.alias("kept"), "char_distance", "word_distance"
+    return (
+        compared.withColumn("hits", hits)
+        .withColumns(distances)
+        .select("row_key.doc_id", "row_key", "lang", *_COUNTS, "base_failed", (~rejected).alias("kept"), *distances)
     )
 
 
@@ -84,9 +91,11 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
     key = ["row_key", "lang"]
-    rejected = materialize_result(
-        documents.sparkSession, lambda: judge_quality(documents, rules, references).where("NOT kept").select(*key).distinct()
-    )
+
+    def rejections() -> DataFrame:
+        return judge_quality(documents, rules, references).where("NOT kept").select(*key).distinct()
+
+    rejected = materialize_result(documents.sparkSession, rejections)
     return lacking_keys(boxed(documents, _language(documents)), rejected, key, nulls_equal=True).select("row.*")
 
 
@@ -94,7 +103,8 @@ def language_references(documents: DataFrame, rules: QualityRules = QualityRules
     """Per `lang` of a corpus, such as a trusted one: `char_reference`, `common_words` and `word_reference`.
 
     They are counted over all texts that pass the base rules. Copies and near copies count once, so
-    that a text repeated a million times doesn't become the norm.
+    that a text repeated a million times doesn't become the norm. A character class has its median
+    share among the texts, which junk can't shift as it would the mean.
     """
     return _references(_profiles(documents, rules), rules)
 
@@ -124,6 +134,7 @@ def _profiles(documents: DataFrame, rules: QualityRules) -> DataFrame:
         )
         .withColumns({"marks": F.regexp_replace("glued", _PLAIN_LETTERS, ""), "word_chars": F.length("glued")})
     )
+    short_words = F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_CHARS)
     counted = split.select(
         "row_key",
         "lang",
@@ -138,14 +149,14 @@ def _profiles(documents: DataFrame, rules: QualityRules) -> DataFrame:
             F.col("word_chars") - F.length("marks"),
             F.length("text") - F.col("word_chars"),
         ).alias("char_counts"),
-        F.lower(F.array_join(F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_CHARS), " ")).alias("short_words"),
+        F.lower(F.array_join(short_words, " ")).alias("short_words"),
         F.array_min(F.transform("windows", lambda window: F.xxhash64(window))).alias("min_hash"),
     )
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return counted.withColumns(
-        {"base_failed": too_short | repetitive, "char_counts": _with_rest(F.col("char_counts"), F.col("n_chars"))}
-    )
+    classes = _with_rest(F.col("char_counts"), F.col("n_chars"))
+    char_counts = F.zip_with(classes, F.lit(_OVERLOOKED), lambda count, spared: F.greatest(count - spared, F.lit(0)))
+    return counted.withColumns({"base_failed": too_short | repetitive, "char_counts": char_counts})
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -158,7 +169,8 @@ def _repeated_words(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW))))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_REPEAT_WINDOW)))
+        return _total(added)
 
     entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
     repeated = _let(_let(F.sort_array(entries), starts_of_repeats), covered)
@@ -169,13 +181,16 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     sound = profiles.where("NOT base_failed AND lang IS NOT NULL")
     # Near copies nearly always share their windows' smallest hash.
     texts = first_per_key(sound, ["lang", "min_hash"], [F.col("row_key")])
+    shares = (F.round(F.col("char_counts")[at] / F.col("n_chars"), 3) for at in range(_N_CLASSES))
     totals = texts.groupBy("lang").agg(
         F.count("*").alias("n_texts"),
         F.sum("n_words").alias("n_words"),
-        F.array(*(F.sum(F.col("char_counts")[at]) for at in range(_N_CLASSES))).alias("char_reference"),
+        # An exact median holds a count per distinct value, and rounding leaves at most 1,001 of those.
+        F.array(*map(F.median, shares)).alias("char_reference"),
     )
     counts = texts.select("lang", F.explode(F.split("short_words", " ")).alias("word")).groupBy("lang", "word").count()
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(~F.col("word").rlike(r"^\p{L}"), F.desc("count"), "word"))
+    letters_first = ~F.col("word").rlike(r"^\p{L}")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(letters_first, F.desc("count"), "word"))
     commonest = counts.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
     listed = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     return (
@@ -190,11 +205,10 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _diverges(distance: str, sample_size: str, bins: int, limit: float, min_size: int) -> Column:
-    """Whether a distance is beyond its limit. A fair sample's expected divergence is (bins - 1) / (8 n ln 2)."""
-    by_chance = F.try_divide(F.lit((bins - 1) / (8 * log(2))), sample_size)
-    beyond = (F.col(sample_size) >= min_size) & (F.pow(distance, 2) > limit**2 + by_chance)
-    return F.coalesce(beyond, F.lit(False))
+def _diverges(distance: str, bins: int, limit: float) -> Column:
+    """Whether a distance is beyond its limit. By chance, n words diverge by about (bins - 1) / (8 n ln 2)."""
+    by_chance = F.try_divide(F.lit((bins - 1) / (8 * log(2))), "n_words")
+    return F.coalesce(F.pow(distance, 2) > limit**2 + by_chance, F.lit(False))
 
 
 def _language(documents: DataFrame) -> Column:
