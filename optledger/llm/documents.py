@@ -21,6 +21,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def optional_column(documents: DataFrame, name: str) -> Column:
+    """A column as text; null if the documents don't have it."""
+    return (F.col(name) if name in documents.columns else F.lit(None)).cast("string").alias(name)
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only `doc_id`, as a long, and `whole_text`."""
     return documents.select(F.col("doc_id").cast("long"), whole_text())
@@ -28,7 +33,8 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """What a document is joined on. Unlike `doc_id`, it is never null and tells texts with one id apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("text_hash")).alias("row_key")
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.hash(whole_text())
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("row_key")
 
 
 def boxed(documents: DataFrame, *more: Column) -> DataFrame:

@@ -73,7 +73,8 @@ def _identities(documents: DataFrame, compared: Column, block_bytes: int) -> Dat
 
 
 def _blocks(documents: DataFrame, compared: Column, block_bytes: int) -> DataFrame:
-    rows = documents.select(F.monotonically_increasing_id().alias("row_id"), row_key(), compared.cast("binary").alias("bytes"))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    rows = documents.select(row_id, row_key(), compared.cast("binary").alias("bytes"))
     width = F.greatest(F.ceil(F.length("bytes") / block_bytes), F.lit(1)).cast("int")
     block = F.substring("bytes", F.col("position") * block_bytes + 1, block_bytes)
     cut = rows.withColumn("position", F.explode(F.sequence(F.lit(0), width - 1)))
@@ -86,7 +87,8 @@ def _name_blocks(blocks: DataFrame, n_blocks: int) -> DataFrame:
     crowded = F.broadcast(materialize(sizes.where(F.col("count") > _CROWDING * max(1, n_blocks / _BUCKETS))).rows)
     ordinary, hot = blocks.join(crowded, "bucket", "left_anti"), blocks.join(crowded, "bucket", "left_semi")
     hot_names = _sorted_into_names(hot.select("bucket", "block").distinct(), ["block"])
-    return _sorted_into_names(ordinary, ["block"]).unionByName(look_up(hot.drop("bucket"), hot_names, ["block"])).drop("block")
+    named = [_sorted_into_names(ordinary, ["block"]), look_up(hot.drop("bucket"), hot_names, ["block"])]
+    return union_all(named).drop("block")
 
 
 def _name_pairs(names: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ SURROGATE_KEY_SETTING = "spark.optledger.llm.surrogateSecret"
 
 def training_shards(spark: SparkSession, location: str, output: str | None = None, key: str = "epoch-0") -> DataFrame:
     """Write the corpus to `output` as binary shards in a shuffled training order; one index row per sequence."""
+    documents = read_documents(spark, location)
     with scratch_scope():
-        packed = pack(read_documents(spark, location), _vocabulary(spark), sequence_length=SEQUENCE_LENGTH, end_id=END_ID, id_bytes=2)
+        packed = pack(documents, _vocabulary(spark), sequence_length=SEQUENCE_LENGTH, end_id=END_ID, id_bytes=2)
         return write_shards(packed, output_folder(spark, output), key)
 
 
@@ -73,7 +74,8 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Each document's group of near copies, linked by sharing 85% of their four-word shingles."""
-    return near_duplicate_groups(read_documents(spark, location), Similarity(shingle_words=4, percent=85)).drop("row_key")
+    similarity = Similarity(shingle_words=4, percent=85)
+    return near_duplicate_groups(read_documents(spark, location), similarity).drop("row_key")
 
 
 def bpe_round_trip(spark: SparkSession, location: str) -> DataFrame:
@@ -99,7 +101,8 @@ def pseudonymized_documents(spark: SparkSession, location: str) -> DataFrame:
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex()
     replaced = replace_personal_data(read_documents(spark, location).select("doc_id", "text"), key.encode())
-    return replaced.select("doc_id", "text", F.size("surrogates").cast("long").alias("n_replaced"), _listed(F.col("surrogates")).alias("spans"))
+    n_replaced, spans = F.size("surrogates").cast("long"), _listed(F.col("surrogates"))
+    return replaced.select("doc_id", "text", n_replaced.alias("n_replaced"), spans.alias("spans"))
 
 
 def secret_findings(spark: SparkSession, location: str) -> DataFrame:

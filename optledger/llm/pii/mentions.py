@@ -11,6 +11,8 @@ EMAIL, PHONE, CARD, IBAN, SSN, IP_ADDRESS, CREDENTIAL = "email", "phone", "card"
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+_INTERNATIONAL_PHONE = r"\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}"
 _NAME = r"\p{Lu}\p{L}{0,30}(?:['’-]\p{Lu})?\p{L}{1,30}"
 # The form of each kind. Where two match at the same place, the earlier one counts.
 _FORMS = {
@@ -19,7 +21,7 @@ _FORMS = {
     CARD: r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
     SSN: r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     IP_ADDRESS: rf"(?<![0-9]\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.[0-9])",
-    PHONE: r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+[1-9](?:[ .()-]{0,2}[0-9]){7,14}",
+    PHONE: f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}",
     CREDENTIAL: r"AKIA[A-Z0-9]{12,}",
 }
 _ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']? {0,8}[:=] {0,8}["']?"""
@@ -80,7 +82,8 @@ class MentionFinder:
         parts: dict[str, tuple[str, str | None]] = {}
         for match in self._people.finditer(text):
             for given in match.captures("given"):
-                parts.setdefault(given.lower(), (GIVEN_NAME, self._genders.get(given) or TITLES[match.captures("title")[0]]))
+                gender = self._genders.get(given) or TITLES[match.captures("title")[0]]
+                parts.setdefault(given.lower(), (GIVEN_NAME, gender))
             parts.setdefault(match["family"].lower(), (FAMILY_NAME, None))
         for match in self._names.finditer(text) if parts else ():
             if (entity := match[0].lower()) in parts:

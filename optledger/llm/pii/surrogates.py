@@ -68,7 +68,8 @@ def in_format_of(written: str, kind: str, entity: str, surrogate: str) -> str:
     if kind in (GIVEN_NAME, FAMILY_NAME):
         return surrogate.upper() if written.isupper() else surrogate.title()
     if kind == EMAIL:
-        return "".join(new.upper() if old.isupper() else new for old, new in zip(written.rjust(len(surrogate)), surrogate))
+        aligned = zip(written.rjust(len(surrogate)), surrogate)
+        return "".join(new.upper() if old.isupper() else new for old, new in aligned)
     if kind in (IP_ADDRESS, CREDENTIAL):
         return surrogate
     # A phone may be written without its country code.
@@ -107,7 +108,8 @@ def _iban(entity: str, extra: int, random: Random) -> str:
 
 
 def _ssn(entity: str, extra: int, random: Random) -> str:
-    return f"{random.randint(1, 665):03d}{random.randint(1, 99):02d}{random.randint(1, 9999):04d}{_digits(extra, random)}"
+    area, group, serial = (random.randint(1, greatest) for greatest in (665, 99, 9999))
+    return f"{area:03d}{group:02d}{serial:04d}{_digits(extra, random)}"
 
 
 def _ip_address(entity: str, extra: int, random: Random) -> str:

@@ -13,7 +13,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from optledger.llm.documents import boxed, row_key, whole_text
+from optledger.llm.documents import boxed, optional_column, row_key, whole_text
 from optledger.llm.stages import materialize, materialize_result
 from optledger.operators.keyed import first_per_key, lacking_keys, look_up
 
@@ -96,7 +96,8 @@ def drop_low_quality(
         return judge_quality(documents, rules, references).where("NOT kept").select(*key).distinct()
 
     rejected = materialize_result(documents.sparkSession, rejections)
-    return lacking_keys(boxed(documents, _language(documents)), rejected, key, nulls_equal=True).select("row.*")
+    rows = boxed(documents, optional_column(documents, "lang"))
+    return lacking_keys(rows, rejected, key, nulls_equal=True).select("row.*")
 
 
 def language_references(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -123,7 +124,7 @@ def _profiles(documents: DataFrame, rules: QualityRules) -> DataFrame:
     words, n_words = F.col("words"), F.size("words")
     window_starts = F.when(n_words >= _REPEAT_WINDOW, F.sequence(F.lit(1), n_words - _REPEAT_WINDOW + 1))
     split = (
-        documents.select(row_key(), _language(documents), whole_text())
+        documents.select(row_key(), optional_column(documents, "lang"), whole_text())
         .withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
         .withColumns(
             {
@@ -211,10 +212,6 @@ def _diverges(distance: str, bins: int, limit: float) -> Column:
     return F.coalesce(F.pow(distance, 2) > limit**2 + by_chance, F.lit(False))
 
 
-def _language(documents: DataFrame) -> Column:
-    return (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string").alias("lang")
-
-
 def _with_rest(counts: Column, total: Column) -> Column:
     return F.concat(counts.cast("array<long>"), F.array((total - _total(counts)).cast("long")))
 

@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from optledger.llm.documents import boxed, row_key, whole_text
+from optledger.llm.documents import boxed, optional_column, row_key, whole_text
 from optledger.llm.stages import materialize
 from optledger.operators.keyed import look_up
 
 LIVE, SHARED, PLACEHOLDER, EXAMPLE = "live", "shared", "placeholder", "example"
 
+# How the tokens of well-known services begin. The look at the first letter only makes the search quicker.
+_VENDOR_PREFIX = r"(?=[gxsrAe])(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ[\w-]{8,512}\.eyJ)"
 _PLACEHOLDER_WORDS = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx"
 # Random text often steps from a small letter to a capital, or between letters and digits; names and paths seldom do.
 _CLASS_CHANGE = r"[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
@@ -53,7 +55,7 @@ DETECTORS = (
     ),
     Detector("access", r"AKIA[A-Z0-9]{12,}", base=True),
     Detector("hex", r"[0-9a-f]{32,}", base=True),
-    Detector("vendor", r"(?=[gxsrAe])(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ[\w-]{8,512}\.eyJ)[\w.-]{15,}\w"),
+    Detector("vendor", _VENDOR_PREFIX + r"[\w.-]{15,}\w"),
     Detector("url", r"[^\s/@]{6,128}(?=@)", lead=r"://[^\s/:@]{1,64}:"),
     Detector("pem", r"[A-Za-z0-9+/=\s]{64,}", lead=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Detector("random", r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}", min_changes=0.3),
@@ -89,7 +91,8 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
         F.count_distinct(F.struct("owner", "repository")).alias("n_repositories"),
         F.count_distinct(F.struct("owner")).alias("n_owners"),
     )
-    widely_copied = (F.col("n_owners") >= ownership.example_owners) & (F.col("n_repositories") >= ownership.example_repositories)
+    many_owners = F.col("n_owners") >= ownership.example_owners
+    widely_copied = many_owners & (F.col("n_repositories") >= ownership.example_repositories)
     verdict = F.when(widely_copied, EXAMPLE).when(~F.col("looks_live"), PLACEHOLDER).when(F.col("n_owners") == 1, LIVE)
     spans = candidates.drop("owner", "repository").distinct()
     is_first = F.col("rank") == F.min("rank").over(Window.partitionBy("row_key", "end"))
@@ -115,20 +118,20 @@ def redact_secrets(
     found = find_secrets(documents, ownership).where(~F.col("verdict").isin(*spared))
     earlier = Window.partitionBy("row_key").orderBy("value_start", "end").rowsBetween(Window.unboundedPreceding, -1)
     gaps = found.withColumn("gap_start", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    gap = F.when(F.col("gap_start") <= F.col("value_start"), F.struct("gap_start", F.col("value_start").alias("gap_end")))
-    edits = materialize(gaps.groupBy("row_key").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail")))
+    gap = F.expr("if(gap_start <= value_start, struct(gap_start, value_start AS gap_end), NULL)")
+    edits = gaps.groupBy("row_key").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
 
     text = F.col("row.text")
     between = F.transform("gaps", lambda own: F.substr(text, own["gap_start"] + 1, own["gap_end"] - own["gap_start"]))
     redacted = F.array_join(F.concat(between, F.array(F.substr(text, F.col("tail") + 1))), marker)
-    edited = look_up(boxed(documents), edits.rows, ["row_key"])
+    edited = look_up(boxed(documents), materialize(edits).rows, ["row_key"])
     return edited.select(F.col("row").withField("text", F.coalesce(redacted, text)).alias("row")).select("row.*")
 
 
 def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
     """Spark's regular expressions give no positions, so they are summed up from the matches and the gaps between."""
     holders = {"repository": ownership.repository, "owner": ownership.owner}
-    names = ((F.col(name) if name in documents.columns else F.lit(None)).cast("string").alias(role) for role, name in holders.items())
+    names = (optional_column(documents, name).alias(role) for role, name in holders.items())
     texts = documents.select(row_key(), *names, whole_text())
     matched = texts.withColumns({own.kind: F.regexp_extract_all("text", F.lit(own.pattern), 0) for own in DETECTORS})
     per_kind = matched.select("row_key", *holders, F.inline(F.array(*(_matches(*own) for own in enumerate(DETECTORS)))))
@@ -137,9 +140,8 @@ def _candidates(documents: DataFrame, ownership: Ownership) -> DataFrame:
     so_far = Window.partitionBy("row_key", *holders, "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(so_far).cast("int"))
     value = F.col("match.value")
-    changes = F.regexp_count(value, F.lit(_CLASS_CHANGE))
-    counting = placed.where((F.length(value) >= F.col("min_chars")) & (changes >= F.col("min_changes") * F.length(value)))
-    return counting.select(
+    varied = F.regexp_count(value, F.lit(_CLASS_CHANGE)) >= F.col("min_changes") * F.length(value)
+    return placed.where(varied & (F.length(value) >= F.col("min_chars"))).select(
         "row_key",
         *holders,
         "kind",

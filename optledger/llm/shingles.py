@@ -48,6 +48,7 @@ def _shingle_set(text: bytes, shingle_words: int) -> np.ndarray:
     width = min(shingle_words, len(words))
     shingles = words[: len(words) - width + 1]
     for at in range(1, width):
-        shingles = (shingles ^ shingles >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + words[at : at + len(shingles)]
+        stirred = (shingles ^ shingles >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15)
+        shingles = stirred + words[at : at + len(shingles)]
     shingles = np.sort(shingles >> np.uint64(1))
     return shingles[np.append(True, shingles[1:] != shingles[:-1])]

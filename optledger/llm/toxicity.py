@@ -51,12 +51,13 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """`doc_id` and `score`, from 0 to 1, of each row. A text without known terms, such as a null one, scores low."""
+        """`doc_id` and `score`, from 0 to 1, of each row. A null or empty text gets the score of no terms."""
         terms, machine = self.terms, self.machine
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, rows in _with_features(batches, terms):
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": machine.probabilities(rows.astype(np.float32))})
+                scores = machine.probabilities(rows.astype(np.float32))
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
         return ids_and_texts(documents).select("doc_id", _hashed_terms()).mapInArrow(score, "doc_id long, score double")
 
@@ -67,13 +68,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     Null ids and labels are ignored. Copies of a text count once, as toxic if any label says so.
     Without labels, every text scores 0.1.
     """
-    marked = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).dropna()
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
     labelled = ids_and_texts(documents).join(F.broadcast(sample), "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    distinct = first_per_key(labelled, ["text_hash"], [F.desc("toxic")])
+    distinct = first_per_key(labelled, ["text_hash"], [F.desc("toxic")]).select("text_hash", "toxic", _hashed_terms())
 
     with scratch_scope():
-        examples, n_rows, measured = materialize(distinct.select("text_hash", "toxic", _hashed_terms()), toxic=F.sum("toxic"))
+        examples, n_rows, measured = materialize(distinct, toxic=F.sum("toxic"))
         vocabulary = _choose_terms(examples, n_rows, measured["toxic"] or 0, training)
         terms = vocabulary["term"].to_numpy()
         rows, targets = _collect_features(examples, terms)
@@ -113,7 +114,8 @@ def _min_evidence(n_rows: int) -> float:
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     """Of `hits` in `trials` at their own rate."""
-    return sum(F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0.0) for count in (hits, trials - hits))
+    outcomes = (hits, trials - hits)
+    return sum(F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0.0) for count in outcomes)
 
 
 def _collect_features(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -95,7 +95,7 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each position up to the end: whether a space or line break follows something that is surely no white space."""
+    """For each position up to the end: whether a space or line break follows what is surely no white space."""
     starts = np.zeros(len(data) + 1, bool)
     starts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     after_wide = np.flatnonzero(starts[1:] & (data >= 0x80)) + 1
