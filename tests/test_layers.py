@@ -75,8 +75,8 @@ def test_a_run_rewrites_only_the_buckets_that_lose_a_row(spark, warehouse, confi
     tables = (warehouse.staging, warehouse.history, warehouse.target)
 
     def record(number: int, day: int, group: str = "WEB") -> dict:
-        loaded = f"2026-01-0{day}"
-        return consent(object_key=str(number), source_identifier=str(number), etl_timestamp=loaded, consumer_group=group)
+        name, loaded = str(number), f"2026-01-0{day}"
+        return consent(object_key=name, source_identifier=name, etl_timestamp=loaded, consumer_group=group)
 
     def run(day: int, *records: dict) -> list[tuple[int, list[int]]]:
         """Per layer: the rows affected, and the buckets of the folders that were given up."""
