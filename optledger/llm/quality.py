@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from optledger.llm.documents import boxed, optional_column, row_key, whole_text
 from optledger.llm.stages import materialize, materialize_result
+from optledger.operators.frames import with_computed_once
 from optledger.operators.keyed import first_per_key, lacking_keys, look_up
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -62,7 +63,6 @@ def judge_quality(
     """
     profiles = _profiles(documents, rules)
     if references is None:
-        profiles = materialize(profiles).rows
         references = materialize_result(documents.sparkSession, lambda: _references(profiles, rules))
     compared = look_up(profiles, references, ["lang"]).withColumn("short_words", F.split("short_words", " "))
     short = F.col("short_words")
@@ -80,7 +80,7 @@ def judge_quality(
         | odd_words & (F.col("n_words") >= rules.min_words_judged)
     )
     return (
-        compared.withColumn("hits", hits)
+        with_computed_once(compared, "hits", hits)
         .withColumns(distances)
         .select("row_key.doc_id", "row_key", "lang", *_COUNTS, "base_failed", (~rejected).alias("kept"), *distances)
     )
@@ -121,6 +121,7 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 
 
 def _profiles(documents: DataFrame, rules: QualityRules) -> DataFrame:
+    """All that is needed of each text, written down: a filter pushed into these expressions would repeat them."""
     words, n_words = F.col("words"), F.size("words")
     window_starts = F.when(n_words >= _REPEAT_WINDOW, F.sequence(F.lit(1), n_words - _REPEAT_WINDOW + 1))
     split = (
@@ -157,7 +158,7 @@ def _profiles(documents: DataFrame, rules: QualityRules) -> DataFrame:
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     classes = _with_rest(F.col("char_counts"), F.col("n_chars"))
     char_counts = F.zip_with(classes, F.lit(_OVERLOOKED), lambda count, spared: F.greatest(count - spared, F.lit(0)))
-    return counted.withColumns({"base_failed": too_short | repetitive, "char_counts": char_counts})
+    return materialize(counted.withColumns({"base_failed": too_short | repetitive, "char_counts": char_counts})).rows
 
 
 def _repeated_words(windows: Column) -> Column:
