@@ -16,15 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from optledger.llm.arrays import list_offsets
-from optledger.llm.documents import ids_and_texts, whole_text
+from optledger.llm.arrays import by_bytes, list_offsets
+from optledger.llm.documents import ids_and_texts
 from optledger.llm.factorization import FactorizationMachine
 from optledger.llm.stages import materialize
+from optledger.llm.terms import hashed_terms
 from optledger.operators.keyed import first_per_key
 from optledger.storage.scratch import scratch_scope
 
-_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
-_STEM_CHARS = range(4, 8)
+_BATCH_BYTES = 2 << 20
 _ROWS_PER_MATRIX = 1024
 
 
@@ -55,11 +55,11 @@ class ToxicityModel:
         terms, machine = self.terms, self.machine
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, rows in _with_features(batches, terms):
+            for batch, rows in _with_features(_with_terms(batches), terms):
                 scores = machine.probabilities(rows.astype(np.float32))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-        return ids_and_texts(documents).select("doc_id", _hashed_terms()).mapInArrow(score, "doc_id long, score double")
+        return ids_and_texts(documents).mapInArrow(score, "doc_id long, score double")
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -71,10 +71,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     marked = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).dropna()
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
     labelled = ids_and_texts(documents).join(F.broadcast(sample), "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    distinct = first_per_key(labelled, ["text_hash"], [F.desc("toxic")]).select("text_hash", "toxic", _hashed_terms())
+    distinct = first_per_key(labelled, ["text_hash"], [F.desc("toxic")]).select("text_hash", "toxic", "text")
+    hashed = distinct.mapInArrow(_with_terms, "text_hash long, toxic int, terms array<int>")
+    hashed = hashed.withColumn("terms", F.array_distinct("terms"))
 
     with scratch_scope():
-        examples, n_rows, measured = materialize(distinct, toxic=F.sum("toxic"))
+        examples, n_rows, measured = materialize(hashed, toxic=F.sum("toxic"))
         vocabulary = _choose_terms(examples, n_rows, measured["toxic"] or 0, training)
         terms = vocabulary["term"].to_numpy()
         rows, targets = _collect_features(examples, terms)
@@ -85,12 +87,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     return ToxicityModel(terms, FactorizationMachine.fit(rows, targets, weight_costs, factor_costs, training.rank))
 
 
-def _hashed_terms() -> Column:
-    def terms_of(word: Column) -> Column:
-        return F.array(F.hash(word), *(F.hash(F.substring(word, 1, chars)) for chars in _STEM_CHARS))
-
-    words = F.array_distinct(F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0))
-    return F.array_distinct(F.flatten(F.transform(words, terms_of))).alias("terms")
+def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in by_bytes(batches, "text", _BATCH_BYTES):
+        yield batch.drop_columns("text").append_column("terms", hashed_terms(batch["text"]))
 
 
 def _choose_terms(examples: DataFrame, n_rows: int, n_toxic: int, training: Training) -> pa.Table:
