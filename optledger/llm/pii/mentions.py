@@ -55,7 +55,7 @@ class MentionFinder:
         forms = "|".join(f"(?P<{kind}>{form})" for kind, form in _FORMS.items())
         assigned = rf"{_ASSIGNED}(?P<{CREDENTIAL}>[A-Za-z0-9+/_.=-]{{7,}}[A-Za-z0-9=])"
         self._values = regex.compile(rf"(?<![\p{{L}}\p{{N}}])(?:{forms}|{assigned})(?![\p{{L}}\p{{N}}])")
-        titled = rf"(?:(?P<title>\L<titles>)\.? )+(?:(?P<given>{_NAME}) )?"
+        titled = rf"(?:(?P<title>\L<titles>)\.? ){{1,3}}(?:(?P<given>{_NAME}) )?"
         self._people = regex.compile(
             rf"\b(?:{titled}|(?:(?P<given>\L<names>) ){{1,3}})(?:\p{{Lu}}\. )?(?P<family>{_NAME})\b",
             titles=list(TITLES),
