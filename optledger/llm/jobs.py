@@ -1,6 +1,6 @@
 """Each corpus operator with its production settings, on the table `documents` at a location."""
 
-import secrets
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from optledger.llm.vocabulary import Vocabulary, tokenizer_file
 from optledger.operators.keyed import look_up
 from optledger.storage.scratch import output_folder, scratch_scope
 
+log = logging.getLogger(__name__)
+
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_LENGTH = 1024
@@ -28,6 +30,7 @@ CONTEXT_WINDOW = 2048
 TOXIC_FROM = 0.3
 # Spark hides the value of a setting with this name in its logs.
 SURROGATE_KEY_SETTING = "spark.optledger.llm.surrogateSecret"
+_TRIAL_KEY = "for trials only"
 
 
 def training_shards(spark: SparkSession, location: str, output: str | None = None, key: str = "epoch-0") -> DataFrame:
@@ -66,7 +69,7 @@ def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
     """Each document's toxicity, by a model that never saw the labels of the `held_out` quarter."""
     documents, labels = read_documents(spark, location), spark.read.parquet(f"{location}/labels.parquet")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     scores = fit_toxicity(documents, labels.where(~held_out)).score(documents)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -96,10 +99,12 @@ def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, location: str) -> DataFrame:
     """Each document with surrogates for its personal data.
 
-    The key is the setting `spark.optledger.llm.surrogateSecret`. Without it, each run draws a key
-    of its own and forgets it.
+    The key is the setting `spark.optledger.llm.surrogateSecret`. Without it a public key is used, which
+    is good for trials only: whoever knows the key can test guesses at the real values.
     """
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None) or secrets.token_hex()
+    key = spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        log.warning("set %s before sharing pseudonymized documents", SURROGATE_KEY_SETTING)
     replaced = replace_personal_data(read_documents(spark, location).select("doc_id", "text"), key.encode())
     n_replaced, spans = F.size("surrogates").cast("long"), _listed(F.col("surrogates"))
     return replaced.select("doc_id", "text", n_replaced.alias("n_replaced"), spans.alias("spans"))

@@ -17,6 +17,7 @@ from optledger.llm.stages import materialize
 from optledger.operators.keyed import look_up
 
 LIVE, SHARED, PLACEHOLDER, EXAMPLE = "live", "shared", "placeholder", "example"
+MARKER = "[SECRET]"
 
 # How the tokens of well-known services begin. The look at the first letter only makes the search quicker.
 _VENDOR_PREFIX = r"(?=[gxsrAe])(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ[\w-]{8,512}\.eyJ)"
@@ -109,7 +110,7 @@ def redact_secrets(
     ownership: Ownership = Ownership(),
     *,
     spared: Collection[str] = (EXAMPLE,),
-    marker: str = "[SECRET]",
+    marker: str = MARKER,
 ) -> DataFrame:
     """All rows and columns, with `marker` in place of each found value whose verdict isn't `spared`.
 
