@@ -14,7 +14,7 @@ from optledger.llm.exact_dedup import drop_copies
 from optledger.llm.jaccard import drop_near_duplicates
 from optledger.llm.jobs import packed_pieces
 from optledger.llm.quality import drop_low_quality
-from optledger.llm.secret_scan import redact_secrets
+from optledger.llm.secret_scan import MARKER, redact_secrets
 from optledger.llm.stages import materialize_result
 
 
@@ -36,7 +36,10 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, but blank out each credential that isn't a widely copied example."""
     redacted = redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    if "n_chars" not in docs.columns:
+        return redacted
+    n_chars = F.when(F.col("text").contains(MARKER), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
