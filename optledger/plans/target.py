@@ -57,6 +57,8 @@ def _unmirrored_versions(history: Table, recorded: Version, mirrored: Version, t
     newer = [name for name in history.folders(recorded, target.sources) if name not in mirrored.folders]
     if not newer:
         return lacking
-    next_run = moment(last_stamp(history, mirrored.number + 1))
+    later = map(history.version, range(mirrored.number + 1, recorded.number + 1))
+    first_to_write = next(version for version in later if version.folders.keys() - mirrored.folders.keys())
+    next_run = moment(last_stamp(history, first_to_write.number))
     changed = history.read_folders(recorded, newer).where(F.coalesce("valid_to", "valid_from") >= next_run)
     return changed.unionByName(lacking)
