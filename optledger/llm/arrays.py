@@ -21,7 +21,9 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, budget: int) -> Ite
     for batch in batches:
         for rows in balanced_ranges(pc.binary_length(batch[column]).to_numpy(), budget):
             yield batch[rows]
+        # A worker serves one task after another, and its allocators would each hold on to their peak.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def offsets_and_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +38,8 @@ def offsets_and_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The reverse of `offsets_and_bytes`, as strings or binaries."""
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
 def list_offsets(lists: pa.ListArray) -> np.ndarray:

@@ -8,13 +8,12 @@ position. The split decides the cost only, never the ids.
 
 from collections.abc import Iterator
 from itertools import accumulate
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optledger.llm.arrays import (
@@ -27,22 +26,30 @@ from optledger.llm.arrays import (
     offsets_and_bytes,
 )
 from optledger.llm.documents import row_key, whole_text
-from optledger.llm.stages import materialize
+from optledger.llm.stages import materialize, materialize_result
 from optledger.llm.vocabulary import Encoder, Vocabulary, split_words
 
-_TEXT_BATCH_BYTES = 9 << 20
+_COUNTING_BATCH_BYTES = 9 << 20
+_TEXT_BATCH_BYTES = 3 << 20
 _NUMBERS_BATCH_BYTES = 256 << 10
-_IDS_PER_BATCH = 500_000
+_IDS_PER_BATCH = 250_000
 _MAX_FREQUENT_WORD_BYTES = 24
 # The number of a word that isn't among the frequent ones.
 _RARE = -1
 
 
-class _Frequent(NamedTuple):
-    """The frequent words and their ids, in one order. They are broadcast apart, since no task needs both."""
+class _SharedColumn:
+    """An Arrow column that is broadcast compressed, since every executor and Python worker keeps a copy."""
 
-    words: Broadcast
-    ids: Broadcast
+    def __init__(self, spark: SparkSession, table: pa.Table, name: str):
+        column, packed = table.select([name]).combine_chunks(), pa.BufferOutputStream()
+        with pa.ipc.new_stream(packed, column.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(column)
+        self._packed = spark.sparkContext.broadcast(packed.getvalue().to_pybytes())
+
+    def open(self) -> pa.Array:
+        column = pa.ipc.open_stream(self._packed.value, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()[0]
+        return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
 
 
 def encode(
@@ -54,14 +61,19 @@ def encode(
     core a second Python process. At most `max_frequent_words` words of up to 24 bytes are broadcast,
     which is 128 bytes for each at the very most.
     """
-    texts = documents.select(row_key(), whole_text())
-    table = materialize(word_table(texts, vocabulary)).rows
-    frequent, rare = _split_by_frequency(table, max_frequent_words)
-    placed = materialize(_rare_occurrences(texts, frequent.words).join(rare, "word").drop("word")).rows
+    spark, texts = documents.sparkSession, documents.select(row_key(), whole_text())
+    frequent_words = frequent_ids = None
+
+    def place_rare_words() -> DataFrame:
+        nonlocal frequent_words, frequent_ids
+        frequent, rare = _split_by_frequency(materialize(word_table(texts, vocabulary)).rows, max_frequent_words)
+        frequent_words, frequent_ids = (_SharedColumn(spark, frequent, name) for name in ("word", "ids"))
+        return _rare_occurrences(texts, frequent_words).join(rare, "word").drop("word")
+
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-    rare_ids = placed.groupBy("row_key").agg(in_order["ids"].alias("rare_ids"))
-    joined = _numbered_texts(texts, frequent.words).join(rare_ids, "row_key", "left")
-    return _assemble(joined, frequent.ids, vocabulary.pieces if and_decode else None)
+    rare_ids = materialize_result(spark, place_rare_words).groupBy("row_key").agg(in_order["ids"].alias("rare_ids"))
+    joined = _numbered_texts(texts, frequent_words).join(rare_ids, "row_key", "left")
+    return _assemble(joined, frequent_ids, vocabulary.pieces if and_decode else None)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -84,8 +96,9 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct `word` of the corpus with its `occurrences` and its `ids`."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _TEXT_BATCH_BYTES):
-            yield pa.record_batch(split_words(batch["text"]).flatten().value_counts().flatten(), ["word", "occurrences"])
+        for batch in by_bytes(batches, "text", _COUNTING_BATCH_BYTES):
+            counts = split_words(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(counts.flatten(), ["word", "occurrences"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(vocabulary)
@@ -97,7 +110,7 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return distinct.mapInArrow(encode_words, "word string, occurrences long, ids array<int>")
 
 
-def _split_by_frequency(table: DataFrame, max_words: int) -> tuple[_Frequent, DataFrame]:
+def _split_by_frequency(table: DataFrame, max_words: int) -> tuple[pa.Table, DataFrame]:
     """As many whole frequency bands as fit into `max_words`, and the other words."""
     band = F.floor(F.log2("occurrences") * 8)
     short = F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES
@@ -107,23 +120,31 @@ def _split_by_frequency(table: DataFrame, max_words: int) -> tuple[_Frequent, Da
     is_frequent = short & (band >= fitting[-1]) if fitting else F.lit(False)
     frequent = table.where(is_frequent).select("word", "ids", "occurrences").toArrow()
     # Small numbers for the most frequent words make the numbered texts compress well.
-    frequent = frequent.sort_by([("occurrences", "descending")])
-    shared = (table.sparkSession.sparkContext.broadcast(frequent[name].combine_chunks()) for name in ("word", "ids"))
-    return _Frequent(*shared), table.where(~is_frequent).select("word", "ids")
+    return frequent.sort_by([("occurrences", "descending")]), table.where(~is_frequent).select("word", "ids")
 
 
-def _numbered_words(texts: pa.Array, frequent: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-    """The texts' words, and for each word its place among the `frequent` ones."""
-    words = split_words(texts)
-    return words, pc.index_in(words.flatten(), frequent).fill_null(_RARE).to_numpy()
+def _numbered_words(
+    batches: Iterator[pa.RecordBatch], frequent_words: _SharedColumn
+) -> Iterator[tuple[pa.RecordBatch, pa.ListArray, np.ndarray]]:
+    """Small batches, each with its texts' words and each word's place among the frequent ones.
+
+    The join hashes the batch's distinct words, which are the smaller side.
+    """
+    frequent = frequent_words.open()
+    for batch in by_bytes(batches, "text", _TEXT_BATCH_BYTES):
+        words = split_words(batch["text"])
+        distinct = pc.dictionary_encode(words.flatten())
+        matches = pc.index_in(frequent, distinct.dictionary)
+        numbers = np.full(len(distinct.dictionary), _RARE, np.int32)
+        numbers[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        yield batch, words, numbers[distinct.indices.to_numpy()]
 
 
-def _rare_occurrences(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+def _rare_occurrences(texts: DataFrame, frequent_words: _SharedColumn) -> DataFrame:
     """Each `word` that isn't frequent, with its `position` among its text's words of that kind."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", _TEXT_BATCH_BYTES):
-            words, numbers = _numbered_words(batch["text"], frequent.value)
+        for batch, words, numbers in _numbered_words(batches, frequent_words):
             rare = np.flatnonzero(numbers == _RARE)
             own = cut_list(words.flatten().take(rare), np.searchsorted(rare, list_offsets(words)))
             yield batch.select(["row_key"]).append_column("words", own)
@@ -132,13 +153,12 @@ def _rare_occurrences(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     return listed.select("row_key", F.posexplode("words").alias("position", "word"))
 
 
-def _numbered_texts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
+def _numbered_texts(texts: DataFrame, frequent_words: _SharedColumn) -> DataFrame:
     """Each text as the `numbers` of its `n_words` words, at about a third of the text's size."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = pa.Codec("zstd")
-        for batch in by_bytes(batches, "text", _TEXT_BATCH_BYTES):
-            words, numbers = _numbered_words(batch["text"], frequent.value)
+        for batch, words, numbers in _numbered_words(batches, frequent_words):
             offsets = list_offsets(words)
             packed = [_compress(own, codec) for own in np.split(numbers, offsets[1:-1])]
             yield pa.record_batch({"row_key": batch["row_key"], "n_words": np.diff(offsets), "numbers": packed})
@@ -146,10 +166,11 @@ def _numbered_texts(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     return texts.mapInArrow(number, f"row_key {_key_type(texts)}, n_words int, numbers binary")
 
 
-def _assemble(texts: DataFrame, frequent_ids: Broadcast, pieces: Broadcast | None) -> DataFrame:
+def _assemble(texts: DataFrame, frequent_ids: _SharedColumn, pieces: Broadcast | None) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent_ids.open()
         for batch in by_bytes(batches, "numbers", _NUMBERS_BATCH_BYTES):
-            ids = _ids_in_text_order(batch, frequent_ids.value)
+            ids = _ids_in_text_order(batch, known)
             decoded = {"text": _join_pieces(ids, pieces.value)} if pieces else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
