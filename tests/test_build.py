@@ -134,11 +134,11 @@ def test_a_failed_check_keeps_the_last_good_view_until_it_is_mended(site, spark)
     site.warehouse = Warehouse(spark, site.warehouse.path, view_schema="published")
     site.build()
     published_files = site.warehouse.serving.read().inputFiles()
-    site.land(DNC_PHONES, dnc_entry("D2", BO, "2026-02-01"))
+    site.land(DNC_PHONES, dnc_entry("D1", ANN, "2026-02-01", dnc_list="CITY"), dnc_entry("D2", BO, "2026-02-01"))
 
     assert not site.build(sources=DO_NOT_CALL.id, registered=[DO_NOT_CALL.id]).succeeded
     assert (site.logged()["target_source_registered"], site.logged()["serving_view"]) == ("fail", "skipped")
-    assert values(site.warehouse.target.read(), "object_key") == [ANN, BO, MAIL]
+    assert values(site.warehouse.target.read(), "object_key") == [ANN, ANN, BO, MAIL]
     assert site.served("source_description") == [(ANN, "SOURCE 2"), (MAIL, "SOURCE 3")]
     assert values(spark.newSession().table("published.served_consents"), "object_key") == [ANN, MAIL]
     unused = site.warehouse.unused_folders(keep_versions=1)

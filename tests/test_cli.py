@@ -48,6 +48,7 @@ def test_the_scheduler_learns_of_a_held_build_and_of_its_recovery(run, places, t
     assert status == 1 and "target_source_registered 1 offending rows" in printed
     assert (run(f"status {warehouse}")[0], run(f"check {warehouse}")[0]) == (1, 1)
 
+    land(tmp_path / "PRD", DNC_PHONES, dnc_entry("D1", "2905550100", "2026-06-30", start_date="2025-02-01"))
     assert run(f"build {places} --sources 2 --reload-from 2026-01-01")[0] == 0
     assert run(f"status {warehouse}")[0] == 0
     assert "<td>fail</td>" in run(f"summary {warehouse} --invocation-id first")[1]
