@@ -130,8 +130,11 @@ class Steps:
         self._check(STAGING_CHECKS, {STAGING_LAYER: self._staging.read()})
 
     def history(self) -> None:
-        stamp = self._settings.run_time
-        self._run.step(SNAPSHOT, "history", lambda: advance_history(self._history, self._staging, stamp, self._touched))
+        def action() -> int:
+            stamp, fill_in = self._settings.run_time, self._settings.fill_in
+            return advance_history(self._history, self._staging, stamp, self._touched, fill_in)
+
+        self._run.step(SNAPSHOT, "history", action)
 
     def target(self) -> None:
         rebuild = self._settings.full_refresh

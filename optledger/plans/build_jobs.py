@@ -128,8 +128,12 @@ def add_column_build(spark: SparkSession, location: Location, output: str | None
     landing = landing_at(spark, location)
     warehouse = Warehouse(spark, first_quarter(landing, output).path, more_columns={"data_origin": TEXT})
     origins = landing.read(SOURCE_REGISTRY).select("source_system_id", "data_origin")
-    sources = [source.then(lambda rows: rows.join(origins, "source_system_id", "left")) for source in SOURCES]
-    build(landing, warehouse, BuildSettings(PERIOD_END), sources)
+
+    def with_origin(rows: DataFrame) -> DataFrame:
+        return rows.drop("data_origin").join(origins, "source_system_id", "left")
+
+    sources = [source.then(with_origin) for source in SOURCES]
+    build(landing, warehouse, BuildSettings(PERIOD_END, fill_in=with_origin), sources)
     return warehouse.target.read()
 
 

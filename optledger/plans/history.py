@@ -85,13 +85,20 @@ def pending_sources(history: Table, staging: Table) -> set[Part]:
     return (staged.sources_changed_since(seen) & staged.sources) | (staged.sources - recorded.sources)
 
 
-def advance_history(history: Table, staging: Table, stamp: datetime, touched: KeyFilter | None = None) -> int:
-    """Version the pending sources of the staging table."""
+def advance_history(
+    history: Table,
+    staging: Table,
+    stamp: datetime,
+    touched: KeyFilter | None = None,
+    fill_in: Callable[[DataFrame], DataFrame] | None = None,
+) -> int:
+    """Version the pending sources of the staging table, whose rows first pass through `fill_in`."""
     pending = pending_sources(history, staging)
     if history.exists() and not pending:
         return 0
     number = staging.version().number
-    return take_snapshot(history, staging.read(pending, number=number), stamp, pending, touched, staging_version=number)
+    rows = staging.read(pending, number=number)
+    return take_snapshot(history, fill_in(rows) if fill_in else rows, stamp, pending, touched, staging_version=number)
 
 
 def latest_changes(history: DataFrame) -> DataFrame:

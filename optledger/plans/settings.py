@@ -1,9 +1,11 @@
 """What one run of the build is asked to do."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime, time
 
+from pyspark.sql import DataFrame
+
 # One id, several, or None for all.
 SourceChoice = int | Collection[int] | None
 
@@ -57,6 +59,7 @@ class BuildSettings:
         skip_broken_sources: treat a source whose input has lost a column as absent, and go on.
         store_failures: keep the target rows that break a check in a table, for review.
         invocation_id: names the run in the log; made up if not given.
+        fill_in: supplies the columns that the tables have gained, for an older staging row that opens a version.
     """
 
     run_time: datetime
@@ -67,6 +70,7 @@ class BuildSettings:
     skip_broken_sources: bool = False
     store_failures: bool = False
     invocation_id: str | None = None
+    fill_in: Callable[[DataFrame], DataFrame] | None = None
 
     def selected(self, known: Collection[int]) -> set[int]:
         """The chosen ids. An unknown one is refused, since a typing error would silently load nothing."""
