@@ -18,9 +18,12 @@ from optledger.llm.stages import materialize, materialize_result
 from optledger.operators.frames import with_computed_once
 from optledger.operators.keyed import first_per_key, lacking_keys, look_up
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the controls from tab to carriage return.
+_WORD = r"\S++"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 5
+# In words that are joined by spaces, this takes one word after the other and captures the window that it starts.
+_WINDOW = rf"\G(?=({' '.join([_WORD] * _REPEAT_WINDOW)})){_WORD} "
 _COMMON_WORD_CHARS = 4
 # The histogram's classes are these three, and then small or caseless letters, white space, and all else.
 _PLAIN_LETTERS = r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
@@ -123,7 +126,6 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 def _profiles(documents: DataFrame, rules: QualityRules) -> DataFrame:
     """All that is needed of each text, written down: a filter pushed into these expressions would repeat them."""
     words, n_words = F.col("words"), F.size("words")
-    window_starts = F.when(n_words >= _REPEAT_WINDOW, F.sequence(F.lit(1), n_words - _REPEAT_WINDOW + 1))
     split = (
         documents.select(row_key(), optional_column(documents, "lang"), whole_text())
         .withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
@@ -131,7 +133,7 @@ def _profiles(documents: DataFrame, rules: QualityRules) -> DataFrame:
             {
                 "glued": F.array_join(words, ""),
                 "lines": F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")) != ""),
-                "windows": F.transform(window_starts, lambda at: F.array_join(F.slice(words, at, _REPEAT_WINDOW), " ")),
+                "windows": F.regexp_extract_all(F.array_join(words, " "), F.lit(_WINDOW), 1),
             }
         )
         .withColumns({"marks": F.regexp_replace("glued", _PLAIN_LETTERS, ""), "word_chars": F.length("glued")})
