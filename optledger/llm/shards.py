@@ -57,15 +57,15 @@ class Layout:
         return -(-self.n_sequences // self.sequences_per_shard)
 
 
-def write_shards(packed: Packed, path: str, key: str, *, sequences_per_shard: int = 16_384, waves: int = 4) -> DataFrame:
+def write_shards(packed: Packed, path: str, key: str, *, sequences_per_shard: int = 16_384) -> DataFrame:
     """Write a packed corpus to the new folder `path` in the order that `key` chooses, and return the index.
 
     The index has `slot`, `sequence_id`, `shard`, `byte_offset`, `n_tokens` (without padding), the
     `crc32` of the stored bytes, and the `doc_ids` in the sequence with their `doc_offsets`. The one
     short sequence is padded with the end id. An empty corpus gives a manifest and no shard.
 
-    The shards are written in up to `waves` turns, so that only that share of the corpus lies in
-    shuffle files at a time. A shard gets its name when it is whole, and a retried task writes the same bytes.
+    The shards are written in two waves, so that only half of the corpus lies in shuffle files at a
+    time. A shard gets its name when it is whole, and a retried task writes the same bytes.
     """
     spark = packed.pieces.sparkSession
     folder = Folder(spark, path)
@@ -75,10 +75,9 @@ def write_shards(packed: Packed, path: str, key: str, *, sequences_per_shard: in
     layout = Layout(packed.n_sequences, packed.sequence_length, packed.id_bytes, packed.end_id, sequences_per_shard)
     slotted = _with_slots(packed, key).withColumn("shard", F.expr(f"slot div {sequences_per_shard}"))
 
-    shards_per_wave = max(-(-layout.n_shards // waves), spark.sparkContext.defaultParallelism)
+    half = -(-layout.n_shards // 2)
     with lean_writes(spark):
-        for first in range(0, layout.n_shards, shards_per_wave):
-            shards = range(first, min(first + shards_per_wave, layout.n_shards))
+        for shards in filter(None, [range(half), range(half, layout.n_shards)]):
             _write_wave(slotted, shards, folder.uri(), layout).write.mode("append").parquet(folder / "index")
     folder.create(_MANIFEST, json.dumps(asdict(layout), indent=1))
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(folder / "index")
