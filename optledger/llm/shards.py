@@ -103,7 +103,8 @@ def _with_slots(packed: Packed, key: str) -> DataFrame:
     def slot(sequence_ids: pa.Array) -> pa.Array:
         return pa.array(permutation(sequence_ids.to_numpy()))
 
-    return with_computed_once(packed.pieces.select("sequence_id", "offset", "doc_id", "ids"), "slot", slot("sequence_id"))
+    pieces = packed.pieces.select("sequence_id", "offset", "doc_id", "ids")
+    return with_computed_once(pieces, "slot", slot("sequence_id"))
 
 
 def _write_wave(slotted: DataFrame, shards: range, uri: str, layout: Layout) -> DataFrame:

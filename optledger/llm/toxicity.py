@@ -65,12 +65,13 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that have a `toxic` of 0 or 1 under their `doc_id` in `labels`.
 
-    Null ids and labels are ignored. Copies of a text count once, as toxic if any label says so.
-    Without labels, every text scores 0.1.
+    Null ids and labels are ignored, and an id stands for one of its texts. Copies of a text count
+    once, as toxic if any label says so. Without labels, every text scores 0.1.
     """
     marked = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).dropna()
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_rows)
     labelled = ids_and_texts(documents).join(F.broadcast(sample), "doc_id").withColumn("text_hash", F.xxhash64("text"))
+    labelled = first_per_key(labelled, ["doc_id"], [F.col("text_hash")])
     distinct = first_per_key(labelled, ["text_hash"], [F.desc("toxic")]).select("text_hash", "toxic", "text")
     hashed = distinct.mapInArrow(_with_terms, "text_hash long, toxic int, terms array<int>")
     hashed = hashed.withColumn("terms", F.array_distinct("terms"))
