@@ -39,7 +39,7 @@ def replace_rows(table: Table, base: Version, located: Kept, key: Sequence[str],
     folders = located.measures["folders"]
     if not folders:
         return table.append(added, base=base, **notes)
-    removed = located.rows.where(F.isnotnull(FOLDER)).select(*key).distinct()
+    removed = located.rows.where(F.isnotnull(FOLDER)).select(*key)
     carried = lacking_keys(table.read_folders(base, folders), removed, key, nulls_equal=True)
     return table.exchange(base, folders, added, carried, **notes)
 
@@ -62,4 +62,5 @@ def merge_rows(
     matched = few.touched(stored) if few else having_keys(stored, keys.distinct(), key, nulls_equal=nulls_equal)
     displaced = keep_located(matched) if base.folders else Kept(stored, 0, {"folders": []})
     merged = merge(displaced.rows.drop(FOLDER), batch.rows)
-    return Merged(replace_rows(table, base, displaced, key, merged, **notes), displaced)
+    once_per_key = displaced._replace(rows=displaced.rows.select(*key, FOLDER).distinct())
+    return Merged(replace_rows(table, base, once_per_key, key, merged, **notes), displaced)
