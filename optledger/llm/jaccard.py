@@ -167,8 +167,7 @@ def _connect(corpus: _Corpus) -> DataFrame:
             break
         links = links.unionByName(found.rows)
 
-    meeting = contests.select("shingle", "group", "other_group").join(members, ["shingle", "group"])
-    found = corpus.links_among(meeting.join(_as_other(members), ["shingle", "other_group"]).where(_within_reach()))
+    found = corpus.links_among(_contesting_members(contests, members))
     return _groups(links.unionByName(found.rows)) if found.size else groups
 
 
@@ -192,6 +191,22 @@ def _contests(members: DataFrame) -> DataFrame:
     return meeting.where(_within_reach() & F.expr("size < other_size OR size = other_size AND group < other_group"))
 
 
+def _contesting_members(contests: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of members within each other's reach.
+
+    Members of one size and reach fare alike. They are tested as one, so that an outsider doesn't
+    have to be held against every member of a large group.
+    """
+    classes = members.drop("text_id").distinct()
+    meeting = (
+        contests.select("shingle", "group", "other_group")
+        .join(classes, ["shingle", "group"])
+        .join(_as_other(classes), ["shingle", "other_group"])
+        .where(_within_reach())
+    )
+    return meeting.join(members, classes.columns).join(_as_other(members), _as_other(classes).columns)
+
+
 def _groups(links: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("text_id AS node", "other_text_id AS neighbour"))
     return materialize(components.selectExpr("node AS text_id", "component AS group")).rows
