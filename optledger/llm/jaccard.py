@@ -59,7 +59,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     rows = materialize_result(documents.sparkSession, compute)
     order = [F.col("row_key.doc_id").asc_nulls_last(), F.col("row_key.text_hash"), F.col("row_id")]
-    firsts = first_per_key(rows, ["group"], order).selectExpr("group", "row_key.doc_id AS component_id", "row_id AS first")
+    firsts = first_per_key(rows, ["group"], order)
+    firsts = firsts.selectExpr("group", "row_key.doc_id AS component_id", "row_id AS first")
     return look_up(rows, firsts, ["group"]).selectExpr(
         "row_key.doc_id", "row_key", "size AS n_shingles", "component_id", "row_id = first AS kept"
     )
@@ -140,7 +141,8 @@ class _Corpus:
         postings = self._segments.select("text_id", "size", F.explode("segment").alias("shingle"))
         shared = materialize(postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")).rows
         commonest_first = Window.partitionBy("text_id").orderBy(F.desc("holders"), F.desc("shingle"))
-        ranked = postings.join(shared, "shingle").withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+        remaining = F.row_number().over(commonest_first).cast("long")
+        ranked = postings.join(shared, "shingle").withColumn("remaining", remaining)
         reach = F.expr(f"remaining * {100 + self._percent} div {self._percent} - size")
         prefixes = ranked.where(100 * F.col("remaining") >= self._percent * F.col("size"))
         return prefixes.select("shingle", "text_id", "size", reach.alias("reach"))
