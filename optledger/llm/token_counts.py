@@ -16,6 +16,7 @@ from optledger.llm.vocabulary import open_tokenizer
 
 # A lone space between two words. U+2581 is how sentencepiece writes a space.
 _SAFE_BOUNDARY = re.compile(r" (?<=[^\s\u2581] )(?=\S)")
+_MAX_REMEMBERED_BYTES = 4 << 20
 _PROBE = "It's 1,024 of the\n\nnaïve  (words), isn't it? 漢字 and so on. "
 
 
@@ -54,6 +55,8 @@ class _Counter:
             tokenizer = open_tokenizer(definition)
             self._encode = lambda texts: tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         self._restores_space = is_sentencepiece
+        self._remembered: dict[str, int] = {}
+        self._remembered_bytes = 0
         self._may_split = sum(self._lengths(self._split(_PROBE, 1))) == sum(self._lengths([_PROBE]))
 
     def count(self, texts: list[str], batch_bytes: int, piece_chars: int) -> np.ndarray:
@@ -62,9 +65,23 @@ class _Counter:
         pieces = [piece for own in split for piece in own]
         totals = np.zeros(len(texts), np.int64)
         for call in balanced_ranges(np.array([len(piece.encode()) for piece in pieces]), batch_bytes):
-            np.add.at(totals, owners[call], self._lengths(pieces[call]))
+            np.add.at(totals, owners[call], self._lengths_by_word(pieces[call]))
         return totals
 
+    def _lengths_by_word(self, texts: list[str]) -> list[int]:
+        """Only words that weren't seen lately go to the tokenizer, and each text's first, which follows no space."""
+        if not self._may_split:
+            return self._lengths(texts)
+        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
+            self._remembered, self._remembered_bytes = {}, 0
+        words = [_SAFE_BOUNDARY.split(text) for text in texts]
+        firsts = self._lengths([own.pop(0) for own in words])
+        new, space = list(set().union(*words).difference(self._remembered)), "" if self._restores_space else " "
+        if new:
+            self._remembered.update(zip(new, self._lengths([space + word for word in new])))
+            self._remembered_bytes += len("".join(new).encode())
+        return [sum(map(self._remembered.__getitem__, own), first) for own, first in zip(words, firsts)]
+
     def _lengths(self, texts: list[str]) -> list[int]:
         return [len(tokens) for tokens in self._encode(texts)]
 
