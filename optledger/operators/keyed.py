@@ -1,15 +1,24 @@
 """Work by key that stays spread out when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from optledger.operators.bitmap import MAX_BROADCAST_ROWS, WORDS_PER_ROW, Bits, bit
+from optledger.operators.frames import with_computed_once
 from optledger.storage.scratch import keep
 
 # Five million 64-bit hashes make a broadcast table of under 250 MB.
 MAX_BROADCAST_HASHES = 5_000_000
+# More keys than this are packed into bits, which costs a small shuffle and takes far less memory.
+MAX_UNPACKED_KEYS = 200_000
+_PACKING_GAIN = 32
+# With these, about one in 200 other keys passes a packed filter.
+_KEYS_PER_WORD, _BITS_PER_KEY = 4, 4
+_MAX_BROADCAST_STRAYS = 1_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -68,11 +77,23 @@ class KeyFilter:
     """Tells the few rows that a small change may concern from the many it can't, without a shuffle.
 
     Only hashes are broadcast, so the size doesn't depend on the keys' length. A collision merely
-    sends an unconcerned row through the exact operator that follows.
+    sends an unconcerned row through the exact operator that follows. Many hashes are packed into
+    a Bloom filter of so many `words`, where collisions are common.
     """
 
     key: Sequence[str]
     hashes: DataFrame
+    words: int = 0
+
+    @classmethod
+    def of(cls, key: Sequence[str], hashes: DataFrame, count: int) -> "KeyFilter | None":
+        """A filter of `count` hashes, packed unless they are few; None if they are too many even for that."""
+        if count <= MAX_UNPACKED_KEYS:
+            return cls.if_small(key, hashes, count)
+        if count > MAX_BROADCAST_HASHES * _PACKING_GAIN:
+            return None
+        words = min(count // _KEYS_PER_WORD + 1, MAX_BROADCAST_ROWS * WORDS_PER_ROW)
+        return cls(key, _hash_bits(words).bitmap(hashes), words)
 
     @classmethod
     def if_small(cls, key: Sequence[str], hashes: DataFrame, count: int) -> "KeyFilter | None":
@@ -81,4 +102,61 @@ class KeyFilter:
 
     def touched(self, rows: DataFrame) -> DataFrame:
         """All rows of the keys in the filter."""
-        return rows.join(self.hashes, F.xxhash64(*self.key) == F.col("_key_hash"), "left_semi")
+        return self._join(rows, "left_semi")
+
+    def untouched(self, rows: DataFrame) -> DataFrame:
+        """The rows that `touched` leaves out."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self.words:
+            return rows.join(self.hashes, F.xxhash64(*self.key) == F.col("_key_hash"), how)
+        hashed = with_computed_once(rows, "_key_hash", F.xxhash64(*self.key))
+        return hashed.join(F.broadcast(self.hashes), _hash_bits(self.words).are_set(), how).drop("_key_hash")
+
+
+def _hash_bits(words: int) -> Bits:
+    """The hash's low bits choose bits of a word, six for each, and its other bits choose the word."""
+    hashed = F.col("_key_hash")
+    mask = bit(hashed)
+    for number in range(1, _BITS_PER_KEY):
+        mask = mask.bitwiseOR(bit(F.shiftright(hashed, 6 * number)))
+    return Bits(F.lit(0), F.shiftrightunsigned(hashed, 6 * _BITS_PER_KEY) % words, mask)
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """The rows that may have one of the `count` `keys`, so that an exact join need not shuffle the rest."""
+    few = KeyFilter.of(key, key_hashes(keys, key), count)
+    return few.touched(rows) if few else rows
+
+
+class Split(NamedTuple):
+    """The rows that have one of some keys, and the others."""
+
+    having: DataFrame
+    lacking: DataFrame
+
+
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int, *, nulls_equal: bool = False
+) -> Split:
+    """Divide rows exactly by whether their key is among the `count` `keys`, which may repeat.
+
+    Only key columns are shuffled: a filter picks the candidates, and the few keys that it lets pass
+    by mistake are written down and corrected for.
+    """
+    keys = keys.select(*key) if nulls_equal else keys.select(*key).dropna()
+    few = KeyFilter.of(key, key_hashes(keys, key), count)
+    if few is None or not few.words:
+        return _split_by_join(rows, F.broadcast(keys) if few else keys.distinct(), key, nulls_equal)
+    few = replace(few, hashes=keep(few.hashes).rows)
+    candidates = few.touched(rows)
+    sides = candidates.selectExpr(*key, "true AS _stray").union(keys.selectExpr(*key, "false"))
+    strays = keep(sides.groupBy(*key).agg(F.min("_stray").alias("_stray")).where("_stray"))
+    stray_keys = F.broadcast(strays.rows) if strays.size <= _MAX_BROADCAST_STRAYS else strays.rows
+    mistaken, having = _split_by_join(candidates, stray_keys, key, nulls_equal=True)
+    return Split(having, few.untouched(rows).unionByName(mistaken))
+
+
+def _split_by_join(rows: DataFrame, keys: DataFrame, key: Sequence[str], nulls_equal: bool) -> Split:
+    return Split(*(side(rows, keys, key, nulls_equal=nulls_equal) for side in (having_keys, lacking_keys)))

@@ -14,7 +14,7 @@ from optledger.model import BUSINESS_KEY, CHECKED_COLUMNS, HISTORY, STAGING, lat
 from optledger.operators.keyed import KeyFilter, first_per_key
 from optledger.operators.sliced_window import SlicedWindow
 from optledger.operators.versions import lasting, open_versions, version_changes
-from optledger.storage.changes import FOLDER, changeable_rows, keep_located, replace_rows
+from optledger.storage.changes import PLACE, changeable_rows, keep_located, replace_rows
 from optledger.storage.scratch import keep, scratch_scope
 from optledger.storage.table import BY_TASK, FINAL, Part, Table
 
@@ -74,8 +74,8 @@ def take_snapshot(
     with scratch_scope():
         current = current_rows(staging, columns)
         changes = keep_located(version_changes(stored, current, BUSINESS_KEY, CHECKED_COLUMNS, stamp))
-        versions = lasting(changes.rows).drop(FOLDER)
-        return replace_rows(history, base, changes, [*BUSINESS_KEY, "valid_from"], versions, **notes)
+        versions = lasting(changes.rows).drop(*PLACE)
+        return replace_rows(history, base, changes, versions, **notes)
 
 
 def pending_sources(history: Table, staging: Table) -> set[Part]:

@@ -43,7 +43,7 @@ def mirror_history(target: Table, history: Table, *, rebuild: bool = False) -> i
     key = [*BUSINESS_KEY, "active"]
     stored = changeable_rows(target, base, recorded.sources_changed_since(mirrored))
     outdated = keep_located(stored.join(changed.where("active"), key, "left_semi"))
-    return replace_rows(target, base, outdated, key, changed, history_version=recorded.number)
+    return replace_rows(target, base, outdated, changed, history_version=recorded.number)
 
 
 def store_candidate(target: Table, rows: DataFrame) -> int:

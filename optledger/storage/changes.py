@@ -6,12 +6,14 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from optledger.operators.keyed import KeyFilter, having_keys, key_hashes, lacking_keys
+from optledger.operators.bitmap import MAX_BROADCAST_ROWS, Bits, bit
+from optledger.operators.keyed import split_by_keys
 from optledger.operators.merge import Merge
 from optledger.storage.scratch import Kept, keep
 from optledger.storage.table import FINAL, Part, Table, Version, bucket_of
 
-FOLDER = "_folder"
+# Where a stored row lies: its folder, the hash of its file's path and its number in that file.
+PLACE = (_FOLDER, _FILE, _ROW) = ("_folder", "_file", "_row")
 
 
 class Merged(NamedTuple):
@@ -22,25 +24,30 @@ class Merged(NamedTuple):
 
 
 def changeable_rows(table: Table, base: Version, sources: Collection[Part] | None = None) -> DataFrame:
-    """The rows outside the final bucket, each with the `FOLDER` that holds it."""
-    folders = [name for name in table.folders(base, sources) if bucket_of(name) != FINAL]
-    path = F.col("_metadata.file_path") if folders else F.lit("")
-    folder = F.regexp_extract(path, r"/(data/\d{10}-\w+(/\w+=[\w-]+)*)/[^/]+$", 1)
-    return table.read_folders(base, folders).withColumn(FOLDER, folder)
+    """The rows outside the final bucket, each with its `PLACE`."""
+    return _placed_rows(table, base, [name for name in table.folders(base, sources) if bucket_of(name) != FINAL])
 
 
 def keep_located(rows: DataFrame) -> Kept:
-    """Keep rows that have a `FOLDER`, noting which folders those are."""
-    return keep(rows, folders=F.collect_set(FOLDER))
+    """Keep rows that have a `PLACE`, noting which folders those are."""
+    return keep(rows, folders=F.collect_set(_FOLDER))
 
 
-def replace_rows(table: Table, base: Version, located: Kept, key: Sequence[str], added: DataFrame, **notes: Any) -> int:
-    """Remove the `located` rows, which `key` tells from the others, and add rows; returns the number added."""
+def replace_rows(table: Table, base: Version, located: Kept, added: DataFrame, **notes: Any) -> int:
+    """Remove the `located` rows and add rows; returns the number added.
+
+    Files never change, so a bit per stored row tells which ones go, and those that stay aren't shuffled.
+    """
     folders = located.measures["folders"]
     if not folders:
         return table.append(added, base=base, **notes)
-    removed = located.rows.where(F.isnotnull(FOLDER)).select(*key)
-    carried = lacking_keys(table.read_folders(base, folders), removed, key, nulls_equal=True)
+    places = Bits(F.col(_FILE), F.shiftright(_ROW, 6), bit(F.col(_ROW)))
+    removed, size = places.bitmap(located.rows.where(F.isnotnull(_FILE))), located.size
+    if size > MAX_BROADCAST_ROWS:
+        removed, size, _ = keep(removed)
+    if size <= MAX_BROADCAST_ROWS:
+        removed = F.broadcast(removed)
+    carried = _placed_rows(table, base, folders).join(removed, places.are_set(), "left_anti").drop(*PLACE)
     return table.exchange(base, folders, added, carried, **notes)
 
 
@@ -57,10 +64,21 @@ def merge_rows(
     """Merge a batch with the stored rows that have its keys. `merge` must treat each `key` on its own."""
     base = table.version()
     stored = changeable_rows(table, base, sources)
-    keys = batch.rows.select(*key) if nulls_equal else batch.rows.select(*key).dropna()
-    few = KeyFilter.if_small(key, key_hashes(keys, key), batch.size)
-    matched = few.touched(stored) if few else having_keys(stored, keys.distinct(), key, nulls_equal=nulls_equal)
-    displaced = keep_located(matched) if base.folders else Kept(stored, 0, {"folders": []})
-    merged = merge(displaced.rows.drop(FOLDER), batch.rows)
-    once_per_key = displaced._replace(rows=displaced.rows.select(*key, FOLDER).distinct())
-    return Merged(replace_rows(table, base, once_per_key, key, merged, **notes), displaced)
+    displaced = Kept(stored, 0, {"folders": []})
+    if base.folders:
+        displaced = keep_located(split_by_keys(stored, batch.rows, key, batch.size, nulls_equal=nulls_equal).having)
+    merged = merge(displaced.rows.drop(*PLACE), batch.rows)
+    return Merged(replace_rows(table, base, displaced, merged, **notes), displaced)
+
+
+def _placed_rows(table: Table, base: Version, folders: Collection[str]) -> DataFrame:
+    rows = table.read_folders(base, folders)
+    if not folders:
+        return rows.withColumns({_FOLDER: F.lit(""), _FILE: F.lit(0).cast("long"), _ROW: F.lit(0).cast("long")})
+    below_data = "substring_index(_metadata.file_path, '/data/', -1)"
+    return rows.selectExpr(
+        "*",
+        f"'data/' || substring_index({below_data}, '/' || _metadata.file_name, 1) AS {_FOLDER}",
+        f"xxhash64(_metadata.file_path) AS {_FILE}",
+        f"_metadata.row_index AS {_ROW}",
+    )

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Mapping
 from contextlib import redirect_stdout
@@ -49,6 +50,14 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that the plan sends through a shuffle."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", text.getvalue(), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
 def bag(rows: DataFrame) -> Counter:
     """The rows as tuples, repeats counted and order ignored."""
     return Counter(map(tuple, rows.collect()))

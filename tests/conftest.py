@@ -5,7 +5,9 @@ from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from optledger.operators import keyed
 from optledger.operators.sliced_window import SLICE_ROWS_SETTING
 from optledger.session import create_session, overriding
 from tests.awkward import write_awkward_landing, write_empty_landing
@@ -49,6 +51,26 @@ def tiny_slices(configure):
     configure({SLICE_ROWS_SETTING: 3})
 
 
+@pytest.fixture
+def many_keys(configure, monkeypatch):
+    """Make a handful of keys count as too many to broadcast one by one."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(keyed, "MAX_UNPACKED_KEYS", 0)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every frame that the test writes as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def sample(data_root) -> str:
     """A small landing area of realistic rows, with one file per table."""

@@ -12,7 +12,7 @@ from optledger.model import TEXT, WHOLE, shape
 from optledger.operators import keyed
 from optledger.operators.as_of import as_of_join
 from optledger.operators.frames import repeat_rows, small_frame
-from optledger.operators.keyed import KeyFilter, first_per_key, key_hashes, lacking_keys, look_up
+from optledger.operators.keyed import KeyFilter, first_per_key, key_hashes, lacking_keys, look_up, split_by_keys
 from optledger.operators.sliced_window import SlicedWindow
 from optledger.operators.statistics import exact_medians
 from tests.compare import bag, plan_of
@@ -172,3 +172,14 @@ def test_a_large_batch_is_never_broadcast(spark):
 def test_rows_can_be_repeated_any_number_of_times(spark):
     wanted = small_frame(spark, [("none", 0), ("once", 1), ("many", 25_001)], shape(key=TEXT, copies=WHOLE))
     assert dict(repeat_rows(wanted, "copies").groupBy("key").count().collect()) == {"once": 1, "many": 25_001}
+
+
+@pytest.mark.parametrize("nulls_equal", [False, True])
+def test_a_split_is_exact_however_many_keys_collide_in_the_filter(spark, many_keys, nulls_equal):
+    rows = spark.range(2000).selectExpr("nullif(id % 1000, 0) AS key", "id")
+    keys = rows.where("id % 10 = 0")
+    assert KeyFilter.of(["key"], key_hashes(keys, ["key"]), count=8).touched(rows).count() > 400
+    having, lacking = split_by_keys(rows, keys, ["key"], count=8, nulls_equal=nulls_equal)
+    wanted = [number for number in range(0, 2000, 10) if nulls_equal or number % 1000]
+    assert values(having, "id") == wanted
+    assert values(lacking, "id") == sorted(set(range(2000)) - set(wanted))

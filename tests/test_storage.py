@@ -17,6 +17,7 @@ from optledger.storage.files import ConcurrentWriteError, Journal
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
 from optledger.storage.scratch import keep, scratch_scope, shared_folder
 from optledger.storage.table import Table
+from tests.compare import shuffled_columns
 from tests.samples import values
 
 ROW = shape(name=TEXT, source_system_id=WHOLE)
@@ -144,3 +145,15 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_merge_removes_just_the_displaced_rows_and_shuffles_no_other(spark, tmp_path, configure, many_keys, written):
+    configure({"parquet.block.size": 8192, "spark.sql.files.maxPartitionBytes": 32768})
+    table = Table(spark, f"{tmp_path}/data/a table")
+    table.overwrite(spark.range(0, 20_000, 1, 2).selectExpr("id", "id AS detail"))
+    batch = keep(spark.range(0, 21_000, 7).selectExpr("id", "-id AS detail"))
+    merged = merge_rows(table, batch, ["id"], lambda _, arrived: arrived)
+    assert (merged.rows, merged.displaced.size) == (3000, 2858)
+    expected = [(key, key if key % 7 else -key) for key in range(21_000) if key < 20_000 or key % 7 == 0]
+    assert values(table.read(), "id", "detail") == expected
+    assert not any("detail" in shuffled_columns(rows) for rows in written)
