@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Staged:
-    """The `rows` that a staging run inserted or replaced, and the business keys `touched` by it, if they are few."""
+    """The `rows` that a staging run inserted or replaced, and the business keys `touched` by it, unless too many."""
 
     rows: int
     touched: KeyFilter | None = None
@@ -89,7 +89,7 @@ def merge_into(
     rows, displaced = merge_rows(staging, kept, key, merge, [source for (source,) in kept.measures["sources"]], **notes)
     # A displaced row may have been the current one of another business key than its successor's.
     hashes = key_hashes(kept.rows, BUSINESS_KEY).union(key_hashes(displaced.rows, BUSINESS_KEY))
-    return Staged(rows, KeyFilter.if_small(BUSINESS_KEY, hashes, kept.size + displaced.size))
+    return Staged(rows, KeyFilter.of(BUSINESS_KEY, hashes, kept.size + displaced.size))
 
 
 def preview_reloads(staging: DataFrame, registry: DataFrame, reloads: Mapping[str, Reload]) -> DataFrame:

@@ -175,3 +175,12 @@ def test_a_candidate_with_errors_is_stored_but_not_served(spark, warehouse):
     assert tuple(warned.first()) == (1, 0, 1, True, 1)
     assert tuple(held.first()) == (3, 2, 0, False, 1)
     assert not warehouse.serving.is_current()
+
+
+def test_a_large_batch_still_sets_untouched_keys_aside(spark, warehouse, many_keys, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_HASHES", 5)
+    records = [consent(object_key=str(number), source_identifier=str(number)) for number in range(200)]
+    warehouse.staging.overwrite(frame(spark, STAGING, *records))
+    touched = merge_into(warehouse.staging, frame(spark, STAGING, *records[:20])).touched
+    passing = set(values(touched.touched(warehouse.staging.read()), "object_key"))
+    assert passing >= set(map(str, range(20))) and len(passing) < 30
