@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optledger.operators.contract import extend
-from optledger.operators.keyed import first_per_key, having_keys, lacking_keys
-from optledger.storage.scratch import keep
+from optledger.operators.keyed import first_per_key, split_by_keys
+from optledger.storage.scratch import Kept, keep
 
 # Takes stored rows and a batch, and returns the rows that replace those stored rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -25,8 +25,10 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Seque
     older one. Other batch rows are inserted as they are, repeats included. A key that holds a
     null matches nothing.
     """
-    everything, shared = with_batch(stored, batch), _shared_keys(stored, batch, key)
-    return with_batch(lacking_keys(everything, shared, key), first_per_key(having_keys(batch, shared, key), key, order))
+    everything = with_batch(stored, batch.withColumn("_in_batch", F.lit(True)))
+    shared = _shared_keys(stored, batch, key)
+    rivals, others = split_by_keys(everything, shared.rows, key, shared.size)
+    return others.unionByName(first_per_key(rivals.where("_in_batch"), key, order)).drop("_in_batch")
 
 
 def keep_first(stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -44,14 +46,12 @@ def replace_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
 
     A key that holds a null matches nothing.
     """
-    return with_batch(lacking_keys(stored, _shared_keys(stored, batch, key), key), batch)
+    shared = _shared_keys(stored, batch, key)
+    return with_batch(split_by_keys(stored, shared.rows, key, shared.size).lacking, batch)
 
 
-def _shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that both sides have, found from the key columns alone and written down.
-
-    They are usually far fewer than either side's rows, and if they can be broadcast no stored row is shuffled.
-    """
+def _shared_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Kept:
+    """The keys that both sides have, found from the key columns alone and written down."""
     sides = stored.selectExpr(*key, "false AS _in_batch").union(batch.selectExpr(*key, "true"))
     on_both = sides.groupBy(*key).agg((F.min("_in_batch") != F.max("_in_batch")).alias("_shared"))
-    return keep(on_both.where("_shared").select(*key).dropna()).rows
+    return keep(on_both.where("_shared").select(*key).dropna())

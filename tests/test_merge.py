@@ -8,6 +8,7 @@ from optledger.operators.contract import ContractError, conform, extend
 from optledger.operators.frames import small_frame
 from optledger.operators.merge import keep_first, replace_keys, upsert
 from optledger.operators.versions import lasting, version_changes, versions_at
+from tests.compare import plan_of
 from tests.samples import at, values
 
 ROW = shape(key=TEXT, value=WHOLE)
@@ -95,3 +96,14 @@ def test_the_history_can_be_turned_back(history):
     twice = history.where("key = 'twice'")
     assert values(versions_at(twice, at("2026-01-31")), "value", "valid_to") == [(1, None)]
     assert values(versions_at(twice, SECOND), "value", "valid_to") == [(1, SECOND), (2, None)]
+
+
+def test_upsert_joins_no_row_through_a_shuffle(stored, batch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert "SortMergeJoin" not in plan_of(upsert(stored, batch, ["key"], [F.desc("value")]))
+
+
+def test_merges_are_the_same_with_many_shared_keys(stored, batch, many_keys):
+    others = [("new", 4), ("new", 5), *[("old", 1)] * 2, *[(None, 1)] * 2]
+    assert values(upsert(stored, batch, ["key"], [F.desc("value")]), *ROW.names) == [("both", 3), *others]
+    assert values(replace_keys(stored, batch, ["key"]), *ROW.names) == [("both", 2), ("both", 3), *others]
