@@ -17,6 +17,7 @@ from optledger.operators.versions import versions_at
 from optledger.plans.history import backfilled_versions, history_table
 from optledger.plans.serving import ServingView, create_view, served
 from optledger.plans.target import target_rows, target_table
+from optledger.session import table_settings
 from optledger.sources.landing import Landing
 from optledger.sources.tables import LEGACY_CONSENTS, RUN_LOG, SOURCE_REGISTRY
 from optledger.storage.lock import DEFAULT_LOCK_TIMEOUT, exclusive
@@ -69,7 +70,12 @@ class Warehouse:
     @contextmanager
     def run(self, time: datetime, invocation_id: str | None = None) -> Iterator[Run]:
         """A run that has the tables to itself, is logged however it ends and leaves no scratch files."""
-        with self.locked(), scratch_scope(), self.run_log.recording(time, invocation_id) as run:
+        with (
+            self.locked(),
+            table_settings(self.spark),
+            scratch_scope(),
+            self.run_log.recording(time, invocation_id) as run,
+        ):
             yield run
 
     def as_inputs(self, landing: Landing) -> Landing:

@@ -1,5 +1,6 @@
 """A Spark session tuned for the consent jobs. No result depends on these settings."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,15 +17,36 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_FOLDER_DEFAULTS = {
+    # Tables are split by a handful of sources; one open file for each spares a sort per task.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # A table has a folder per write, source and bucket; listing a few hundred is quicker than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Tables are split by a handful of sources; one open file for each spares a sort per task.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
-    # A table has a folder per write, source and bucket; listing a few hundred is quicker than starting a job.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    **_FOLDER_DEFAULTS,
+}
+
+_MB = 2**20
+
+_TABLE_DEFAULTS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # A task reads whole row groups, so they must be smaller than its share.
+    "parquet.block.size": str(8 * _MB),
+    **_FOLDER_DEFAULTS,
+}
+
+# Spark sizes tasks and broadcasts by compressed bytes, and a consent row takes over ten times those in memory.
+_TABLE_CEILINGS = {
+    "spark.sql.files.maxPartitionBytes": 16 * _MB,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 24 * _MB,
+    "spark.sql.autoBroadcastJoinThreshold": 5 * _MB,
 }
 
 
@@ -53,6 +75,20 @@ def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def table_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for work on stored consents in any session: compact files, and tasks that sort in memory."""
+    defaults = {key: spark.conf.get(key, value) for key, value in _TABLE_DEFAULTS.items()}
+    ceilings = {key: min(_bytes(spark.conf.get(key)), most) for key, most in _TABLE_CEILINGS.items()}
+    with overriding(spark, defaults | ceilings):
+        yield
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Do independent pieces of work in threads, so that their small Spark jobs don't wait for each other."""
     with ThreadPoolExecutor() as threads:
