@@ -21,7 +21,7 @@ from optledger.quality.catalog import ALL_CHECKS
 from optledger.sources.feeds import DNC_PHONES, EXTERNAL_LEADS, Feed
 from optledger.sources.landing import Landing
 from optledger.storage.files import ConcurrentWriteError
-from tests.compare import bag
+from tests.compare import bag, shuffled_columns
 from tests.samples import at, dnc_entry, frame, land, lead, listed, values
 
 ANN, BO, CY = "2905550100", "2905550101", "2905550102"
@@ -285,3 +285,13 @@ def test_a_new_source_is_held_to_the_contract_and_the_checks(site):
 
     assert site.build([DO_NOT_CALL, signups()], registered=(2, 8), sources=8, full_refresh=True).succeeded
     assert site.served("source_system_id") == [(ANN, 2), (MAIL, 8)]
+
+
+def test_a_large_batch_widens_the_target_without_shuffling_its_rows(site, spark, many_keys, written):
+    site.build()
+    site.warehouse = Warehouse(spark, site.warehouse.path, more_columns={"origin": TEXT})
+    site.land(EXTERNAL_LEADS, lead("L1", MAIL, "2026-02-01", email_opt_in="N"))
+    site.build([source.then(lambda rows: rows.withColumn("origin", F.lit("CRM"))) for source in (DO_NOT_CALL, LEADS)])
+    expected = [(ANN, True, None), (MAIL, False, None), (MAIL, True, "CRM")]
+    assert values(site.warehouse.target.read(), "object_key", "active", "origin") == expected
+    assert not any("origin" in shuffled_columns(rows) for rows in written if "active" in rows.columns)
