@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 
 from optledger.functions.times import moment
 from optledger.model import BUSINESS_KEY, TARGET
+from optledger.operators.keyed import narrowed_to
 from optledger.plans.history import last_stamp
-from optledger.storage.changes import changeable_rows, keep_located, replace_rows
+from optledger.storage.changes import PLACE, changeable_rows, keep_located, replace_rows
 from optledger.storage.table import BY_TASK, FINAL, Table, Version
 
 
@@ -40,9 +41,10 @@ def mirror_history(target: Table, history: Table, *, rebuild: bool = False) -> i
 
     changed = target_rows(_unmirrored_versions(history, recorded, mirrored, base))
     # A key has one active row on either side, so this join has no hot key.
-    key = [*BUSINESS_KEY, "active"]
+    key, opened = [*BUSINESS_KEY, "active"], changed.where("active")
     stored = changeable_rows(target, base, recorded.sources_changed_since(mirrored))
-    outdated = keep_located(stored.join(changed.where("active"), key, "left_semi"))
+    concerned = narrowed_to(stored, opened, BUSINESS_KEY, opened.count())
+    outdated = keep_located(concerned.join(opened, key, "left_semi").select(*PLACE))
     return replace_rows(target, base, outdated, changed, history_version=recorded.number)
 
 

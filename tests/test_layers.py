@@ -16,7 +16,7 @@ from optledger.plans.staging import merge_into
 from optledger.plans.target import mirror_history, target_rows
 from optledger.plans.warehouse import Warehouse
 from optledger.storage.table import FINAL, Table, bucket_of
-from tests.compare import assert_matches_sql, bag, each_job
+from tests.compare import assert_matches_sql, bag, each_job, shuffled_columns
 from tests.samples import at, consent, frame, listed, values
 
 NOW = at("2026-07-01")
@@ -184,3 +184,14 @@ def test_a_large_batch_still_sets_untouched_keys_aside(spark, warehouse, many_ke
     touched = merge_into(warehouse.staging, frame(spark, STAGING, *records[:20])).touched
     passing = set(values(touched.touched(warehouse.staging.read()), "object_key"))
     assert passing >= set(map(str, range(20))) and len(passing) < 30
+
+
+def test_the_target_notes_only_where_its_outdated_rows_lie(spark, warehouse, many_keys, written):
+    for day, keys in [(1, range(60)), (2, range(50, 70))]:
+        rows = [consent(object_key=str(key), consumer_group=f"DAY {day}") for key in keys]
+        take_snapshot(warehouse.history, frame(spark, STAGING, *rows), at(f"2026-01-0{day}"))
+        written.clear()
+        affected = mirror_history(warehouse.target, warehouse.history)
+    outdated, stored = written
+    assert "consumer_group" not in {*outdated.columns, *shuffled_columns(outdated), *shuffled_columns(stored)}
+    assert affected == 30 and bag(warehouse.target.read()) == bag(target_rows(warehouse.history.read()))
