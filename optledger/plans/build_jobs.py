@@ -23,6 +23,7 @@ from optledger.plans.settings import DAILY_SOURCES, HOURLY_SOURCES, BuildSetting
 from optledger.plans.staging import advance_staging, watermarks
 from optledger.plans.warehouse import Warehouse
 from optledger.quality.suite import logged_failing_rows
+from optledger.session import partitions_for, table_settings
 from optledger.sources.landing import Landing, Location, landing_at
 from optledger.sources.tables import LEGACY_CONSENTS, SOURCE_REGISTRY
 from optledger.storage.scratch import output_folder, scratch_scope
@@ -68,7 +69,7 @@ def first_quarter(landing: Landing, output: str | None = None, sources: SourceCh
 def staging_after(output: str | None, *landings: Landing) -> Table:
     """A new staging table after a pull from each state of a landing area in turn."""
     staging = empty_warehouse(landings[0].spark, output).staging
-    with scratch_scope():
+    with table_settings(staging.spark), scratch_scope():
         for landing in landings:
             advance_staging(landing, staging, BuildSettings(PERIOD_END))
     return staging
@@ -149,7 +150,8 @@ def serving_view_changes(
         warehouse.purge_source(PROFILES.id, PERIOD_END)
         build(landing, warehouse, BuildSettings(PERIOD_END), [source for source in SOURCES if source is not PROFILES])
     change_set = Table(spark, f"{folder}/view_changes")
-    change_set.overwrite(warehouse.serving.changes(old))
+    with table_settings(spark), partitions_for(spark, 2 * warehouse.target.size()):
+        change_set.overwrite(warehouse.serving.changes(old))
     return change_set.read()
 
 

@@ -48,6 +48,7 @@ _TABLE_CEILINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 24 * _MB,
     "spark.sql.autoBroadcastJoinThreshold": 5 * _MB,
 }
+_STORED_BYTES_PER_PARTITION = 12 * _MB
 
 
 def create_session(name: str = "optledger", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -84,6 +85,15 @@ def table_settings(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def partitions_for(spark: SparkSession, stored_bytes: int) -> Iterator[None]:
+    """Raise the number of shuffle partitions where it is too low for a table of this size."""
+    needed = stored_bytes // _STORED_BYTES_PER_PARTITION
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    with overriding(spark, {key: needed for key in keys if int(spark.conf.get(key) or needed) < needed}):
+        yield
+
+
 def _bytes(size: str) -> int:
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", size.lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -34,9 +34,9 @@ class Folder:
         """The absolute path with its scheme, for programs that don't know the cluster's default file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
 
-    def size(self) -> int:
-        """The bytes of all files at or under the path, which must exist."""
-        return self._files.getContentSummary(self._at("")).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files at or under the path, or an entry of it, which must exist."""
+        return self._files.getContentSummary(self._at(name)).getLength()
 
     def modified_times(self, pattern: str) -> dict[str, float]:
         """The base name of each entry that matches a glob, with its last change in epoch seconds."""

@@ -116,6 +116,10 @@ class Table:
         """The number of rows in `read(sources)`. Parquet answers this without reading any column."""
         return self.read(sources).count() if self.version().folders else 0
 
+    def size(self) -> int:
+        """The bytes of the current version's files."""
+        return sum(map(self._folder.size, self.version().folders))
+
     def as_sql(self, number: int | None = None) -> str:
         """A version as a relation for SQL text, such as that of a stored view."""
         version = self.version(number)

@@ -2,11 +2,14 @@
 
 import pytest
 
-from optledger.model import STAGING
+from optledger.model import STAGING, TARGET
+from optledger.plans import build_jobs
 from optledger.plans.warehouse import Warehouse
+from optledger.storage.table import Table
 from tests.samples import at, consent, frame
 
 NOW = at("2026-07-01")
+PARTITIONS = "spark.sql.shuffle.partitions"
 TASK_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
@@ -23,3 +26,13 @@ def test_a_run_writes_compact_files_in_small_tasks(spark, warehouse, configure,
         warehouse.staging.overwrite(frame(spark, STAGING, consent()))
     (file,) = warehouse.staging.read().inputFiles()
     assert file.endswith(".zstd.parquet") and spark.conf.get(TASK_BYTES) == given
+
+
+def test_large_publications_are_compared_in_more_partitions(spark, warehouse, monkeypatch, tmp_path):
+    warehouse.target.overwrite(frame(spark, TARGET, consent()))
+    assert 0 < warehouse.target.size() < 2**20
+    seen = []
+    monkeypatch.setattr(Table, "size", lambda _: 1200 * 2**20)
+    monkeypatch.setattr(Table, "overwrite", lambda *_: seen.append(spark.conf.get(PARTITIONS)))
+    build_jobs.serving_view_changes(spark, "unused", f"{tmp_path}/changes", warehouse)
+    assert seen == ["200"]
