@@ -9,7 +9,7 @@ from optledger.functions.times import moment
 from optledger.model import OPT_OUT, PHONE
 from optledger.normalize import groups
 from optledger.normalize.fan_out import Consent, fan_out
-from optledger.operators.keyed import having_keys
+from optledger.operators.keyed import having_keys, narrowed_to
 from optledger.operators.sliced_window import SlicedWindow
 from optledger.sources.feeds import SMS_MESSAGES
 from optledger.sources.messages import (
@@ -37,11 +37,12 @@ def opt_outs_of(messages: DataFrame, phones: DataFrame) -> DataFrame:
     A marketing message is grouped under the keyword of the message before it, which for a stop
     is the campaign that prompted it.
 
-    The phones are written down first, so that the few of an increment are broadcast, and then
+    The phones are written down first, so that other phones' messages are never shuffled, and then
     their messages, so that the large message table is read once.
     """
     stopped = keep(phones.select("phone").distinct())
     usable = phone_messages(messages).select("phone", *MESSAGE_ORDER, "landed_at")
+    usable = narrowed_to(usable, stopped.rows, ["phone"], stopped.size)
     histories = keep(having_keys(usable, stopped.rows, ["phone"]) if stopped.size else usable.where("false"))
     per_phone = SlicedWindow.fit(histories.rows, ["phone"], MESSAGE_ORDER, size=histories.size)
     shortcode = F.col("shortcode")

@@ -184,3 +184,9 @@ def test_a_stop_above_the_bound_brings_along_the_phones_older_messages(spark):
         (at("2026-01-01"), PHONE, "TRANSACTIONAL", "OFSLL"),
         (at("2026-02-01"), PHONE, "MARKETING", "SPRING"),
     ]
+
+
+def test_messages_of_other_phones_are_set_aside_before_the_shuffle(spark, many_keys, written):
+    rows = [message("STOP", "2026-01-02"), message("GOLF", "2026-01-01", mobile="2905550101")]
+    assert values(sms_stops.normalize(frame(spark, feeds.SMS_MESSAGES.schema, *rows)), "object_key") == [PHONE]
+    assert "BroadcastHashJoin" in plan_of(written[-1]).split("Exchange")[1]
