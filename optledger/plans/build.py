@@ -29,6 +29,7 @@ from optledger.quality.catalog import (
     Check,
 )
 from optledger.quality.suite import failures, run_checks
+from optledger.session import partitions_for
 from optledger.sources.landing import Landing
 from optledger.sources.tables import SOURCE_REGISTRY
 
@@ -58,11 +59,12 @@ def build_from(stage: Stage, warehouse: Warehouse, settings: BuildSettings, regi
         steps.registry(registry)
         steps.health_view()
         steps.staging(stage)
-        steps.check_staging()
-        steps.history()
-        steps.target()
-        steps.check_target()
-        steps.check_view()
+        with partitions_for(warehouse.spark, warehouse.staging.size()):
+            steps.check_staging()
+            steps.history()
+            steps.target()
+            steps.check_target()
+            steps.check_view()
         steps.serving_view()
     return run
 
@@ -74,8 +76,9 @@ def build_tables(
     with warehouse.run(settings.run_time, settings.invocation_id) as run:
         steps = Steps(warehouse, settings, run)
         steps.staging(_pull(landing, warehouse, settings, sources))
-        steps.history()
-        steps.target()
+        with partitions_for(warehouse.spark, warehouse.staging.size()):
+            steps.history()
+            steps.target()
     return run
 
 

@@ -108,17 +108,14 @@ class Warehouse:
 
     def layer_sizes(self) -> DataFrame:
         """Rows, business keys and the latest load per layer and source: how far each layer has got."""
-        keys = F.count_distinct(*BUSINESS_KEY)
+        staging, history, target = self.staging.read(), self.history.read(), self.target.read()
         # The history has exactly one open version per key, which can be counted without a shuffle.
-        still_open = F.count_if(F.isnull("valid_to"))
-        layers = [("staging", self.staging, keys), ("history", self.history, still_open), ("target", self.target, keys)]
-        return union_all(
-            table.read()
-            .groupBy(F.lit(name).alias("layer"), "source_system_id")
-            .agg(F.count("*"), key_count, F.max("etl_timestamp"))
-            .toDF("layer", "source_system_id", "row_count", "key_count", "max_etl_timestamp")
-            for name, table, key_count in layers
-        )
+        layers = [
+            ("staging", staging, _distinct_keys(staging)),
+            ("history", history, history.where("valid_to IS NULL")),
+            ("target", target, _distinct_keys(target)),
+        ]
+        return union_all(_layer_size(*layer) for layer in layers)
 
     def purge_source(self, source: int, time: datetime) -> None:
         """Forget a source, so that loading it again takes over changes in unchecked columns too, and log that.
@@ -150,3 +147,19 @@ class Warehouse:
                 newest = range(table.version().number + 1)[-keep_versions:]
                 unused += table.unused_folders([*newest, *published.get(table, [])])
             return unused
+
+
+def _distinct_keys(rows: DataFrame) -> DataFrame:
+    return rows.select(*BUSINESS_KEY).dropna().distinct()
+
+
+def _layer_size(name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keys are counted apart: a distinct count beside other aggregates would shuffle those with every key."""
+    counted = rows.selectExpr("source_system_id", "etl_timestamp", "true AS is_row").unionByName(
+        keys.selectExpr("source_system_id", "true AS is_key"), allowMissingColumns=True
+    )
+    return (
+        counted.groupBy(F.lit(name).alias("layer"), "source_system_id")
+        .agg(F.count("is_row"), F.count("is_key"), F.max("etl_timestamp"))
+        .toDF("layer", "source_system_id", "row_count", "key_count", "max_etl_timestamp")
+    )

@@ -3,8 +3,10 @@
 import pytest
 
 from optledger.model import STAGING, TARGET
-from optledger.plans import build_jobs
+from optledger.plans import build, build_jobs
+from optledger.plans.settings import BuildSettings
 from optledger.plans.warehouse import Warehouse
+from optledger.sources.landing import Landing
 from optledger.storage.table import Table
 from tests.samples import at, consent, frame
 
@@ -36,3 +38,11 @@ def test_large_publications_are_compared_in_more_partitions(spark, warehouse, mo
     monkeypatch.setattr(Table, "overwrite", lambda *_: seen.append(spark.conf.get(PARTITIONS)))
     build_jobs.serving_view_changes(spark, "unused", f"{tmp_path}/changes", warehouse)
     assert seen == ["200"]
+
+
+def test_a_large_staging_table_is_versioned_in_more_partitions(spark, warehouse, monkeypatch, empty):
+    seen = []
+    monkeypatch.setattr(Table, "size", lambda _: 1200 * 2**20)
+    monkeypatch.setattr(build, "advance_history", lambda *_: seen.append(spark.conf.get(PARTITIONS)))
+    build.build(Landing(spark, empty), warehouse, BuildSettings(NOW), sources=[])
+    assert seen == ["100"] and spark.conf.get(PARTITIONS) == "8"
