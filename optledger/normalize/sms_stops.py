@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from optledger.functions.text import digits
 from optledger.functions.times import moment
 from optledger.model import OPT_OUT, PHONE
 from optledger.normalize import groups
 from optledger.normalize.fan_out import Consent, fan_out
+from optledger.operators.frames import with_computed_once
 from optledger.operators.keyed import having_keys, narrowed_to
 from optledger.operators.sliced_window import SlicedWindow
 from optledger.sources.feeds import SMS_MESSAGES
@@ -25,7 +27,7 @@ from optledger.storage.scratch import keep
 
 def normalize(messages: DataFrame, stopped_after: datetime | None = None) -> DataFrame:
     """An opt-out for every message, however old, of each phone that has a stop (after a time)."""
-    stops = phone_messages(messages).where(is_stop())
+    stops = phone_messages(messages.where(is_stop()))
     if stopped_after is not None:
         stops = stops.where(F.col("modifieddatetime") > moment(stopped_after))
     return opt_outs_of(messages, stops)
@@ -41,7 +43,8 @@ def opt_outs_of(messages: DataFrame, phones: DataFrame) -> DataFrame:
     their messages, so that the large message table is read once.
     """
     stopped = keep(phones.select("phone").distinct())
-    usable = phone_messages(messages).select("phone", *MESSAGE_ORDER, "landed_at")
+    timed = with_computed_once(messages.where("modifieddatetime IS NOT NULL"), "phone", digits("mobile"))
+    usable = timed.where("phone <> ''").select("phone", *MESSAGE_ORDER, "landed_at")
     usable = narrowed_to(usable, stopped.rows, ["phone"], stopped.size)
     histories = keep(having_keys(usable, stopped.rows, ["phone"]) if stopped.size else usable.where("false"))
     per_phone = SlicedWindow.fit(histories.rows, ["phone"], MESSAGE_ORDER, size=histories.size)

@@ -190,3 +190,8 @@ def test_messages_of_other_phones_are_set_aside_before_the_shuffle(spark, many_k
     rows = [message("STOP", "2026-01-02"), message("GOLF", "2026-01-01", mobile="2905550101")]
     assert values(sms_stops.normalize(frame(spark, feeds.SMS_MESSAGES.schema, *rows)), "object_key") == [PHONE]
     assert "BroadcastHashJoin" in plan_of(written[-1]).split("Exchange")[1]
+
+
+def test_the_digits_of_a_message_are_worked_out_once(spark, sample, written):
+    sms_stops.normalize(spark.read.parquet(f"{sample}/sms_messages.parquet"))
+    assert plan_of(written[-1]).count("regexp_replace") == 1
