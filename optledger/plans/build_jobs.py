@@ -128,7 +128,7 @@ def add_column_build(spark: SparkSession, location: Location, output: str | None
     """The target after a build for which all layers have gained a column, the source's `data_origin`."""
     landing = landing_at(spark, location)
     warehouse = Warehouse(spark, first_quarter(landing, output).path, more_columns={"data_origin": TEXT})
-    origins = landing.read(SOURCE_REGISTRY).select("source_system_id", "data_origin")
+    origins = F.broadcast(landing.read(SOURCE_REGISTRY).select("source_system_id", "data_origin"))
 
     def with_origin(rows: DataFrame) -> DataFrame:
         return rows.drop("data_origin").join(origins, "source_system_id", "left")

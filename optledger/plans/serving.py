@@ -22,8 +22,9 @@ END"""
 
 # Mail is allowed unless refused, calls and texts only if allowed. An end that is missing, or ten
 # years or more ahead, means "never" and is served as the last day of the calendar.
+# The registry is broadcast in any session: a shuffle by source would give one task all rows of a source.
 _VIEW = f"""
-SELECT
+SELECT /*+ BROADCAST(sources) */
     object_key,
     channel,
     communication_type,

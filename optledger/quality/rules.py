@@ -61,7 +61,7 @@ def served_twice(view: DataFrame) -> DataFrame:
 
 def unregistered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """The rows that name a source which the registry lacks."""
-    return lacking_keys(rows.where("source_system_id IS NOT NULL"), registry, ["source_system_id"])
+    return lacking_keys(rows.where("source_system_id IS NOT NULL"), F.broadcast(registry), ["source_system_id"])
 
 
 def silent_sources(target: DataFrame, registry: DataFrame) -> DataFrame:

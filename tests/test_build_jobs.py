@@ -1,8 +1,12 @@
+import re
+
 import pytest
 
 from optledger.plans import build_jobs as jobs
 from optledger.plans import build_jobs_sql as jobs_sql
-from tests.compare import assert_matches_sql, each_job
+from optledger.plans.warehouse import Warehouse
+from optledger.quality.rules import unregistered
+from tests.compare import assert_matches_sql, each_job, plan_of
 
 
 @each_job(
@@ -31,3 +35,12 @@ def test_a_first_build_equals_its_sql_and_is_safe_from_rehearsals(spark, sample,
     assert_matches_sql(jobs.full_build(spark, sample, str(tmp_path)), jobs_sql.FIRST_BUILD_VIEW, sample)
     with pytest.raises(ValueError, match="needs empty storage"):
         jobs.purge_and_rebuild_source(spark, sample, str(tmp_path))
+
+
+def test_no_rows_are_shuffled_by_source_to_meet_the_registry(spark, awkward, tmp_path, configure, written):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    target = jobs.add_column_build(spark, awkward, str(tmp_path))
+    warehouse = Warehouse(spark, str(tmp_path))
+    for rows in (*written, warehouse.serving.read(), unregistered(target, warehouse.registry.read())):
+        assert not re.search(r"hashpartitioning\((xxhash64\()?source_system_id#\d+L, \d+\)", plan_of(rows))
+    assert_matches_sql(target, jobs_sql.TARGET_WITH_ORIGIN, awkward)
