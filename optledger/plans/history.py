@@ -68,9 +68,9 @@ def take_snapshot(
     if not base.folders:
         return history.append(open_versions(current_rows(staging, columns), stamp), base=base, **notes)
 
-    stored = changeable_rows(history, base, sources)
+    stored = changeable_rows(history, base, sources, touched and touched.touched)
     if touched is not None:
-        stored, staging = touched.touched(stored), touched.touched(staging)
+        staging = touched.touched(staging)
     with scratch_scope():
         current = current_rows(staging, columns)
         changes = keep_located(version_changes(stored, current, BUSINESS_KEY, CHECKED_COLUMNS, stamp))

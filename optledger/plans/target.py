@@ -1,5 +1,7 @@
 """The target layer: the history in the shape that the older loader's readers know, with `active`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,8 +44,8 @@ def mirror_history(target: Table, history: Table, *, rebuild: bool = False) -> i
     changed = target_rows(_unmirrored_versions(history, recorded, mirrored, base))
     # A key has one active row on either side, so this join has no hot key.
     key, opened = [*BUSINESS_KEY, "active"], changed.where("active")
-    stored = changeable_rows(target, base, recorded.sources_changed_since(mirrored))
-    concerned = narrowed_to(stored, opened, BUSINESS_KEY, opened.count())
+    narrow = partial(narrowed_to, keys=opened, key=BUSINESS_KEY, count=opened.count())
+    concerned = changeable_rows(target, base, recorded.sources_changed_since(mirrored), narrow)
     outdated = keep_located(concerned.join(opened, key, "left_semi").select(*PLACE))
     return replace_rows(target, base, outdated, changed, history_version=recorded.number)
 

@@ -16,7 +16,7 @@ from optledger.plans.staging import merge_into
 from optledger.plans.target import mirror_history, target_rows
 from optledger.plans.warehouse import Warehouse
 from optledger.storage.table import FINAL, Table, bucket_of
-from tests.compare import assert_matches_sql, bag, each_job, shuffled_columns
+from tests.compare import assert_matches_sql, bag, each_job, plan_of, shuffled_columns
 from tests.samples import at, consent, frame, listed, values
 
 NOW = at("2026-07-01")
@@ -195,3 +195,16 @@ def test_the_target_notes_only_where_its_outdated_rows_lie(spark, warehouse, man
     outdated, stored = written
     assert "consumer_group" not in {*outdated.columns, *shuffled_columns(outdated), *shuffled_columns(stored)}
     assert affected == 30 and bag(warehouse.target.read()) == bag(target_rows(warehouse.history.read()))
+
+
+def test_each_layer_works_out_folders_only_for_rows_that_pass_the_key_filter(spark, warehouse, many_keys, written):
+    for day, keys in [(1, range(60)), (2, range(50, 70))]:
+        rows = [consent(object_key=str(key), source_identifier=str(key), consumer_group=f"DAY {day}") for key in keys]
+        written.clear()
+        staged = merge_into(warehouse.staging, frame(spark, STAGING, *rows))
+        advance_history(warehouse.history, warehouse.staging, at(f"2026-01-0{day}"), staged.touched)
+        mirror_history(warehouse.target, warehouse.history)
+    plans = [plan_of(rows) for rows in written if "_folder" in rows.columns]
+    # A plan lists its last step first, and the key filter begins with a generator.
+    assert [plan.rindex("substring_index") < plan.rindex("Generate explode") for plan in plans] == [True] * 3
+    assert [table.count() for table in (warehouse.staging, warehouse.history, warehouse.target)] == [70, 80, 80]
