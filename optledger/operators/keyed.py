@@ -130,6 +130,18 @@ def narrowed_to(rows: DataFrame, keys: DataFrame, key: Sequence[str], count: int
     return few.touched(rows) if few else rows
 
 
+def possibly_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key another row has too, and a few others, for an exact count to follow.
+
+    Hashes are shuffled and counted at once. If any repeats, the rows are read again, so this pays where none should.
+    """
+    repeats = keep(key_hashes(rows, key).groupBy("_key_hash").count().where("count > 1").drop("count"))
+    if repeats.size == 0:
+        return rows.where("false")
+    few = KeyFilter.of(key, repeats.rows, repeats.size)
+    return few.touched(rows) if few else rows
+
+
 class Split(NamedTuple):
     """The rows that have one of some keys, and the others."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from optledger.functions.consent import is_dialable, is_mailable
 from optledger.functions.text import is_blank
 from optledger.model import BUSINESS_KEY, EMAIL, PHONE_CHANNELS
-from optledger.operators.keyed import lacking_keys, look_up
+from optledger.operators.keyed import lacking_keys, look_up, possibly_repeated
 from optledger.storage.scratch import keep
 
 
@@ -50,8 +50,9 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], count_name: str = "row_co
 
 
 def several_active(target: DataFrame) -> DataFrame:
-    """The business keys with more than one active row."""
-    return repeated_keys(target.where("active"), BUSINESS_KEY, "active_rows")
+    """The business keys with more than one active row. A sound target has none, which their hashes suffice to show."""
+    suspects = possibly_repeated(target.where("active").select(*BUSINESS_KEY), BUSINESS_KEY)
+    return repeated_keys(suspects, BUSINESS_KEY, "active_rows")
 
 
 def served_twice(view: DataFrame) -> DataFrame:

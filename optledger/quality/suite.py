@@ -2,7 +2,8 @@
 
 import time
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from optledger.quality.catalog import (
     TableCheck,
 )
 from optledger.session import side_by_side
+from optledger.storage.scratch import scratch_scope
 
 GRADE = shape(layer=TEXT, check_name=TEXT, column_name=TEXT, severity=TEXT, failing_rows=WHOLE, status=TEXT)
 
@@ -57,9 +59,10 @@ def logged_failing_rows() -> Column:
 def grade(checks: Sequence[Check], layers: Mapping[str, DataFrame], registry: DataFrame) -> list[Grade]:
     """Run all checks on their whole layers, side by side. A layer's row checks share one scan, and its time."""
 
-    def timed(tally: DataFrame) -> dict[str, tuple[int, float]]:
+    def timed(tally: Callable[[], DataFrame]) -> dict[str, tuple[int, float]]:
         started = time.perf_counter()
-        ((names, counts),) = tally.collect()
+        with scratch_scope():
+            ((names, counts),) = tally().collect()
         seconds = (time.perf_counter() - started) / len(names)
         return {name: (count, seconds) for name, count in zip(names, counts)}
 
@@ -129,11 +132,15 @@ def offence_counts(target: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _counts(checks: Sequence[Check], rows: DataFrame, registry: DataFrame) -> list[DataFrame]:
+def _counts(checks: Sequence[Check], rows: DataFrame, registry: DataFrame) -> list[Callable[[], DataFrame]]:
+    """The tallies, yet to be made: a search may run jobs as it is set up, and those belong to its time."""
+
+    def search(check: TableCheck) -> DataFrame:
+        return _tally(check.findings(rows, registry), {check: F.count("*")})
+
     on_rows = {check: F.count_if(check.offends()) for check in checks if isinstance(check, RowCheck)}
-    on_table = [check for check in checks if isinstance(check, TableCheck)]
-    searches = [_tally(check.findings(rows, registry), {check: F.count("*")}) for check in on_table]
-    return [_tally(rows, on_rows), *searches] if on_rows else searches
+    searches = [partial(search, check) for check in checks if isinstance(check, TableCheck)]
+    return [partial(_tally, rows, on_rows), *searches] if on_rows else searches
 
 
 def _tally(rows: DataFrame, counts: Mapping[Check, Column]) -> DataFrame:

@@ -5,10 +5,10 @@ import pytest
 from optledger.model import REGISTRY, TARGET
 from optledger.monitoring.run_log import RunLog
 from optledger.plans.serving import served
-from optledger.quality import jobs, jobs_sql
+from optledger.quality import jobs, jobs_sql, rules
 from optledger.quality.catalog import ALL_CHECKS
 from optledger.quality.suite import grade
-from tests.compare import assert_matches_sql, each_job
+from tests.compare import assert_matches_sql, bag, each_job, shuffled_columns
 from tests.samples import at, consent, frame, listed, values
 
 
@@ -68,3 +68,21 @@ def test_the_suite_logs_one_row_per_check(spark, awkward, tmp_path):
 def test_stored_failures_replace_those_of_the_run_before(spark, awkward, empty, tmp_path):
     assert not jobs.store_check_failures(spark, awkward, str(tmp_path)).isEmpty()
     assert jobs.store_check_failures(spark, empty, str(tmp_path)).isEmpty()
+
+
+def test_a_target_without_repeated_keys_shuffles_only_their_hashes(spark, written):
+    target = frame(spark, TARGET, *(consent(object_key=str(number)) for number in range(20)))
+    found = rules.several_active(target)
+    assert not any("object_key" in shuffled_columns(rows) for rows in (*written, found))
+    assert found.isEmpty()
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_keys_that_only_share_a_hash_are_not_active_twice(spark, request, packed):
+    if packed:
+        request.getfixturevalue("many_keys")
+    # A null leaves a hash as it is, so ("a", None) and (None, "a") have the same one.
+    keys = [("a", None), (None, "a"), ("b", None), ("b", None), (None, "b"), ("c", "d"), *[(None, None)] * 3]
+    target = frame(spark, TARGET, *(consent(object_key=contact, channel=channel) for contact, channel in keys))
+    found = rules.several_active(target).select("object_key", "channel", "active_rows")
+    assert bag(found) == {("b", None, 2): 1, (None, None, 3): 1}
