@@ -34,11 +34,16 @@ _SQL_DEFAULTS = {
 
 _MB = 2**20
 
+# These repeat only among the few rows of one record. That is enough for Parquet to build dictionaries
+# of them, which takes time and compresses worse than the plain values.
+_NEARLY_UNIQUE_COLUMNS = ("object_key", "source_identifier", "consent_start_date", "etl_timestamp")
+
 _TABLE_DEFAULTS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     # A task reads whole row groups, so they must be smaller than its share.
     "parquet.block.size": str(8 * _MB),
+    **{f"parquet.enable.dictionary#{name}": "false" for name in _NEARLY_UNIQUE_COLUMNS},
     **_FOLDER_DEFAULTS,
 }
 

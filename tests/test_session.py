@@ -1,5 +1,6 @@
 """The settings under which the tables are worked on. All phones are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from optledger.model import STAGING, TARGET
@@ -46,3 +47,15 @@ def test_a_large_staging_table_is_versioned_in_more_partitions(spark, warehouse,
     monkeypatch.setattr(build, "advance_history", lambda *_: seen.append(spark.conf.get(PARTITIONS)))
     build.build(Landing(spark, empty), warehouse, BuildSettings(NOW), sources=[])
     assert seen == ["100"] and spark.conf.get(PARTITIONS) == "8"
+
+
+def test_a_run_builds_no_dictionaries_of_contacts_ids_and_load_times(spark, warehouse, tmp_path):
+    records = [consent(object_key=f"2905550{number:03d}", source_identifier=f"R{number}") for number in range(100)]
+    rows = [{**record, "channel": channel} for record in records for channel in ("PHONE", "SMS", "MEDIA")]
+    with warehouse.run(NOW):
+        warehouse.staging.overwrite(frame(spark, STAGING, *rows).coalesce(1))
+    (file,) = tmp_path.glob("staging/**/*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    with_dictionary = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert "channel" in with_dictionary
+    assert not with_dictionary & {"object_key", "source_identifier", "consent_start_date", "etl_timestamp"}
